@@ -1,0 +1,49 @@
+"""Small bookkeeping files on whatever file system Spark itself uses: local, HDFS or an object store."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file so that readers see all of it or nothing. An existing file is never overwritten."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
