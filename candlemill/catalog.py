@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from candlemill.settings import FeatureSettings, Horizon
+from candlemill.settings import FeatureSettings, Horizon, Settings
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,14 @@ _FETCH = {"landing_seq": "bigint", "fetched_at": "timestamp_ntz", "ticker": "str
 _DAILY_BAR = {"ticker": "string", "date": "date"} | _STORED_VALUES
 _HOURLY_BAR = {"ticker": "string", "ts": "timestamp_ntz", "interval": "string"} | _STORED_VALUES
 
+# Prices and what is derived from them.
 RAW_DAILY = TableSpec("raw_daily_prices", _DAILY_BAR, DAILY_KEY, time="date")
 RAW_HOURLY = TableSpec("raw_hourly_prices", {"ingest_seq": "bigint"} | _HOURLY_BAR, HOURLY_KEY, time="ts")
 CLEAN_DAILY = TableSpec("raw_daily_prices_clean", _DAILY_BAR, DAILY_KEY, time="date")
 CLEAN_HOURLY = TableSpec("raw_hourly_prices_clean", _HOURLY_BAR, HOURLY_KEY, time="ts")
 FEATURES = TableSpec("features_daily", key=DAILY_KEY, time="date")
 
+# What downloads and earlier runs left behind.
 LANDED_DAILY = TableSpec("landed_daily_bars", _FETCH | {"date_text": "string"} | _FETCHED_VALUES)
 LANDED_HOURLY = TableSpec(
     "landed_hourly_bars", _FETCH | {"interval": "string", "ts_text": "string"} | _FETCHED_VALUES
@@ -87,6 +89,7 @@ PREDICTION_LOG = TableSpec(
     },
 )
 
+# Reports, ledgers and models that jobs write.
 METRIC_POINTS = TableSpec(
     "metric_points",
     {
@@ -187,6 +190,35 @@ TICKER_MODELS = TableSpec(
     },
 )
 
+# Kept current by the streams. The tables ending in _seen are what those streams remember of single bars.
+SEEN_BARS = replace(RAW_HOURLY, name="live_daily_bars_seen")
+LIVE_DAILY_BARS = TableSpec("live_daily_bars", RAW_DAILY.types | {"n_bars": "bigint"}, DAILY_KEY, time="date")
+SEEN_KEYS = TableSpec(
+    "live_hourly_checks_seen",
+    {name: RAW_HOURLY.types[name] for name in HOURLY_KEY} | {"n_rows": "bigint", "null_prices": "bigint"},
+    time="ts",
+)
+LIVE_HOURLY_CHECKS = TableSpec(
+    "live_hourly_checks",
+    {"ticker": "string", "date": "date"}
+    | dict.fromkeys(["n_rows", "duplicate_keys", "null_prices", "future_timestamps"], "bigint"),
+    DAILY_KEY,
+    time="date",
+)
+LIVE_METRIC_DAYS = TableSpec(
+    "live_metric_days",
+    {"ticker": "string", "name": "string", "date": "date", "n_points": "bigint"}
+    | dict.fromkeys(["min_value", "max_value", "mean_value", "latest_value"], "double"),
+    key=("ticker", "name", "date"),
+    time="date",
+)
+LIVE_VERSION_ERRORS = TableSpec(
+    "live_version_errors",
+    {"version_id": "bigint", "ticker": "string", "horizon": "string", "version_tag": "string"}
+    | {"n_rows": "bigint", "mae": "double", "rmse": "double", "r2": "double", "degraded": "boolean"},
+    key=("version_id",),
+)
+
 
 def dataset_table(horizon: Horizon) -> TableSpec:
     """Features and target of one horizon."""
@@ -204,3 +236,18 @@ def latest_features_table(features: FeatureSettings) -> TableSpec:
     inputs = dict.fromkeys(features.model_columns, "double") | {"volume": "bigint"}
     types = {"ticker": "string", "date": "date", "close": "double"} | inputs
     return TableSpec("features_latest", types, key=("ticker",), format="csv")
+
+
+def live_features_table(features: FeatureSettings) -> TableSpec:
+    """Each ticker's newest model inputs, together with the bars that they came from."""
+    latest = latest_features_table(features)
+    history = {"history": "array<struct<date:date,close:double,volume:bigint>>"}
+    return replace(latest, name="live_features", types=latest.types | history, format="parquet")
+
+
+def all_tables(settings: Settings) -> dict[str, TableSpec]:
+    """Every table by name."""
+    fixed = [value for value in globals().values() if isinstance(value, TableSpec)]
+    by_horizon = [table(each) for table in (dataset_table, predictions_table) for each in settings.training.horizons]
+    by_features = [table(settings.features) for table in (latest_features_table, live_features_table)]
+    return {spec.name: spec for spec in [*fixed, *by_horizon, *by_features]}

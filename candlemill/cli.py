@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--tickers", nargs="+", help="work on these tickers only")
     shared.add_argument("--config", help="JSON file with settings")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     shared.add_argument("--output", help="new folder to save the job's result in, as Parquet")
     shared.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
@@ -86,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.conf))
     settings = Settings.from_json(files.read_text(spark, args.config)) if args.config else Settings()
     workspace = Workspace(spark, args.warehouse, args.source, args.run_time or utc_now(), args.tickers, settings)
     job = jobs()[args.job]

@@ -7,8 +7,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's JSON writer keeps only milliseconds unless it is told this.
-JSON_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Spark's JSON and CSV writers keep only milliseconds unless they are told this.
+TEXT_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"

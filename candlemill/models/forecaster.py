@@ -1,4 +1,4 @@
-"""One model for all tickers, fitted across the cluster with Spark ML."""
+"""One model for all tickers, fitted across the cluster: a Spark ML forest, or a linear rival."""
 
 from __future__ import annotations
 
@@ -7,17 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import DAILY_KEY
 from candlemill.errors import NotEnoughDataError
+from candlemill.models.linear import LinearModel, linear_forecast, solve_least_squares, summed_products
 from candlemill.operators.datasets import all_present, naive_forecast
 from candlemill.operators.frames import require_columns, union_all
 from candlemill.settings import Horizon, TrainingSettings
@@ -30,7 +26,7 @@ TRAINING_ROWS_PER_TASK = 200_000
 class Forecaster:
     """A fitted model, the order of its inputs, and how much it learned from."""
 
-    model: RandomForestRegressionModel | LinearRegressionModel
+    model: RandomForestRegressionModel | LinearModel
     features: Sequence[str]
     train_rows: int
     train_tickers: int
@@ -38,6 +34,8 @@ class Forecaster:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the forecast as ``pred``, which is null for a row that lacks an input."""
         require_columns(rows, self.features, "the rows to score")
+        if isinstance(self.model, LinearModel):
+            return rows.withColumn("pred", linear_forecast(F.lit(list(self.model.weights)), self.features))
         inputs = _as_vector([F.coalesce(name, F.lit(0)) for name in self.features])
         scored = self.model.transform(rows.withColumn("features", inputs))
         return scored.select(*rows.columns, F.when(all_present(self.features), F.col("prediction")).alias("pred"))
@@ -48,32 +46,36 @@ class Forecaster:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def random_forest(training: TrainingSettings) -> RandomForestRegressor:
-    """A bagged forest in which every input is eligible at every split."""
-    return RandomForestRegressor(
+def fit_forest(rows: DataFrame, features: Sequence[str], training: TrainingSettings) -> Forecaster:
+    """A bagged forest that learns ``target`` from all rows, with every input eligible at every split.
+
+    The rows are read twice and should come from files.
+    """
+    require_columns(rows, [*features, "target"], "the training rows")
+    n_rows, n_tickers = rows.agg(F.count("*"), F.count_distinct("ticker")).first()
+    if not n_rows:
+        raise NotEnoughDataError("No ticker has enough rows to train on")
+    forest = RandomForestRegressor(
+        labelCol="target",
         numTrees=training.trees,
         maxDepth=training.max_depth,
         minInstancesPerNode=training.min_leaf_rows,
         featureSubsetStrategy="all",
         seed=training.random_state,
     )
+    examples = _laid_out_for_bagging(rows, n_rows).select(_as_vector(features).alias("features"), "target")
+    return Forecaster(forest.fit(examples), list(features), n_rows, n_tickers)
 
 
-def least_squares() -> LinearRegression:
-    """Ordinary least squares in one pass. The iteration limits matter only if the inputs are collinear."""
-    return LinearRegression(solver="normal", regParam=0.0, maxIter=1000, tol=1e-14)
-
-
-def fit(estimator: RandomForestRegressor | LinearRegression, rows: DataFrame, features: Sequence[str]) -> Forecaster:
-    """Learn ``target`` from all of ``rows``, which are read several times and should come from files."""
+def fit_linear_models(rows: DataFrame, features: Sequence[str]) -> dict[str, Forecaster]:
+    """A least-squares model for each horizon in the rows, by name."""
     require_columns(rows, [*features, "target"], "the training rows")
-    n_rows, n_tickers = rows.agg(F.count("*"), F.count_distinct("ticker")).first()
-    if not n_rows:
-        raise NotEnoughDataError("No ticker has enough rows to train on")
-    if isinstance(estimator, RandomForestRegressor):
-        rows = _laid_out_for_bagging(rows, n_rows)
-    examples = rows.select(_as_vector(features).alias("features"), F.col("target").alias("label"))
-    return Forecaster(estimator.fit(examples), list(features), n_rows, n_tickers)
+    n_tickers = dict(rows.groupBy("horizon").agg(F.count_distinct("ticker")).collect())
+    models = {}
+    for horizon, sums in rows.groupBy("horizon").agg(summed_products(features)).collect():
+        model = LinearModel(solve_least_squares(sums, len(features)))
+        models[horizon] = Forecaster(model, list(features), int(sums[0]), n_tickers[horizon])
+    return models
 
 
 def eligible_rows(matrix: DataFrame, horizon: Horizon) -> DataFrame:

@@ -32,7 +32,7 @@ def fit_ticker_models(rows: DataFrame, features: Sequence[str], training: Traini
     """One model row for each ticker and horizon in the training rows."""
     features = list(features)
     trees, seed = training.trees, training.random_state
-    depth, min_leaf_rows = training.ticker_max_depth, training.ticker_min_leaf_rows
+    depth, min_leaf_rows = training.max_depth, training.ticker_min_leaf_rows
 
     def fit(key, group):
         group = group.sort_values("date")

@@ -12,15 +12,14 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from candlemill.errors import MissingModelError
 from candlemill.models.forecaster import Forecaster
+from candlemill.models.linear import LinearModel
 from candlemill.sources import files
 
-_MODEL_CLASSES = {kind.__name__: kind for kind in (RandomForestRegressionModel, LinearRegressionModel)}
-
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -39,11 +38,12 @@ class ModelStore:
 
     def save(self, version: str, name: str, forecaster: Forecaster, trained_at: datetime) -> None:
         """Save a model under a version. Its description comes last, so a half-written model is never seen."""
-        folder = f"{name}-{uuid.uuid4().hex[:8]}"
-        forecaster.model.save(f"{self._folder(version)}/{folder}")
-        description = {
-            "kind": type(forecaster.model).__name__,
-            "folder": folder,
+        if isinstance(forecaster.model, LinearModel):
+            description = {"kind": "linear", "weights": list(forecaster.model.weights)}
+        else:
+            description = {"kind": "forest", "folder": f"{name}-{uuid.uuid4().hex[:8]}"}
+            forecaster.model.save(f"{self._folder(version)}/{description['folder']}")
+        description |= {
             "features": list(forecaster.features),
             "train_rows": forecaster.train_rows,
             "train_tickers": forecaster.train_tickers,
@@ -57,7 +57,10 @@ class ModelStore:
         if version is None or name not in self.model_names(version):
             return None
         saved = self.describe(version, name)
-        model = _MODEL_CLASSES[saved["kind"]].load(f"{self._folder(version)}/{saved['folder']}")
+        if saved["kind"] == "linear":
+            model = LinearModel(saved["weights"])
+        else:
+            model = RandomForestRegressionModel.load(f"{self._folder(version)}/{saved['folder']}")
         return Forecaster(model, saved["features"], saved["train_rows"], saved["train_tickers"])
 
     def release(self, version: str) -> None:

@@ -1,8 +1,8 @@
 """Weekly refits of a linear model, each on everything known before its week.
 
-Least squares needs only sums of products, and sums add up over time. So instead of one fit per week there
-are two passes over the rows in all: one that sums per week, and one that scores with every week's
-coefficients. In between lies one small row per calendar week.
+The sums behind a least-squares fit add up over time. So instead of one fit per week there are two passes
+over the rows in all: one that sums per week, and one that scores with every week's weights. In between lies
+one small row per calendar week, whatever the number of tickers.
 """
 
 from __future__ import annotations
@@ -10,62 +10,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.metrics import mae, rmse
+from candlemill.models.linear import linear_forecast, solve_least_squares, summed_products
 from candlemill.operators.datasets import naive_forecast
+from candlemill.operators.frames import literal_rows
 
 _FIRST_SUNDAY = 3  # 1970-01-04, in days since the epoch
-_NEGLIGIBLE = 1e-12
+_FIT_TYPES = {"week": "int", "train_rows": "bigint", "weights": "array<double>"}
 
 
 def walk_forward_errors(matrix: DataFrame, features: Sequence[str], min_train_rows: int) -> DataFrame:
     """Per week from Sunday, the out-of-sample errors. ``matrix`` is a dated matrix, and is read twice."""
-    fits = _weekly_fits(matrix, features, min_train_rows)
-    terms = [F.col("weights")[place] * F.col(name) for place, name in enumerate(features, start=1)]
-    rows = matrix.withColumns({"week": _week_of("date"), "actual": F.col("target")}).join(F.broadcast(fits), "week")
-    scored = rows.withColumns({"pred": sum(terms, F.col("weights")[0]), "baseline": naive_forecast(matrix)})
+    fits = F.broadcast(_weekly_fits(matrix, features, min_train_rows))
+    scored = (
+        matrix.withColumn("week", _week_of("date"))
+        .join(fits, "week")
+        .withColumns({"pred": linear_forecast(F.col("weights"), features), "baseline": naive_forecast(matrix)})
+    )
     week_start = F.date_from_unix_date(F.col("week") * 7 + _FIRST_SUNDAY)
     return scored.groupBy(week_start.alias("week_start"), "train_rows").agg(
-        F.count("*").alias("test_rows"), mae().alias("mae"), rmse().alias("rmse"), mae("baseline").alias("baseline_mae")
+        F.count("*").alias("test_rows"),
+        mae("pred", "target").alias("mae"),
+        rmse("pred", "target").alias("rmse"),
+        mae("baseline", "target").alias("baseline_mae"),
     )
 
 
-def solve_least_squares(products: np.ndarray) -> np.ndarray:
-    """Intercept and slopes from the summed products of the columns ``(1, inputs..., target)``.
-
-    Inputs are standardised first, as volumes and returns lie ten orders of magnitude apart. A constant
-    input gets no weight, and collinear inputs share theirs.
-    """
-    moments = products / products[0, 0]
-    means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
-    variance = np.diag(covariance)[:-1]
-    varies = variance > _NEGLIGIBLE * np.diag(moments)[1:-1]
-    scale = varies / np.sqrt(np.where(varies, variance, 1.0))
-    correlation = covariance[:-1, :-1] * np.outer(scale, scale)
-    slopes = scale * (np.linalg.pinv(correlation, _NEGLIGIBLE, hermitian=True) @ (scale * covariance[:-1, -1]))
-    return np.concatenate([[means[-1] - slopes @ means[:-1]], slopes])
-
-
 def _weekly_fits(matrix: DataFrame, features: Sequence[str], min_train_rows: int) -> DataFrame:
-    columns = ["1D", *[f"double(`{name}`)" for name in [*features, "target"]]]
-    left, right = np.triu_indices(len(columns))
-    sums = ", ".join(f"sum({columns[i]} * {columns[j]})" for i, j in zip(left, right))
-    became_known = dict(matrix.groupBy(_week_of("target_date")).agg(F.expr(f"array({sums})")).collect())
-
-    fits, products, weights = [], np.zeros((len(columns), len(columns))), None
+    became_known = dict(matrix.groupBy(_week_of("target_date")).agg(summed_products(features)).collect())
+    fits, sums = [], 0.0
     for week in range(min(became_known, default=0), max(became_known, default=0)):
         if week in became_known:
-            products[left, right] += became_known[week]
-            products[right, left] = products[left, right]
-            weights = solve_least_squares(products)
-        if products[0, 0] >= min_train_rows:
-            fits.append({"week": week + 1, "train_rows": int(products[0, 0]), "weights": weights})
-    schema = pa.schema({"week": pa.int32(), "train_rows": pa.int64(), "weights": pa.list_(pa.float64())})
-    return matrix.sparkSession.createDataFrame(pa.Table.from_pylist(fits, schema))
+            sums = np.add(sums, became_known[week])
+            weights = solve_least_squares(sums, len(features))
+        if sums[0] >= min_train_rows:
+            fits.append({"week": week + 1, "train_rows": int(sums[0]), "weights": weights})
+    return literal_rows(matrix.sparkSession, _FIT_TYPES, fits)
 
 
 def _week_of(day: str) -> Column:

@@ -63,7 +63,10 @@ def model_matrix(labelled: DataFrame, settings: Settings, horizons: Sequence[Hor
     ]
     targets = {horizon.target for horizon in horizons}
     carried = [name for name in labelled.columns if name not in targets]
-    rows = complete.withColumn("places", F.array(*places)).select(*carried, F.inline("places"))
+    placed = complete.withColumn("places", F.array(*places))
+    # Spark forgets the sort order behind a generator, so a single horizon goes without one.
+    place = F.explode("places") if len(horizons) > 1 else F.col("places")[0]
+    rows = placed.withColumn("place", place).select(*carried, "place.*")
     is_training = _within_share("row_no", "ticker_rows", settings.training.train_share)
     return rows.where(F.col("target").isNotNull()).withColumn("split", F.when(is_training, "train").otherwise("test"))
 

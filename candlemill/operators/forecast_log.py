@@ -55,11 +55,15 @@ def series_metrics(forecasts: DataFrame) -> DataFrame:
 
 def mae_by_horizon(metrics: DataFrame) -> DataFrame:
     """The rows of ``series_metrics`` pooled per horizon, every forecast weighing the same."""
-    pooled = [(F.sum(F.col(name) * F.col("n_rows")) / F.sum("n_rows")).alias(name) for name in ("model_mae", "baseline_mae")]
+
+    def pooled(name: str) -> Column:
+        return (F.sum(F.col(name) * F.col("n_rows")) / F.sum("n_rows")).alias(name)
+
     return metrics.groupBy("horizon").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_tickers"),
-        *pooled,
+        pooled("model_mae"),
+        pooled("baseline_mae"),
         F.count_if(F.col("model_mae") < F.col("baseline_mae")).alias("tickers_model_better"),
     )
 

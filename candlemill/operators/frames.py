@@ -16,7 +16,7 @@ from candlemill.errors import MissingColumnsError, NotEnoughDataError
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     """The same rows under lower-case column names."""
-    return rows.toDF(*[name.lower() for name in rows.columns])
+    return rows.withColumnsRenamed({name: name.lower() for name in rows.columns if name != name.lower()})
 
 
 def missing_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
@@ -66,4 +66,4 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by pasting the expression into every condition, which
     would parse the same text several times. It does not push one through the generator that makes the column.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import dated_between, day_of
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_HASHES = 1_000_000
 LOOKUP_SALTS = 16
 MAX_DAY_RANGES = 16
 
@@ -31,10 +32,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    # Picking column by column keeps this a hash aggregate and lets Catalyst prune unused columns.
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [pick(name, position).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked).select(rows.columns)
+    others = [name for name in rows.columns if name not in key]
+    if len(order) == 1:
+        # Picking column by column keeps this a hash aggregate and lets Catalyst prune unused columns.
+        return rows.groupBy(*key).agg(*[pick(name, order[0]).alias(name) for name in others]).select(rows.columns)
+    picked = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("picked"))
+    return picked.select(*key, "picked.*").select(rows.columns)
 
 
 def newest_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -51,15 +54,20 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str])
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(rows.columns)
 
 
-def on_days_of(rows: DataFrame, time: str) -> Column:
-    """A filter on ``time`` that passes at least the days that occur in ``rows``.
+def narrowed_to_days_of(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
+    """A large table cut down, without a shuffle, to a superset of its rows on the batch's ticker days.
 
-    It is made of a few literal ranges, so the scan of a large table skips the files of other days.
-    Only the distinct days are fetched, which the calendar bounds.
+    The batch's days, which the calendar bounds, become a few literal ranges so that the scan skips the files
+    of other days. If its ticker days are few enough to broadcast as hashes, other tickers' rows go as well.
     """
-    days = sorted(row[0] for row in rows.select(day_of(time)).distinct().collect())
-    ranges = [dated_between(time, first, last) for first, last in _day_ranges(days)]
-    return reduce(operator.or_, ranges, F.lit(False))
+    ticker_day = F.xxhash64("ticker", day_of(time))
+    ticker_days = batch.select(day_of(time).alias("day"), ticker_day.alias("ticker_day")).distinct()
+    tickers_per_day = dict(ticker_days.groupBy("day").count().collect())
+    ranges = [dated_between(time, first, last) for first, last in _day_ranges(sorted(tickers_per_day))]
+    on_days = stored.where(reduce(operator.or_, ranges, F.lit(False)))
+    if sum(tickers_per_day.values()) > MAX_BROADCAST_HASHES:
+        return on_days
+    return on_days.join(F.broadcast(ticker_days.select("ticker_day")), ticker_day == F.col("ticker_day"), "left_semi")
 
 
 def _day_ranges(days: list[date]) -> list[tuple[date, date]]:

@@ -46,7 +46,8 @@ def load_report(fetched: DataFrame, added: DataFrame) -> DataFrame:
     attempts = fetched.groupBy(series).agg(F.count("*").alias("attempted"))
     inserts = added.groupBy(series).agg(F.count("*").alias("inserted"), F.max("ts").alias("newest_ts"))
     ignored = (F.col("attempted") - F.col("inserted")).alias("ignored")
-    return side_by_side([attempts, inserts], series).fillna(0).select(*series, "attempted", "inserted", ignored, "newest_ts")
+    counts = side_by_side([attempts, inserts], series).fillna(0)
+    return counts.select(*series, "attempted", "inserted", ignored, "newest_ts")
 
 
 def chunk_report(fetched: DataFrame, new: DataFrame, chunks: Chunks, failed: Sequence[int]) -> DataFrame:

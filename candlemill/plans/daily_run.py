@@ -67,7 +67,8 @@ def refresh_run(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _clean(workspace: Workspace, _: DataFrame) -> DataFrame:
-    daily, hourly = in_parallel(workspace.spark, lambda job: job(workspace.spark, workspace), [clean_daily, clean_hourly])
+    spark = workspace.spark
+    daily, hourly = in_parallel(spark, lambda job: job(spark, workspace), [clean_daily, clean_hourly])
     tickers = union_all(workspace.read(spec).select("ticker") for spec in (RAW_DAILY, RAW_HOURLY)).distinct()
     counts = side_by_side([tickers, _count(daily, "daily_rows"), _count(hourly, "hourly_rows")], ["ticker"])
     return materialize(counts.fillna(0), "clean-counts").withColumns(

@@ -44,4 +44,5 @@ def matrix_of(workspace: Workspace, horizons: Sequence[Horizon]) -> DataFrame:
         matrix = union_all(model_matrix(dataset_of(workspace, horizon), settings, [horizon]) for horizon in horizons)
     else:
         matrix = model_matrix(with_targets(features_of(workspace), settings.features, horizons), settings, horizons)
-    return matrix.select("horizon", *DAILY_KEY, "row_no", "ticker_rows", "split", *settings.features.model_columns, "target")
+    inputs = settings.features.model_columns
+    return matrix.select("horizon", *DAILY_KEY, "row_no", "ticker_rows", "split", *inputs, "target")

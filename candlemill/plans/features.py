@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.catalog import FEATURES, RAW_DAILY, RAW_HOURLY, latest_features_table
+from candlemill.catalog import CLEAN_DAILY, FEATURES, RAW_DAILY, RAW_HOURLY, latest_features_table
 from candlemill.operators import features
 from candlemill.operators.cleaning import clean_daily_bars, clean_hourly_bars
+from candlemill.operators.feature_updates import outdated_features
 from candlemill.operators.frames import require_columns
 from candlemill.plans.derived import clean_daily_of
 from candlemill.plans.ingest import backfill_daily
@@ -26,14 +27,18 @@ def features_daily(spark: SparkSession, data: Data, *, mode: Mode = "write") ->
 def incremental_features(spark: SparkSession, data: Data, *, years: int = 10) -> DataFrame:
     """Load the fetched daily bars and rewrite only the feature rows that are now missing or outdated.
 
-    That also catches up with days that other jobs added or corrected. Returns the rewritten rows.
+    That also catches up with days that other jobs added or corrected, and keeps a stored clean table in step.
+    Returns the rewritten rows.
     """
     workspace = Workspace.of(spark, data)
     settings = workspace.settings.features
     stored = workspace.read(FEATURES) if workspace.table(FEATURES).exists() else features_daily(spark, workspace)
     require_columns(stored, settings.table_columns, FEATURES.name)
     bars = clean_daily_bars(backfill_daily(spark, workspace, years=years).select(RAW_DAILY.columns))
-    rewritten = workspace.table(FEATURES).upsert(features.outdated_features(bars, stored, settings))
+    outdated = outdated_features(bars, stored, settings)
+    if workspace.table(CLEAN_DAILY).exists():
+        workspace.table(CLEAN_DAILY).upsert(outdated.select(CLEAN_DAILY.columns))
+    rewritten = workspace.table(FEATURES).upsert(outdated)
     return rewritten.select("ticker", "date", "action", "close", *settings.table_columns)
 
 

@@ -70,7 +70,8 @@ def approx_residual_quantiles(
 ) -> DataFrame:
     """Estimate the distribution of forecast errors per horizon, tails included."""
     judged = forecast_log.with_outcome(_current(Workspace.of(spark, data)))
-    return quantiles(judged, "horizon", ["residual"], percentiles).drop("feature").withColumnRenamed("value", "residual")
+    estimates = quantiles(judged, "horizon", ["residual"], percentiles)
+    return estimates.drop("feature").withColumnRenamed("value", "residual")
 
 
 def settle_predictions(spark: SparkSession, data: Data) -> DataFrame:

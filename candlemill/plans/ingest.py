@@ -22,12 +22,13 @@ from candlemill.catalog import (
     RAW_DAILY,
     RAW_HOURLY,
     SKIPPED_FILES,
+    TableSpec,
 )
 from candlemill.errors import SPARK_FAILURES, first_line
 from candlemill.functions.times import dated_between, day_of
 from candlemill.operators import loads
-from candlemill.operators.keys import first_per_key, numbered_above, on_days_of
-from candlemill.plans.loading import last_ingest_seq, stored_bars, unstored_bars, with_ingest_seq
+from candlemill.operators.keys import first_per_key, narrowed_to_days_of, numbered_above, without_stored_keys
+from candlemill.plans.loading import last_ingest_seq, stored_bars, with_ingest_seq
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_quote_folder
 from candlemill.sources.landed import loadable_daily, loadable_hourly, with_load_status
@@ -54,7 +55,7 @@ def backfill_daily(spark: SparkSession, data: Data, *, years: int = 10) -> DataF
     period = dated_between("date", workspace.days_ago(years * DAYS_PER_YEAR), workspace.today)
     fetched = loadable_daily(workspace.read_as_delivered(LANDED_DAILY)).where(period)
     before = stored_bars(workspace, RAW_DAILY)
-    new = unstored_bars(workspace, RAW_DAILY, first_per_key(fetched, DAILY_KEY, "landing_seq"), period)
+    new = without_stored_keys(first_per_key(fetched, DAILY_KEY, "landing_seq"), before.where(period), DAILY_KEY)
     added = workspace.table(RAW_DAILY).append(new.drop("landing_seq"))
     return before.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 
@@ -119,8 +120,8 @@ def load_quote_files(spark: SparkSession, data: Data, *, folder: str | None = No
     bars = materialize(first_per_key(quote_bars(files), HOURLY_KEY, "file_id", "line_no"), "quote-bars")
     is_daily = F.col("interval") == DAILY_INTERVAL
     steps = [
-        lambda: _insert_daily_quotes(workspace, bars.where(is_daily)),
-        lambda: _insert_hourly_quotes(workspace, bars.where(~is_daily)),
+        lambda: _insert_quotes(workspace, RAW_DAILY, bars.where(is_daily).withColumn("date", day_of("ts"))),
+        lambda: _insert_quotes(workspace, RAW_HOURLY, bars.where(~is_daily)),
         lambda: _record_skipped_quote_files(workspace, files),
     ]
     daily, hourly, _ = in_parallel(spark, lambda step: step(), steps)
@@ -133,7 +134,8 @@ def _new_hourly_bars(workspace: Workspace, first_day: date) -> tuple[DataFrame,
     landed = workspace.read_as_delivered(LANDED_HOURLY)
     period = dated_between("ts", first_day, workspace.today)
     fetched = loadable_hourly(landed).where(period)
-    new = unstored_bars(workspace, RAW_HOURLY, first_per_key(fetched, HOURLY_KEY, "landing_seq"), period)
+    stored = stored_bars(workspace, RAW_HOURLY).where(period)
+    new = without_stored_keys(first_per_key(fetched, HOURLY_KEY, "landing_seq"), stored, HOURLY_KEY)
     return fetched, with_ingest_seq(workspace, new, landed)
 
 
@@ -146,15 +148,11 @@ def _quote_files(workspace: Workspace, folder: str | None) -> DataFrame:
     return workspace.in_scope(read_quote_folder(workspace.spark, folder)) if folder else workspace.read(QUOTE_FILES)
 
 
-def _insert_daily_quotes(workspace: Workspace, bars: DataFrame) -> DataFrame:
-    dated = bars.withColumn("date", day_of("ts"))
-    return workspace.table(RAW_DAILY).append(unstored_bars(workspace, RAW_DAILY, dated, on_days_of(dated, "date")))
-
-
-def _insert_hourly_quotes(workspace: Workspace, bars: DataFrame) -> DataFrame:
-    new = unstored_bars(workspace, RAW_HOURLY, bars, on_days_of(bars, "ts"))
-    numbered = numbered_above(new, "ingest_seq", last_ingest_seq(workspace), ["file_id", "line_no"])
-    return workspace.table(RAW_HOURLY).append(numbered)
+def _insert_quotes(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
+    new = without_stored_keys(bars, narrowed_to_days_of(stored_bars(workspace, spec), bars, spec.time), spec.key)
+    if "ingest_seq" in spec.columns:
+        new = numbered_above(new, "ingest_seq", last_ingest_seq(workspace), ["file_id", "line_no"])
+    return workspace.table(spec).append(new)
 
 
 def _record_skipped_quote_files(workspace: Workspace, files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from candlemill.plans.derived import features_of
 from candlemill.plans.forecast_reports import drift_score
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_metric_folder, read_run_folder
-from candlemill.sources.metric_lines import as_store_rows, metric_points
+from candlemill.sources.metric_lines import as_store_rows, metric_points, metric_points_after
 from candlemill.sources.run_documents import latest_runs, stage_rows
 from candlemill.workspace import Data, Workspace
 
@@ -81,7 +82,7 @@ def health_check(spark: SparkSession, data: Data) -> DataFrame:
 def metric_history(spark: SparkSession, data: Data, *, days: int = 7, folder: str | None = None) -> DataFrame:
     """Read the metric points of the last days, from the table of lines or a folder of JSON-lines files."""
     workspace = Workspace.of(spark, data)
-    return metric_series.recent_points(metric_points(_metric_lines(workspace, folder)), workspace.run_time, days)
+    return metric_points_after(_metric_lines(workspace, folder), workspace.run_time - timedelta(days=days))
 
 
 def metrics_report(spark: SparkSession, data: Data, *, days: int = 30, folder: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from candlemill.catalog import CLEAN_HOURLY, LANDED_DAILY, RAW_DAILY, RAW_HOURLY
 from candlemill.operators import profiles, quality
 from candlemill.operators.frames import union_all
 from candlemill.operators.repair import apply_repairs, plan_repairs
-from candlemill.session import materialize
 from candlemill.settings import bundled_config
 from candlemill.sources import files
 from candlemill.sources.landed import loadable_daily
@@ -64,16 +63,27 @@ def custom_qc_checks(spark: SparkSession, data: Data, *, checks_file: str | None
 def repair_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Delete incomplete and repeated intraday rows where the checks find any, and return the repaired table."""
     workspace = Workspace.of(spark, data)
-    repaired = _repair(workspace, RAW_HOURLY, workspace.read(RAW_HOURLY), "ingest_seq")
-    return repaired.select(*CLEAN_HOURLY.columns, "ingest_seq")
+    bars = workspace.read(RAW_HOURLY)
+    plan = _recorded_plan(workspace, RAW_HOURLY, bars)
+    if not plan.isEmpty():
+        bars = workspace.replace(RAW_HOURLY, apply_repairs(bars, plan, RAW_HOURLY.key, "ingest_seq"))
+    return bars.select(*CLEAN_HOURLY.columns, "ingest_seq")
 
 
 def repair_daily(spark: SparkSession, data: Data) -> DataFrame:
-    """Take the fetched daily bars into the daily table, repair it, and return it. The newest row of a date wins."""
+    """Take the fetched daily bars into the daily table, repair it, and return it.
+
+    The newest row of a date wins. A fetch is taken in only once, or a rerun would bring back deleted rows.
+    """
     workspace = Workspace.of(spark, data)
-    arrival = F.coalesce("landing_seq", F.lit(_BEFORE_ANY_LANDING))
-    bars = _stored_and_fetched_daily(workspace).withColumn("arrival", arrival)
-    return _repair(workspace, RAW_DAILY, bars, "arrival").drop("arrival")
+    table, landed = workspace.table(RAW_DAILY), workspace.read(LANDED_DAILY)
+    fetch = _label_of_fetch(landed)
+    if table.has_batch(fetch):
+        landed, fetch = landed.limit(0), None
+    bars = union_all([workspace.read(RAW_DAILY), loadable_daily(landed)])
+    bars = bars.withColumn("arrival", F.coalesce("landing_seq", F.lit(_BEFORE_ANY_LANDING)))
+    repaired = apply_repairs(bars, _recorded_plan(workspace, RAW_DAILY, bars), RAW_DAILY.key, "arrival")
+    return table.replace(repaired.drop("arrival"), workspace.tickers, fetch)
 
 
 def duplicate_bar_keys(spark: SparkSession, data: Data) -> DataFrame:
@@ -99,9 +109,12 @@ def _stored_and_fetched_daily(workspace: Workspace) -> DataFrame:
     return union_all([workspace.read(RAW_DAILY), loadable_daily(workspace.read(LANDED_DAILY))])
 
 
-def _repair(workspace: Workspace, spec: TableSpec, bars: DataFrame, order: str) -> DataFrame:
-    """Check, repair, replace the table in one commit, and add the deletions to ``repair_reports``."""
-    plan = materialize(plan_repairs(bars, spec.key), "repair-plan")
-    repaired = workspace.replace(spec, apply_repairs(bars, plan, spec.key, order))
-    workspace.record(REPAIR_REPORTS, plan.withColumn("table_name", F.lit(spec.name)))
-    return repaired
+def _label_of_fetch(landed: DataFrame) -> str:
+    fingerprint = F.xxhash64(F.count("*"), F.max("landing_seq"), F.max("fetched_at"))
+    return "fetch-" + landed.agg(F.hex(fingerprint)).first()[0]
+
+
+def _recorded_plan(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
+    """Run the checks, and add the deletions that they call for to ``repair_reports``."""
+    plan = plan_repairs(bars, spec.key)
+    return workspace.record(REPAIR_REPORTS, plan.withColumn("table_name", F.lit(spec.name))).select(plan.columns)

@@ -1,4 +1,4 @@
-"""Looking after a warehouse: creating and compacting its tables, and managing model versions."""
+"""Looking after a warehouse: creating, reading and compacting its tables, and managing model versions."""
 
 from __future__ import annotations
 
@@ -6,27 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.catalog import (
-    FEATURES,
-    HEALTH_REPORTS,
-    METRIC_POINTS,
-    RAW_DAILY,
-    RAW_HOURLY,
-    RETRAIN_LEDGER,
-    RUN_DOCUMENTS,
-)
+from candlemill.catalog import RAW_DAILY, RAW_HOURLY, TableSpec, all_tables
 from candlemill.errors import MissingTableError
 from candlemill.operators.frames import literal_rows
-from candlemill.streaming.bars import LIVE_DAILY_BARS, LIVE_HOURLY_CHECKS, SEEN_BARS, SEEN_KEYS
-from candlemill.streaming.features import live_features_table
-from candlemill.streaming.monitoring import LIVE_METRIC_DAYS, LIVE_VERSION_ERRORS
 from candlemill.workspace import Data, Workspace
 
-# The tables that gain a commit with every load or batch, rather than being replaced whole.
-_GROWING_TABLES = [
-    *(RAW_DAILY, RAW_HOURLY, FEATURES, RUN_DOCUMENTS, RETRAIN_LEDGER, HEALTH_REPORTS, METRIC_POINTS),
-    *(SEEN_BARS, SEEN_KEYS, LIVE_DAILY_BARS, LIVE_HOURLY_CHECKS, LIVE_METRIC_DAYS, LIVE_VERSION_ERRORS),
-]
 _VERSION_TYPES = {
     "version": "string",
     "model": "string",
@@ -40,27 +24,30 @@ _VERSION_TYPES = {
 
 def init_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Create the two raw price tables with their declared schemas, unless they exist."""
-    tables = [Workspace.of(spark, data).table(spec) for spec in (RAW_DAILY, RAW_HOURLY)]
+    workspace = Workspace.of(spark, data)
+    tables = [workspace.table(spec) for spec in (RAW_DAILY, RAW_HOURLY)]
     report = [{"table_name": table.spec.name, "created": not table.exists()} for table in tables]
     for table in tables:
         table.create()
     return literal_rows(spark, {"table_name": "string", "created": "boolean"}, report)
 
 
+def read_table(spark: SparkSession, data: Data, *, table: str) -> DataFrame:
+    """Read any table by name, whatever its file format."""
+    workspace = Workspace.of(spark, data)
+    return workspace.read(_spec_named(workspace, table))
+
+
 def compact_tables(spark: SparkSession, data: Data, *, tables: Sequence[str]) -> DataFrame:
     """Rewrite tables of many commits as one, clustered by time, and list the folders that this supersedes.
 
     Nothing is deleted: expire those folders once no running job reads them.
     """
     workspace = Workspace.of(spark, data)
-    known = {spec.name: spec for spec in [*_GROWING_TABLES, live_features_table(workspace.settings.features)]}
-    if unknown := [name for name in tables if name not in known]:
-        raise MissingTableError(f"Cannot compact {', '.join(unknown)}; choose among {', '.join(known)}")
     report = []
-    for name in tables:
-        table = workspace.table(known[name])
+    for table in [workspace.table(_spec_named(workspace, name)) for name in tables]:
         table.compact()
-        report += [{"table_name": name, "superseded_folder": folder} for folder in table.superseded_folders()]
+        report += [{"table_name": table.spec.name, "superseded_folder": path} for path in table.superseded_folders()]
     return literal_rows(spark, {"table_name": "string", "superseded_folder": "string"}, report)
 
 
@@ -81,3 +68,10 @@ def roll_back_models(spark: SparkSession, data: Data, *, version: str) -> DataFr
     workspace = Workspace.of(spark, data)
     workspace.models.release(version)
     return list_model_versions(spark, workspace)
+
+
+def _spec_named(workspace: Workspace, name: str) -> TableSpec:
+    specs = all_tables(workspace.settings)
+    if name not in specs:
+        raise MissingTableError(f"There is no table {name}; choose among {', '.join(sorted(specs))}")
+    return specs[name]

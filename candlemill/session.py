@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -23,6 +24,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Noting the Python line of every column expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The scheduled runs come back to the same expressions, of which there are more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Price rows compress well and their windows are costly, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The streams' state has no watermark to trim it, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -61,6 +73,16 @@ def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block uses them several times. A lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the independent Spark jobs of ``action(item)`` together, so that their idle phases overlap."""
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -86,7 +86,7 @@ class Horizon:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The split, the horizons and the size of the forests; ``ticker_`` values shape a single ticker's."""
+    """The split, the horizons and the size of the forests. A single ticker's forest has smaller leaves."""
 
     test_size: float = 0.2
     random_state: int = 42
@@ -94,9 +94,8 @@ class TrainingSettings:
     long_horizon: int = 63
     min_rows: int = 50
     trees: int = 100
-    max_depth: int = 5
+    max_depth: int = 4
     min_leaf_rows: int = 20
-    ticker_max_depth: int = 4
     ticker_min_leaf_rows: int = 5
 
     def __post_init__(self) -> None:

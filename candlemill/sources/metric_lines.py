@@ -1,13 +1,16 @@
 """JSON-lines metric files: one measurement per line, among lines that are cut off or otherwise broken."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.documents import json_number, json_string, parse_document
-from candlemill.functions.times import parse_iso_time
+from candlemill.functions.times import as_utc, parse_iso_time, timestamp_literal
 from candlemill.operators.frames import with_parsed
 
 LINE_SCHEMA = "struct<timestamp: string, name: variant, value: variant, tags: map<string, string>>"
+_USUAL_OPENING = '{"timestamp": "'
 _FOLDER_NAME_LENGTH = 48
 
 
@@ -28,6 +31,17 @@ def metric_points(lines: DataFrame) -> DataFrame:
     return points.dropna(subset=["name", "ts", "value"])
 
 
+def metric_points_after(lines: DataFrame, cutoff: datetime) -> DataFrame:
+    """The points stamped later than the cutoff.
+
+    Parsing is the costly part, and most lines open with their timestamp. Those whose opening already shows
+    a day too early, for any offset, are dropped by comparing text; all others are parsed.
+    """
+    earliest_day = as_utc(cutoff).date() - timedelta(days=1)
+    plainly_older = F.col("line").between(f"{_USUAL_OPENING}0", f"{_USUAL_OPENING}{earliest_day}")
+    return metric_points(lines.where(~plainly_older)).where(F.col("ts") > timestamp_literal(cutoff))
+
+
 def as_store_rows(points: DataFrame) -> DataFrame:
     """Points as the metric store keeps them, with the name of the ``metric`` folder that they go to.
 

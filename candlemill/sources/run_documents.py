@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.documents import json_integer, json_number, parse_document
-from candlemill.functions.times import JSON_TIME_FORMAT, parse_iso_time, timestamp_literal
+from candlemill.functions.times import TEXT_TIME_FORMAT, parse_iso_time, timestamp_literal
 from candlemill.operators.frames import with_parsed
 from candlemill.operators.keys import newest_per_group
 
@@ -19,8 +19,8 @@ RESULT_SCHEMA = "struct<timestamp: string, status: string, total_duration_second
 
 def stage_rows(documents: DataFrame) -> DataFrame:
     """One typed row per stage of every run whose stage document is intact."""
-    stages = F.posexplode(parse_document(F.col("stages_json"), STAGES_SCHEMA)).alias("index", "entry")
-    return documents.select("ticker", "run_id", stages).select(
+    parsed = with_parsed(documents, "stages", parse_document(F.col("stages_json"), STAGES_SCHEMA))
+    return parsed.select("ticker", "run_id", F.posexplode("stages").alias("index", "entry")).select(
         "ticker",
         "run_id",
         (F.col("index") + 1).alias("stage_no"),
@@ -63,6 +63,6 @@ def as_documents(stages: DataFrame, started_at: datetime) -> DataFrame:
         F.lit("success").alias("status"),
     )
     return stages.groupBy("run_id", "ticker").agg(
-        F.to_json(in_order, JSON_TIME_FORMAT).alias("stages_json"),
-        F.when(F.bool_and(F.col("status") == "success"), F.to_json(result, JSON_TIME_FORMAT)).alias("results_json"),
+        F.to_json(in_order, TEXT_TIME_FORMAT).alias("stages_json"),
+        F.when(F.bool_and(F.col("status") == "success"), F.to_json(result, TEXT_TIME_FORMAT)).alias("results_json"),
     )

@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import TableSpec
 from candlemill.errors import MissingTableError
-from candlemill.functions.times import JSON_TIME_FORMAT
+from candlemill.functions.times import TEXT_TIME_FORMAT
 from candlemill.operators.frames import empty_frame, lower_case_columns, require_columns, union_all
 from candlemill.operators.keys import last_per_key
 from candlemill.sources import files
 
-_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_WRITE_OPTIONS = {"parquet": {}, "json": JSON_TIME_FORMAT | {"ignoreNullFields": "false"}, "csv": _CSV}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV = {"header": "true", "escape": '"'} | _KEEP_SPACES | TEXT_TIME_FORMAT
+_WRITE_OPTIONS = {"parquet": {}, "json": TEXT_TIME_FORMAT | {"ignoreNullFields": "false"}, "csv": _CSV}
 # With a null marker that never occurs, an empty CSV field is still null but a quoted "" stays a text.
 _READ_OPTIONS = {
     "parquet": {},
-    "json": JSON_TIME_FORMAT,
+    "json": TEXT_TIME_FORMAT,
     "csv": _CSV | {"multiLine": "true", "enforceSchema": "false", "nullValue": "\0"},
 }
 _MARKER = re.compile(r"_(\d+)\.(\w+)(?:\.(.+))?")
@@ -54,6 +55,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._commits()) or self._starts_from_source([])
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a write that named this batch has been made."""
+        return any(commit.batch == batch for commit in self._commits())
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned frame holds."""
         commits = self._live_commits()
@@ -91,11 +96,11 @@ class Table:
         """Add rows, one per key, in place of any earlier rows of those keys. Only these rows are written."""
         return self._write(rows, "upsert", batch)
 
-    def replace(self, rows: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, tickers: Sequence[str] | None = None, batch: str | None = None) -> DataFrame:
         """Put rows in place of the whole table, or in place of the rows of the given tickers only."""
         if tickers is None:
-            return self._write(rows, "replace")
-        return self._write(rows, "swap", note=json.dumps(list(tickers)))
+            return self._write(rows, "replace", batch)
+        return self._write(rows, "swap", batch, note=json.dumps(list(tickers)))
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one commit, clustered by time so that date filters skip whole files."""
@@ -134,14 +139,15 @@ class Table:
         return rows.drop("commit")
 
     def _with_upserts(self, parts: list[DataFrame], upserts: list[_Commit]) -> list[DataFrame]:
-        newest = self._load(upserts).select(parts[0].columns if parts else "*")
+        newest = self._load(upserts)
         if len(upserts) > 1:
             newest = last_per_key(newest, self.spec.key, "commit")
         if not parts:
             return [newest]
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.spec.key]
         outdated = [*same_key, F.col("old.commit") < F.col("new.commit")]
-        return [union_all(parts).alias("old").join(newest.alias("new"), outdated, "left_anti"), newest]
+        kept = union_all(parts).alias("old").join(newest.alias("new"), outdated, "left_anti")
+        return [kept, newest.select(kept.columns)]
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         folders = [self._folder(commit.number) for commit in commits]

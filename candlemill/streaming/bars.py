@@ -11,13 +11,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog import DAILY_KEY, HOURLY_KEY, LANDED_HOURLY, RAW_DAILY, RAW_HOURLY, TableSpec
+from candlemill.catalog import (
+    DAILY_KEY,
+    HOURLY_KEY,
+    LANDED_HOURLY,
+    LIVE_DAILY_BARS,
+    LIVE_HOURLY_CHECKS,
+    RAW_HOURLY,
+    SEEN_BARS,
+    SEEN_KEYS,
+)
 from candlemill.functions.times import day_of, utc_now
 from candlemill.operators.cleaning import first_bars
-from candlemill.operators.keys import first_per_key, on_days_of
+from candlemill.operators.keys import first_per_key, narrowed_to_days_of
 from candlemill.operators.quality import hourly_findings, key_counts
 from candlemill.operators.rollup import roll_up
 from candlemill.plans.loading import with_ingest_seq
+from candlemill.session import cached
 from candlemill.sources.landed import loadable_hourly
 from candlemill.sources.table import Table
 from candlemill.streaming.runner import open_stream, run_stream
@@ -25,20 +35,6 @@ from candlemill.workspace import Data, Workspace
 
 # The intraday table as the ingest stream sees it: the rows that it wrote also hold their landing_seq.
 STREAMED_HOURLY = replace(RAW_HOURLY, types=RAW_HOURLY.types | {"stream_seq": "bigint"})
-SEEN_BARS = replace(RAW_HOURLY, name="live_daily_bars_seen")
-LIVE_DAILY_BARS = TableSpec("live_daily_bars", RAW_DAILY.types | {"n_bars": "bigint"}, DAILY_KEY, time="date")
-SEEN_KEYS = TableSpec(
-    "live_hourly_checks_seen",
-    {name: RAW_HOURLY.types[name] for name in HOURLY_KEY} | {"n_rows": "bigint", "null_prices": "bigint"},
-    time="ts",
-)
-LIVE_HOURLY_CHECKS = TableSpec(
-    "live_hourly_checks",
-    {"ticker": "string", "date": "date"}
-    | dict.fromkeys(["n_rows", "duplicate_keys", "null_prices", "future_timestamps"], "bigint"),
-    DAILY_KEY,
-    time="date",
-)
 
 
 def stream_ingest_hourly(
@@ -54,17 +50,9 @@ def stream_ingest_hourly(
     table.create()
 
     def load(landed: DataFrame, batch: str) -> None:
-        bars = first_per_key(loadable_hourly(landed), HOURLY_KEY, "landing_seq")
-        stored = workspace.read(STREAMED_HOURLY).where(on_days_of(loadable_hourly(landed), "ts"))
-        winners = with_ingest_seq(workspace, _winning_bars(bars, stored), landed)
-        winners = winners.withColumnRenamed("landing_seq", "stream_seq").persist()
-        try:
-            table.append(winners.where("is_new").drop("is_new"), f"{batch}-new")
-            replacements = winners.where(~F.col("is_new")).drop("is_new")
-            if not replacements.isEmpty():
-                table.upsert(replacements, f"{batch}-earlier")
-        finally:
-            winners.unpersist()
+        with cached(first_per_key(loadable_hourly(landed), HOURLY_KEY, "landing_seq")) as bars:
+            stored = narrowed_to_days_of(workspace.read(STREAMED_HOURLY), bars, "ts")
+            _write_winners(table, with_ingest_seq(workspace, _winning_bars(bars, stored), bars), batch)
 
     run_stream(workspace, "ingest_hourly", open_stream(workspace, LANDED_HOURLY, folder), load, every_seconds)
     streamed = workspace.in_scope(table.read_additions()).where(F.col("stream_seq").isNotNull())
@@ -116,11 +104,20 @@ def _winning_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("is_new") | (F.col("landing_seq") < F.col("holder_seq"))).drop("holder_seq")
 
 
+def _write_winners(table: Table, winners: DataFrame, batch: str) -> None:
+    """New keys are appended, so that readers have only the rare replacements to resolve."""
+    with cached(winners.withColumnRenamed("landing_seq", "stream_seq")) as rows:
+        table.append(rows.where("is_new").drop("is_new"), f"{batch}-new")
+        replacements = rows.where(~F.col("is_new")).drop("is_new")
+        if not replacements.isEmpty():
+            table.upsert(replacements, f"{batch}-earlier")
+
+
 def _whole_days(seen: Table, added: DataFrame) -> DataFrame:
     """All seen rows of the ticker days that the added rows touch, each such day within one partition.
 
     Copies were merged before they were added, so a day holds little more than its distinct bars.
     """
     touched = added.select("ticker", day_of("ts").alias("date")).distinct()
-    rows = seen.read().where(on_days_of(added, "ts")).withColumn("date", day_of("ts"))
+    rows = narrowed_to_days_of(seen.read(), added, "ts").withColumn("date", day_of("ts"))
     return rows.join(touched, list(DAILY_KEY), "left_semi").repartition(*DAILY_KEY)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.catalog import DAILY_KEY, RAW_DAILY, TableSpec, latest_features_table
+from candlemill.catalog import DAILY_KEY, RAW_DAILY, live_features_table
 from candlemill.operators.features import newest_model_inputs, whole_series
 from candlemill.operators.keys import first_per_key
 from candlemill.settings import FeatureSettings
@@ -17,13 +15,6 @@ from candlemill.workspace import Data, Workspace
 _BAR = ["date", "close", "volume"]
 
 
-def live_features_table(settings: FeatureSettings) -> TableSpec:
-    """Each ticker's newest model inputs, together with the bars that they came from."""
-    latest = latest_features_table(settings)
-    history = {"history": "array<struct<date:date,close:double,volume:bigint>>"}
-    return replace(latest, name="live_features", types=latest.types | history, format="parquet")
-
-
 def stream_latest_features(
     spark: SparkSession, data: Data, *, folder: str | None = None, every_seconds: int | None = None
 ) -> DataFrame:

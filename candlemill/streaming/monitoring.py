@@ -1,7 +1,8 @@
 """Streams of metric lines and logged forecasts.
 
 Their statistics can be merged, so they are plain stateful aggregations with one small state row per result
-row. There is no watermark, since a late row must still count.
+row. There is no watermark, since a late row must still count. Spark commits that state only when a batch
+is computed in full, so a replayed batch is written again rather than skipped; its totals are the same.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.catalog import METRIC_LINES, MODEL_VERSIONS, PREDICTION_LOG, TableSpec
+from candlemill.catalog import LIVE_METRIC_DAYS, LIVE_VERSION_ERRORS, METRIC_LINES, MODEL_VERSIONS, PREDICTION_LOG
 from candlemill.operators.forecast_log import version_errors
 from candlemill.operators.metric_series import metric_days
+from candlemill.session import cached
 from candlemill.sources.metric_lines import metric_points
 from candlemill.streaming.runner import open_stream, run_stream
 from candlemill.workspace import Data, Workspace
@@ -19,20 +21,6 @@ from candlemill.workspace import Data, Workspace
 # The R2 below which the performance score falls under 20.
 DEGRADED_R2 = -0.6
 
-LIVE_METRIC_DAYS = TableSpec(
-    "live_metric_days",
-    {"ticker": "string", "name": "string", "date": "date", "n_points": "bigint"}
-    | dict.fromkeys(["min_value", "max_value", "mean_value", "latest_value"], "double"),
-    key=("ticker", "name", "date"),
-    time="date",
-)
-LIVE_VERSION_ERRORS = TableSpec(
-    "live_version_errors",
-    {"version_id": "bigint", "ticker": "string", "horizon": "string", "version_tag": "string"}
-    | {"n_rows": "bigint", "mae": "double", "rmse": "double", "r2": "double", "degraded": "boolean"},
-    key=("version_id",),
-)
-
 
 def stream_metric_days(
     spark: SparkSession, data: Data, *, folder: str | None = None, every_seconds: int | None = None
@@ -41,7 +29,7 @@ def stream_metric_days(
     workspace = Workspace.of(spark, data)
     table = workspace.table(LIVE_METRIC_DAYS)
     days = metric_days(metric_points(open_stream(workspace, METRIC_LINES, folder)))
-    run_stream(workspace, "metric_days", days, table.upsert, every_seconds)
+    run_stream(workspace, "metric_days", days, lambda totals, _: table.upsert(totals), every_seconds)
     table.create()
     return workspace.read(LIVE_METRIC_DAYS)
 
@@ -51,11 +39,13 @@ def stream_version_error(
 ) -> DataFrame:
     """Keep ``live_version_errors`` current: the errors of every known model version, with degraded ones flagged."""
     workspace = Workspace.of(spark, data)
-    table, versions = workspace.table(LIVE_VERSION_ERRORS), workspace.read(MODEL_VERSIONS)
+    table = workspace.table(LIVE_VERSION_ERRORS)
 
-    def update(errors: DataFrame, batch: str) -> None:
-        flagged = errors.withColumn("degraded", F.coalesce(F.col("r2") < DEGRADED_R2, F.lit(False)))
-        table.upsert(flagged.join(versions, "version_id").select(LIVE_VERSION_ERRORS.columns), batch)
+    def update(totals: DataFrame, _: str) -> None:
+        with cached(totals) as errors:
+            if errors.count():
+                flagged = errors.withColumn("degraded", F.coalesce(F.col("r2") < DEGRADED_R2, F.lit(False)))
+                table.upsert(flagged.join(workspace.read(MODEL_VERSIONS), "version_id").select(table.spec.columns))
 
     errors = version_errors(open_stream(workspace, PREDICTION_LOG, folder))
     run_stream(workspace, "version_error", errors, update, every_seconds)

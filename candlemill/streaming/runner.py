@@ -15,6 +15,9 @@ from candlemill.workspace import Workspace
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+MAX_ROWS_PER_PART = 100_000
+# By default Spark ignores a file that was written a week before the newest one, however recently it arrived.
+MAX_FILE_AGE = "36500d"
 
 
 def open_stream(workspace: Workspace, spec: TableSpec, folder: str | None) -> DataFrame:
@@ -23,8 +26,8 @@ def open_stream(workspace: Workspace, spec: TableSpec, folder: str | None) -> Da
     if folder is None:
         folder, n_files = _replay_files(workspace, spec)
         files_per_batch = min(files_per_batch, max(1, math.ceil(n_files / REPLAY_BATCHES)))
-    reader = workspace.spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return workspace.in_scope(reader.parquet(folder))
+    reader = workspace.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return workspace.in_scope(reader.schema(spec.schema).parquet(folder))
 
 
 def run_stream(
@@ -62,7 +65,8 @@ def _replay_files(workspace: Workspace, spec: TableSpec) -> tuple[str, int]:
         note = f"{workspace.warehouse}/streams/_{spec.name}.parts"
         if not files.exists(spark, note):
             parts = f"{workspace.warehouse}/streams/{spec.name}-parts-{uuid.uuid4().hex[:8]}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(parts)
+            rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), MAX_ROWS_PER_PART)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(parts)
             files.create_text(spark, note, parts)
         folder = files.read_text(spark, note)
     return folder, len(spark.read.schema(spec.schema).parquet(folder).inputFiles())
