@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from candlemill.definitions import sql_definitions
@@ -28,6 +29,12 @@ def define(folder: str | Path, name: str):
     return connection.sql(sql_definitions()[name])
 
 
+def defined_frame(folder: str | Path, name: str) -> pd.DataFrame:
+    """The rows of a SQL definition, for brute-force computations."""
+    relation = define(folder, name)
+    return pd.DataFrame(relation.fetchall(), columns=relation.columns)
+
+
 def assert_matches_definition(result: DataFrame, folder: str | Path, name: str) -> None:
     """Same column names, types and rows as the SQL definition."""
     expected = define(folder, name)
