@@ -1,7 +1,8 @@
 """What the jobs return, stated a second time in plain SQL for DuckDB.
 
 The ``sql`` folders beside the jobs hold one file per result, over views named like the source tables.
-``{{name}}`` in a file stands for the result of ``name.sql``. The tests compare every job with its file.
+``{{name}}`` in a file stands for the query or expression in ``name.sql``. The tests compare every job
+with the file of its name, at the default settings and snapshot time.
 """
 
 import re
@@ -11,7 +12,7 @@ _PACKAGES = ("candlemill.plans", "candlemill.streaming")
 
 
 def sql_definitions() -> dict[str, str]:
-    """Every definition by name, as a statement that stands on its own."""
+    """Every definition by name, with the files that it uses filled in."""
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
         for package in _PACKAGES

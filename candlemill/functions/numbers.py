@@ -4,22 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_TEXT = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_BIGINT_LIMIT = 2.0**63
+_GREATEST_BIGINT = 2**63 - 1
 
 
 def finite(value: Column) -> Column:
-    """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """The value, or null for NaN and infinities, which alone turn into NaN when multiplied by zero.
+
+    Without a branch, Spark computes a costly ``value`` once rather than once per mention.
+    """
+    return F.nanvl(value + value * 0.0, F.lit(None).cast("double"))
 
 
 def whole(value: Column) -> Column:
-    """A double truncated toward zero, or null if that does not fit 64 bits."""
-    return F.when((value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT), value.cast("bigint"))
+    """A double truncated toward zero, or null if that does not fit 64 bits. The cast alone lets 2**63 through."""
+    return F.nullif(finite(value).try_cast("bigint"), F.lit(_GREATEST_BIGINT))
 
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number in a text. A plain cast would also accept Java's ``1d`` and ``0x1p3``."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).cast("double"))
 
 
 def ratio(value: Column, base: Column) -> Column:

@@ -6,9 +6,10 @@ One key may hold a third of a table, so whatever groups by key here first reduce
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     if len(order) == 1:
         # Picking column by column keeps this a hash aggregate and lets Catalyst prune unused columns.
@@ -76,7 +77,7 @@ def _day_ranges(days: list[date]) -> list[tuple[date, date]]:
     gaps = [((days[place] - days[place - 1]).days, place) for place in range(1, len(days))]
     widest = sorted(gaps, reverse=True)[: MAX_DAY_RANGES - 1]
     cuts = [0, *sorted(place for width, place in widest if width > 1), len(days)]
-    return [(days[start], days[end - 1]) for start, end in zip(cuts, cuts[1:])]
+    return [(days[start], days[end - 1]) for start, end in pairwise(cuts)]
 
 
 def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -28,9 +28,9 @@ def typed_daily(landed: DataFrame) -> DataFrame:
     """All fetched daily rows with their ``date``, null if unreadable. A missing value column is only warned of."""
     landed = lower_case_columns(landed)
     require_columns(landed, ["landing_seq", "ticker", "date_text"], "the fetched daily bars")
-    if missing := missing_columns(landed, REQUIRED_VALUES):
-        log.warning("The fetched daily bars lack %s; these will be null", ", ".join(missing))
-        landed = landed.withColumns(dict.fromkeys(missing, F.lit(None).cast("double")))
+    if missing := missing_columns(landed, BAR_VALUES):
+        log.warning("The fetched daily bars lack %s", ", ".join(missing))
+        landed = landed.withColumns({name: F.lit(None) for name in missing if name in REQUIRED_VALUES})
     dated = with_parsed(landed, "date", parse_written_day(F.col("date_text")))
     return dated.select("ticker", "date", *_bar_values(landed), "landing_seq")
 
@@ -62,5 +62,6 @@ def _has_ticker() -> Column:
 
 
 def _bar_values(landed: DataFrame) -> list[Column]:
+    """A fetch that has no adjusted close at all uses its close; single missing values are not filled."""
     fetched = {name: F.col(name if name in landed.columns else "close").try_cast("double") for name in BAR_VALUES}
     return [*(finite(fetched[name]).alias(name) for name in PRICES), whole(fetched["volume"]).alias("volume")]

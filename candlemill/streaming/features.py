@@ -26,23 +26,18 @@ def stream_latest_features(
     def update(rows: DataFrame, batch: str) -> None:
         bars = rows.where(F.col("close").isNotNull()).select("ticker", *_BAR, F.lit(True).alias("is_new"))
         if table.exists():
-            bars = bars.union(table.read().select("ticker", F.inline("history"), F.lit(False)))
-        table.upsert(_changed_inputs(bars, settings).select(table.spec.columns), batch)
+            bars = bars.union(workspace.read(table.spec).select("ticker", F.inline("history"), F.lit(False)))
+        table.replace(_inputs_with_history(bars, settings).select(table.spec.columns), workspace.tickers, batch)
 
     run_stream(workspace, "latest_features", open_stream(workspace, RAW_DAILY, folder), update, every_seconds)
     table.create()
     return workspace.read(table.spec).drop("history")
 
 
-def _changed_inputs(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Inputs and ``history`` of the tickers that have a new bar among their newest."""
+def _inputs_with_history(bars: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Each ticker's inputs and the ``history`` behind them. Older bars are dropped before the shuffle."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
-    newest = bars.withColumn("recency", F.dense_rank().over(newest_first))
-    history = first_per_key(newest.where(F.col("recency") <= settings.model_lookback + 1), DAILY_KEY, "is_new", *_BAR)
-    marked = history.withColumns(
-        {
-            "changed": F.bool_or("is_new").over(whole_series()),
-            "history": F.collect_list(F.struct(*_BAR)).over(whole_series()),
-        }
-    )
-    return newest_model_inputs(marked.where("changed"), settings)
+    ranked = bars.withColumn("recency", F.dense_rank().over(newest_first))
+    newest = first_per_key(ranked.where(F.col("recency") <= settings.model_lookback + 1), DAILY_KEY, "is_new", *_BAR)
+    history = F.collect_list(F.struct(*_BAR)).over(whole_series())
+    return newest_model_inputs(newest.withColumn("history", history), settings)
