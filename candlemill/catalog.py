@@ -57,7 +57,8 @@ QUOTE_FILES = TableSpec(
     "quote_files", {"file_id": "bigint", "ticker": "string", "interval": "string", "body": "string"}
 )
 PREDICTION_FILES = TableSpec(
-    "prediction_files", {"file_id": "bigint", "ticker": "string", "horizon": "string", "body": "string"}
+    "prediction_files",
+    {"file_id": "bigint", "ticker": "string", "horizon": "string", "written_at": "timestamp_ntz", "body": "string"},
 )
 METRIC_LINES = TableSpec("metric_lines", {"line_seq": "bigint", "ticker": "string", "line": "string"})
 RUN_DOCUMENTS = TableSpec(

@@ -97,6 +97,36 @@ def naive_forecast(matrix: DataFrame) -> Column:
     return F.when(F.col("horizon") == "short", F.col("return_lag1")).otherwise(0.0)
 
 
+def input_drift(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Per ticker and input of one horizon's matrix, how far the test period has moved from the training period.
+
+    ``shift`` is the move of the mean in training standard deviations. ``outside_share`` is the share of test
+    values beyond the training range, where a forest has learned nothing.
+    """
+
+    def during(split: str, name: str) -> Column:
+        return F.when(F.col("split") == split, F.col(name).cast("double"))
+
+    def is_outside(name: str) -> Column:
+        low, high = (end(during("train", name)).over(whole_series()) for end in (F.min, F.max))
+        return ~during("test", name).between(low, high)
+
+    def drift_of(name: str) -> Column:
+        train, test = during("train", name), during("test", name)
+        shift = F.when(F.min(train) < F.max(train), F.try_divide(F.avg(test) - F.avg(train), F.stddev_pop(train)))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(train).alias("train_mean"),
+            F.avg(test).alias("test_mean"),
+            shift.alias("shift"),
+            F.avg(F.col(f"outside_{name}").cast("double")).alias("outside_share"),
+        )
+
+    marked = matrix.withColumns({f"outside_{name}": is_outside(name) for name in inputs})
+    tickers = marked.groupBy("ticker").agg(F.array(*map(drift_of, inputs)).alias("drifts"))
+    return tickers.select("ticker", F.inline("drifts"))
+
+
 def readiness(raw_daily: DataFrame, features: DataFrame, settings: Settings) -> DataFrame:
     """Per ticker, the rows left at each step from raw bars to model matrix, and whether they suffice."""
     horizons = settings.training.horizons

@@ -21,6 +21,8 @@ from candlemill.operators.keys import newest_per_group
 from candlemill.operators.long_series import over_intraday_series
 from candlemill.settings import FeatureSettings
 
+_LONGEST_PLAIN_FRAME = 32
+
 
 def daily_series() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -53,22 +55,22 @@ def volatility(period: int, series: WindowSpec) -> Column:
     return F.when(F.count("log_return").over(frame) >= period // 2, F.stddev_pop("log_return").over(frame))
 
 
+def with_returns(bars: DataFrame, series: WindowSpec | None = None) -> DataFrame:
+    """Add ``return`` and ``log_return`` against the previous close along ``series``, by default a ticker's days."""
+    growth = ratio(F.col("close"), F.col("previous_close"))
+    shifted = bars.withColumn("previous_close", F.lag("close").over(series or daily_series()))
+    return shifted.withColumns({"return": growth - 1, "log_return": F.ln(growth)}).drop("previous_close")
+
+
 def with_features(bars: DataFrame, settings: FeatureSettings, series: WindowSpec | None = None) -> DataFrame:
     """Add returns, moving averages, momentum and volatility along ``series``, by default a ticker's days."""
     series = series or daily_series()
-    growth = ratio(F.col("close"), F.lag("close").over(series))
-    from_closes = bars.withColumns(
-        {
-            "growth": growth,
-            **{f"sma_{period}": moving_average(period, series) for period in settings.sma_periods},
-            f"mom_{settings.momentum_period}": momentum(settings.momentum_period, series),
-        }
-    )
-    returns = from_closes.withColumns({"return": F.col("growth") - 1, "log_return": F.ln("growth")})
-    period = settings.volatility_period
-    return returns.withColumn(f"vol_{period}", volatility(period, series)).select(
-        *bars.columns, *settings.table_columns
-    )
+    indicators = [
+        *[moving_average(period, series) for period in settings.sma_periods],
+        momentum(settings.momentum_period, series),
+        volatility(settings.volatility_period, series),
+    ]
+    return with_returns(bars, series).withColumns(dict(zip(settings.indicator_columns, indicators)))
 
 
 def with_return_lags(features: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -78,7 +80,7 @@ def with_return_lags(features: DataFrame, lags: Sequence[int]) -> DataFrame:
 
 def volatilities(bars: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Each daily bar's log return and its volatility over each of the periods."""
-    returns = with_features(bars, FeatureSettings()).select(*DAILY_KEY, "log_return")
+    returns = with_returns(bars).select(*DAILY_KEY, "log_return")
     return returns.withColumns({f"vol_{period}": volatility(period, daily_series()) for period in periods})
 
 
@@ -104,7 +106,7 @@ def _rolling_sum(name: str, period: int, series: WindowSpec) -> Column:
     def last(count: int) -> Column:
         return F.sum(name).over(series.rowsBetween(1 - count, 0))
 
-    if period <= 32:
+    if period <= _LONGEST_PLAIN_FRAME:
         return last(period)
     block = 2 * math.isqrt(period)
     earlier = [

@@ -29,9 +29,9 @@ def with_outcome(forecasts: DataFrame) -> DataFrame:
     return judged.withColumn("residual", _residual())
 
 
-def with_baseline(forecasts: DataFrame, features: DataFrame, short: Horizon) -> DataFrame:
+def with_baseline(forecasts: DataFrame, returns: DataFrame, short: Horizon) -> DataFrame:
     """Add ``residual`` and the naive ``baseline``; ``baseline_filled`` marks short rows that had none to look up."""
-    lagged = with_return_lags(features, [1]).withColumn("target", forward_return(short.days))
+    lagged = with_return_lags(returns, [1]).withColumn("target", forward_return(short.days))
     known = lagged.where(F.col("target").isNotNull()).select(*DAILY_KEY, "return_lag1")
     # A generator keeps the horizon a join key; as a constant it would be folded away and force a new shuffle.
     known = known.withColumn("horizon", F.explode(F.array(F.lit(short.name))))

@@ -1,12 +1,14 @@
-"""Descriptions of price tables: sizes, ranges, repeats and nulls, exact or sketched."""
+"""Descriptions of price tables: sizes, ranges, repeats, gaps and nulls, exact or sketched."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.catalog import BAR_VALUES, HOURLY_KEY
+from candlemill.functions.tickers import market_of
 from candlemill.functions.times import day_of
+from candlemill.operators.features import daily_series
 from candlemill.operators.frames import side_by_side
 from candlemill.operators.quality import lacks_price
 
@@ -57,6 +59,23 @@ def repeated_keys(hourly: DataFrame) -> DataFrame:
     return keys.where(F.col("n_rows") > 1)
 
 
+def trading_gaps(daily: DataFrame) -> DataFrame:
+    """The stretches between two bars of a ticker in which other tickers of its market traded.
+
+    A market's calendar is the set of days with any bar, so weekends and holidays need no list.
+    """
+    bars = daily.select("ticker", "date", market_of("ticker").alias("market"))
+    day_no = F.row_number().over(Window.partitionBy("market").orderBy("date"))
+    calendars = bars.select("market", "date").distinct().withColumn("day_no", day_no)
+    steps = bars.join(calendars, ["market", "date"]).select(
+        "ticker",
+        F.lag("date").over(daily_series()).alias("last_before"),
+        F.col("date").alias("first_after"),
+        (F.col("day_no") - F.lag("day_no").over(daily_series()) - 1).alias("missed_days"),
+    )
+    return steps.where(F.col("missed_days") > 0)
+
+
 def monthly_census(hourly: DataFrame) -> DataFrame:
     """Per interval and month, exact row counts and sketched distinct counts. Only sketches are shuffled."""
     return hourly.groupBy("interval", F.trunc(day_of("ts"), "month").alias("month")).agg(

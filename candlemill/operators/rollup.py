@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import BAR_VALUES, DAILY_KEY
 from candlemill.functions.numbers import relative_change
+from candlemill.functions.tickers import market_of
 from candlemill.functions.times import day_of
 from candlemill.operators.cleaning import first_bars
 from candlemill.operators.frames import union_all
@@ -40,8 +41,7 @@ def utc_days(bars: DataFrame) -> DataFrame:
 
 def session_days(bars: DataFrame, markets: DataFrame) -> DataFrame:
     """One bar per ticker and local day of the market named after its last dot; UTC for an unknown market."""
-    market = F.when(F.col("ticker").contains("."), F.substring_index("ticker", ".", -1))
-    zoned = look_up(bars.withColumn("market", market), markets, ["market"], spread_by=["ticker", "ts"])
+    zoned = look_up(bars.withColumn("market", market_of("ticker")), markets, ["market"], spread_by=["ticker", "ts"])
     zoned = zoned.fillna({"time_zone": "UTC"})
     local_day = day_of(F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "ts"))
     return roll_up(zoned.withColumn("session_date", local_day), ["ticker", "session_date", "time_zone"])

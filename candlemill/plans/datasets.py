@@ -87,6 +87,17 @@ def approx_feature_quantiles(
     return quantiles(matrix, "split", workspace.settings.features.model_columns, percentiles)
 
 
+def feature_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """Show which model inputs have left the range that the next-day model learned from, ticker by ticker.
+
+    Tickers with too few rows to train on are left out.
+    """
+    workspace = Workspace.of(spark, data)
+    training = workspace.settings.training
+    matrix = matrix_of(workspace, [training.short]).where(F.col("ticker_rows") >= training.min_rows)
+    return datasets.input_drift(matrix, workspace.settings.features.model_columns)
+
+
 def _build_dataset(workspace: Workspace, horizon: Horizon, mode: Mode) -> DataFrame:
     features = features_of(workspace)
     require_rows(features, "the feature table")

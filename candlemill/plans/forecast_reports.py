@@ -9,29 +9,39 @@ from pyspark.sql import functions as F
 
 from candlemill.catalog import MODEL_VERSIONS, PREDICTION_FILES, PREDICTION_LOG, SKIPPED_FILES
 from candlemill.operators import forecast_log
-from candlemill.operators.features import with_features
+from candlemill.operators.features import with_returns
 from candlemill.operators.keys import newest_per_group
 from candlemill.operators.profiles import quantiles
 from candlemill.operators.promotion import promotion_decisions
 from candlemill.plans.derived import clean_daily_of
 from candlemill.sources.folders import read_prediction_folder
-from candlemill.sources.prediction_files import prediction_rows, unusable_prediction_files
+from candlemill.sources.prediction_files import newest_prediction_files, prediction_rows, unusable_prediction_files
 from candlemill.workspace import Data, Workspace
 
 
 def read_prediction_files(spark: SparkSession, data: Data, *, folder: str | None = None) -> DataFrame:
     """Read exported forecast files into typed rows. Missing and malformed files go to ``skipped_files``."""
     workspace = Workspace.of(spark, data)
-    files = workspace.in_scope(read_prediction_folder(spark, folder)) if folder else workspace.read(PREDICTION_FILES)
+    files = _prediction_files(workspace, folder)
     workspace.record(SKIPPED_FILES, unusable_prediction_files(files).withColumn("kind", F.lit("predictions")))
     return prediction_rows(files)
 
 
+def prediction_file_report(spark: SparkSession, data: Data, *, folder: str | None = None) -> DataFrame:
+    """Score the newest usable forecast file of every ticker and horizon, and its baseline.
+
+    Where a file repeats a date, its last line counts.
+    """
+    workspace = Workspace.of(spark, data)
+    rows = prediction_rows(newest_prediction_files(_prediction_files(workspace, folder))).dropna(subset=["date"])
+    forecasts = forecast_log.current_forecasts(rows.withColumnRenamed("line_no", "log_seq"))
+    return forecast_log.series_metrics(forecast_log.with_outcome(_with_baseline(workspace, forecasts)))
+
+
 def prediction_baseline_series(spark: SparkSession, data: Data) -> DataFrame:
     """Line up every current forecast with its outcome and its naive baseline."""
     workspace = Workspace.of(spark, data)
-    features = with_features(clean_daily_of(workspace), workspace.settings.features)
-    return forecast_log.with_baseline(_current(workspace), features, workspace.settings.training.short)
+    return _with_baseline(workspace, _current(workspace))
 
 
 def prediction_report(spark: SparkSession, data: Data) -> DataFrame:
@@ -99,3 +109,14 @@ def model_promotion_chain(spark: SparkSession, data: Data) -> DataFrame:
 
 def _current(workspace: Workspace) -> DataFrame:
     return forecast_log.current_forecasts(workspace.read(PREDICTION_LOG))
+
+
+def _with_baseline(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
+    returns = with_returns(clean_daily_of(workspace))
+    return forecast_log.with_baseline(forecasts, returns, workspace.settings.training.short)
+
+
+def _prediction_files(workspace: Workspace, folder: str | None) -> DataFrame:
+    if folder:
+        return workspace.in_scope(read_prediction_folder(workspace.spark, folder))
+    return workspace.read(PREDICTION_FILES)

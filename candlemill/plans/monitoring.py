@@ -20,7 +20,7 @@ from candlemill.catalog import (
     STAGE_LEDGER,
 )
 from candlemill.errors import SPARK_FAILURES, MissingTableError, first_line
-from candlemill.operators import health, metric_series
+from candlemill.operators import health, metric_series, run_records
 from candlemill.operators.frames import literal_rows, side_by_side
 from candlemill.plans.derived import features_of
 from candlemill.plans.forecast_reports import drift_score
@@ -111,6 +111,16 @@ def run_stage_ledger(spark: SparkSession, data: Data, *, folder: str | None = No
     return workspace.replace(STAGE_LEDGER, stage_rows(_run_documents(workspace, folder)))
 
 
+def stage_statistics(spark: SparkSession, data: Data, *, folder: str | None = None) -> DataFrame:
+    """Show month by month how often each refresh stage failed and how fast it ran."""
+    return run_records.stage_months(stage_rows(_run_documents(Workspace.of(spark, data), folder)))
+
+
+def model_archive(spark: SparkSession, data: Data) -> DataFrame:
+    """List the version tags of the logged models, and for how many tickers a rollback to each would be complete."""
+    return run_records.archive_contents(Workspace.of(spark, data).read(MODEL_VERSIONS))
+
+
 def _fact_sources(workspace: Workspace) -> dict[str, Callable[[], DataFrame]]:
     return {
         "model versions": lambda: health.model_ages(workspace.read(MODEL_VERSIONS), workspace.run_time),

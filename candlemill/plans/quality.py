@@ -11,6 +11,7 @@ from candlemill.catalog import CLEAN_HOURLY, LANDED_DAILY, RAW_DAILY, RAW_HOURLY
 from candlemill.operators import profiles, quality
 from candlemill.operators.frames import union_all
 from candlemill.operators.repair import apply_repairs, plan_repairs
+from candlemill.plans.derived import clean_daily_of
 from candlemill.settings import bundled_config
 from candlemill.sources import files
 from candlemill.sources.landed import loadable_daily
@@ -91,6 +92,11 @@ def duplicate_bar_keys(spark: SparkSession, data: Data) -> DataFrame:
     return profiles.repeated_keys(Workspace.of(spark, data).read(RAW_HOURLY))
 
 
+def daily_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """List the holes in each ticker's clean daily history, across which a "one-day" return spans several days."""
+    return profiles.trading_gaps(clean_daily_of(Workspace.of(spark, data)))
+
+
 def raw_price_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Describe both raw price tables per ticker: size, time range, repeated times and nulls."""
     workspace = Workspace.of(spark, data)

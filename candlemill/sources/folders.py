@@ -52,4 +52,5 @@ def _numbered_csv_files(spark: SparkSession, folder: str, labels: str) -> DataFr
 
 def _whole_files(spark: SparkSession, folder: str, labels: str, pattern: str) -> DataFrame:
     texts = spark.read.schema(f"body string, {labels}").text(folder, wholetext=True, pathGlobFilter=pattern)
-    return texts.select("*", "_metadata.file_name")
+    written_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    return texts.select("*", "_metadata.file_name", written_at.alias("written_at"))

@@ -7,6 +7,7 @@ from candlemill.functions.delimited import fields_of, header_names, index_of, li
 from candlemill.functions.numbers import parse_number
 from candlemill.functions.times import parse_day
 from candlemill.operators.frames import with_parsed
+from candlemill.operators.keys import newest_per_group
 
 _PARSERS = {"date": parse_day, "pred": parse_number, "actual": parse_number}
 
@@ -24,6 +25,12 @@ def prediction_rows(files: DataFrame) -> DataFrame:
     return rows.select("file_id", (F.col("index") + 1).alias("line_no"), "ticker", "horizon", *values)
 
 
+def newest_prediction_files(files: DataFrame) -> DataFrame:
+    """The usable file written last for each ticker and horizon."""
+    usable = files.where(_has_all_columns(header_names(F.col("body"))))
+    return newest_per_group(usable, ["ticker", "horizon"], ["written_at", "file_id"], 1).drop("recency")
+
+
 def unusable_prediction_files(files: DataFrame) -> DataFrame:
     """The files that give no rows, with ``status`` 'missing' or 'malformed'."""
     malformed = ~_has_all_columns(header_names(F.col("body")))
