@@ -56,7 +56,7 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str])
 
 
 def narrowed_to_days_of(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """A large table cut down, without a shuffle, to a superset of its rows on the batch's ticker days.
+    """A large table cut down, without a shuffle, to whole ticker days: those of the batch and perhaps some more.
 
     The batch's days, which the calendar bounds, become a few literal ranges so that the scan skips the files
     of other days. If its ticker days are few enough to broadcast as hashes, other tickers' rows go as well.
@@ -67,7 +67,8 @@ def narrowed_to_days_of(stored: DataFrame, batch: DataFrame, time: str) -> DataF
     ranges = [dated_between(time, first, last) for first, last in _day_ranges(sorted(tickers_per_day))]
     on_days = stored.where(reduce(operator.or_, ranges, F.lit(False)))
     if sum(tickers_per_day.values()) > MAX_BROADCAST_HASHES:
-        return on_days
+        listed = ", ".join(f"DATE '{day}'" for day in tickers_per_day)
+        return on_days.where(f"CAST(`{time}` AS DATE) IN ({listed})")
     return on_days.join(F.broadcast(ticker_days.select("ticker_day")), ticker_day == F.col("ticker_day"), "left_semi")
 
 

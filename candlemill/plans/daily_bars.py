@@ -19,7 +19,7 @@ def hourly_to_daily_ohlcv(spark: SparkSession, data: Data) -> DataFrame:
 def session_day_ohlcv(spark: SparkSession, data: Data) -> DataFrame:
     """Roll intraday bars up by their market's local day, so that a session across UTC midnight stays whole."""
     workspace = Workspace.of(spark, data)
-    return rollup.session_days(first_bars(workspace.read(RAW_HOURLY)), workspace.table(MARKETS).read())
+    return rollup.session_days(first_bars(workspace.read(RAW_HOURLY)), workspace.read(MARKETS))
 
 
 def append_daily_from_hourly(spark: SparkSession, data: Data) -> DataFrame:

@@ -27,11 +27,11 @@ from candlemill.catalog import (
 from candlemill.errors import SPARK_FAILURES, first_line
 from candlemill.functions.times import dated_between, day_of
 from candlemill.operators import loads
-from candlemill.operators.keys import first_per_key, narrowed_to_days_of, numbered_above, without_stored_keys
-from candlemill.plans.loading import last_ingest_seq, stored_bars, with_ingest_seq
+from candlemill.operators.keys import first_per_key, narrowed_to_days_of, without_stored_keys
+from candlemill.plans.loading import IngestNumbers, numbered_in_order, stored_bars
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_quote_folder
-from candlemill.sources.landed import loadable_daily, loadable_hourly, with_load_status
+from candlemill.sources.landed import loadable_daily, loadable_hourly, loadable_hourly_between, with_load_status
 from candlemill.sources.quote_files import audit_quote_files, quote_bars
 from candlemill.workspace import Data, Workspace
 
@@ -96,7 +96,7 @@ def append_hourly_unchecked(spark: SparkSession, data: Data) -> DataFrame:
     workspace = Workspace.of(spark, data)
     fetched = loadable_hourly(workspace.read_as_delivered(LANDED_HOURLY))
     before = stored_bars(workspace, RAW_HOURLY)
-    numbered = numbered_above(fetched, "ingest_seq", last_ingest_seq(workspace), ["landing_seq"])
+    numbered = numbered_in_order(workspace, fetched, ["landing_seq"])
     return loads.append_report(before, workspace.table(RAW_HOURLY).append(numbered))
 
 
@@ -132,11 +132,10 @@ def load_quote_files(spark: SparkSession, data: Data, *, folder: str | None = No
 def _new_hourly_bars(workspace: Workspace, first_day: date) -> tuple[DataFrame, DataFrame]:
     """The loadable rows from ``first_day`` to today, and the bars among them to insert."""
     landed = workspace.read_as_delivered(LANDED_HOURLY)
-    period = dated_between("ts", first_day, workspace.today)
-    fetched = loadable_hourly(landed).where(period)
-    stored = stored_bars(workspace, RAW_HOURLY).where(period)
+    fetched = loadable_hourly_between(landed, first_day, workspace.today)
+    stored = stored_bars(workspace, RAW_HOURLY).where(dated_between("ts", first_day, workspace.today))
     new = without_stored_keys(first_per_key(fetched, HOURLY_KEY, "landing_seq"), stored, HOURLY_KEY)
-    return fetched, with_ingest_seq(workspace, new, landed)
+    return fetched, IngestNumbers(workspace).by_landing_seq(new, landed)
 
 
 def _load_hourly(workspace: Workspace, days_back: int) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +150,7 @@ def _quote_files(workspace: Workspace, folder: str | None) -> DataFrame:
 def _insert_quotes(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
     new = without_stored_keys(bars, narrowed_to_days_of(stored_bars(workspace, spec), bars, spec.time), spec.key)
     if "ingest_seq" in spec.columns:
-        new = numbered_above(new, "ingest_seq", last_ingest_seq(workspace), ["file_id", "line_no"])
+        new = numbered_in_order(workspace, new, ["file_id", "line_no"])
     return workspace.table(spec).append(new)
 
 

@@ -1,9 +1,12 @@
-"""The steps that all loads into the raw price tables share. The first write of a key wins."""
+"""The steps that all loads into the raw price tables share."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import RAW_HOURLY, TableSpec
+from candlemill.operators.keys import numbered_above
 from candlemill.workspace import Workspace
 
 
@@ -13,18 +16,29 @@ def stored_bars(workspace: Workspace, spec: TableSpec) -> DataFrame:
     return workspace.read(spec)
 
 
-def last_ingest_seq(workspace: Workspace) -> int:
-    """The greatest ``ingest_seq`` of any ticker. Added rows are numbered highest, so they usually tell."""
+def numbered_in_order(workspace: Workspace, bars: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give intraday rows an ``ingest_seq`` above the stored ones, rising with columns in which rows may tie."""
+    return numbered_above(bars, "ingest_seq", _last_ingest_seq(workspace), order)
+
+
+class IngestNumbers:
+    """Hands out ``ingest_seq`` values above the stored ones, batch after batch, without sorting any row."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._last = _last_ingest_seq(workspace)
+
+    def by_landing_seq(self, bars: DataFrame, landed: DataFrame) -> DataFrame:
+        """Number bars that stem from distinct ``landed`` rows by shifting their ``landing_seq``."""
+        first, last = landed.agg(F.min("landing_seq"), F.max("landing_seq")).fillna(0).first()
+        floor, self._last = self._last, self._last + last - first + 1
+        return bars.withColumn("ingest_seq", F.col("landing_seq") - first + (floor + 1))
+
+
+def _last_ingest_seq(workspace: Workspace) -> int:
+    """The greatest of any ticker. Added rows are numbered highest, so they usually spare a scan of the table."""
     table = workspace.table(RAW_HOURLY)
-    table.create()
     for read in (table.read_additions, table.read):
         greatest = read().agg(F.max("ingest_seq")).first()[0]
         if greatest is not None:
             return greatest
     return 0
-
-
-def with_ingest_seq(workspace: Workspace, bars: DataFrame, landed: DataFrame) -> DataFrame:
-    """Number bars that stem from distinct ``landed`` rows above the stored ones, in landing order, without a sort."""
-    first_landed = landed.agg(F.min("landing_seq")).first()[0] or 0
-    return bars.withColumn("ingest_seq", F.col("landing_seq") - first_landed + (last_ingest_seq(workspace) + 1))

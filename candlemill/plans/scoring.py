@@ -1,13 +1,22 @@
 """Using the saved forests: test-period predictions, their evaluation, and today's forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.models.evaluation import first_test_rows, served_forecasts
 from candlemill.models.forecaster import score_matrix
 from candlemill.operators.frames import union_all
+from candlemill.plans.derived import matrix_of
 from candlemill.plans.features import latest_features
-from candlemill.plans.modelling import dataset_sizes, saved_forests, stored_matrix, write_evaluation, write_predictions
+from candlemill.plans.modelling import (
+    dataset_sizes,
+    saved_forests,
+    train_trial_forests,
+    write_evaluation,
+    write_predictions,
+)
 from candlemill.settings import Horizon
 from candlemill.workspace import Data, Workspace
 
@@ -32,16 +41,16 @@ def evaluation_summary(spark: SparkSession, data: Data) -> DataFrame:
     workspace = Workspace.of(spark, data)
     horizons = workspace.settings.training.horizons
     sizes = dataset_sizes(workspace)
-    matrix = stored_matrix(workspace, horizons)
-    return write_evaluation(workspace, sizes, matrix, saved_forests(workspace, horizons, matrix))
+    matrix = _matrix_to_score(workspace, horizons)
+    return write_evaluation(workspace, sizes, matrix, saved_forests(workspace, horizons))
 
 
 def evaluation_sample(spark: SparkSession, data: Data, *, count: int = 15) -> DataFrame:
     """Show the first test rows of every ticker and horizon with outcome, forecast and baseline."""
     workspace = Workspace.of(spark, data)
     horizons = workspace.settings.training.horizons
-    matrix = stored_matrix(workspace, horizons)
-    return score_matrix(first_test_rows(matrix, count), saved_forests(workspace, horizons, matrix)).select(
+    matrix = _matrix_to_score(workspace, horizons)
+    return score_matrix(first_test_rows(matrix, count), saved_forests(workspace, horizons)).select(
         "ticker",
         "horizon",
         "date",
@@ -59,11 +68,18 @@ def latest_forecast(spark: SparkSession, data: Data) -> DataFrame:
     from the run date. If one model is missing, the other horizon is still served.
     """
     workspace = Workspace.of(spark, data)
-    forests = saved_forests(workspace, workspace.settings.training.horizons)
+    horizons = workspace.settings.training.horizons
+    if workspace.is_trial:
+        train_trial_forests(workspace, horizons)
+    forests = saved_forests(workspace, horizons)
     inputs = latest_features(spark, workspace)
     return union_all(served_forecasts(inputs, horizon, forest, workspace.today) for horizon, forest in forests.items())
 
 
 def _predict(workspace: Workspace, horizon: Horizon) -> DataFrame:
-    matrix = stored_matrix(workspace, [horizon])
-    return write_predictions(workspace, matrix, horizon, saved_forests(workspace, [horizon], matrix)[horizon])
+    matrix = _matrix_to_score(workspace, [horizon])
+    return write_predictions(workspace, matrix, horizon, saved_forests(workspace, [horizon])[horizon])
+
+
+def _matrix_to_score(workspace: Workspace, horizons: Sequence[Horizon]) -> DataFrame:
+    return train_trial_forests(workspace, horizons) if workspace.is_trial else matrix_of(workspace, horizons)

@@ -18,7 +18,6 @@ from candlemill.plans import modelling
 from candlemill.plans.cleaning import clean_daily, clean_hourly
 from candlemill.plans.datasets import dataset_long, dataset_short
 from candlemill.plans.features import features_daily
-from candlemill.session import in_parallel
 from candlemill.settings import Horizon
 from candlemill.workspace import Data, Workspace
 
@@ -43,7 +42,7 @@ def weekly_retrain(
             run.perform(number, name, stage)
     if not skip_training:
         workspace.models.release(run.run_id)
-    return run.finished_stages()
+    return run.finished_stages().orderBy("stage_no")
 
 
 class _Retraining:
@@ -98,9 +97,7 @@ class _Retraining:
 
     @cached_property
     def _forests(self) -> modelling.Forecasters:
-        store, version = self.workspace.models, None if self.skip_training else self.run_id
-        loaded = in_parallel(self.workspace.spark, lambda horizon: store.load(horizon.name, version), self.horizons)
-        return dict(zip(self.horizons, loaded))
+        return modelling.saved_forests(self.workspace, self.horizons, None if self.skip_training else self.run_id)
 
     def _train(self, horizon: Horizon) -> dict:
         store = self.workspace.models

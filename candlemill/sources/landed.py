@@ -1,13 +1,14 @@
 """Fetched bars as they land, with times as text and every value a double, turned into typed bars."""
 
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import BAR_VALUES, DAILY_INTERVAL, PRICES
 from candlemill.functions.numbers import finite, whole
-from candlemill.functions.times import parse_bar_time, parse_written_day
+from candlemill.functions.times import dated_between, parse_bar_time, parse_written_day
 from candlemill.operators.frames import lower_case_columns, missing_columns, require_columns, with_parsed
 
 log = logging.getLogger(__name__)
@@ -17,9 +18,7 @@ REQUIRED_VALUES = [name for name in BAR_VALUES if name != "adj_close"]
 
 def typed_hourly(landed: DataFrame) -> DataFrame:
     """All fetched intraday rows with ``ts`` in UTC, null if unreadable. A batch that lacks a column is refused."""
-    landed = lower_case_columns(landed)
-    required = ["landing_seq", "ticker", "interval", "ts_text", *REQUIRED_VALUES]
-    require_columns(landed, required, "the fetched intraday bars")
+    landed = _checked_hourly(landed)
     timed = with_parsed(landed, "ts", parse_bar_time(F.col("ts_text")))
     return timed.select("ticker", "ts", "interval", *_bar_values(landed), "landing_seq")
 
@@ -40,6 +39,16 @@ def loadable_hourly(landed: DataFrame) -> DataFrame:
     return typed_hourly(landed).where(_has_ticker() & F.col("ts").isNotNull())
 
 
+def loadable_hourly_between(landed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The loadable intraday rows of some UTC days.
+
+    An offset moves a time by less than a day, so a range of texts drops most other rows unparsed, at the scan.
+    """
+    earliest, latest = str(first_day - timedelta(days=1)), str(last_day + timedelta(days=2))
+    nearby = _checked_hourly(landed).where(F.col("ts_text").between(earliest, latest))
+    return loadable_hourly(nearby).where(dated_between("ts", first_day, last_day))
+
+
 def loadable_daily(landed: DataFrame) -> DataFrame:
     """The typed daily rows that have a ticker and a date, repeats included."""
     return typed_daily(landed).where(_has_ticker() & F.col("date").isNotNull())
@@ -57,6 +66,13 @@ def with_load_status(landed_hourly: DataFrame, landed_daily: DataFrame) -> DataF
     return hourly.select(columns).union(daily.select(columns))
 
 
+def _checked_hourly(landed: DataFrame) -> DataFrame:
+    landed = lower_case_columns(landed)
+    required = ["landing_seq", "ticker", "interval", "ts_text", *REQUIRED_VALUES]
+    require_columns(landed, required, "the fetched intraday bars")
+    return landed
+
+
 def _has_ticker() -> Column:
     return F.col("ticker").isNotNull() & (F.col("ticker") != "")
 

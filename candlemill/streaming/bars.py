@@ -26,7 +26,7 @@ from candlemill.operators.cleaning import first_bars
 from candlemill.operators.keys import first_per_key, narrowed_to_days_of
 from candlemill.operators.quality import hourly_findings, key_counts
 from candlemill.operators.rollup import roll_up
-from candlemill.plans.loading import with_ingest_seq
+from candlemill.plans.loading import IngestNumbers
 from candlemill.session import cached
 from candlemill.sources.landed import loadable_hourly
 from candlemill.sources.table import Table
@@ -48,11 +48,12 @@ def stream_ingest_hourly(
     workspace = Workspace.of(spark, data)
     table = workspace.table(STREAMED_HOURLY)
     table.create()
+    numbers = IngestNumbers(workspace)
 
     def load(landed: DataFrame, batch: str) -> None:
         with cached(first_per_key(loadable_hourly(landed), HOURLY_KEY, "landing_seq")) as bars:
             stored = narrowed_to_days_of(workspace.read(STREAMED_HOURLY), bars, "ts")
-            _write_winners(table, with_ingest_seq(workspace, _winning_bars(bars, stored), bars), batch)
+            _write_winners(table, numbers.by_landing_seq(_winning_bars(bars, stored), bars), batch)
 
     run_stream(workspace, "ingest_hourly", open_stream(workspace, LANDED_HOURLY, folder), load, every_seconds)
     streamed = workspace.in_scope(table.read_additions()).where(F.col("stream_seq").isNotNull())
@@ -118,6 +119,4 @@ def _whole_days(seen: Table, added: DataFrame) -> DataFrame:
 
     Copies were merged before they were added, so a day holds little more than its distinct bars.
     """
-    touched = added.select("ticker", day_of("ts").alias("date")).distinct()
-    rows = narrowed_to_days_of(seen.read(), added, "ts").withColumn("date", day_of("ts"))
-    return rows.join(touched, list(DAILY_KEY), "left_semi").repartition(*DAILY_KEY)
+    return narrowed_to_days_of(seen.read(), added, "ts").withColumn("date", day_of("ts")).repartition(*DAILY_KEY)

@@ -69,8 +69,10 @@ class Workspace:
         return Table(self.spark, spec, f"{self.warehouse}/{spec.name}", source)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
-        """The rows of the tickers that this workspace covers."""
-        return rows if self.tickers is None else rows.where(F.col("ticker").isin(list(self.tickers)))
+        """The rows of the tickers that this workspace covers; all rows of a table that is not about tickers."""
+        if self.tickers is None or "ticker" not in rows.columns:
+            return rows
+        return rows.where(F.col("ticker").isin(list(self.tickers)))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows in scope, with the declared schema."""

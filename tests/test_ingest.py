@@ -85,6 +85,12 @@ def test_today_can_be_loaded_ticker_by_ticker_and_again(spark, hourly_workspace)
     assert [ticker for _, ticker in written] == ["A", "B", "A", "a "] and len(dict(written)) == 4
 
 
+def test_today_is_the_utc_day_whatever_date_is_written(spark, workspace_with):
+    texts = ["2026-03-19 19:59:59-04:00", "2026-03-19 20:00:00-04:00", "2026-03-21T10:59:59+11:00", "2026-03-21"]
+    workspace = workspace_with(landed_hourly_bars=[landed(seq, "A", text) for seq, text in enumerate(texts)])
+    assert values(ingest.ingest_hourly_recent(spark, workspace, days_back=0), "landing_seq") == [1, 2]
+
+
 def test_an_empty_fetch_changes_nothing(spark, workspace_with):
     workspace = workspace_with(landed_hourly_bars=[])
     assert ingest.ingest_hourly_today(spark, workspace).isEmpty()

@@ -36,7 +36,7 @@ def test_narrowing_keeps_every_row_of_the_batch_days(spark, monkeypatch, max_has
     wanted = [("A", days[step * step]) for step in range(30)]
     batch = literal_rows(spark, RAW_DAILY.types, [daily(*key) for key in wanted])
     kept = values(keys.narrowed_to_days_of(stored, batch, "date"), "ticker", "date")
-    assert set(wanted) <= set(kept) and len(kept) <= (len(wanted) if max_hashes else 500)
+    assert set(wanted) <= set(kept) and len(kept) == len(wanted) * (1 if max_hashes else 2)
     assert keys.narrowed_to_days_of(stored, batch.limit(0), "date").isEmpty()
 
 
