@@ -9,12 +9,16 @@ from candlemill.settings import FeatureSettings, Horizon, Settings
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's definition. Without ``types`` its columns follow the settings and are read from its files."""
+    """A table's definition. Without ``types`` its columns follow the settings and are read from its files.
+
+    A table that is ``read_by_day`` has its files sorted by ``time`` and dated, so that a date filter skips most.
+    """
 
     name: str
     types: dict[str, str] = field(default_factory=dict)
     key: tuple[str, ...] = ()
     time: str | None = None
+    read_by_day: bool = False
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
@@ -42,8 +46,10 @@ _DAILY_BAR = {"ticker": "string", "date": "date"} | _STORED_VALUES
 _HOURLY_BAR = {"ticker": "string", "ts": "timestamp_ntz", "interval": "string"} | _STORED_VALUES
 
 # Prices and what is derived from them.
-RAW_DAILY = TableSpec("raw_daily_prices", _DAILY_BAR, DAILY_KEY, time="date")
-RAW_HOURLY = TableSpec("raw_hourly_prices", {"ingest_seq": "bigint"} | _HOURLY_BAR, HOURLY_KEY, time="ts")
+RAW_DAILY = TableSpec("raw_daily_prices", _DAILY_BAR, DAILY_KEY, time="date", read_by_day=True)
+RAW_HOURLY = TableSpec(
+    "raw_hourly_prices", {"ingest_seq": "bigint"} | _HOURLY_BAR, HOURLY_KEY, time="ts", read_by_day=True
+)
 CLEAN_DAILY = TableSpec("raw_daily_prices_clean", _DAILY_BAR, DAILY_KEY, time="date")
 CLEAN_HOURLY = TableSpec("raw_hourly_prices_clean", _HOURLY_BAR, HOURLY_KEY, time="ts")
 FEATURES = TableSpec("features_daily", key=DAILY_KEY, time="date")
@@ -198,6 +204,7 @@ SEEN_KEYS = TableSpec(
     "live_hourly_checks_seen",
     {name: RAW_HOURLY.types[name] for name in HOURLY_KEY} | {"n_rows": "bigint", "null_prices": "bigint"},
     time="ts",
+    read_by_day=True,
 )
 LIVE_HOURLY_CHECKS = TableSpec(
     "live_hourly_checks",

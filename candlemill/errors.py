@@ -10,6 +10,10 @@ class CandlemillError(Exception):
     """A job cannot go on, for a reason that its message states in full."""
 
 
+class InvalidOptionError(CandlemillError, ValueError):
+    """A setting or an option has a value that makes no sense."""
+
+
 class MissingTableError(CandlemillError):
     """A table is neither in the warehouse nor in the source folder."""
 

@@ -39,7 +39,7 @@ def day_of(time: str | Column) -> Column:
 
 
 def dated_between(time: str, first: date, last: date) -> Column:
-    """Whether a column falls on the given days. Spark pushes this down to the scan as a range."""
+    """Whether a date or timestamp column falls on the given days."""
     return day_of(time).between(first, last)
 
 

@@ -5,21 +5,13 @@ One key may hold a third of a table, so whatever groups by key here first reduce
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import dated_between, day_of
-
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_BROADCAST_HASHES = 1_000_000
 LOOKUP_SALTS = 16
-MAX_DAY_RANGES = 16
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
@@ -44,7 +36,7 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
 def newest_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each group's ``count`` last rows by the order columns, with ``recency`` 1 for the very last.
 
-    Spark applies the limit within every input partition too, so a hot group arrives already cut down.
+    Spark applies a limit of up to 1,000 within every input partition too, so a hot group arrives already cut down.
     """
     newest_first = Window.partitionBy(*group).orderBy(*[F.desc(name) for name in order])
     return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
@@ -55,37 +47,12 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str])
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(rows.columns)
 
 
-def narrowed_to_days_of(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """A large table cut down, without a shuffle, to whole ticker days: those of the batch and perhaps some more.
-
-    The batch's days, which the calendar bounds, become a few literal ranges so that the scan skips the files
-    of other days. If its ticker days are few enough to broadcast as hashes, other tickers' rows go as well.
-    """
-    ticker_day = F.xxhash64("ticker", day_of(time))
-    ticker_days = batch.select(day_of(time).alias("day"), ticker_day.alias("ticker_day")).distinct()
-    tickers_per_day = dict(ticker_days.groupBy("day").count().collect())
-    ranges = [dated_between(time, first, last) for first, last in _day_ranges(sorted(tickers_per_day))]
-    on_days = stored.where(reduce(operator.or_, ranges, F.lit(False)))
-    if sum(tickers_per_day.values()) > MAX_BROADCAST_HASHES:
-        listed = ", ".join(f"DATE '{day}'" for day in tickers_per_day)
-        return on_days.where(f"CAST(`{time}` AS DATE) IN ({listed})")
-    return on_days.join(F.broadcast(ticker_days.select("ticker_day")), ticker_day == F.col("ticker_day"), "left_semi")
-
-
-def _day_ranges(days: list[date]) -> list[tuple[date, date]]:
-    if not days:
-        return []
-    gaps = [((days[place] - days[place - 1]).days, place) for place in range(1, len(days))]
-    widest = sorted(gaps, reverse=True)[: MAX_DAY_RANGES - 1]
-    cuts = [0, *sorted(place for width, place in widest if width > 1), len(days)]
-    return [(days[start], days[end - 1]) for start, end in pairwise(cuts)]
-
-
 def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left join to ``facts``, which has one row per key and is cheap to read twice.
 
     The facts are broadcast if they measure small enough. Otherwise a hot key's rows are spread over
-    several tasks by a salt, hashed from ``spread_by`` so that a retried task draws the same one.
+    several tasks by a salt, hashed from ``spread_by`` so that a retried task draws the same one; adaptive
+    execution splits those tasks further if they are still skewed.
     """
     if _size_in_bytes(facts) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(on), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import HOURLY_KEY
+from candlemill.errors import InvalidOptionError
 from candlemill.functions.times import day_of
 from candlemill.operators.frames import side_by_side
 
@@ -24,7 +25,7 @@ class Chunks:
 
     def __post_init__(self) -> None:
         if self.days < 1:
-            raise ValueError("A chunk must be at least one day long")
+            raise InvalidOptionError("A chunk must be at least one day long")
 
     @property
     def count(self) -> int:

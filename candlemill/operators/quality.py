@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.catalog import DAILY_KEY, HOURLY_KEY
-from candlemill.functions.times import day_of, timestamp_literal
+from candlemill.functions.times import timestamp_literal
 from candlemill.operators.frames import side_by_side, union_all
 
 CLOCK_TOLERANCE = timedelta(minutes=5)
@@ -57,14 +57,14 @@ def hourly_findings(keys: DataFrame, group: Sequence[str], now: datetime) -> Dat
 
 
 def hourly_findings_per_ticker(bars: DataFrame, now: datetime, since: date | None = None) -> DataFrame:
-    """The intraday checks as columns for every ticker, over all rows or those dated ``since`` or later."""
+    """The intraday checks as columns for every ticker, over all rows or those whose ``date`` is ``since`` or later."""
     if since is None:
         return hourly_findings(key_counts(bars, HOURLY_KEY), ["ticker"], now)
-    return _for_all_tickers(hourly_findings_per_ticker(bars.where(day_of("ts") >= since), now), bars)
+    return _for_all_tickers(hourly_findings_per_ticker(bars.where(F.col("date") >= since), now), bars)
 
 
 def daily_findings_per_ticker(bars: DataFrame, since: date | None = None) -> DataFrame:
-    """The daily checks as columns for every ticker, over all rows or those dated ``since`` or later."""
+    """The daily checks as columns for every ticker, over all rows or those whose ``date`` is ``since`` or later."""
     if since is None:
         return key_counts(bars, DAILY_KEY).groupBy("ticker").agg(*_common_findings())
     return _for_all_tickers(daily_findings_per_ticker(bars.where(F.col("date") >= since)), bars)

@@ -12,6 +12,7 @@ from candlemill.functions.times import day_of
 from candlemill.operators.cleaning import first_bars
 from candlemill.operators.frames import union_all
 from candlemill.operators.keys import look_up, without_stored_keys
+from candlemill.operators.pruning import around_days_of
 
 
 def roll_up(bars: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -55,11 +56,12 @@ def last_stored_days(daily: DataFrame) -> DataFrame:
 def days_after(hourly: DataFrame, last_days: DataFrame) -> DataFrame:
     """Daily bars for the days after each ticker's ``last_date``; for all days if it has none.
 
-    Older rows are dropped first, so only the new days' rows reach the shuffles of the roll-up.
+    ``hourly`` has a ``date``. A first look at only that and the ticker finds the days in question, so the
+    prices of other days are not even read, and only the new days' rows reach the shuffles of the roll-up.
     """
     marked = look_up(hourly, last_days, ["ticker"], spread_by=["ingest_seq"])
-    newer = marked.where(F.col("last_date").isNull() | (day_of("ts") > F.col("last_date")))
-    return utc_days(first_bars(newer.drop("last_date"))).drop("n_bars")
+    newer = marked.where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))).drop("last_date")
+    return utc_days(first_bars(newer.where(around_days_of(newer)))).drop("n_bars")
 
 
 def missing_days(hourly: DataFrame, daily: DataFrame) -> DataFrame:

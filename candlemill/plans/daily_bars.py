@@ -26,7 +26,7 @@ def append_daily_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Add daily bars for the days after each ticker's last stored day, and return them."""
     workspace = Workspace.of(spark, data)
     last_days = materialize(rollup.last_stored_days(stored_bars(workspace, RAW_DAILY)), "last-days")
-    return workspace.table(RAW_DAILY).append(rollup.days_after(workspace.read(RAW_HOURLY), last_days))
+    return workspace.table(RAW_DAILY).append(rollup.days_after(workspace.read_dated(RAW_HOURLY), last_days))
 
 
 def gap_fill_daily(spark: SparkSession, data: Data) -> DataFrame:

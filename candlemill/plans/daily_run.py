@@ -32,7 +32,7 @@ def daily_ingest_flow(spark: SparkSession, data: Data, *, check_days_back: int =
     hourly = ingest_hourly_recent(spark, workspace, days_back=0)
     daily = append_daily_from_hourly(spark, workspace)
     since = workspace.days_ago(check_days_back)
-    findings = hourly_findings_per_ticker(workspace.read(RAW_HOURLY), workspace.run_time, since).drop("n_rows")
+    findings = hourly_findings_per_ticker(workspace.read_dated(RAW_HOURLY), workspace.run_time, since).drop("n_rows")
     return side_by_side([_count(hourly, "hourly_added"), _count(daily, "daily_added"), findings], ["ticker"]).fillna(0)
 
 

@@ -27,7 +27,8 @@ from candlemill.catalog import (
 from candlemill.errors import SPARK_FAILURES, first_line
 from candlemill.functions.times import dated_between, day_of
 from candlemill.operators import loads
-from candlemill.operators.keys import first_per_key, narrowed_to_days_of, without_stored_keys
+from candlemill.operators.keys import first_per_key, without_stored_keys
+from candlemill.operators.pruning import on_ticker_days_of
 from candlemill.plans.loading import IngestNumbers, numbered_in_order, stored_bars
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_quote_folder
@@ -118,9 +119,10 @@ def load_quote_files(spark: SparkSession, data: Data, *, folder: str | None = No
     workspace = Workspace.of(spark, data)
     files = _quote_files(workspace, folder)
     bars = materialize(first_per_key(quote_bars(files), HOURLY_KEY, "file_id", "line_no"), "quote-bars")
+    bars = bars.withColumn("date", day_of("ts"))
     is_daily = F.col("interval") == DAILY_INTERVAL
     steps = [
-        lambda: _insert_quotes(workspace, RAW_DAILY, bars.where(is_daily).withColumn("date", day_of("ts"))),
+        lambda: _insert_quotes(workspace, RAW_DAILY, bars.where(is_daily)),
         lambda: _insert_quotes(workspace, RAW_HOURLY, bars.where(~is_daily)),
         lambda: _record_skipped_quote_files(workspace, files),
     ]
@@ -133,7 +135,7 @@ def _new_hourly_bars(workspace: Workspace, first_day: date) -> tuple[DataFrame,
     """The loadable rows from ``first_day`` to today, and the bars among them to insert."""
     landed = workspace.read_as_delivered(LANDED_HOURLY)
     fetched = loadable_hourly_between(landed, first_day, workspace.today)
-    stored = stored_bars(workspace, RAW_HOURLY).where(dated_between("ts", first_day, workspace.today))
+    stored = stored_bars(workspace, RAW_HOURLY).where(dated_between("date", first_day, workspace.today))
     new = without_stored_keys(first_per_key(fetched, HOURLY_KEY, "landing_seq"), stored, HOURLY_KEY)
     return fetched, IngestNumbers(workspace).by_landing_seq(new, landed)
 
@@ -148,7 +150,7 @@ def _quote_files(workspace: Workspace, folder: str | None) -> DataFrame:
 
 
 def _insert_quotes(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
-    new = without_stored_keys(bars, narrowed_to_days_of(stored_bars(workspace, spec), bars, spec.time), spec.key)
+    new = without_stored_keys(bars, on_ticker_days_of(stored_bars(workspace, spec), bars), spec.key)
     if "ingest_seq" in spec.columns:
         new = numbered_in_order(workspace, new, ["file_id", "line_no"])
     return workspace.table(spec).append(new)

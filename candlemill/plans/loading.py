@@ -11,9 +11,9 @@ from candlemill.workspace import Workspace
 
 
 def stored_bars(workspace: Workspace, spec: TableSpec) -> DataFrame:
-    """The rows of a price table, which is created empty if it is absent."""
+    """The dated rows of a price table, which is created empty if it is absent."""
     workspace.table(spec).create()
-    return workspace.read(spec)
+    return workspace.read_dated(spec)
 
 
 def numbered_in_order(workspace: Workspace, bars: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The ways to run a job that builds a table: look at a few rows, compute it without writing, or write it."""
+"""The ways to run a job that builds a table: look at a few rows, get all without writing them, or write them."""
 
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 
 from candlemill.catalog import TableSpec
+from candlemill.errors import InvalidOptionError
 from candlemill.operators.keys import newest_per_group
 from candlemill.workspace import Workspace
 
@@ -15,7 +16,7 @@ PREVIEW_ROWS = 5
 def deliver(workspace: Workspace, spec: TableSpec, rows: DataFrame, mode: Mode) -> DataFrame:
     """Do with a table's new rows what the mode asks for. Only 'write' touches the stored table."""
     if mode not in get_args(Mode):
-        raise ValueError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
+        raise InvalidOptionError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
     if mode == "preview":
         return preview(spec, rows)
     return workspace.replace(spec, rows) if mode == "write" else rows

@@ -12,6 +12,7 @@ from candlemill.operators import profiles, quality
 from candlemill.operators.frames import union_all
 from candlemill.operators.repair import apply_repairs, plan_repairs
 from candlemill.plans.derived import clean_daily_of
+from candlemill.session import materialize
 from candlemill.settings import bundled_config
 from candlemill.sources import files
 from candlemill.sources.landed import loadable_daily
@@ -31,7 +32,7 @@ def qc_hourly_incremental(spark: SparkSession, data: Data, *, days_back: int = 1
     """Run the intraday checks on the last days only."""
     workspace = Workspace.of(spark, data)
     since = workspace.days_ago(days_back)
-    findings = quality.hourly_findings_per_ticker(workspace.read(RAW_HOURLY), workspace.run_time, since)
+    findings = quality.hourly_findings_per_ticker(workspace.read_dated(RAW_HOURLY), workspace.run_time, since)
     return quality.as_check_rows(findings, quality.HOURLY_CHECKS)
 
 
@@ -62,17 +63,21 @@ def custom_qc_checks(spark: SparkSession, data: Data, *, checks_file: str | None
 
 
 def repair_hourly(spark: SparkSession, data: Data) -> DataFrame:
-    """Delete incomplete and repeated intraday rows where the checks find any, and return the repaired table."""
+    """Delete incomplete and repeated intraday rows where the checks find any, and return the repaired table.
+
+    The rows deleted per ticker and rule go to ``repair_reports``.
+    """
     workspace = Workspace.of(spark, data)
     bars = workspace.read(RAW_HOURLY)
-    plan = _recorded_plan(workspace, RAW_HOURLY, bars)
+    plan = materialize(plan_repairs(bars, RAW_HOURLY.key), "repair-plan")
     if not plan.isEmpty():
         bars = workspace.replace(RAW_HOURLY, apply_repairs(bars, plan, RAW_HOURLY.key, "ingest_seq"))
+        _record_deletions(workspace, RAW_HOURLY, plan)
     return bars.select(*CLEAN_HOURLY.columns, "ingest_seq")
 
 
 def repair_daily(spark: SparkSession, data: Data) -> DataFrame:
-    """Take the fetched daily bars into the daily table, repair it, and return it.
+    """Take the fetched daily bars into the daily table, repair it like the intraday table, and return it.
 
     The newest row of a date wins. A fetch is taken in only once, or a rerun would bring back deleted rows.
     """
@@ -83,8 +88,11 @@ def repair_daily(spark: SparkSession, data: Data) -> DataFrame:
         landed, fetch = landed.limit(0), None
     bars = union_all([workspace.read(RAW_DAILY), loadable_daily(landed)])
     bars = bars.withColumn("arrival", F.coalesce("landing_seq", F.lit(_BEFORE_ANY_LANDING)))
-    repaired = apply_repairs(bars, _recorded_plan(workspace, RAW_DAILY, bars), RAW_DAILY.key, "arrival")
-    return table.replace(repaired.drop("arrival"), workspace.tickers, fetch)
+    plan = materialize(plan_repairs(bars, RAW_DAILY.key), "repair-plan")
+    survivors = apply_repairs(bars, plan, RAW_DAILY.key, "arrival").drop("arrival")
+    repaired = table.replace(survivors, workspace.tickers, fetch)
+    _record_deletions(workspace, RAW_DAILY, plan)
+    return repaired
 
 
 def duplicate_bar_keys(spark: SparkSession, data: Data) -> DataFrame:
@@ -120,7 +128,5 @@ def _label_of_fetch(landed: DataFrame) -> str:
     return "fetch-" + landed.agg(F.hex(fingerprint)).first()[0]
 
 
-def _recorded_plan(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
-    """Run the checks, and add the deletions that they call for to ``repair_reports``."""
-    plan = plan_repairs(bars, spec.key)
-    return workspace.record(REPAIR_REPORTS, plan.withColumn("table_name", F.lit(spec.name))).select(plan.columns)
+def _record_deletions(workspace: Workspace, spec: TableSpec, plan: DataFrame) -> None:
+    workspace.record(REPAIR_REPORTS, plan.withColumn("table_name", F.lit(spec.name)))

@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields
 from fractions import Fraction
 from importlib import resources
 
+from candlemill.errors import InvalidOptionError
+
 
 @dataclass(frozen=True)
 class DataSettings:
@@ -28,9 +30,9 @@ class FeatureSettings:
     def __post_init__(self) -> None:
         periods = [*self.lag_periods, *self.sma_periods, self.momentum_period, self.volatility_period]
         if not all(isinstance(period, int) and period > 0 for period in periods):
-            raise ValueError(f"Periods must be positive whole numbers: {self}")
+            raise InvalidOptionError(f"Periods must be positive whole numbers: {self}")
         if len(set(self.model_columns)) < len(self.model_columns):
-            raise ValueError(f"A period is listed twice: {self}")
+            raise InvalidOptionError(f"A period is listed twice: {self}")
 
     @property
     def lag_columns(self) -> list[str]:
@@ -73,7 +75,7 @@ class Horizon:
 
     def __post_init__(self) -> None:
         if self.days < 1:
-            raise ValueError(f"The {self.name} horizon must be at least one trading day")
+            raise InvalidOptionError(f"The {self.name} horizon must be at least one trading day")
 
     @property
     def target(self) -> str:
@@ -100,7 +102,7 @@ class TrainingSettings:
 
     def __post_init__(self) -> None:
         if not 0 < self.test_size < 1:
-            raise ValueError(f"test_size must lie between 0 and 1, not {self.test_size}")
+            raise InvalidOptionError(f"test_size must lie between 0 and 1, not {self.test_size}")
 
     @property
     def train_share(self) -> Fraction:
@@ -155,5 +157,5 @@ def bundled_config(name: str) -> str:
 def _known_entries(section: type, entries: dict) -> dict:
     unknown = entries.keys() - {field.name for field in fields(section)}
     if unknown:
-        raise ValueError(f"Unknown names in the configuration: {', '.join(sorted(unknown))}")
+        raise InvalidOptionError(f"Unknown names in the configuration: {', '.join(sorted(unknown))}")
     return {name: tuple(value) if isinstance(value, list) else value for name, value in entries.items()}

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.catalog import TableSpec
 from candlemill.errors import MissingTableError
-from candlemill.functions.times import TEXT_TIME_FORMAT
+from candlemill.functions.times import TEXT_TIME_FORMAT, day_of
 from candlemill.operators.frames import empty_frame, lower_case_columns, require_columns, union_all
 from candlemill.operators.keys import last_per_key
 from candlemill.sources import files
@@ -38,6 +38,8 @@ _FOLDER = re.compile(r"commit=(\d+)")
 
 
 class _Commit(NamedTuple):
+    """``mode`` is 'append', 'upsert', 'replace', or 'swap' for replacing the tickers that the marker lists."""
+
     number: int
     mode: str
     batch: str | None
@@ -61,6 +63,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned frame holds."""
+        return self.read_dated().drop(*self._date_column)
+
+    def read_dated(self) -> DataFrame:
+        """Like ``read``, but intraday rows also have their UTC ``date``, which is the column to filter on.
+
+        Parquet skips nothing for a condition on a zoneless timestamp, although plans show it as pushed down.
+        """
         commits = self._live_commits()
         with_source = self._starts_from_source(commits)
         if not commits and not with_source:
@@ -70,7 +79,9 @@ class Table:
     def read_additions(self) -> DataFrame:
         """Only the rows appended or upserted since the table was last replaced."""
         commits = [commit for commit in self._live_commits() if commit.mode in ("append", "upsert")]
-        return self._assemble(commits, with_source=False) if commits else empty_frame(self.spark, self.spec.types)
+        if not commits:
+            return empty_frame(self.spark, self.spec.types)
+        return self._assemble(commits, with_source=False).drop(*self._date_column)
 
     def read_as_delivered(self) -> DataFrame:
         """Like ``read``, but declared columns that the source files lack are absent instead of null."""
@@ -82,7 +93,7 @@ class Table:
     def create(self) -> None:
         """Start an empty table with the declared schema, unless the table exists."""
         if not self.exists():
-            self.replace(empty_frame(self.spark, self.spec.types))
+            self.append(empty_frame(self.spark, self.spec.types))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows. Like every write, this returns the rows as written, read back from their files.
@@ -113,6 +124,11 @@ class Table:
         numbers = [n for n in self._folder_numbers() if n not in live and n < max(live, default=0)]
         return [self._folder(number) for number in numbers]
 
+    @property
+    def _date_column(self) -> dict[str, Column]:
+        """What the files hold beyond the declared columns so that they can be read by day."""
+        return {"date": day_of(self.spec.time)} if self.spec.read_by_day and self.spec.time != "date" else {}
+
     def _write(self, rows: DataFrame, mode: str, batch: str | None = None, note: str = "") -> DataFrame:
         require_columns(rows, self.spec.columns, f"the rows for {self.spec.name}")
         declared = [F.col(name).cast(kind) for name, kind in self.spec.types.items()]
@@ -120,17 +136,22 @@ class Table:
         commit = next((done for done in self._commits() if done.batch == batch), None) if batch else None
         if commit is None:
             commit = _Commit(max(self._folder_numbers(), default=0) + 1, mode, batch)
-            writer = rows.write.format(self.spec.format).options(**_WRITE_OPTIONS[self.spec.format])
-            writer.partitionBy(*self.spec.partition_by).save(self._folder(commit.number))
+            self._save(rows, self._folder(commit.number))
             files.create_text(self.spark, self._marker(commit), note)
         return self._reader().schema(rows.schema).load(self._folder(commit.number))
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if self.spec.read_by_day:
+            rows = rows.sortWithinPartitions(self.spec.time).withColumns(self._date_column)
+        writer = rows.write.format(self.spec.format).options(**_WRITE_OPTIONS[self.spec.format])
+        writer.partitionBy(*self.spec.partition_by).save(folder)
+
     def _assemble(self, commits: list[_Commit], with_source: bool) -> DataFrame:
         plain = [commit for commit in commits if commit.mode != "upsert"]
         upserts = [commit for commit in commits if commit.mode == "upsert"]
         parts = [self._load(plain)] if plain else []
         if with_source:
-            parts.append(self._load_source().withColumn("commit", F.lit(0)))
+            parts.append(self._load_source().withColumns(self._date_column | {"commit": F.lit(0)}))
         rows = union_all(self._with_upserts(parts, upserts) if upserts else parts)
         for commit in commits:
             if commit.mode == "swap":
@@ -152,7 +173,8 @@ class Table:
     def _load(self, commits: list[_Commit]) -> DataFrame:
         folders = [self._folder(commit.number) for commit in commits]
         schema = self.spec.schema or self._reader().load(folders[-1]).schema.toDDL()
-        return self._reader().schema(f"{schema}, commit int").option("basePath", self.path).load(folders)
+        added = "date date, commit int" if self._date_column else "commit int"
+        return self._reader().schema(f"{schema}, {added}").option("basePath", self.path).load(folders)
 
     def _load_source(self) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema) if self.spec.types else self.spark.read

@@ -23,7 +23,8 @@ from candlemill.catalog import (
 )
 from candlemill.functions.times import day_of, utc_now
 from candlemill.operators.cleaning import first_bars
-from candlemill.operators.keys import first_per_key, narrowed_to_days_of
+from candlemill.operators.keys import first_per_key
+from candlemill.operators.pruning import on_ticker_days_of
 from candlemill.operators.quality import hourly_findings, key_counts
 from candlemill.operators.rollup import roll_up
 from candlemill.plans.loading import IngestNumbers
@@ -52,7 +53,7 @@ def stream_ingest_hourly(
 
     def load(landed: DataFrame, batch: str) -> None:
         with cached(first_per_key(loadable_hourly(landed), HOURLY_KEY, "landing_seq")) as bars:
-            stored = narrowed_to_days_of(workspace.read(STREAMED_HOURLY), bars, "ts")
+            stored = _touched_days(table, bars)
             _write_winners(table, numbers.by_landing_seq(_winning_bars(bars, stored), bars), batch)
 
     run_stream(workspace, "ingest_hourly", open_stream(workspace, LANDED_HOURLY, folder), load, every_seconds)
@@ -114,9 +115,13 @@ def _write_winners(table: Table, winners: DataFrame, batch: str) -> None:
             table.upsert(replacements, f"{batch}-earlier")
 
 
+def _touched_days(table: Table, batch: DataFrame) -> DataFrame:
+    return on_ticker_days_of(table.read_dated(), batch.withColumn("date", day_of("ts")))
+
+
 def _whole_days(seen: Table, added: DataFrame) -> DataFrame:
     """All seen rows of the ticker days that the added rows touch, each such day within one partition.
 
-    Copies were merged before they were added, so a day holds little more than its distinct bars.
+    Copies were merged before they were added, so a day holds little more than its bars: 86,400 at one a second.
     """
-    return narrowed_to_days_of(seen.read(), added, "ts").withColumn("date", day_of("ts")).repartition(*DAILY_KEY)
+    return _touched_days(seen, added).repartition(*DAILY_KEY)

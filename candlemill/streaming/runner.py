@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Callable
@@ -9,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from candlemill.catalog import TableSpec
-from candlemill.errors import MissingTableError
+from candlemill.errors import InvalidOptionError, MissingTableError
 from candlemill.sources import files
 from candlemill.workspace import Workspace
 
@@ -42,6 +43,7 @@ def run_stream(
     The stream ends when it has caught up, or with ``every_seconds`` keeps polling until it is stopped. Its
     progress lives in the warehouse under ``streams/<name>`` and belongs together with the tables it writes.
     """
+    _require_same_tickers(workspace, name)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger)
     writer = writer.foreachBatch(lambda batch, number: on_batch(batch, f"{name}-{number}"))
@@ -62,11 +64,28 @@ def _replay_files(workspace: Workspace, spec: TableSpec) -> tuple[str, int]:
         raise MissingTableError(f"There is no {spec.name} in the source folder to replay; name a folder to follow")
     rows = spark.read.schema(spec.schema).parquet(folder)
     if len(rows.inputFiles()) == 1:
-        note = f"{workspace.warehouse}/streams/_{spec.name}.parts"
-        if not files.exists(spark, note):
-            parts = f"{workspace.warehouse}/streams/{spec.name}-parts-{uuid.uuid4().hex[:8]}"
-            rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), MAX_ROWS_PER_PART)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(parts)
-            files.create_text(spark, note, parts)
-        folder = files.read_text(spark, note)
+        folder = _decided_once(workspace, f"{spec.name}.parts", lambda: _split_into_files(workspace, rows))
     return folder, len(spark.read.schema(spec.schema).parquet(folder).inputFiles())
+
+
+def _split_into_files(workspace: Workspace, rows: DataFrame) -> str:
+    folder = f"{workspace.warehouse}/streams/parts-{uuid.uuid4().hex[:8]}"
+    rows_per_file = min(math.ceil(rows.count() / REPLAY_BATCHES), MAX_ROWS_PER_PART)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder
+
+
+def _require_same_tickers(workspace: Workspace, name: str) -> None:
+    """A stream never returns to a file, so a ticker added later would silently lack its earlier rows."""
+    tickers = json.dumps("all" if workspace.tickers is None else sorted(set(workspace.tickers)))
+    first_tickers = _decided_once(workspace, f"{name}.tickers", lambda: tickers)
+    if tickers != first_tickers:
+        raise InvalidOptionError(f"The stream {name} must keep the tickers that it started with: {first_tickers}")
+
+
+def _decided_once(workspace: Workspace, subject: str, decide: Callable[[], str]) -> str:
+    """What ``decide`` answered the first time that this warehouse asked."""
+    note = f"{workspace.warehouse}/streams/_{subject}"
+    if not files.exists(workspace.spark, note):
+        files.create_text(workspace.spark, note, decide())
+    return files.read_text(workspace.spark, note)

@@ -78,6 +78,10 @@ class Workspace:
         """A table's rows in scope, with the declared schema."""
         return self.in_scope(self.table(spec).read())
 
+    def read_dated(self, spec: TableSpec) -> DataFrame:
+        """A price table's rows in scope, with the ``date`` by which filters can skip files."""
+        return self.in_scope(self.table(spec).read_dated())
+
     def read_as_delivered(self, spec: TableSpec) -> DataFrame:
         """A table's rows in scope, for jobs that must notice a missing column."""
         return self.in_scope(self.table(spec).read_as_delivered())

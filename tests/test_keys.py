@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.catalog import RAW_DAILY
-from candlemill.operators import keys
+from candlemill.operators import keys, pruning
 from candlemill.operators.frames import literal_rows
 from tests.comparing import assert_same_rows
 from tests.rows import daily, day, values
@@ -30,14 +30,14 @@ def test_facts_too_large_to_broadcast_give_the_same_join(spark, monkeypatch):
 
 @pytest.mark.parametrize("max_hashes", [0, 1000])
 def test_narrowing_keeps_every_row_of_the_batch_days(spark, monkeypatch, max_hashes):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", max_hashes)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", max_hashes)
     days = [day("2020-01-01") + timedelta(offset) for offset in range(1000)]
     stored = literal_rows(spark, RAW_DAILY.types, [daily(ticker, on) for ticker in "AB" for on in days])
     wanted = [("A", days[step * step]) for step in range(30)]
     batch = literal_rows(spark, RAW_DAILY.types, [daily(*key) for key in wanted])
-    kept = values(keys.narrowed_to_days_of(stored, batch, "date"), "ticker", "date")
+    kept = values(pruning.on_ticker_days_of(stored, batch), "ticker", "date")
     assert set(wanted) <= set(kept) and len(kept) == len(wanted) * (1 if max_hashes else 2)
-    assert keys.narrowed_to_days_of(stored, batch.limit(0), "date").isEmpty()
+    assert pruning.on_ticker_days_of(stored, batch.limit(0)).isEmpty()
 
 
 def test_numbering_is_unique_and_ordered_among_many_copies(spark):

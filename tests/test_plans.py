@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from candlemill.catalog import RAW_HOURLY
 from candlemill.plans import daily_bars, datasets, features, forecast_reports, lookups, quality
+from tests.rows import hourly
 
 
 @pytest.fixture
@@ -54,3 +57,15 @@ def test_the_newest_rows_are_picked_before_the_shuffle(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(ticker,ZYQX.RQ)" in plan_of(lookups.ticker_hourly_history)
     assert "GreaterThanOrEqual(ts,2026-03-19T00:00)" in plan_of(quality.qc_hourly_incremental)
+
+
+def test_a_date_filter_skips_most_of_a_written_intraday_table(spark, workspace_with):
+    workspace = workspace_with(raw_hourly_prices=[hourly(0, "A", "2026-03-20 23:59")])
+    minutes_back = F.explode(F.shuffle(F.sequence(F.lit(0), F.lit(200 * 1440 - 1))))
+    bars = workspace.read(RAW_HOURLY).withColumn("ingest_seq", minutes_back)
+    workspace.replace(RAW_HOURLY, bars.withColumn("ts", F.col("ts") - F.make_dt_interval(mins="ingest_seq")))
+
+    today = workspace.read_dated(RAW_HOURLY).where(F.col("date") == workspace.today)
+    assert len(today.collect()) == 1440
+    scan = today._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20 * 1440

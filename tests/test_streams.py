@@ -1,6 +1,7 @@
 """Streams end with the batch result, although rows arrive in reverse and the stream dies in the middle of a batch."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill import Workspace
 from candlemill.catalog import LANDED_HOURLY, METRIC_LINES, PREDICTION_LOG, RAW_DAILY, RAW_HOURLY
+from candlemill.errors import InvalidOptionError
 from candlemill.sources import files
 from candlemill.streaming import bars, features, monitoring
 from tests.comparing import assert_matches_definition
@@ -31,9 +33,10 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, snapshots, tmp_path, mo
     workspace = Workspace(spark, str(tmp_path / "warehouse"), str(snapshot), NOW)
     create_text = files.create_text
 
-    def die_after_the_first_commit(*arguments):
-        create_text(*arguments)
-        raise OSError("machine lost")
+    def die_after_the_first_commit(session, path, text):
+        create_text(session, path, text)
+        if "/streams/" not in path:
+            raise OSError("machine lost")
 
     landing.mkdir()
     pq.write_table(rows[: len(rows) // 2], landing / "first.parquet")
@@ -75,5 +78,8 @@ def test_a_replay_takes_several_batches_and_happens_once(spark, workspace_with):
     assert len(list(Path(workspace.warehouse, "streams", "hourly_qc", "commits").glob("[0-9]"))) == 3
 
 
-def test_an_empty_stream_gives_an_empty_table(spark, workspace_with):
-    assert bars.stream_daily_ohlcv(spark, workspace_with(raw_hourly_prices=[])).isEmpty()
+def test_a_stream_may_be_empty_but_may_not_change_its_tickers(spark, workspace_with):
+    workspace = workspace_with(raw_hourly_prices=[])
+    assert bars.stream_daily_ohlcv(spark, replace(workspace, tickers=["A"])).isEmpty()
+    with pytest.raises(InvalidOptionError, match="must keep the tickers"):
+        bars.stream_daily_ohlcv(spark, workspace)

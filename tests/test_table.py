@@ -86,11 +86,16 @@ def test_an_absent_table_is_an_error_until_it_is_created(spark, workspace_with):
     assert workspace.read(RAW_DAILY).isEmpty()
 
 
+def test_creating_a_table_without_its_source_does_not_hide_the_source(spark, workspace):
+    init_tables(spark, replace(workspace, source=None))
+    assert values(workspace.read(RAW_DAILY), "ticker") == ["A", "B"]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_give_back_the_same_rows(spark, workspace, file_format):
     spec = TableSpec("awkward", {"ticker": "string", "value": "double", "ts": "timestamp_ntz"}, format=file_format)
     # Made-up tickers that trouble text formats.
-    tickers = [" padded ", "", None, 'say "a,b"', "two\nlines", "back\\slash", "#hash", "Ünï&CO.NQ"]
+    tickers = [" padded ", "", None, 'say "a,b"', "two\nlines", "a\r\nb\rc", "back\\slash", "#hash", "Ünï&CO.NQ"]
     rows = [{"ticker": ticker, "value": 0.1 + 0.2, "ts": moment("2026-03-08 02:30:00.000001")} for ticker in tickers]
     given = literal_rows(spark, spec.types, [*rows, {"ticker": "no values"}])
     workspace.replace(spec, given)
