@@ -12,6 +12,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from candlemill import files
 from candlemill.errors import CandlemillError
 from candlemill.functions.times import utc_now
 from candlemill.plans import (
@@ -33,7 +34,6 @@ from candlemill.plans import (
 )
 from candlemill.session import build_session
 from candlemill.settings import Settings
-from candlemill.sources import files
 from candlemill.streaming import bars as bar_streams
 from candlemill.streaming import features as feature_streams
 from candlemill.streaming import monitoring as monitoring_streams

@@ -33,6 +33,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def without_zone(instant: Column) -> Column:
+    """A timestamp that has a zone as zoneless UTC."""
+    # Counted from the epoch, since going through local time is ambiguous when summer time ends.
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+
+
 def day_of(time: str | Column) -> Column:
     """The UTC date of a date or timestamp column."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")

@@ -9,7 +9,7 @@ any other data.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.catalog import TICKER_MODELS
+from candlemill.operators.keys import spread_by_key
 from candlemill.settings import TrainingSettings
 
 # The functions below travel with their tasks, so executors need not have this package installed.
@@ -88,7 +89,7 @@ def grow_forest(inputs: np.ndarray, targets: np.ndarray, trees: int, depth: int,
     }
 
 
-def apply_forest(forest, inputs: np.ndarray) -> np.ndarray:
+def apply_forest(forest: Mapping, inputs: np.ndarray) -> np.ndarray:
     """The mean, over the trees, of the leaf that each row of inputs ends in."""
     trees = len(forest["leaf_value"]) >> forest["depth"]
     node = np.tile(np.arange(trees), (len(inputs), 1))
@@ -99,7 +100,14 @@ def apply_forest(forest, inputs: np.ndarray) -> np.ndarray:
     return forest["leaf_value"][node].mean(axis=1)
 
 
-def _best_splits(node, n_nodes, bins, weight, weighted_target, min_leaf_rows):
+def _best_splits(
+    node: np.ndarray,
+    n_nodes: int,
+    bins: Sequence[np.ndarray],
+    weight: np.ndarray,
+    weighted_target: np.ndarray,
+    min_leaf_rows: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every node, the input and cut that reduce the squared error most, and whether any is allowed."""
     first_cell, gains = node * BINS, []
     for input_bins in bins:
@@ -116,7 +124,4 @@ def _best_splits(node, n_nodes, bins, weight, weighted_target, min_leaf_rows):
 
 
 def _by_model(rows: DataFrame) -> GroupedData:
-    """A stated partition count keeps Spark from merging partitions that are small in bytes but heavy in work."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *MODEL_KEY).groupBy(*MODEL_KEY)
+    return spread_by_key(rows, MODEL_KEY).groupBy(*MODEL_KEY)

@@ -15,10 +15,10 @@ from datetime import datetime
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
+from candlemill import files
 from candlemill.errors import MissingModelError
 from candlemill.models.forecaster import Forecaster
 from candlemill.models.linear import LinearModel
-from candlemill.sources import files
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
-"""From raw bars to the bars that features can rely on: one per key, each with a close and an adjusted close."""
+"""From raw bars to the bars that features can rely on: one per key, each with a close and an adjusted close.
+
+A caller's own bars may have their times as text or with a zone. Rows without a readable time are dropped.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import BAR_VALUES, CLEAN_DAILY, DAILY_KEY, HOURLY_KEY
+from candlemill.functions.times import day_of, parse_bar_time, parse_written_day, without_zone
 from candlemill.operators.frames import lower_case_columns, missing_columns, require_columns
 from candlemill.operators.keys import first_per_key
 
@@ -17,14 +21,19 @@ def clean_daily_bars(daily: DataFrame) -> DataFrame:
     """Daily bars that have a close. Odd values stay: judging them is the quality checks' business."""
     daily = lower_case_columns(daily)
     require_columns(daily, [*DAILY_KEY, "close"], "the daily bars")
-    return _with_closes(daily).select(*DAILY_KEY, *BAR_VALUES)
+    day = parse_written_day(F.col("date")) if dict(daily.dtypes)["date"] == "string" else day_of("date")
+    dated = daily.withColumn("date", day).where(F.col("date").isNotNull())
+    return _with_closes(dated).select(*DAILY_KEY, *BAR_VALUES)
 
 
 def clean_hourly_bars(hourly: DataFrame) -> DataFrame:
     """The first row of every intraday bar, if that row has a close, with its ``ingest_seq``."""
     hourly = lower_case_columns(hourly)
     require_columns(hourly, [*HOURLY_KEY, "ingest_seq", "close"], "the intraday bars")
-    return _with_closes(first_bars(hourly)).select(*HOURLY_KEY, *BAR_VALUES, "ingest_seq")
+    if to_utc := {"string": parse_bar_time, "timestamp": without_zone}.get(dict(hourly.dtypes)["ts"]):
+        hourly = hourly.withColumn("ts", to_utc(F.col("ts")))
+    timed = hourly.where(F.col("ts").isNotNull())
+    return _with_closes(first_bars(timed)).select(*HOURLY_KEY, *BAR_VALUES, "ingest_seq")
 
 
 def _with_closes(bars: DataFrame) -> DataFrame:

@@ -66,6 +66,16 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def spread_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by key over the full number of tasks, for work that is heavy although its rows are small.
+
+    Adaptive execution goes by bytes, and would otherwise merge such partitions into a few long tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
 def numbered_above(rows: DataFrame, name: str, floor: int, order: Sequence[str]) -> DataFrame:
     """Add unique numbers above ``floor`` that rise with the order columns. They leave gaps.
 

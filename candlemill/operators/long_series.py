@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_of
+from candlemill.operators.keys import spread_by_key
 
 AddColumns = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -44,6 +45,6 @@ def over_slots(
         }
     )
     inner = add_columns(placed, in_slot).where(~F.col("opens_slot"))
-    seams = placed.where(F.col("opens_slot") | F.col("closes_slot"))
+    seams = spread_by_key(placed.where(F.col("opens_slot") | F.col("closes_slot")), series)
     openings = add_columns(seams, Window.partitionBy(*series).orderBy(time)).where("opens_slot")
     return inner.unionByName(openings).drop("slot", "opens_slot", "closes_slot")

@@ -7,7 +7,6 @@ into a few literal ranges, because only literals let a scan skip files and pages
 from __future__ import annotations
 
 import operator
-from datetime import date
 from functools import reduce
 from itertools import pairwise
 
@@ -22,7 +21,7 @@ MAX_BROADCAST_HASHES = 1_000_000
 
 def around_days_of(rows: DataFrame) -> Column:
     """A filter that passes the days of the rows, and perhaps some days in between."""
-    return _covering([row.date for row in rows.select("date").distinct().collect()])
+    return _covering([day for (day,) in rows.select(F.unix_date("date")).distinct().collect()])
 
 
 def on_ticker_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -32,19 +31,22 @@ def on_ticker_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     ticker_day = F.xxhash64(*DAILY_KEY)
     ticker_days = batch.select("date", ticker_day.alias("ticker_day")).distinct()
-    tickers_per_day = dict(ticker_days.groupBy("date").count().collect())
+    tickers_per_day = dict(ticker_days.groupBy(F.unix_date("date")).count().collect())
     nearby = stored.where(_covering(list(tickers_per_day)))
     if sum(tickers_per_day.values()) > MAX_BROADCAST_HASHES:
-        listed = ", ".join(f"DATE '{day}'" for day in tickers_per_day)
-        return nearby.where(f"date IN ({listed})")
+        return nearby.where(f"unix_date(date) IN ({', '.join(map(str, tickers_per_day))})")
     return nearby.join(F.broadcast(ticker_days.select("ticker_day")), ticker_day == F.col("ticker_day"), "left_semi")
 
 
-def _covering(days: list[date]) -> Column:
-    """Ranges that hold all the days, cut at the widest gaps between them."""
+def _covering(days: list[int]) -> Column:
+    """Date ranges that hold all the day numbers, cut at the widest gaps between them."""
     days = sorted(days)
-    gaps = [((after - before).days, place) for place, (before, after) in enumerate(pairwise(days), start=1)]
+    gaps = [(after - before, place) for place, (before, after) in enumerate(pairwise(days), start=1)]
     widest = sorted(gaps, reverse=True)[: MAX_DAY_RANGES - 1]
     cuts = sorted({0, len(days), *(place for width, place in widest if width > 1)})
-    ranges = [F.col("date").between(days[start], days[end - 1]) for start, end in pairwise(cuts)]
+    ranges = [F.col("date").between(_as_date(days[start]), _as_date(days[end - 1])) for start, end in pairwise(cuts)]
     return reduce(operator.or_, ranges, F.lit(False))
+
+
+def _as_date(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day))

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill import files
 from candlemill.catalog import RAW_DAILY, dataset_table
 from candlemill.functions.metrics import error_metrics
 from candlemill.operators import datasets
@@ -17,7 +18,6 @@ from candlemill.operators.profiles import quantiles
 from candlemill.plans.derived import clean_daily_of, features_of, matrix_of
 from candlemill.plans.modes import Mode, deliver
 from candlemill.settings import Horizon, Settings, bundled_config
-from candlemill.sources import files
 from candlemill.workspace import Data, Workspace
 
 

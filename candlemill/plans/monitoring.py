@@ -96,7 +96,9 @@ def store_metric_points(spark: SparkSession, data: Data, *, folder: str | None =
     lines, store = _metric_lines(workspace, folder), workspace.table(METRIC_POINTS)
     stored = Observation()
     store.append(as_store_rows(metric_points(lines)).observe(stored, F.count("*").alias("points")))
-    log.info("Stored %d metric points and skipped %d lines", stored.get["points"], lines.count() - stored.get["points"])
+    skipped = lines.count() - stored.get["points"]
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "Stored %d metric points and skipped %d lines", stored.get["points"], skipped)
     return metric_series.store_contents(workspace.read(METRIC_POINTS))
 
 

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill import files
 from candlemill.catalog import CLEAN_HOURLY, LANDED_DAILY, RAW_DAILY, RAW_HOURLY, REPAIR_REPORTS, TableSpec
 from candlemill.operators import profiles, quality
 from candlemill.operators.frames import union_all
@@ -14,7 +15,6 @@ from candlemill.operators.repair import apply_repairs, plan_repairs
 from candlemill.plans.derived import clean_daily_of
 from candlemill.session import materialize
 from candlemill.settings import bundled_config
-from candlemill.sources import files
 from candlemill.sources.landed import loadable_daily
 from candlemill.workspace import Data, Workspace
 

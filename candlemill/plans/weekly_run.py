@@ -31,7 +31,8 @@ def weekly_retrain(
 
     The run's id is also its models' version tag. Each stage goes to ``retrain_ledger`` as it ends, and a
     failing one stops the run. ``resume`` takes the id of a stopped run and skips its finished stages. With
-    ``skip_training`` the forests in use do the scoring. Returns the size of every stage's output.
+    ``skip_training`` the forests in use do the scoring; otherwise the new ones are also logged for the
+    monitoring jobs. Returns the size of every stage's output.
     """
     workspace = Workspace.of(spark, data)
     run = _Retraining(workspace, resume or workspace.models.new_version(workspace.run_id), skip_training)
@@ -42,6 +43,7 @@ def weekly_retrain(
             run.perform(number, name, stage)
     if not skip_training:
         workspace.models.release(run.run_id)
+        modelling.log_for_monitoring(workspace, run.run_id)
     return run.finished_stages().orderBy("stage_no")
 
 

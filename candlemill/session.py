@@ -15,6 +15,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -67,9 +69,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor.
+
+    The subfolder that this creates for them is removed when the application ends.
+    """
     path = scratch_path(rows.sparkSession, label)
     rows.write.partitionBy(*partition_by).parquet(path)
+    file_system, own_folder = files.resolve(rows.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

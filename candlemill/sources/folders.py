@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.catalog import METRIC_LINES, PREDICTION_FILES, QUOTE_FILES, RUN_DOCUMENTS
+from candlemill.functions.times import without_zone
 
 
 def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,5 +53,5 @@ def _numbered_csv_files(spark: SparkSession, folder: str, labels: str) -> DataFr
 
 def _whole_files(spark: SparkSession, folder: str, labels: str, pattern: str) -> DataFrame:
     texts = spark.read.schema(f"body string, {labels}").text(folder, wholetext=True, pathGlobFilter=pattern)
-    written_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    written_at = without_zone(F.col("_metadata.file_modification_time"))
     return texts.select("*", "_metadata.file_name", written_at.alias("written_at"))

@@ -17,12 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill import files
 from candlemill.catalog import TableSpec
 from candlemill.errors import MissingTableError
 from candlemill.functions.times import TEXT_TIME_FORMAT, day_of
 from candlemill.operators.frames import empty_frame, lower_case_columns, require_columns, union_all
 from candlemill.operators.keys import last_per_key
-from candlemill.sources import files
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV = {"header": "true", "escape": '"'} | _KEEP_SPACES | TEXT_TIME_FORMAT

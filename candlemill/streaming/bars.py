@@ -26,7 +26,7 @@ from candlemill.operators.cleaning import first_bars
 from candlemill.operators.keys import first_per_key
 from candlemill.operators.pruning import on_ticker_days_of
 from candlemill.operators.quality import hourly_findings, key_counts
-from candlemill.operators.rollup import roll_up
+from candlemill.operators.rollup import utc_days
 from candlemill.plans.loading import IngestNumbers
 from candlemill.session import cached
 from candlemill.sources.landed import loadable_hourly
@@ -69,8 +69,8 @@ def stream_daily_ohlcv(
     seen, days = workspace.table(SEEN_BARS), workspace.table(LIVE_DAILY_BARS)
 
     def update(rows: DataFrame, batch: str) -> None:
-        bars = _whole_days(seen, seen.append(first_bars(rows), batch))
-        days.upsert(roll_up(first_per_key(bars, [*HOURLY_KEY, "date"], "ingest_seq"), DAILY_KEY), batch)
+        bars = _touched_days(seen, seen.append(first_bars(rows), batch))
+        days.upsert(utc_days(first_bars(bars.drop("date"))), batch)
 
     run_stream(workspace, "daily_ohlcv", open_stream(workspace, RAW_HOURLY, folder), update, every_seconds)
     days.create()
@@ -89,7 +89,7 @@ def stream_hourly_qc(
     started = utc_now()
 
     def update(rows: DataFrame, batch: str) -> None:
-        counts = _whole_days(seen, seen.append(key_counts(rows, HOURLY_KEY), batch))
+        counts = _touched_days(seen, seen.append(key_counts(rows, HOURLY_KEY), batch))
         keys = counts.groupBy(*HOURLY_KEY, "date").agg(*[F.sum(name).alias(name) for name in ("n_rows", "null_prices")])
         now = workspace.run_time + (utc_now() - started) if every_seconds else workspace.run_time
         checks.upsert(hourly_findings(keys, DAILY_KEY, now), batch)
@@ -116,12 +116,5 @@ def _write_winners(table: Table, winners: DataFrame, batch: str) -> None:
 
 
 def _touched_days(table: Table, batch: DataFrame) -> DataFrame:
+    """All rows that the table has of the ticker days in the batch."""
     return on_ticker_days_of(table.read_dated(), batch.withColumn("date", day_of("ts")))
-
-
-def _whole_days(seen: Table, added: DataFrame) -> DataFrame:
-    """All seen rows of the ticker days that the added rows touch, each such day within one partition.
-
-    Copies were merged before they were added, so a day holds little more than its bars: 86,400 at one a second.
-    """
-    return _touched_days(seen, added).repartition(*DAILY_KEY)

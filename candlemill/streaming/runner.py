@@ -9,9 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from candlemill import files
 from candlemill.catalog import TableSpec
 from candlemill.errors import InvalidOptionError, MissingTableError
-from candlemill.sources import files
 from candlemill.workspace import Workspace
 
 REPLAY_BATCHES = 3

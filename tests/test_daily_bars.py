@@ -6,10 +6,10 @@ import pytest
 
 from candlemill.catalog import CLEAN_DAILY, CLEAN_HOURLY, RAW_DAILY
 from candlemill.errors import MissingColumnsError
-from candlemill.operators.cleaning import clean_daily_bars
+from candlemill.operators.cleaning import clean_daily_bars, clean_hourly_bars
 from candlemill.plans import cleaning, daily_bars, lookups
 from tests.comparing import assert_same_rows
-from tests.rows import daily, day, hourly, values, write_rows
+from tests.rows import daily, day, hourly, moment, values, write_rows
 
 BARS = [
     hourly(1, "A", "2024-01-02 04:00", 10.0, open=None, high=11.0, low=9.0, adj_close=None),
@@ -55,6 +55,16 @@ def test_cleaning_ignores_the_case_of_column_names_and_can_be_repeated(workspace
     assert_same_rows(again, clean)
 
 
+def test_cleaning_accepts_times_as_text_or_with_a_zone(spark):
+    rows = spark.sql(
+        """VALUES (1, 'A', '60m', '2025-11-02 01:30:00-08:00', 1.0D), (2, 'A', '60m', 'not a time', 2.0D)
+           AS bars(ingest_seq, ticker, interval, ts, close)"""
+    )
+    for given in (rows, rows.withColumn("ts", rows.ts.try_cast("timestamp"))):
+        assert values(clean_hourly_bars(given), "ts") == [moment("2025-11-02 09:30")]
+    assert values(clean_daily_bars(rows.withColumnRenamed("ts", "Date")), "date") == [day("2025-11-02")]
+
+
 @pytest.mark.parametrize(("mode", "n_rows"), [("preview", 6), ("run", 2), ("write", 2)])
 def test_only_the_write_mode_writes(spark, workspace_with, mode, n_rows):
     workspace = workspace_with(raw_hourly_prices=BARS, raw_daily_prices=[daily("A", "2024-01-02", None)])

@@ -64,6 +64,7 @@ def test_daily_features_equal_a_row_by_row_computation(spark, workspace_with):
         datasets.purged_split,
         datasets.training_readiness,
         datasets.naive_baseline_metrics,
+        datasets.feature_drift,
     ],
 )
 def test_odd_histories_match_the_definitions(spark, workspace_with, job):

@@ -1,7 +1,6 @@
 """Health reports, metric lines and run documents. The broken lines and documents are made up for the test."""
 
 import json
-import logging
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -95,7 +94,6 @@ def test_latest_and_trend_follow_the_order_in_the_file(spark, workspace_with, tm
 
 
 def test_the_metric_store_keeps_names_apart_and_earlier_points(spark, workspace_with, caplog):
-    caplog.set_level(logging.INFO, "candlemill")
     names = ["fetch_ms", "Fetch_MS", "durée", "durèe", "", "a/b=c", "x" * 400]
     at = "2026-03-01T09:00:00.250001"
     workspace = workspace_with(metric_lines=as_table([*[point(at, 1, name, tags={"k": ""}) for name in names], "{"]))

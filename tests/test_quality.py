@@ -12,7 +12,7 @@ from candlemill.plans import quality
 from candlemill.plans.datasets import approx_feature_quantiles
 from candlemill.plans.forecast_reports import approx_residual_quantiles
 from tests.comparing import assert_same_rows, defined_frame
-from tests.rows import daily, hourly, landed, values
+from tests.rows import daily, day, hourly, landed, values
 
 BARS = [
     hourly(1, "A", "2026-03-18 10:00"),
@@ -67,6 +67,13 @@ def test_a_second_daily_repair_does_not_bring_deleted_rows_back(spark, workspace
     assert values(workspace.read(RAW_DAILY), "close") == [1.0, 4.0]
 
 
+def test_a_gap_is_a_day_on_which_the_rest_of_the_market_traded(spark, workspace_with):
+    days = {"A.NQ": [2, 5, 9], "B.NQ": [2, 3, 4, 5, 9], "C.TQ": [6, 7], "NO-MARKET": [2, 9]}
+    bars = [daily(ticker, f"2026-03-0{number}") for ticker, numbers in days.items() for number in numbers]
+    gaps = quality.daily_gaps(spark, workspace_with(raw_daily_prices=[*bars, daily("A.NQ", "2026-03-03", None)]))
+    assert_same_rows(gaps, [("A.NQ", day("2026-03-02"), day("2026-03-05"), 2)])
+
+
 def test_a_callers_check_gets_its_parameters_bound(spark, workspace, tmp_path):
     query = "SELECT ticker, count_if(ticker <> :spared) AS value FROM {raw_daily_prices} GROUP BY ticker"
     # The parameter is a made-up attempt at SQL injection.

@@ -8,7 +8,8 @@ from candlemill import Settings
 from candlemill.catalog import FEATURES, RETRAIN_LEDGER, RUN_DOCUMENTS
 from candlemill.errors import MissingModelError, MissingTableError
 from candlemill.plans import daily_run, modelling
-from candlemill.plans.monitoring import run_history, run_stage_ledger
+from candlemill.plans.forecast_reports import drift_score
+from candlemill.plans.monitoring import model_staleness, run_history, run_stage_ledger
 from candlemill.plans.upkeep import list_model_versions, roll_back_models
 from candlemill.plans.weekly_run import weekly_retrain
 from tests.comparing import assert_same_rows
@@ -85,6 +86,8 @@ def test_weekly_runs_version_their_models_and_survive_a_failure(spark, workspace
         (10, "evaluation_summary", 4, 2),
     ]
     assert values(first.where("test_rmse > 0"), "stage") == ["predict_long", "predict_short"]
+    assert values(model_staleness(spark, workspace), "ticker", "age_days") == [("A", 0), ("B", None)]
+    assert values(drift_score(spark, workspace), "ticker", "n_rows") == [("A", 33), ("B", 19)]
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(modelling, "write_evaluation", break_down)

@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from candlemill import Workspace
+from candlemill import Workspace, files
 from candlemill.catalog import LANDED_HOURLY, METRIC_LINES, PREDICTION_LOG, RAW_DAILY, RAW_HOURLY
 from candlemill.errors import InvalidOptionError
-from candlemill.sources import files
 from candlemill.streaming import bars, features, monitoring
 from tests.comparing import assert_matches_definition
 from tests.rows import NOW, history, hourly, landed, values, write_rows
