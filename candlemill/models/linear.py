@@ -34,7 +34,7 @@ def solve_least_squares(sums: Sequence[float], n_features: int) -> list[float]:
     """The weights that minimise the squared error, from the result of ``summed_products``.
 
     Inputs are standardised first, as volumes and returns lie ten orders of magnitude apart. A constant
-    input gets no weight, and collinear inputs share theirs.
+    input gets no weight, and inputs that are collinear to one part in a million share theirs.
     """
     upper = np.zeros((n_features + 2, n_features + 2))
     upper[np.triu_indices_from(upper)] = np.divide(sums, sums[0])

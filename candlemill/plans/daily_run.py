@@ -44,6 +44,7 @@ def refresh_run(spark: SparkSession, data: Data) -> DataFrame:
     result document if the ticker passed them all. Returns the ledger.
     """
     workspace = Workspace.of(spark, data)
+    # A stage takes the remaining tickers, does its work, and gives each its n_rows and error_message.
     stages = {"data_cleaning": _clean, "feature_engineering": _compute_features, "validation": _validate}
     remaining = literal_rows(spark, {"ticker": "string"}, [{"ticker": ALL_TICKERS}])
     entries, elapsed = [], 0.0
@@ -87,7 +88,8 @@ def _compute_features(workspace: Workspace, remaining: DataFrame) -> DataFrame:
 def _validate(workspace: Workspace, remaining: DataFrame) -> DataFrame:
     min_rows = workspace.settings.data.min_rows_required
     counts = side_by_side([remaining.select("ticker"), _count(workspace.read(FEATURES), "n_rows")], ["ticker"])
-    return counts.fillna(0).withColumn("error_message", _unless_enough(min_rows, "Insufficient features: %d rows"))
+    counts = materialize(counts.fillna(0), "feature-counts")
+    return counts.withColumn("error_message", _unless_enough(min_rows, "Insufficient features: %d rows"))
 
 
 def _unless_enough(min_rows: int, complaint: str) -> Column:
