@@ -1,6 +1,8 @@
 """Streams end with the batch result, although rows arrive in reverse and the stream dies in the middle of a batch."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill import Workspace, files
-from candlemill.catalog import LANDED_HOURLY, METRIC_LINES, PREDICTION_LOG, RAW_DAILY, RAW_HOURLY
+from candlemill.catalog import LANDED_HOURLY, LIVE_HOURLY_CHECKS, METRIC_LINES, PREDICTION_LOG, RAW_DAILY, RAW_HOURLY
 from candlemill.errors import InvalidOptionError
 from candlemill.streaming import bars, features, monitoring
+from candlemill.streaming.runner import open_stream, run_stream
 from tests.comparing import assert_matches_definition
 from tests.rows import NOW, history, hourly, landed, values, write_rows
 
@@ -77,6 +80,44 @@ def test_a_replay_takes_several_batches_and_happens_once(spark, workspace_with):
     assert len(list(Path(workspace.warehouse, "streams", "hourly_qc", "commits").glob("[0-9]"))) == 3
 
 
+def test_a_table_of_many_files_is_replayed_in_place_and_resumes_midway(workspace_with):
+    workspace, delivered = workspace_with(), []
+    for seq in range(6):
+        write_rows(Path(workspace.table(RAW_HOURLY).source, f"{seq}.parquet"), RAW_HOURLY, [hourly(seq, "A", NOW)])
+
+    def receive(rows, batch):
+        delivered.append((batch, values(rows, "ingest_seq")))
+        if len(delivered) == 2:
+            raise OSError("machine lost")
+
+    with pytest.raises(StreamingQueryException):
+        run_stream(workspace, "probe", open_stream(workspace, RAW_HOURLY, None), receive, None)
+    run_stream(workspace, "probe", open_stream(workspace, RAW_HOURLY, None), receive, None)
+    assert len(delivered) == 4 and delivered[1] == delivered[2]
+    assert sorted(seq for seqs in dict(delivered).values() for seq in seqs) == list(range(6))
+    assert not list(Path(workspace.warehouse).rglob("*.parquet"))
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, workspace_with, tmp_path):
+    workspace = workspace_with()
+    checks = workspace.table(LIVE_HOURLY_CHECKS)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(bars.stream_hourly_qc, spark, workspace, folder=str(tmp_path), every_seconds=1)
+        try:
+            for seq in range(2):
+                write_rows(tmp_path / "_arriving", RAW_HOURLY, [hourly(seq, "A", NOW)])
+                (tmp_path / "_arriving").rename(tmp_path / f"{seq}.parquet")
+                deadline = time.monotonic() + 120
+                while not checks.has_batch(f"hourly_qc-{seq}"):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "n_rows", "duplicate_keys") == [(2, 1)]
+
+
 def test_a_stream_may_be_empty_but_may_not_change_its_tickers(spark, workspace_with):
     workspace = workspace_with(raw_hourly_prices=[])
     assert bars.stream_daily_ohlcv(spark, replace(workspace, tickers=["A"])).isEmpty()
