@@ -108,8 +108,6 @@ def _rolling_sum(name: str, period: int, series: WindowSpec) -> Column:
 
     if period <= _LONGEST_PLAIN_FRAME:
         return last(period)
-    block = 2 * math.isqrt(period)
-    earlier = [
-        F.lag(last(min(block, period - offset)), offset, 0.0).over(series) for offset in range(block, period, block)
-    ]
-    return reduce(operator.add, earlier, last(block))
+    block = math.isqrt(2 * period)
+    sums = [F.lag(last(min(block, period - offset)), offset, 0.0).over(series) for offset in range(0, period, block)]
+    return reduce(operator.add, sums)

@@ -16,6 +16,7 @@ from candlemill.operators.features import with_features
 from candlemill.operators.frames import literal_rows
 from candlemill.plans import datasets, features
 from candlemill.plans.cleaning import clean_daily
+from candlemill.settings import FeatureSettings
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.rows import daily, day, history, hourly, landed, moment, values
 
@@ -54,6 +55,14 @@ def test_daily_features_equal_a_row_by_row_computation(spark, workspace_with):
     assert stored.agg(F.min("vol_14")).first()[0] == 0
 
 
+def test_a_long_average_is_exact_when_its_blocks_leave_a_remainder(workspace_with):
+    bars = history("A", 90)
+    closes = [bar["close"] for bar in bars]
+    rows = with_features(workspace_with(raw_daily_prices=bars).read(RAW_DAILY), FeatureSettings(sma_periods=(37,)))
+    expected = [(bar["date"], fmean(closes[: place + 1][-37:])) for place, bar in enumerate(bars)]
+    assert_same_rows(rows.select("date", "sma_37"), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
