@@ -68,13 +68,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/candlemill-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = (), **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor.
 
-    The subfolder that this creates for them is removed when the application ends.
+    The subfolder that this creates for them is removed when the application ends. ``options`` go to the Parquet writer.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     file_system, own_folder = files.resolve(rows.sparkSession, path)
     file_system.deleteOnExit(own_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
