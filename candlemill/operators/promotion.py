@@ -1,12 +1,12 @@
 """Which retrained model versions replace the model in use.
 
 Each version is compared with the champion of its moment, so the decisions of a ticker and horizon form a
-chain. Short chains are folded in one expression. A series with too many versions for that is first shortened by
-distributed steps: its earliest contender is promoted, and all that fail to beat it leave for good, because
-later champions only set the bar higher.
+chain. A step folds the earliest versions of every series in one expression. The later ones that fail to beat the
+resulting champion leave for good, because champions only set the bar higher. So nearly every series is done after
+one step, and one of n versions takes at most n / MAX_FOLDED_VERSIONS.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.forecast_log import SERIES
@@ -15,7 +15,8 @@ from candlemill.operators.keys import look_up
 from candlemill.session import materialize
 from candlemill.settings import ValidationSettings
 
-MAX_FOLDED_VERSIONS = 50_000
+# Up to this many, Spark cuts a series down within every input partition, before the shuffle.
+MAX_FOLDED_VERSIONS = 1000
 
 
 def promotion_decisions(
@@ -40,25 +41,35 @@ def promotion_decisions(
     return decided.select(*columns, decision.alias("decision"), "champion_id")
 
 
+def beats(version: Column, champion: Column, rules: ValidationSettings) -> Column:
+    """Whether one struct of ``mae`` and ``r2`` is enough better than another; null if a figure is missing."""
+    lower_error = version["mae"] <= (1 - rules.min_mae_improvement) * champion["mae"]
+    return lower_error & (version["r2"] >= champion["r2"] + rules.min_r2_improvement)
+
+
 def _champions(contenders: DataFrame, rules: ValidationSettings, max_folded: int) -> DataFrame:
-    """In every series, the earliest of the contenders is always due for promotion."""
+    """Each step settles up to ``max_folded`` versions of every series that is still open."""
     promoted = []
-    while not contenders.groupBy(*SERIES).count().where(F.col("count") > max_folded).isEmpty():
-        earliest = materialize(contenders.groupBy(*SERIES).agg(F.min("entry").alias("champion")), "promoted")
-        promoted.append(earliest.withColumnRenamed("champion", "entry"))
-        compared = look_up(contenders, earliest, SERIES, spread_by=["entry"])
-        stays = (F.col("entry") > F.col("champion")) & _beats(F.col("entry"), F.col("champion"), rules)
-        contenders = materialize(compared.where(stays).drop("champion"), "contenders")
+    while not (promoted and contenders.isEmpty()):
+        folded = materialize(_fold_earliest(contenders, rules, max_folded), "promoted")
+        promoted.append(folded.select(*SERIES, F.explode("champions").alias("entry")))
+        standings = folded.select(*SERIES, "settled", F.element_at("champions", -1).alias("champion"))
+        compared = look_up(contenders, standings, SERIES, spread_by=["entry"])
+        stays = (F.col("entry") > F.col("settled")) & beats(F.col("entry"), F.col("champion"), rules)
+        contenders = materialize(compared.where(stays).select(*SERIES, "entry"), "contenders")
+    return union_all(promoted)
+
+
+def _fold_earliest(contenders: DataFrame, rules: ValidationSettings, count: int) -> DataFrame:
+    """The ``champions`` among each series' earliest contenders, the first of which is always due for promotion."""
 
     def crown(champions: Column, version: Column) -> Column:
-        wins = (F.size(champions) == 0) | _beats(version, F.try_element_at(champions, F.lit(-1)), rules)
+        wins = (F.size(champions) == 0) | beats(version, F.try_element_at(champions, F.lit(-1)), rules)
         return F.when(wins, F.array_append(champions, version)).otherwise(champions)
 
-    queues = contenders.groupBy(*SERIES).agg(F.sort_array(F.collect_list("entry")).alias("queue"))
+    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("entry"))
+    earliest = contenders.withColumn("place", place).where(F.col("place") <= count)
+    queues = earliest.groupBy(*SERIES).agg(F.sort_array(F.collect_list("entry")).alias("queue"))
     nobody = F.array().cast(f"array<{contenders.schema['entry'].dataType.simpleString()}>")
-    return union_all([*promoted, queues.select(*SERIES, F.explode(F.aggregate("queue", nobody, crown)).alias("entry"))])
-
-
-def _beats(version: Column, champion: Column, rules: ValidationSettings) -> Column:
-    lower_error = version["mae"] <= (1 - rules.min_mae_improvement) * champion["mae"]
-    return lower_error & (version["r2"] >= champion["r2"] + rules.min_r2_improvement)
+    champions = F.aggregate("queue", nobody, crown).alias("champions")
+    return queues.select(*SERIES, F.element_at("queue", -1).alias("settled"), champions)
