@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.catalog import MODEL_VERSIONS, PREDICTION_FILES, PREDICTION_LOG, SKIPPED_FILES
 from candlemill.operators import forecast_log
 from candlemill.operators.features import with_returns
+from candlemill.operators.head_to_head import head_to_head
 from candlemill.operators.keys import newest_per_group
 from candlemill.operators.profiles import quantiles
 from candlemill.operators.promotion import promotion_decisions
@@ -107,6 +108,12 @@ def model_promotion_chain(spark: SparkSession, data: Data) -> DataFrame:
     return promotion_decisions(workspace.read(MODEL_VERSIONS), errors, workspace.settings.validation)
 
 
+def version_head_to_head(spark: SparkSession, data: Data) -> DataFrame:
+    """Compare each logged model version with its predecessor, on only the days that both scored."""
+    workspace = Workspace.of(spark, data)
+    return head_to_head(workspace.read(MODEL_VERSIONS), workspace.read(PREDICTION_LOG), workspace.settings.validation)
+
+
 def _current(workspace: Workspace) -> DataFrame:
     return forecast_log.current_forecasts(workspace.read(PREDICTION_LOG))
 
