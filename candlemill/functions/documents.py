@@ -1,23 +1,33 @@
 """Strict JSON parsing. ``from_json`` accepts trailing junk and turns numbers into strings; this does not."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import finite
 
+_SEAL = uuid.uuid4().hex
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON may repeat a key, and the last value counts. Spark has only a session setting for accepting that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(text: Column, schema: str) -> Column:
     """The text as a value of the declared type, or null unless it is well-formed JSON as a whole.
 
-    The parser stops after the first complete value, so the text is put in an envelope whose end it
-    reaches only if nothing follows that value. A part of the wrong shape is null and spoils no other.
+    The parser stops after the first complete value, so the text is put in an envelope whose end it reaches only if
+    nothing follows that value. That end is random, so no text can supply it. A part of the wrong shape is null and
+    spoils no other.
     """
     envelope = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))),
+        F.try_parse_json(F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":"{_SEAL}"}}'))),
         "$",
-        f"struct<items: array<{schema}>, closed: boolean>",
+        f"struct<items: array<{schema}>, seal: string>",
     )
-    return F.when(envelope["closed"] & (F.size(envelope["items"]) == 1), F.get(envelope["items"], 0))
+    return F.when((envelope["seal"] == _SEAL) & (F.size(envelope["items"]) == 1), F.get(envelope["items"], 0))
 
 
 def json_string(field: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.documents import json_integer, json_number, parse_document
+from candlemill.functions.documents import allow_repeated_keys, json_integer, json_number, parse_document
 from candlemill.functions.times import TEXT_TIME_FORMAT, parse_iso_time, timestamp_literal
 from candlemill.operators.frames import with_parsed
 from candlemill.operators.keys import newest_per_group
@@ -19,6 +19,7 @@ RESULT_SCHEMA = "struct<timestamp: string, status: string, total_duration_second
 
 def stage_rows(documents: DataFrame) -> DataFrame:
     """One typed row per stage of every run whose stage document is intact."""
+    allow_repeated_keys(documents.sparkSession)
     parsed = with_parsed(documents, "stages", parse_document(F.col("stages_json"), STAGES_SCHEMA))
     return parsed.select("ticker", "run_id", F.posexplode("stages").alias("index", "entry")).select(
         "ticker",
@@ -35,6 +36,7 @@ def stage_rows(documents: DataFrame) -> DataFrame:
 
 def latest_runs(documents: DataFrame, count: int) -> DataFrame:
     """Each ticker's newest runs. Only their documents are parsed; a run without a result is 'unknown'."""
+    allow_repeated_keys(documents.sparkSession)
     newest = newest_per_group(documents, ["ticker"], ["run_id"], count)
     n_stages = F.array_size(parse_document(F.col("stages_json"), STAGES_SCHEMA))
     return with_parsed(newest, "result", parse_document(F.col("results_json"), RESULT_SCHEMA)).select(

@@ -75,6 +75,7 @@ def test_a_document_must_be_well_formed_as_a_whole(check):
         return documents.json_number(documents.parse_document(text, "struct<v: variant>")["v"])
 
     broken = ['{"v": 1', '{"v": 1} x', '{"v": 1}{"v": 2}', '{"v": 1},{"v": 2}', '{"v": 1}]', '{"v": 1}]}', "{'v': 1}"]
+    broken += ['{"v": 1}],"closed":true} junk', '{"v": 1}],"seal":""} junk']
     no_number = ['[{"v": 1}]', '{"v": "1"}', '{"v": true}', '{"v": NaN}', '{"v": 1e999}', '{"v": [1]}', "", None]
     check(value_of, {'\n{"v": 0.1}\n': 0.1, '{"v": -3}': -3.0} | dict.fromkeys(broken + no_number))
 
