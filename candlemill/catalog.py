@@ -6,12 +6,15 @@ from dataclasses import dataclass, field, replace
 
 from candlemill.settings import FeatureSettings, Horizon, Settings
 
+# Partition columns that tables derive themselves: the last day of a row's time period, and a hash of its ticker.
+PERIOD, BUCKET = "period_end", "bucket"
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's definition. Without ``types`` its columns follow the settings and are read from its files.
 
-    A table that is ``read_by_day`` has its files sorted by ``time`` and dated, so that a date filter skips most.
+    A table that is ``read_by_day`` has a date in its files, which are sorted by ``time``, so a date filter skips most.
     """
 
     name: str
@@ -44,15 +47,24 @@ _FETCHED_VALUES = dict.fromkeys(BAR_VALUES, "double")
 _FETCH = {"landing_seq": "bigint", "fetched_at": "timestamp_ntz", "ticker": "string"}
 _DAILY_BAR = {"ticker": "string", "date": "date"} | _STORED_VALUES
 _HOURLY_BAR = {"ticker": "string", "ts": "timestamp_ntz", "interval": "string"} | _STORED_VALUES
+_BY_DAY_AND_TICKER = {"read_by_day": True, "partition_by": (PERIOD, BUCKET)}
 
 # Prices and what is derived from them.
-RAW_DAILY = TableSpec("raw_daily_prices", _DAILY_BAR, DAILY_KEY, time="date", read_by_day=True)
+RAW_DAILY = TableSpec("raw_daily_prices", _DAILY_BAR, DAILY_KEY, time="date", **_BY_DAY_AND_TICKER)
 RAW_HOURLY = TableSpec(
-    "raw_hourly_prices", {"ingest_seq": "bigint"} | _HOURLY_BAR, HOURLY_KEY, time="ts", read_by_day=True
+    "raw_hourly_prices", {"ingest_seq": "bigint"} | _HOURLY_BAR, HOURLY_KEY, time="ts", **_BY_DAY_AND_TICKER
 )
-CLEAN_DAILY = TableSpec("raw_daily_prices_clean", _DAILY_BAR, DAILY_KEY, time="date")
+CLEAN_DAILY = TableSpec("raw_daily_prices_clean", _DAILY_BAR, DAILY_KEY, time="date", partition_by=(PERIOD,))
 CLEAN_HOURLY = TableSpec("raw_hourly_prices_clean", _HOURLY_BAR, HOURLY_KEY, time="ts")
-FEATURES = TableSpec("features_daily", key=DAILY_KEY, time="date")
+FEATURES = TableSpec("features_daily", key=DAILY_KEY, time="date", partition_by=(PERIOD,))
+INTRADAY_SPANS = TableSpec(
+    "intraday_spans", {"ticker": "string", "first_day": "date", "last_day": "date", "last_seq": "bigint"}
+)
+# The fetched daily bars that repairs have taken in. A row that its repair deleted has no bar_hash.
+TAKEN_DAILY = TableSpec(
+    "landed_daily_bars_taken",
+    {"landing_seq": "bigint", "repair_no": "bigint", "ticker": "string", "bar_hash": "bigint"},
+)
 
 # What downloads and earlier runs left behind.
 LANDED_DAILY = TableSpec("landed_daily_bars", _FETCH | {"date_text": "string"} | _FETCHED_VALUES)
@@ -72,7 +84,10 @@ RUN_DOCUMENTS = TableSpec(
     dict.fromkeys(["run_id", "ticker", "stages_json", "results_json"], "string"),
     key=("run_id", "ticker"),
 )
-MARKETS = TableSpec("markets", {"market": "string", "time_zone": "string"})
+MARKETS = TableSpec(
+    "markets", {"market": "string", "time_zone": "string", "opens_minute": "int", "session_minutes": "int"}
+)
+MARKET_HOLIDAYS = TableSpec("market_holidays", {"market": "string", "date": "date"})
 MODEL_VERSIONS = TableSpec(
     "model_versions",
     {
@@ -106,6 +121,7 @@ METRIC_POINTS = TableSpec(
         "timestamp": "timestamp_ntz",
         "value": "double",
         "tags": "map<string,string>",
+        "append_no": "bigint",
         "metric": "string",
     },
     format="json",
@@ -165,6 +181,12 @@ RETRAIN_LEDGER = TableSpec(
         "error_message": "string",
     },
 )
+RELEASE_DECISIONS = TableSpec(
+    "release_decisions",
+    {"run_id": "string", "version": "string", "horizon": "string", "train_rows": "bigint", "test_rows": "bigint"}
+    | dict.fromkeys(["baseline_mae", "candidate_mae", "candidate_r2", "incumbent_mae", "incumbent_r2"], "double")
+    | {"decision": "string"},
+)
 REPAIR_REPORTS = TableSpec(
     "repair_reports",
     {
@@ -199,12 +221,13 @@ TICKER_MODELS = TableSpec(
 
 # Kept current by the streams. The tables ending in _seen are what those streams remember of single bars.
 SEEN_BARS = replace(RAW_HOURLY, name="live_daily_bars_seen")
-LIVE_DAILY_BARS = TableSpec("live_daily_bars", RAW_DAILY.types | {"n_bars": "bigint"}, DAILY_KEY, time="date")
+STREAMED_BARS = replace(RAW_HOURLY, name="streamed_hourly_bars_seen", types=_HOURLY_BAR | {"landing_seq": "bigint"})
+LIVE_DAILY_BARS = replace(RAW_DAILY, name="live_daily_bars", types=_DAILY_BAR | {"n_bars": "bigint"})
 SEEN_KEYS = TableSpec(
     "live_hourly_checks_seen",
     {name: RAW_HOURLY.types[name] for name in HOURLY_KEY} | {"n_rows": "bigint", "null_prices": "bigint"},
     time="ts",
-    read_by_day=True,
+    **_BY_DAY_AND_TICKER,
 )
 LIVE_HOURLY_CHECKS = TableSpec(
     "live_hourly_checks",
@@ -212,6 +235,7 @@ LIVE_HOURLY_CHECKS = TableSpec(
     | dict.fromkeys(["n_rows", "duplicate_keys", "null_prices", "future_timestamps"], "bigint"),
     DAILY_KEY,
     time="date",
+    **_BY_DAY_AND_TICKER,
 )
 LIVE_METRIC_DAYS = TableSpec(
     "live_metric_days",
@@ -219,12 +243,14 @@ LIVE_METRIC_DAYS = TableSpec(
     | dict.fromkeys(["min_value", "max_value", "mean_value", "latest_value"], "double"),
     key=("ticker", "name", "date"),
     time="date",
+    **_BY_DAY_AND_TICKER,
 )
 LIVE_VERSION_ERRORS = TableSpec(
     "live_version_errors",
     {"version_id": "bigint", "ticker": "string", "horizon": "string", "version_tag": "string"}
     | {"n_rows": "bigint", "mae": "double", "rmse": "double", "r2": "double", "degraded": "boolean"},
     key=("version_id",),
+    partition_by=(BUCKET,),
 )
 
 
@@ -250,7 +276,7 @@ def live_features_table(features: FeatureSettings) -> TableSpec:
     """Each ticker's newest model inputs, together with the bars that they came from."""
     latest = latest_features_table(features)
     history = {"history": "array<struct<date:date,close:double,volume:bigint>>"}
-    return replace(latest, name="live_features", types=latest.types | history, format="parquet")
+    return replace(latest, name="live_features", types=latest.types | history, format="parquet", partition_by=(BUCKET,))
 
 
 def all_tables(settings: Settings) -> dict[str, TableSpec]:

@@ -1,6 +1,10 @@
 """Small bookkeeping files on whatever file system Spark itself uses: local, HDFS or an object store."""
 
+import hashlib
+import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -23,6 +27,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are in a gapless series numbered from 1. Takes O(log n) looks and lists nothing."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not exists(spark, path_of(number))) - 1
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and modification times of a file or of a folder's entries, and of their total size."""
+    file_system, location = resolve(spark, path)
+    entries = _java_class(spark, "scala.Predef").genericWrapArray(file_system.listStatus(location)).mkString("\n")
+    facts = sorted(re.findall(r"(?:path|length|modification_time)=[^;]*", entry) for entry in entries.splitlines())
+    return hashlib.sha256(repr((facts, file_system.getContentSummary(location).getLength())).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = resolve(spark, path)

@@ -38,3 +38,8 @@ def relative_change(value: Column, base: Column) -> Column:
 def clip(value: Column, low: float, high: float) -> Column:
     """The value limited to a range. Null stays null, which ``least`` and ``greatest`` would not ensure."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def ordered_pair(major: Column, minor: Column) -> Column:
+    """One number that sorts like the two. Unlike a struct, it leaves ``min_by`` and ``max_by`` hash aggregates."""
+    return major.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + minor.cast("decimal(19, 0)")

@@ -39,6 +39,12 @@ def without_zone(instant: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
+def micros_of(time: Column) -> Column:
+    """The microseconds from the epoch to a zoneless timestamp."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def day_of(time: str | Column) -> Column:
     """The UTC date of a date or timestamp column."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")

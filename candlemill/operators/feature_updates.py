@@ -1,8 +1,7 @@
 """Finding and recomputing the feature rows that changes in the daily bars have outdated.
 
-What changed is found by comparing bars and stored features, so it does not matter which load changed it,
-or whether an earlier attempt stopped halfway. The comparison goes by checksums of stretches of a ticker's
-history; only the rows in and around a stretch that differs are shuffled and recomputed.
+What changed is found by comparing bars and stored features, so it does not matter which load changed it, or whether an
+earlier attempt stopped halfway. Only the stretches of a ticker's history around newly written bars are compared.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.catalog import BAR_VALUES, DAILY_KEY
 from candlemill.operators.features import daily_series, series_so_far, with_features
 from candlemill.operators.keys import look_up
+from candlemill.operators.pruning import around_days_of
 from candlemill.session import materialize
 from candlemill.settings import FeatureSettings
 
@@ -19,31 +19,44 @@ _STRETCH = ["ticker", "stretch"]
 _BAR = [*DAILY_KEY, *BAR_VALUES]
 
 
-def outdated_features(bars: DataFrame, stored_features: DataFrame, settings: FeatureSettings) -> DataFrame:
+def outdated_features(
+    bars: DataFrame, stored_features: DataFrame, written: DataFrame | None, settings: FeatureSettings
+) -> DataFrame:
     """Fresh feature rows for every new or revised clean bar, and for the bars that look back to one.
 
-    ``action`` is 'inserted' for a bar without a stored row, else 'updated'. Deleted bars need a full rebuild.
+    ``written`` holds at least the bars that have changed; without it all are compared. ``action`` is 'inserted' for a
+    bar without a stored row, else 'updated'.
     """
-    both = _side(bars, is_stored=False).union(_side(stored_features, is_stored=True))
-    stretches = materialize(_stretches_near_changes(both, settings.lookback), "changed-stretches")
-    nearby = look_up(both, stretches, _STRETCH, spread_by=["date"]).where("near_change")
-
-    row_no = F.row_number().over(daily_series())
-    compared = _compared_bars(nearby).withColumn("row_no", row_no)
+    both = bars.select(*_BAR, F.lit(False).alias("is_stored")).union(stored_features.select(*_BAR, F.lit(True)))
+    if written is not None and written.isEmpty():
+        both = both.where(F.lit(False))
+    elif written is not None:
+        stretches = materialize(_stretches_near(written, stored_features, settings.lookback), "changed-stretches")
+        both = both.where(around_days_of(_days_in(stretches))).withColumn("stretch", _stretch())
+        both = look_up(both, stretches, _STRETCH, spread_by=["date"]).where("near_change")
+
+    compared = _compared_bars(both).withColumn("row_no", F.row_number().over(daily_series()))
     last_change = F.max(F.when(F.col("changed"), F.col("row_no"))).over(series_so_far())
     marked = compared.withColumn("outdated", F.col("row_no") - last_change <= settings.lookback)
     return with_features(marked, settings).where("outdated").select(*_BAR, *settings.table_columns, "action")
 
 
-def _side(rows: DataFrame, is_stored: bool) -> DataFrame:
-    stretch = F.floor(F.unix_date("date") / STRETCH_DAYS)
-    return rows.select(*_BAR, stretch.alias("stretch"), F.lit(is_stored).alias("is_stored"))
+def _stretch() -> Column:
+    return F.floor(F.unix_date("date") / STRETCH_DAYS).cast("int").alias("stretch")
+
+
+def _days_in(stretches: DataFrame) -> DataFrame:
+    first = F.date_from_unix_date(F.col("stretch") * STRETCH_DAYS)
+    days = F.sequence(first, F.date_add(first, STRETCH_DAYS - 1))
+    return stretches.select("stretch").distinct().select(F.explode(days).alias("date"))
 
 
-def _stretches_near_changes(both: DataFrame, lookback: int) -> DataFrame:
-    """The stretches that differ, and enough of their neighbours to hold ``lookback`` bars on either side."""
-    stretches = both.groupBy(*_STRETCH).agg(
-        F.count_if(~F.col("is_stored")).alias("n_bars"), (F.bit_xor(_checksum()) != 0).alias("differs")
+def _stretches_near(written: DataFrame, stored: DataFrame, lookback: int) -> DataFrame:
+    """The stretches written to, and enough neighbours to hold ``lookback`` bars on either side. Reads only keys."""
+    keys = written.select("ticker", _stretch(), F.lit(True).alias("is_written"))
+    keys = keys.union(stored.select("ticker", _stretch(), F.lit(False)))
+    stretches = keys.groupBy(*_STRETCH).agg(
+        F.count_if(~F.col("is_written")).alias("n_bars"), F.bool_or("is_written").alias("differs")
     )
     in_order = Window.partitionBy("ticker").orderBy("stretch")
     placed = stretches.withColumn("end", F.sum("n_bars").over(in_order))
@@ -54,11 +67,6 @@ def _stretches_near_changes(both: DataFrame, lookback: int) -> DataFrame:
     return placed.select(*_STRETCH, near_change.alias("near_change")).where("near_change")
 
 
-def _checksum() -> Column:
-    """A bar and its unchanged stored copy cancel out. The hash skips nulls, so their places are hashed too."""
-    return F.xxhash64("date", *BAR_VALUES, *[F.isnull(name) for name in BAR_VALUES])
-
-
 def _compared_bars(both: DataFrame) -> DataFrame:
     """Sorting a stored row right behind its bar makes the comparison part of the shuffle that the windows need."""
     bar = F.struct("date", *BAR_VALUES)

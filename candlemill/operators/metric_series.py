@@ -8,12 +8,13 @@ from candlemill.functions.times import day_of
 METRIC = ["ticker", "name"]
 
 
-def metric_summaries(points: DataFrame) -> DataFrame:
+def metric_summaries(points: DataFrame, order: str, *further: Column) -> DataFrame:
     """Per metric: latest value, range, mean, spread, and whether it ends above where it began."""
-    rose = F.max_by("value", "line_seq") > F.min_by("value", "line_seq")
+    rose = F.max_by("value", order) > F.min_by("value", order)
     return points.groupBy(*METRIC).agg(
         F.count("*").alias("n_points"),
-        _latest_value(),
+        *further,
+        _latest_value(order),
         *_range_and_mean(),
         F.stddev_samp("value").alias("std_value"),
         F.when(rose, "up").otherwise("down").alias("trend"),
@@ -23,7 +24,7 @@ def metric_summaries(points: DataFrame) -> DataFrame:
 def metric_days(points: DataFrame) -> DataFrame:
     """Per metric and day: range, mean and latest value. ``points`` may be a stream."""
     days = points.groupBy(*METRIC, day_of("ts").alias("date"))
-    return days.agg(F.count("*").alias("n_points"), *_range_and_mean(), _latest_value())
+    return days.agg(F.count("*").alias("n_points"), *_range_and_mean(), _latest_value("line_seq"))
 
 
 def store_contents(stored: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def store_contents(stored: DataFrame) -> DataFrame:
     )
 
 
-def _latest_value() -> Column:
-    return F.max_by("value", "line_seq").alias("latest_value")
+def _latest_value(order: str) -> Column:
+    return F.max_by("value", order).alias("latest_value")
 
 
 def _range_and_mean() -> list[Column]:

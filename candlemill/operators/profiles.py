@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.catalog import BAR_VALUES, HOURLY_KEY
 from candlemill.functions.tickers import market_of
 from candlemill.functions.times import day_of
-from candlemill.operators.features import daily_series
+from candlemill.operators.features import daily_series, whole_series
 from candlemill.operators.frames import side_by_side
 from candlemill.operators.quality import lacks_price
 
@@ -60,20 +60,32 @@ def repeated_keys(hourly: DataFrame) -> DataFrame:
 
 
 def trading_gaps(daily: DataFrame) -> DataFrame:
-    """The stretches between two bars of a ticker in which other tickers of its market traded.
+    """The stretches between two bars of a ticker with days on which it should have traded, and by which ``calendar``.
 
-    A market's calendar is the set of days with any bar, so weekends and holidays need no list.
+    That of a 'market' is the set of days with any bar, so weekends and holidays need no list. A ticker that is alone
+    in its market, or has none, is held to its 'own_weekdays': the days of the week on which it ever has a bar.
     """
     bars = daily.select("ticker", "date", market_of("ticker").alias("market"))
-    day_no = F.row_number().over(Window.partitionBy("market").orderBy("date"))
-    calendars = bars.select("market", "date").distinct().withColumn("day_no", day_no)
-    steps = bars.join(calendars, ["market", "date"]).select(
+    days = bars.groupBy("market", "date").agg(F.min("ticker").alias("least"), F.max("ticker").alias("greatest"))
+    market = Window.partitionBy("market")
+    is_shared = F.min("least").over(market) < F.max("greatest").over(market)
+    day_no = F.when(is_shared, F.row_number().over(market.orderBy("date")))
+    steps = bars.join(days.select("market", "date", day_no.alias("day_no")), ["market", "date"], "left").select(
         "ticker",
         F.lag("date").over(daily_series()).alias("last_before"),
         F.col("date").alias("first_after"),
-        (F.col("day_no") - F.lag("day_no").over(daily_series()) - 1).alias("missed_days"),
+        (F.col("day_no") - F.lag("day_no").over(daily_series()) - 1).alias("market_days"),
+        F.collect_set(F.weekday("date")).over(whole_series()).alias("weekdays"),
     )
-    return steps.where(F.col("missed_days") > 0)
+    stretch = F.sequence("last_before", "first_after")
+    own_days = F.filter(stretch, lambda day: F.array_contains("weekdays", F.weekday(day)))
+    return steps.select(
+        "ticker",
+        "last_before",
+        "first_after",
+        F.coalesce("market_days", F.array_size(own_days) - 2).alias("missed_days"),
+        F.when(F.col("market_days").isNull(), "own_weekdays").otherwise("market").alias("calendar"),
+    ).where(F.col("missed_days") > 0)
 
 
 def monthly_census(hourly: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ into a few literal ranges, because only literals let a scan skip files and pages
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 
@@ -14,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.catalog import DAILY_KEY
+from candlemill.operators.keys import MAX_BROADCAST_BYTES
 
 MAX_DAY_RANGES = 16
-MAX_BROADCAST_HASHES = 1_000_000
+ROW_OVERHEAD_BYTES = 64
+EPOCH = date(1970, 1, 1)
 
 
 def around_days_of(rows: DataFrame) -> Column:
@@ -24,18 +28,18 @@ def around_days_of(rows: DataFrame) -> Column:
     return _covering([day for (day,) in rows.select(F.unix_date("date")).distinct().collect()])
 
 
-def on_ticker_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Whole ticker days of the stored rows: those of the batch, and perhaps some more.
+def on_ticker_days_of(read_since: Callable[[date], DataFrame], batch: DataFrame) -> DataFrame:
+    """The stored rows of exactly the batch's ticker days. ``read_since`` reads the stored rows from a day on.
 
-    If the batch has too many to broadcast as hashes, all tickers' rows of its days are kept.
+    The ticker days are broadcast if they measure small enough, and otherwise joined by a shuffle.
     """
-    ticker_day = F.xxhash64(*DAILY_KEY)
-    ticker_days = batch.select("date", ticker_day.alias("ticker_day")).distinct()
-    tickers_per_day = dict(ticker_days.groupBy(F.unix_date("date")).count().collect())
-    nearby = stored.where(_covering(list(tickers_per_day)))
-    if sum(tickers_per_day.values()) > MAX_BROADCAST_HASHES:
-        return nearby.where(f"unix_date(date) IN ({', '.join(map(str, tickers_per_day))})")
-    return nearby.join(F.broadcast(ticker_days.select("ticker_day")), ticker_day == F.col("ticker_day"), "left_semi")
+    ticker_days = batch.select(*DAILY_KEY).distinct()
+    row_bytes = F.octet_length("ticker") + ROW_OVERHEAD_BYTES
+    bytes_per_day = dict(ticker_days.groupBy(F.unix_date("date")).agg(F.sum(row_bytes)).collect())
+    nearby = read_since(EPOCH + timedelta(min(bytes_per_day, default=0))).where(_covering(list(bytes_per_day)))
+    if sum(bytes_per_day.values()) <= MAX_BROADCAST_BYTES:
+        ticker_days = F.broadcast(ticker_days)
+    return nearby.join(ticker_days, list(DAILY_KEY), "left_semi")
 
 
 def _covering(days: list[int]) -> Column:

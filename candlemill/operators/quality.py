@@ -56,18 +56,21 @@ def hourly_findings(keys: DataFrame, group: Sequence[str], now: datetime) -> Dat
     return keys.groupBy(*group).agg(*_common_findings(), future_rows.alias("future_timestamps"))
 
 
-def hourly_findings_per_ticker(bars: DataFrame, now: datetime, since: date | None = None) -> DataFrame:
-    """The intraday checks as columns for every ticker, over all rows or those whose ``date`` is ``since`` or later."""
-    if since is None:
-        return hourly_findings(key_counts(bars, HOURLY_KEY), ["ticker"], now)
-    return _for_all_tickers(hourly_findings_per_ticker(bars.where(F.col("date") >= since), now), bars)
+def hourly_findings_per_ticker(bars: DataFrame, now: datetime) -> DataFrame:
+    """The intraday checks as columns for every ticker."""
+    return hourly_findings(key_counts(bars, HOURLY_KEY), ["ticker"], now)
 
 
 def daily_findings_per_ticker(bars: DataFrame, since: date | None = None) -> DataFrame:
     """The daily checks as columns for every ticker, over all rows or those whose ``date`` is ``since`` or later."""
     if since is None:
         return key_counts(bars, DAILY_KEY).groupBy("ticker").agg(*_common_findings())
-    return _for_all_tickers(daily_findings_per_ticker(bars.where(F.col("date") >= since)), bars)
+    return for_all_tickers(daily_findings_per_ticker(bars.where(F.col("date") >= since)), bars)
+
+
+def for_all_tickers(findings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add zeros for those tickers of the rows that have no findings."""
+    return side_by_side([findings, rows.select("ticker").distinct()], ["ticker"]).fillna(0)
 
 
 def as_check_rows(findings: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -100,8 +103,3 @@ def _common_findings() -> list[Column]:
         F.count_if(F.col("n_rows") > 1).alias("duplicate_keys"),
         F.sum("null_prices").alias("null_prices"),
     ]
-
-
-def _for_all_tickers(findings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Adds zeros for tickers without recent rows, reading nothing of the older rows but their ticker."""
-    return side_by_side([findings, bars.select("ticker").distinct()], ["ticker"]).fillna(0)

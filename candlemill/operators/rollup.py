@@ -1,18 +1,19 @@
 """From intraday bars to daily bars, and comparing those with the daily table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.catalog import BAR_VALUES, DAILY_KEY
-from candlemill.functions.numbers import relative_change
+from candlemill.functions.numbers import ordered_pair, relative_change
 from candlemill.functions.tickers import market_of
-from candlemill.functions.times import day_of
+from candlemill.functions.times import day_of, micros_of
 from candlemill.operators.cleaning import first_bars
-from candlemill.operators.frames import union_all
+from candlemill.operators.frames import side_by_side, union_all
 from candlemill.operators.keys import look_up, without_stored_keys
-from candlemill.operators.pruning import around_days_of
+from candlemill.operators.pruning import on_ticker_days_of
 
 
 def roll_up(bars: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -22,9 +23,10 @@ def roll_up(bars: DataFrame, group: Sequence[str]) -> DataFrame:
     """
 
     def position_of(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.struct("ts", "ingest_seq"))
+        return F.when(F.col(name).isNotNull(), F.col("position"))
 
-    return bars.groupBy(*group).agg(
+    placed = bars.withColumn("position", ordered_pair(micros_of(F.col("ts")), F.col("ingest_seq")))
+    return placed.groupBy(*group).agg(
         F.min_by("open", position_of("open")).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -48,25 +50,22 @@ def session_days(bars: DataFrame, markets: DataFrame) -> DataFrame:
     return roll_up(zoned.withColumn("session_date", local_day), ["ticker", "session_date", "time_zone"])
 
 
-def last_stored_days(daily: DataFrame) -> DataFrame:
-    """Each ticker's newest date, as ``last_date``."""
-    return daily.groupBy("ticker").agg(F.max("date").alias("last_date"))
+def days_after_last_stored(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ticker days within the intraday ``spans`` that follow the ticker's last daily bar; all if it has none."""
+    both = side_by_side([spans, daily.groupBy("ticker").agg(F.max("date").alias("last_stored"))], ["ticker"])
+    first = F.greatest("first_day", F.date_add("last_stored", 1))
+    behind = both.where(first <= F.col("last_day"))
+    return behind.select("ticker", F.explode(F.sequence(first, "last_day")).alias("date"))
 
 
-def days_after(hourly: DataFrame, last_days: DataFrame) -> DataFrame:
-    """Daily bars for the days after each ticker's ``last_date``; for all days if it has none.
-
-    ``hourly`` has a ``date``. A first look at only that and the ticker finds the days in question, so the
-    prices of other days are not even read, and only the new days' rows reach the shuffles of the roll-up.
-    """
-    marked = look_up(hourly, last_days, ["ticker"], spread_by=["ingest_seq"])
-    newer = marked.where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))).drop("last_date")
-    return utc_days(first_bars(newer.where(around_days_of(newer)))).drop("n_bars")
+def days_not_stored(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ticker days that have intraday rows but no daily row, however old. Reads only keys."""
+    return without_stored_keys(hourly.select(*DAILY_KEY).distinct(), daily, DAILY_KEY)
 
 
-def missing_days(hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Daily bars for every day that has intraday rows but no daily row, however old."""
-    return without_stored_keys(utc_days(first_bars(hourly)).drop("n_bars"), daily, DAILY_KEY)
+def bars_of_days(read_hourly_since: Callable[[date], DataFrame], days: DataFrame) -> DataFrame:
+    """Daily bars for some ticker days. Only their intraday rows reach the shuffles of the roll-up."""
+    return utc_days(first_bars(on_ticker_days_of(read_hourly_since, days))).drop("n_bars")
 
 
 def day_corrections(rolled: DataFrame, daily: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from candlemill.catalog import CLEAN_DAILY, CLEAN_HOURLY, RAW_DAILY, RAW_HOURLY
 from candlemill.operators.cleaning import clean_daily_bars, clean_hourly_bars
 from candlemill.operators.frames import union_all
 from candlemill.operators.profiles import cleaning_summary
+from candlemill.plans.derived import origin_notes
 from candlemill.plans.modes import Mode, deliver, preview
 from candlemill.session import in_parallel
 from candlemill.workspace import Data, Workspace
@@ -15,7 +16,8 @@ from candlemill.workspace import Data, Workspace
 def clean_daily(spark: SparkSession, data: Data, *, mode: Mode = "write") -> DataFrame:
     """Rebuild ``raw_daily_prices_clean``: bars with a close, and the adjusted close filled from it."""
     workspace = Workspace.of(spark, data)
-    return deliver(workspace, CLEAN_DAILY, clean_daily_bars(workspace.read_as_delivered(RAW_DAILY)), mode)
+    origin = origin_notes(workspace, CLEAN_DAILY)
+    return deliver(workspace, CLEAN_DAILY, clean_daily_bars(workspace.read_as_delivered(RAW_DAILY)), mode, **origin)
 
 
 def clean_hourly(spark: SparkSession, data: Data, *, mode: Mode = "write") -> DataFrame:

@@ -1,13 +1,15 @@
 """Daily bars from intraday bars: for inspection, and to extend or mend the daily table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.catalog import DAILY_KEY, MARKETS, RAW_DAILY, RAW_HOURLY
 from candlemill.operators import rollup
 from candlemill.operators.cleaning import clean_hourly_bars, first_bars
-from candlemill.plans.loading import stored_bars
-from candlemill.session import materialize
+from candlemill.plans.loading import intraday_spans, stored_bars
+from candlemill.session import cached
 from candlemill.workspace import Data, Workspace
 
 
@@ -25,15 +27,15 @@ def session_day_ohlcv(spark: SparkSession, data: Data) -> DataFrame:
 def append_daily_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Add daily bars for the days after each ticker's last stored day, and return them."""
     workspace = Workspace.of(spark, data)
-    last_days = materialize(rollup.last_stored_days(stored_bars(workspace, RAW_DAILY)), "last-days")
-    return workspace.table(RAW_DAILY).append(rollup.days_after(workspace.read_dated(RAW_HOURLY), last_days))
+    spans = workspace.in_scope(intraday_spans(workspace))
+    return _add_days(workspace, rollup.days_after_last_stored(spans, stored_bars(workspace, RAW_DAILY)))
 
 
 def gap_fill_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Add daily bars for all days that only the intraday table has, old gaps included, and return them."""
     workspace = Workspace.of(spark, data)
-    missing = rollup.missing_days(workspace.read(RAW_HOURLY), stored_bars(workspace, RAW_DAILY))
-    return workspace.table(RAW_DAILY).append(missing)
+    days = rollup.days_not_stored(workspace.read_dated(RAW_HOURLY), stored_bars(workspace, RAW_DAILY))
+    return _add_days(workspace, days)
 
 
 def reconcile_daily_hourly(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,10 +47,15 @@ def reconcile_daily_hourly(spark: SparkSession, data: Data) -> DataFrame:
 def correct_partial_days(spark: SparkSession, data: Data) -> DataFrame:
     """Insert missing days and replace days that were stored before their session ended.
 
-    Only those rows are written. Returns the whole daily table, with the ``action`` taken on each row.
+    Only their partitions are rewritten. Returns the whole daily table, with the ``action`` taken on each row.
     """
     workspace = Workspace.of(spark, data)
     before = stored_bars(workspace, RAW_DAILY)
     changes = workspace.table(RAW_DAILY).upsert(rollup.day_corrections(hourly_to_daily_ohlcv(spark, workspace), before))
     kept = before.join(changes.where(F.col("action") == "updated"), list(DAILY_KEY), "left_anti")
     return kept.withColumn("action", F.lit("kept")).unionByName(changes)
+
+
+def _add_days(workspace: Workspace, days: DataFrame) -> DataFrame:
+    with cached(days):
+        return workspace.table(RAW_DAILY).append(rollup.bars_of_days(partial(workspace.read_dated, RAW_HOURLY), days))

@@ -16,7 +16,9 @@ from candlemill.operators.frames import literal_rows, side_by_side, union_all
 from candlemill.operators.quality import hourly_findings_per_ticker
 from candlemill.plans.cleaning import clean_daily, clean_hourly
 from candlemill.plans.daily_bars import append_daily_from_hourly
+from candlemill.plans.derived import origin_notes
 from candlemill.plans.ingest import ingest_hourly_recent
+from candlemill.plans.loading import intraday_spans
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.run_documents import as_documents, stage_rows
 from candlemill.workspace import Data, Workspace
@@ -31,9 +33,14 @@ def daily_ingest_flow(spark: SparkSession, data: Data, *, check_days_back: int =
     workspace = Workspace.of(spark, data)
     hourly = ingest_hourly_recent(spark, workspace, days_back=0)
     daily = append_daily_from_hourly(spark, workspace)
-    since = workspace.days_ago(check_days_back)
-    findings = hourly_findings_per_ticker(workspace.read_dated(RAW_HOURLY), workspace.run_time, since).drop("n_rows")
-    return side_by_side([_count(hourly, "hourly_added"), _count(daily, "daily_added"), findings], ["ticker"]).fillna(0)
+    recent = workspace.read_dated(RAW_HOURLY, workspace.days_ago(check_days_back))
+    parts = [
+        workspace.in_scope(intraday_spans(workspace)).select("ticker"),
+        _count(hourly, "hourly_added"),
+        _count(daily, "daily_added"),
+        hourly_findings_per_ticker(recent, workspace.run_time).drop("n_rows"),
+    ]
+    return side_by_side(parts, ["ticker"]).fillna(0)
 
 
 def refresh_run(spark: SparkSession, data: Data) -> DataFrame:
@@ -62,11 +69,18 @@ def refresh_run(spark: SparkSession, data: Data) -> DataFrame:
                 entries.append(_ledger_rows(workspace, outcomes, number, name, seconds, elapsed))
             remaining = outcomes.where(F.col("error_message").isNull())
     finally:
-        documents = workspace.table(RUN_DOCUMENTS).upsert(as_documents(union_all(entries), workspace.run_time))
+        documents = _save_documents(workspace, as_documents(union_all(entries), workspace.run_time))
     columns = ["ticker", "stage_no", "stage", "status", "rows_processed", "error_message", "duration_seconds"]
     return stage_rows(documents).select(columns)
 
 
+def _save_documents(workspace: Workspace, documents: DataFrame) -> DataFrame:
+    """Only a run that is repeated under its id has anything to replace."""
+    table = workspace.table(RUN_DOCUMENTS)
+    is_repeat = table.exists() and not table.read().where(F.col("run_id") == workspace.run_id).isEmpty()
+    return table.upsert(documents) if is_repeat else table.append(documents)
+
+
 def _clean(workspace: Workspace, _: DataFrame) -> DataFrame:
     spark = workspace.spark
     daily, hourly = in_parallel(spark, lambda job: job(spark, workspace), [clean_daily, clean_hourly])
@@ -79,8 +93,11 @@ def _clean(workspace: Workspace, _: DataFrame) -> DataFrame:
 
 def _compute_features(workspace: Workspace, remaining: DataFrame) -> DataFrame:
     min_rows = workspace.settings.data.min_rows_required
+    settings = workspace.settings.features
+    # The gate is part of the recipe, so that jobs which have no gate do not take this table for complete.
+    origin = origin_notes(workspace, FEATURES, settings, min_rows)
     bars = workspace.read(CLEAN_DAILY).withColumn("passes", F.count("*").over(whole_series()) >= min_rows)
-    workspace.replace(FEATURES, with_features(bars.where("passes").drop("passes"), workspace.settings.features))
+    workspace.replace(FEATURES, with_features(bars.where("passes").drop("passes"), settings), **origin)
     counts = remaining.select("ticker", F.col("daily_rows").alias("n_rows"))
     return counts.withColumn("error_message", _unless_enough(min_rows, "Insufficient cleaned data: %d rows"))
 

@@ -15,7 +15,7 @@ from candlemill.operators import datasets
 from candlemill.operators.features import with_features
 from candlemill.operators.frames import require_rows
 from candlemill.operators.profiles import quantiles
-from candlemill.plans.derived import clean_daily_of, features_of, matrix_of
+from candlemill.plans.derived import clean_daily_of, features_of, matrix_of, origin_notes
 from candlemill.plans.modes import Mode, deliver
 from candlemill.settings import Horizon, Settings, bundled_config
 from candlemill.workspace import Data, Workspace
@@ -99,7 +99,8 @@ def feature_drift(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _build_dataset(workspace: Workspace, horizon: Horizon, mode: Mode) -> DataFrame:
+    origin = origin_notes(workspace, dataset_table(horizon), workspace.settings.features, horizon.days)
     features = features_of(workspace)
     require_rows(features, "the feature table")
     rows = datasets.dataset(features, workspace.settings.features, horizon)
-    return deliver(workspace, dataset_table(horizon), rows, mode)
+    return deliver(workspace, dataset_table(horizon), rows, mode, **origin)

@@ -1,10 +1,16 @@
-"""Derived tables as later jobs read them: stored if an earlier job wrote them, else computed on the way."""
+"""Derived tables as later jobs read them.
+
+A stored table notes its *origin*: the version of the raw daily prices behind it, and the recipe that it was made by.
+It is used only while both still hold, and otherwise computed on the way, so no result depends on which jobs ran before.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlemill.catalog import CLEAN_DAILY, DAILY_KEY, FEATURES, RAW_DAILY, dataset_table
+from candlemill.catalog import CLEAN_DAILY, DAILY_KEY, FEATURES, RAW_DAILY, TableSpec, dataset_table
 from candlemill.operators.cleaning import clean_daily_bars
 from candlemill.operators.datasets import dataset, model_matrix, with_targets
 from candlemill.operators.features import with_features
@@ -13,36 +19,60 @@ from candlemill.settings import Horizon
 from candlemill.workspace import Workspace
 
 
+def origin_notes(workspace: Workspace, spec: TableSpec, *recipe: object) -> dict:
+    """The notes to write a derived table with. ``recipe`` is every setting and gate that its rows depend on.
+
+    A run for some tickers leaves the others as they were, so it does not make the table any newer.
+    """
+    covers_all = workspace.tickers is None
+    prices = workspace.table(RAW_DAILY).version() if covers_all else prices_behind(workspace, spec, *recipe)
+    return {"prices": prices, "recipe": repr(recipe)}
+
+
+def prices_behind(workspace: Workspace, spec: TableSpec, *recipe: object) -> list | None:
+    """The version of the raw daily prices that a stored table is complete for, if it was made by this recipe."""
+    notes = workspace.table(spec).manifest().notes
+    return notes["prices"] if notes.get("recipe") == repr(recipe) else None
+
+
 def clean_daily_of(workspace: Workspace) -> DataFrame:
     """The clean daily bars."""
-    if workspace.table(CLEAN_DAILY).exists():
+    if _is_usable(workspace, CLEAN_DAILY):
         return workspace.read(CLEAN_DAILY)
     return clean_daily_bars(workspace.read(RAW_DAILY))
 
 
 def features_of(workspace: Workspace) -> DataFrame:
     """The daily feature table."""
-    if workspace.table(FEATURES).exists():
+    if _is_usable(workspace, FEATURES, workspace.settings.features):
         return workspace.read(FEATURES)
     return with_features(clean_daily_of(workspace), workspace.settings.features)
 
 
 def dataset_of(workspace: Workspace, horizon: Horizon) -> DataFrame:
     """The supervised dataset of a horizon."""
-    spec = dataset_table(horizon)
-    if not workspace.table(spec).exists():
-        return dataset(features_of(workspace), workspace.settings.features, horizon)
+    spec, settings = dataset_table(horizon), workspace.settings.features
+    if not _is_usable(workspace, spec, settings, horizon.days):
+        return dataset(features_of(workspace), settings, horizon)
     stored = workspace.read(spec)
-    require_columns(stored, [horizon.target, *workspace.settings.features.model_columns], spec.name)
+    require_columns(stored, [horizon.target, *settings.model_columns], spec.name)
     return stored
 
 
 def matrix_of(workspace: Workspace, horizons: Sequence[Horizon]) -> DataFrame:
     """The model matrix of the horizons. If no dataset is stored, they all share one pass over the features."""
     settings = workspace.settings
-    if any(workspace.table(dataset_table(horizon)).exists() for horizon in horizons):
+    if any(_is_usable(workspace, dataset_table(each), settings.features, each.days) for each in horizons):
         matrix = union_all(model_matrix(dataset_of(workspace, horizon), settings, [horizon]) for horizon in horizons)
     else:
         matrix = model_matrix(with_targets(features_of(workspace), settings.features, horizons), settings, horizons)
     inputs = settings.features.model_columns
     return matrix.select("horizon", *DAILY_KEY, "row_no", "ticker_rows", "split", *inputs, "target")
+
+
+def _is_usable(workspace: Workspace, spec: TableSpec, *recipe: object) -> bool:
+    """Without raw prices there is nothing to compute from, so a table that the caller supplied is taken as it is."""
+    if not workspace.table(spec).exists():
+        return False
+    raw = workspace.table(RAW_DAILY)
+    return prices_behind(workspace, spec, *recipe) == raw.version() or not raw.exists()

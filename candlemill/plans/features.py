@@ -10,36 +10,50 @@ from candlemill.catalog import CLEAN_DAILY, FEATURES, RAW_DAILY, RAW_HOURLY, lat
 from candlemill.operators import features
 from candlemill.operators.cleaning import clean_daily_bars, clean_hourly_bars
 from candlemill.operators.feature_updates import outdated_features
-from candlemill.operators.frames import require_columns
-from candlemill.plans.derived import clean_daily_of
+from candlemill.plans.cleaning import clean_daily
+from candlemill.plans.derived import clean_daily_of, origin_notes, prices_behind
 from candlemill.plans.ingest import backfill_daily
 from candlemill.plans.modes import Mode, deliver
+from candlemill.session import materialize
 from candlemill.workspace import Data, Workspace
 
 
 def features_daily(spark: SparkSession, data: Data, *, mode: Mode = "write") -> DataFrame:
     """Rebuild ``features_daily``: every clean bar with its returns, moving averages, momentum and volatility."""
     workspace = Workspace.of(spark, data)
+    origin = origin_notes(workspace, FEATURES, workspace.settings.features)
     rows = features.with_features(clean_daily_of(workspace), workspace.settings.features)
-    return deliver(workspace, FEATURES, rows, mode)
+    return deliver(workspace, FEATURES, rows, mode, **origin)
 
 
 def incremental_features(spark: SparkSession, data: Data, *, years: int = 10) -> DataFrame:
     """Load the fetched daily bars and rewrite only the feature rows that are now missing or outdated.
 
-    That also catches up with days that other jobs added or corrected, and keeps a stored clean table in step.
-    Returns the rewritten rows.
+    That also catches up with days that other jobs added or corrected, and keeps a stored clean table in step. It
+    starts from the bars written since the features were, and reads no history if there are none. If bars may have been
+    deleted since, or the features were made with other settings or a gate, the tables are rebuilt instead.
+    Returns the rows that were missing or outdated.
     """
     workspace = Workspace.of(spark, data)
-    settings = workspace.settings.features
-    stored = workspace.read(FEATURES) if workspace.table(FEATURES).exists() else features_daily(spark, workspace)
-    require_columns(stored, settings.table_columns, FEATURES.name)
-    bars = clean_daily_bars(backfill_daily(spark, workspace, years=years).select(RAW_DAILY.columns))
-    outdated = outdated_features(bars, stored, settings)
-    if workspace.table(CLEAN_DAILY).exists():
-        workspace.table(CLEAN_DAILY).upsert(outdated.select(CLEAN_DAILY.columns))
-    rewritten = workspace.table(FEATURES).upsert(outdated)
-    return rewritten.select("ticker", "date", "action", "close", *settings.table_columns)
+    settings, table = workspace.settings.features, workspace.table(FEATURES)
+    if not table.exists():
+        features_daily(spark, workspace)
+    backfill_daily(spark, workspace, years=years)
+
+    known_prices, origin = prices_behind(workspace, FEATURES, settings), origin_notes(workspace, FEATURES, settings)
+    written = workspace.table(RAW_DAILY).read_written_since(known_prices)
+    bars, stored = clean_daily_bars(workspace.read(RAW_DAILY)), workspace.read(FEATURES)
+    outdated = materialize(outdated_features(bars, stored, written, settings), "outdated-features")
+
+    if written is not None and prices_behind(workspace, CLEAN_DAILY) == known_prices:
+        workspace.table(CLEAN_DAILY).upsert(outdated, **origin_notes(workspace, CLEAN_DAILY))
+    elif workspace.table(CLEAN_DAILY).exists():
+        clean_daily(spark, workspace)
+    if written is not None:
+        table.upsert(outdated, **origin)
+    else:
+        features_daily(spark, workspace)
+    return outdated.select("ticker", "date", "action", "close", *settings.table_columns)
 
 
 def latest_features(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from candlemill.functions.times import dated_between, day_of
 from candlemill.operators import loads
 from candlemill.operators.keys import first_per_key, without_stored_keys
 from candlemill.operators.pruning import on_ticker_days_of
-from candlemill.plans.loading import IngestNumbers, numbered_in_order, stored_bars
+from candlemill.plans.loading import numbered_by_landing, numbered_in_order, stored_bars
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_quote_folder
 from candlemill.sources.landed import loadable_daily, loadable_hourly, loadable_hourly_between, with_load_status
@@ -56,7 +57,8 @@ def backfill_daily(spark: SparkSession, data: Data, *, years: int = 10) -> DataF
     period = dated_between("date", workspace.days_ago(years * DAYS_PER_YEAR), workspace.today)
     fetched = loadable_daily(workspace.read_as_delivered(LANDED_DAILY)).where(period)
     before = stored_bars(workspace, RAW_DAILY)
-    new = without_stored_keys(first_per_key(fetched, DAILY_KEY, "landing_seq"), before.where(period), DAILY_KEY)
+    nearby = on_ticker_days_of(partial(workspace.read_dated, RAW_DAILY), fetched)
+    new = without_stored_keys(first_per_key(fetched, DAILY_KEY, "landing_seq"), nearby, DAILY_KEY)
     added = workspace.table(RAW_DAILY).append(new.drop("landing_seq"))
     return before.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
 
@@ -135,9 +137,9 @@ def _new_hourly_bars(workspace: Workspace, first_day: date) -> tuple[DataFrame,
     """The loadable rows from ``first_day`` to today, and the bars among them to insert."""
     landed = workspace.read_as_delivered(LANDED_HOURLY)
     fetched = loadable_hourly_between(landed, first_day, workspace.today)
-    stored = stored_bars(workspace, RAW_HOURLY).where(dated_between("date", first_day, workspace.today))
+    stored = stored_bars(workspace, RAW_HOURLY, first_day).where(F.col("date") <= workspace.today)
     new = without_stored_keys(first_per_key(fetched, HOURLY_KEY, "landing_seq"), stored, HOURLY_KEY)
-    return fetched, IngestNumbers(workspace).by_landing_seq(new, landed)
+    return fetched, numbered_by_landing(workspace, new, landed)
 
 
 def _load_hourly(workspace: Workspace, days_back: int) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +152,7 @@ def _quote_files(workspace: Workspace, folder: str | None) -> DataFrame:
 
 
 def _insert_quotes(workspace: Workspace, spec: TableSpec, bars: DataFrame) -> DataFrame:
-    new = without_stored_keys(bars, on_ticker_days_of(stored_bars(workspace, spec), bars), spec.key)
+    new = without_stored_keys(bars, on_ticker_days_of(partial(stored_bars, workspace, spec), bars), spec.key)
     if "ingest_seq" in spec.columns:
         new = numbered_in_order(workspace, new, ["file_id", "line_no"])
     return workspace.table(spec).append(new)

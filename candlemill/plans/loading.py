@@ -1,19 +1,39 @@
 """The steps that all loads into the raw price tables share."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.catalog import RAW_HOURLY, TableSpec
+from candlemill.catalog import INTRADAY_SPANS, RAW_HOURLY, TableSpec
+from candlemill.functions.times import day_of
 from candlemill.operators.keys import numbered_above
 from candlemill.workspace import Workspace
 
 
-def stored_bars(workspace: Workspace, spec: TableSpec) -> DataFrame:
+def stored_bars(workspace: Workspace, spec: TableSpec, since: date | None = None) -> DataFrame:
     """The dated rows of a price table, which is created empty if it is absent."""
     workspace.table(spec).create()
-    return workspace.read_dated(spec)
+    return workspace.read_dated(spec, since)
+
+
+def intraday_spans(workspace: Workspace, save: bool = True) -> DataFrame:
+    """Every ticker's ``first_day``, ``last_day`` and ``last_seq`` in the intraday table, whatever the scope.
+
+    Only the rows written since the spans were last saved are read, so the daily jobs need not scan the history.
+    """
+    hourly, stored = workspace.table(RAW_HOURLY), workspace.table(INTRADAY_SPANS)
+    version, summarised = hourly.version(), stored.manifest().notes.get("prices")
+    if summarised == version:
+        return stored.read()
+    written = hourly.read_written_since(summarised)
+    rows = (hourly.read() if written is None else written).select("ticker", day_of("ts"), day_of("ts"), "ingest_seq")
+    rows = rows.toDF(*INTRADAY_SPANS.columns) if written is None else stored.read().union(rows)
+    spans = rows.groupBy("ticker").agg(F.min("first_day"), F.max("last_day"), F.max("last_seq")).toDF(*rows.columns)
+    return stored.replace(spans, prices=version) if save else spans
 
 
 def numbered_in_order(workspace: Workspace, bars: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -21,24 +41,11 @@ def numbered_in_order(workspace: Workspace, bars: DataFrame, order: Sequence[str
     return numbered_above(bars, "ingest_seq", _last_ingest_seq(workspace), order)
 
 
-class IngestNumbers:
-    """Hands out ``ingest_seq`` values above the stored ones, batch after batch, without sorting any row."""
-
-    def __init__(self, workspace: Workspace) -> None:
-        self._last = _last_ingest_seq(workspace)
-
-    def by_landing_seq(self, bars: DataFrame, landed: DataFrame) -> DataFrame:
-        """Number bars that stem from distinct ``landed`` rows by shifting their ``landing_seq``."""
-        first, last = landed.agg(F.min("landing_seq"), F.max("landing_seq")).fillna(0).first()
-        floor, self._last = self._last, self._last + last - first + 1
-        return bars.withColumn("ingest_seq", F.col("landing_seq") - first + (floor + 1))
+def numbered_by_landing(workspace: Workspace, bars: DataFrame, landed: DataFrame) -> DataFrame:
+    """The same without a sort, for bars that stem from distinct ``landed`` rows: their ``landing_seq`` is shifted."""
+    first = landed.agg(F.min("landing_seq")).first()[0] or 0
+    return bars.withColumn("ingest_seq", F.col("landing_seq") - first + (_last_ingest_seq(workspace) + 1))
 
 
 def _last_ingest_seq(workspace: Workspace) -> int:
-    """The greatest of any ticker. Added rows are numbered highest, so they usually spare a scan of the table."""
-    table = workspace.table(RAW_HOURLY)
-    for read in (table.read_additions, table.read):
-        greatest = read().agg(F.max("ingest_seq")).first()[0]
-        if greatest is not None:
-            return greatest
-    return 0
+    return intraday_spans(workspace).agg(F.max("last_seq")).first()[0] or 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.catalog import RAW_DAILY, RAW_HOURLY, TableSpec
 from candlemill.operators.keys import newest_per_group
@@ -39,4 +38,4 @@ def latest_hourly_bars(spark: SparkSession, data: Data, *, count: int = 10) -> D
 
 def _rows_of(workspace: Workspace, spec: TableSpec, ticker: str | None) -> DataFrame:
     wanted = workspace.settings.data.ticker if ticker is None else ticker
-    return workspace.read(spec).where(F.col("ticker") == wanted).drop("ticker")
+    return workspace.in_scope(workspace.table(spec).read([wanted])).drop("ticker")

@@ -13,13 +13,13 @@ Mode = Literal["preview", "run", "write"]
 PREVIEW_ROWS = 5
 
 
-def deliver(workspace: Workspace, spec: TableSpec, rows: DataFrame, mode: Mode) -> DataFrame:
+def deliver(workspace: Workspace, spec: TableSpec, rows: DataFrame, mode: Mode, **notes) -> DataFrame:
     """Do with a table's new rows what the mode asks for. Only 'write' touches the stored table."""
     if mode not in get_args(Mode):
         raise InvalidOptionError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
     if mode == "preview":
         return preview(spec, rows)
-    return workspace.replace(spec, rows) if mode == "write" else rows
+    return workspace.replace(spec, rows, **notes) if mode == "write" else rows
 
 
 def preview(spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.catalog import (
@@ -19,14 +21,15 @@ from candlemill.catalog import (
     RUN_DOCUMENTS,
     STAGE_LEDGER,
 )
-from candlemill.errors import SPARK_FAILURES, MissingTableError, first_line
+from candlemill.errors import SPARK_FAILURES, InvalidOptionError, MissingTableError, first_line
+from candlemill.functions.times import timestamp_literal
 from candlemill.operators import health, metric_series, run_records
 from candlemill.operators.frames import literal_rows, side_by_side
 from candlemill.plans.derived import features_of
 from candlemill.plans.forecast_reports import drift_score
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_metric_folder, read_run_folder
-from candlemill.sources.metric_lines import as_store_rows, metric_points, metric_points_after
+from candlemill.sources.metric_lines import as_store_rows, metric_points, metric_points_after, stored_points_after
 from candlemill.sources.run_documents import latest_runs, stage_rows
 from candlemill.workspace import Data, Workspace
 
@@ -79,29 +82,82 @@ def health_check(spark: SparkSession, data: Data) -> DataFrame:
     return workspace.table(HEALTH_REPORTS).append(reports).drop("alerts")
 
 
-def metric_history(spark: SparkSession, data: Data, *, days: int = 7, folder: str | None = None) -> DataFrame:
-    """Read the metric points of the last days, from the table of lines or a folder of JSON-lines files."""
+def metric_history(
+    spark: SparkSession,
+    data: Data,
+    *,
+    days: int = 7,
+    name: str | None = None,
+    folder: str | None = None,
+    store: bool = False,
+) -> DataFrame:
+    """Read the last days' points of all metrics, or of the one with this ``name``.
+
+    They come from the table of lines, from a ``folder`` of JSON-lines files, or from the ``store`` of saved points.
+    """
     workspace = Workspace.of(spark, data)
-    return metric_points_after(_metric_lines(workspace, folder), workspace.run_time - timedelta(days=days))
+    cutoff = workspace.run_time - timedelta(days=days)
+    if store:
+        points = stored_points_after(workspace.read(METRIC_POINTS), cutoff, name)
+    else:
+        points = metric_points_after(_metric_lines(workspace, folder), cutoff)
+    return points if name is None else points.where(F.col("name") == name)
 
 
-def metrics_report(spark: SparkSession, data: Data, *, days: int = 30, folder: str | None = None) -> DataFrame:
+def metrics_report(
+    spark: SparkSession, data: Data, *, days: int = 30, folder: str | None = None, store: bool = False
+) -> DataFrame:
     """Summarise the last days of every metric: latest value, range, mean, spread and trend."""
-    return metric_series.metric_summaries(metric_history(spark, data, days=days, folder=folder))
+    points = metric_history(spark, data, days=days, folder=folder, store=store)
+    return metric_series.metric_summaries(points, "append_order" if store else "line_seq")
 
 
 def store_metric_points(spark: SparkSession, data: Data, *, folder: str | None = None) -> DataFrame:
     """Append all valid points to the JSON-lines store ``metric_points``, and account for what it then holds."""
     workspace = Workspace.of(spark, data)
-    lines, store = _metric_lines(workspace, folder), workspace.table(METRIC_POINTS)
-    stored = Observation()
-    store.append(as_store_rows(metric_points(lines)).observe(stored, F.count("*").alias("points")))
-    skipped = lines.count() - stored.get["points"]
+    lines = _metric_lines(workspace, folder)
+    stored = _append_points(workspace, metric_points(lines)).count()
+    skipped = lines.count() - stored
     level = logging.WARNING if skipped else logging.INFO
-    log.log(level, "Stored %d metric points and skipped %d lines", stored.get["points"], skipped)
+    log.log(level, "Stored %d metric points and skipped %d lines", stored, skipped)
     return metric_series.store_contents(workspace.read(METRIC_POINTS))
 
 
+def save_metric(
+    spark: SparkSession, data: Data, *, ticker: str, name: str, value: float, tags: Sequence[str] = ()
+) -> DataFrame:
+    """Append one point to the metric store, stamped with the run time. Each tag is written ``key=value``."""
+    if not math.isfinite(value) or not all("=" in tag for tag in tags):
+        raise InvalidOptionError("A metric point needs a finite value, and tags of the form key=value")
+    point = {"ticker": ticker, "name": name, "value": float(value), "tags": dict(tag.split("=", 1) for tag in tags)}
+    types = {column: METRIC_POINTS.types[column] for column in point}
+    return _save_now(Workspace.of(spark, data), literal_rows(spark, types, [point]))
+
+
+def record_health_metrics(spark: SparkSession, data: Data, *, days: int = 30, history_days: int = 7) -> DataFrame:
+    """Save each ticker's feature quality and next-day R2 as metric points, and report on the store with them.
+
+    A store that does not exist yet starts with the points of the metric lines.
+    """
+    workspace = Workspace.of(spark, data)
+    if not workspace.table(METRIC_POINTS).exists() and workspace.table(METRIC_LINES).exists():
+        store_metric_points(spark, replace(workspace, tickers=None))
+
+    def points(rows: DataFrame, name: str, column: str, tag: str, label: str) -> DataFrame:
+        tags = F.create_map(F.lit(tag), F.lit(label)).alias("tags")
+        return rows.select("ticker", F.lit(name).alias("name"), F.col(column).alias("value"), tags).dropna()
+
+    quality = points(feature_quality(spark, workspace), "quality_score", "quality_score", "layer", "features")
+    _save_now(workspace, quality.union(points(drift_score(spark, workspace), "test_r2", "r2", "horizon", "short")))
+    is_recent = F.col("ts") > timestamp_literal(workspace.run_time - timedelta(days=history_days))
+    return metric_series.metric_summaries(
+        metric_history(spark, workspace, days=days, store=True),
+        "append_order",
+        F.count_if(is_recent).alias("history_points"),
+        *[F.max_by(column, "append_order").alias(f"latest_{column}") for column in ("ts", "tags")],
+    )
+
+
 def run_history(spark: SparkSession, data: Data, *, count: int = 10, folder: str | None = None) -> DataFrame:
     """List each ticker's last refresh runs with status, duration and number of stages."""
     return latest_runs(_run_documents(Workspace.of(spark, data), folder), count)
@@ -131,6 +187,17 @@ def _fact_sources(workspace: Workspace) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def _append_points(workspace: Workspace, points: DataFrame) -> DataFrame:
+    store = workspace.table(METRIC_POINTS)
+    return store.append(as_store_rows(points, store.manifest().number + 1))
+
+
+def _save_now(workspace: Workspace, points: DataFrame) -> DataFrame:
+    """Append at most one new point per series, so that they need no order among themselves."""
+    stamped = points.withColumns({"ts": timestamp_literal(workspace.run_time), "line_seq": F.lit(0)})
+    return _append_points(workspace, stamped)
+
+
 def _metric_lines(workspace: Workspace, folder: str | None) -> DataFrame:
     return workspace.in_scope(read_metric_folder(workspace.spark, folder)) if folder else workspace.read(METRIC_LINES)
 

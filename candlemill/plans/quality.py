@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import files
-from candlemill.catalog import CLEAN_HOURLY, LANDED_DAILY, RAW_DAILY, RAW_HOURLY, REPAIR_REPORTS, TableSpec
-from candlemill.operators import profiles, quality
+from candlemill.catalog import (
+    CLEAN_HOURLY,
+    LANDED_DAILY,
+    MARKET_HOLIDAYS,
+    MARKETS,
+    RAW_DAILY,
+    RAW_HOURLY,
+    REPAIR_REPORTS,
+    TAKEN_DAILY,
+    TableSpec,
+)
+from candlemill.operators import profiles, quality, sessions
 from candlemill.operators.frames import union_all
 from candlemill.operators.repair import apply_repairs, plan_repairs
 from candlemill.plans.derived import clean_daily_of
+from candlemill.plans.loading import intraday_spans
 from candlemill.session import materialize
 from candlemill.settings import bundled_config
 from candlemill.sources.landed import loadable_daily
@@ -31,8 +42,9 @@ def qc_hourly_full(spark: SparkSession, data: Data) -> DataFrame:
 def qc_hourly_incremental(spark: SparkSession, data: Data, *, days_back: int = 1) -> DataFrame:
     """Run the intraday checks on the last days only."""
     workspace = Workspace.of(spark, data)
-    since = workspace.days_ago(days_back)
-    findings = quality.hourly_findings_per_ticker(workspace.read_dated(RAW_HOURLY), workspace.run_time, since)
+    recent = workspace.read_dated(RAW_HOURLY, workspace.days_ago(days_back))
+    tickers = workspace.in_scope(intraday_spans(workspace, save=False))
+    findings = quality.for_all_tickers(quality.hourly_findings_per_ticker(recent, workspace.run_time), tickers)
     return quality.as_check_rows(findings, quality.HOURLY_CHECKS)
 
 
@@ -79,20 +91,31 @@ def repair_hourly(spark: SparkSession, data: Data) -> DataFrame:
 def repair_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Take the fetched daily bars into the daily table, repair it like the intraday table, and return it.
 
-    The newest row of a date wins. A fetch is taken in only once, or a rerun would bring back deleted rows.
+    The newest row of a date wins. Each fetched row is taken in exactly once, or a rerun would bring back deleted
+    rows. ``landed_daily_bars_taken`` lists them by repair, and a repair's entries count only once the daily table
+    has been published with its number. A bar that stems from a fetched row is returned with its ``landing_seq``.
     """
     workspace = Workspace.of(spark, data)
-    table, landed = workspace.table(RAW_DAILY), workspace.read(LANDED_DAILY)
-    fetch = _label_of_fetch(landed)
-    if table.has_batch(fetch):
-        landed, fetch = landed.limit(0), None
-    bars = union_all([workspace.read(RAW_DAILY), loadable_daily(landed)])
+    ledger, done = workspace.table(TAKEN_DAILY), workspace.table(RAW_DAILY).manifest().notes.get("repairs", 0)
+    ledger.create()
+    taken = ledger.read().where(F.col("repair_no") <= done)
+    fetched = loadable_daily(workspace.read(LANDED_DAILY)).join(taken, "landing_seq", "left_anti")
+    bars = union_all([workspace.read(RAW_DAILY), materialize(fetched, "fetched")])
     bars = bars.withColumn("arrival", F.coalesce("landing_seq", F.lit(_BEFORE_ANY_LANDING)))
     plan = materialize(plan_repairs(bars, RAW_DAILY.key), "repair-plan")
+
+    new = bars.where(F.col("landing_seq").isNotNull())
+    kept = apply_repairs(new, plan, RAW_DAILY.key, "arrival").select("landing_seq", _bar_hash())
+    entries = new.select("landing_seq", "ticker").distinct().join(kept, "landing_seq", "left")
+    ledger.replace(taken.unionByName(entries.withColumn("repair_no", F.lit(done + 1))))
     survivors = apply_repairs(bars, plan, RAW_DAILY.key, "arrival").drop("arrival")
-    repaired = table.replace(survivors, workspace.tickers, fetch)
+    repaired = workspace.replace(RAW_DAILY, survivors, repairs=done + 1)
     _record_deletions(workspace, RAW_DAILY, plan)
-    return repaired
+
+    latest = F.max_by("landing_seq", "repair_no").alias("earlier_seq")
+    earlier = taken.where(F.col("bar_hash").isNotNull()).groupBy("ticker", "bar_hash").agg(latest)
+    traced = repaired.select("*", _bar_hash()).join(earlier, ["ticker", "bar_hash"], "left")
+    return traced.select(*RAW_DAILY.columns, F.coalesce("landing_seq", "earlier_seq").alias("landing_seq"))
 
 
 def duplicate_bar_keys(spark: SparkSession, data: Data) -> DataFrame:
@@ -105,6 +128,13 @@ def daily_gaps(spark: SparkSession, data: Data) -> DataFrame:
     return profiles.trading_gaps(clean_daily_of(Workspace.of(spark, data)))
 
 
+def session_coverage(spark: SparkSession, data: Data) -> DataFrame:
+    """Compare each session's intraday bars with those that the market's hours and the interval call for."""
+    workspace = Workspace.of(spark, data)
+    hours = sessions.market_hours(workspace.read(MARKETS), workspace.read(MARKET_HOLIDAYS))
+    return sessions.coverage(workspace.read(RAW_HOURLY), materialize(hours, "market-hours"), workspace.run_time)
+
+
 def raw_price_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Describe both raw price tables per ticker: size, time range, repeated times and nulls."""
     workspace = Workspace.of(spark, data)
@@ -123,9 +153,8 @@ def _stored_and_fetched_daily(workspace: Workspace) -> DataFrame:
     return union_all([workspace.read(RAW_DAILY), loadable_daily(workspace.read(LANDED_DAILY))])
 
 
-def _label_of_fetch(landed: DataFrame) -> str:
-    fingerprint = F.xxhash64(F.count("*"), F.max("landing_seq"), F.max("fetched_at"))
-    return "fetch-" + landed.agg(F.hex(fingerprint)).first()[0]
+def _bar_hash() -> Column:
+    return F.xxhash64(*RAW_DAILY.columns).alias("bar_hash")
 
 
 def _record_deletions(workspace: Workspace, spec: TableSpec, plan: DataFrame) -> None:

@@ -39,14 +39,14 @@ def read_table(spark: SparkSession, data: Data, *, table: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, data: Data, *, tables: Sequence[str]) -> DataFrame:
-    """Rewrite tables of many commits as one, clustered by time, and list the folders that this supersedes.
+    """Rewrite tables with one folder per partition, take in their source files, and list superseded folders.
 
     Nothing is deleted: expire those folders once no running job reads them.
     """
     workspace = Workspace.of(spark, data)
     report = []
     for table in [workspace.table(_spec_named(workspace, name)) for name in tables]:
-        table.compact()
+        table.replace(table.read())
         report += [{"table_name": table.spec.name, "superseded_folder": path} for path in table.superseded_folders()]
     return literal_rows(spark, {"table_name": "string", "superseded_folder": "string"}, report)
 

@@ -32,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Price rows compress well and their windows are costly, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a table's partition folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The streams' state has no watermark to trim it, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -130,6 +130,19 @@ class ValidationSettings:
     min_r2_improvement: float = 0.05
 
 
+@dataclass(frozen=True)
+class StorageSettings:
+    """How finely tables are partitioned. A table keeps what it started with until it is replaced or compacted."""
+
+    ticker_buckets: int = 8
+    daily_period_days: int = 1024
+    intraday_period_days: int = 32
+
+    def __post_init__(self) -> None:
+        if min(self.ticker_buckets, self.daily_period_days, self.intraday_period_days) < 1:
+            raise InvalidOptionError(f"Buckets and periods must be positive: {self}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings, in the sections of the JSON configuration."""
@@ -138,6 +151,7 @@ class Settings:
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = TrainingSettings()
     validation: ValidationSettings = ValidationSettings()
+    storage: StorageSettings = StorageSettings()
 
     @classmethod
     def from_json(cls, text: str) -> Settings:

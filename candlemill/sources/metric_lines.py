@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.documents import json_number, json_string, parse_document
+from candlemill.functions.documents import allow_repeated_keys, json_number, json_string, parse_document
+from candlemill.functions.numbers import ordered_pair
 from candlemill.functions.times import as_utc, parse_iso_time, timestamp_literal
 from candlemill.operators.frames import with_parsed
 
@@ -19,6 +20,7 @@ def metric_points(lines: DataFrame) -> DataFrame:
 
     ``lines`` may be a stream.
     """
+    allow_repeated_keys(lines.sparkSession)
     line = F.col("document")
     point = F.struct(
         json_string(line["name"]).alias("name"),
@@ -42,12 +44,22 @@ def metric_points_after(lines: DataFrame, cutoff: datetime) -> DataFrame:
     return metric_points(lines.where(~plainly_older)).where(F.col("ts") > timestamp_literal(cutoff))
 
 
-def as_store_rows(points: DataFrame) -> DataFrame:
-    """Points as the metric store keeps them, with the name of the ``metric`` folder that they go to.
+def as_store_rows(points: DataFrame, append_no: int) -> DataFrame:
+    """Points as the metric store keeps them, with the number of their append and the folder that they go to."""
+    placed = points.withColumns({"append_no": F.lit(append_no), "metric": _folder_of(F.col("name"))})
+    return placed.withColumnRenamed("ts", "timestamp")
 
-    That is a safe spelling of the metric's name plus a hash of the exact one, so names that differ only
-    in case or accents stay apart on every file system.
-    """
-    spelling = F.substring(F.regexp_replace("name", "[^A-Za-z0-9]", "_"), 1, _FOLDER_NAME_LENGTH)
-    folder = F.concat_ws("-", spelling, F.hex(F.xxhash64("name")))
-    return points.withColumnRenamed("ts", "timestamp").withColumn("metric", folder)
+
+def stored_points_after(store: DataFrame, cutoff: datetime, name: str | None = None) -> DataFrame:
+    """The store's points stamped later than the cutoff, with their ``append_order``. A name reads only its folder."""
+    if name is not None:
+        store = store.where(F.col("metric") == _folder_of(F.lit(name)))
+    order = ordered_pair(F.col("append_no"), F.col("line_seq")).alias("append_order")
+    points = store.select(order, "ticker", "name", F.col("timestamp").alias("ts"), "value", "tags")
+    return points.where(F.col("ts") > timestamp_literal(cutoff))
+
+
+def _folder_of(name: Column) -> Column:
+    """A safe spelling plus a hash of the exact name, so names that differ in case or accents stay apart everywhere."""
+    spelling = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", "_"), 1, _FOLDER_NAME_LENGTH)
+    return F.format_string("%s_x%s", spelling, F.hex(F.xxhash64(name)))

@@ -1,207 +1,197 @@
 """Tables in plain files whose writes take effect entirely or not at all.
 
-Spark's overwrite mode deletes before it writes, so a stop midway loses the table, and a job cannot
-replace a table that it reads. Here every write goes to a new folder ``commit=<n>`` and counts once the
-marker ``_<n>.<mode>`` appears beside it. Nothing is ever deleted or changed in place. A table has one
-writer at a time.
+Spark's overwrite mode deletes before it writes, so a stop midway loses the table, and a job cannot replace a table
+that it reads. Here every write goes to a new folder and counts once a new manifest ``_<n>.json`` lists it. A read is a
+plain scan of the listed folders. Nothing is ever deleted or changed in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import files
 from candlemill.catalog import TableSpec
 from candlemill.errors import MissingTableError
-from candlemill.functions.times import TEXT_TIME_FORMAT, day_of
 from candlemill.operators.frames import empty_frame, lower_case_columns, require_columns, union_all
-from candlemill.operators.keys import last_per_key
+from candlemill.session import materialize
+from candlemill.settings import StorageSettings
+from candlemill.sources.layout import Layout, ends_before
 
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV = {"header": "true", "escape": '"'} | _KEEP_SPACES | TEXT_TIME_FORMAT
-_WRITE_OPTIONS = {"parquet": {}, "json": TEXT_TIME_FORMAT | {"ignoreNullFields": "false"}, "csv": _CSV}
-# With a null marker that never occurs, an empty CSV field is still null but a quoted "" stays a text.
-_READ_OPTIONS = {
-    "parquet": {},
-    "json": TEXT_TIME_FORMAT,
-    "csv": _CSV | {"multiLine": "true", "enforceSchema": "false", "nullValue": "\0"},
-}
-_MARKER = re.compile(r"_(\d+)\.(\w+)(?:\.(.+))?")
-_FOLDER = re.compile(r"commit=(\d+)")
+REMEMBERED_BATCHES = 64
 
 
-class _Commit(NamedTuple):
-    """``mode`` is 'append', 'upsert', 'replace', or 'swap' for replacing the tickers that the marker lists."""
+@dataclass
+class Manifest:
+    """One state of a table. ``notes`` is what writers want published together with their rows."""
 
-    number: int
-    mode: str
-    batch: str | None
+    number: int = 0
+    last_replaced: int = 0
+    has_source: bool = True
+    folders: list[str] = field(default_factory=list)
+    types: dict[str, str] = field(default_factory=dict)
+    storage: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table at ``path``. Until it is first replaced, it starts with the read-only Parquet at ``source``."""
+    """One table at ``path``. Until rows are first replaced, it starts with the read-only Parquet at ``source``."""
 
     spark: SparkSession
     spec: TableSpec
     path: str
     source: str | None = None
+    storage: StorageSettings = StorageSettings()
+
+    def manifest(self) -> Manifest:
+        if number := files.last_number(self.spark, lambda number: f"{self.path}/_{number}.json"):
+            return Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/_{number}.json")))
+        return Manifest(types=self.spec.types, storage=asdict(self.storage))
 
     def exists(self) -> bool:
-        return bool(self._commits()) or self._starts_from_source([])
+        state = self.manifest()
+        return bool(state.number) or self._reads_source(state)
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a write that named this batch has been made."""
-        return any(commit.batch == batch for commit in self._commits())
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change what the returned frame holds."""
-        return self.read_dated().drop(*self._date_column)
-
-    def read_dated(self) -> DataFrame:
-        """Like ``read``, but intraday rows also have their UTC ``date``, which is the column to filter on.
-
-        Parquet skips nothing for a condition on a zoneless timestamp, although plans show it as pushed down.
-        """
-        commits = self._live_commits()
-        with_source = self._starts_from_source(commits)
-        if not commits and not with_source:
-            raise MissingTableError(f"There is no table {self.spec.name} at {self.source or self.path}")
-        return self._assemble(commits, with_source)
-
-    def read_additions(self) -> DataFrame:
-        """Only the rows appended or upserted since the table was last replaced."""
-        commits = [commit for commit in self._live_commits() if commit.mode in ("append", "upsert")]
-        if not commits:
-            return empty_frame(self.spark, self.spec.types)
-        return self._assemble(commits, with_source=False).drop(*self._date_column)
-
-    def read_as_delivered(self) -> DataFrame:
+        """Whether one of the latest writes named this batch."""
+        return batch in self.manifest().batches
+
+    def version(self) -> list:
+        """Changes whenever the rows may have, in the warehouse or in the source."""
+        state = self.manifest()
+        return [state.number, files.fingerprint(self.spark, self.source) if self._reads_source(state) else None]
+
+    def read(self, tickers: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now, of all or some tickers. Later writes do not change what the returned frame holds."""
+        state = self.manifest()
+        return self._scan(state, state.folders, self._reads_source(state), tickers)
+
+    def read_dated(self, since: date | None = None, tickers: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, from a day on. Intraday rows also have their UTC ``date``, the column to filter on."""
+        state = self.manifest()
+        folders = [folder for folder in state.folders if not ends_before(folder, since)]
+        rows = self._scan(state, folders, self._reads_source(state), tickers, dated=True)
+        return rows.where(F.col("date") >= since) if since else rows
+
+    def read_written_since(self, version: list | None) -> DataFrame | None:
+        """The rows in the folders written after a version; None if rows may also have been deleted."""
+        state = self.manifest()
+        if version is None or not state.last_replaced <= version[0] <= state.number or version[1] != self.version()[1]:
+            return None
+        newer = [name for name in state.folders if int(name.removeprefix("write=").partition("_")[0]) > version[0]]
+        return self._scan(state, newer, with_source=False)
+
+    def read_as_delivered(self, tickers: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, but declared columns that the source files lack are absent instead of null."""
-        if not self._starts_from_source(self._live_commits()):
-            return self.read()
+        if not self._reads_source(self.manifest()):
+            return self.read(tickers)
         delivered = lower_case_columns(self.spark.read.parquet(self.source)).columns
-        return self.read().select([name for name in self.spec.columns if name in delivered])
+        return self.read(tickers).select([name for name in self.spec.columns if name in delivered])
 
     def create(self) -> None:
         """Start an empty table with the declared schema, unless the table exists."""
         if not self.exists():
-            self.append(empty_frame(self.spark, self.spec.types))
+            self._publish(self.manifest())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows. Like every write, this returns the rows as written, read back from their files.
+        """Add rows. Like every write, this returns them as written, with any columns beyond the declared ones.
 
-        Columns beyond the declared ones stay in those files as provenance; ``read`` leaves them out.
         A write that names its ``batch`` is made only once, however often it is replayed.
         """
-        return self._write(rows, "append", batch)
+        return self._write(self.manifest(), self._declared(rows), batch, {})
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows, one per key, in place of any earlier rows of those keys. Only these rows are written."""
-        return self._write(rows, "upsert", batch)
+    def upsert(self, rows: DataFrame, batch: str | None = None, **notes) -> DataFrame:
+        """Add rows, one per key, in place of any earlier rows of those keys. Only their partitions are rewritten."""
+        rows = materialize(self._declared(rows), "changes")
+        state, old = self._open_partitions_of(rows)
+        kept = old.join(rows, list(self.spec.key), "left_anti")
+        self._write(state, rows.select(old.columns).unionByName(kept), batch, notes)
+        return rows
 
-    def replace(self, rows: DataFrame, tickers: Sequence[str] | None = None, batch: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, tickers: Sequence[str] | None = None, **notes) -> DataFrame:
         """Put rows in place of the whole table, or in place of the rows of the given tickers only."""
-        if tickers is None:
-            return self._write(rows, "replace", batch)
-        return self._write(rows, "swap", batch, note=json.dumps(list(tickers)))
-
-    def compact(self) -> DataFrame:
-        """Rewrite the table as one commit, clustered by time so that date filters skip whole files."""
-        rows = self.read()
-        return self.replace(rows.orderBy(self.spec.time, *rows.columns) if self.spec.time else rows)
+        state, rows = self.manifest(), self._declared(rows)
+        if tickers is None or not self.exists():
+            state.has_source, state.folders, state.storage = False, [], asdict(self.storage)
+            state.types, state.last_replaced = self.spec.types or dict(rows.dtypes), state.number + 1
+            return self._write(state, rows, None, notes)
+        rows = materialize(rows, "changes")
+        state, old = self._open_partitions_of(self.read(tickers))
+        merged = union_all([rows, old.where(~F.col("ticker").isin(list(tickers)))])
+        state.types, state.last_replaced = self.spec.types or dict(merged.dtypes), state.number + 1
+        self._write(state, merged, None, notes)
+        return rows
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for the storage's own retention rules to expire."""
-        live = [commit.number for commit in self._live_commits()]
-        numbers = [n for n in self._folder_numbers() if n not in live and n < max(live, default=0)]
-        return [self._folder(number) for number in numbers]
-
-    @property
-    def _date_column(self) -> dict[str, Column]:
-        """What the files hold beyond the declared columns so that they can be read by day."""
-        return {"date": day_of(self.spec.time)} if self.spec.read_by_day and self.spec.time != "date" else {}
+        live = {folder.partition("/")[0] for folder in self.manifest().folders}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in live]
 
-    def _write(self, rows: DataFrame, mode: str, batch: str | None = None, note: str = "") -> DataFrame:
+    def _declared(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.spec.columns, f"the rows for {self.spec.name}")
         declared = [F.col(name).cast(kind) for name, kind in self.spec.types.items()]
-        rows = rows.select(*declared, *[name for name in rows.columns if name not in self.spec.types])
-        commit = next((done for done in self._commits() if done.batch == batch), None) if batch else None
-        if commit is None:
-            commit = _Commit(max(self._folder_numbers(), default=0) + 1, mode, batch)
-            self._save(rows, self._folder(commit.number))
-            files.create_text(self.spark, self._marker(commit), note)
-        return self._reader().schema(rows.schema).load(self._folder(commit.number))
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        if self.spec.read_by_day:
-            rows = rows.sortWithinPartitions(self.spec.time).withColumns(self._date_column)
-        writer = rows.write.format(self.spec.format).options(**_WRITE_OPTIONS[self.spec.format])
-        writer.partitionBy(*self.spec.partition_by).save(folder)
-
-    def _assemble(self, commits: list[_Commit], with_source: bool) -> DataFrame:
-        plain = [commit for commit in commits if commit.mode != "upsert"]
-        upserts = [commit for commit in commits if commit.mode == "upsert"]
-        parts = [self._load(plain)] if plain else []
+        return rows.select(*declared, *[name for name in rows.columns if name not in self.spec.types])
+
+    def _open_partitions_of(self, rows: DataFrame) -> tuple[Manifest, DataFrame]:
+        """The table without those partitions and its source, and the rows that have thereby been taken out."""
+        state = self.manifest()
+        touched = self._layout(state).partitions_of(rows)
+        opened = {name for name in state.folders if name.removeprefix(name.partition("/")[0]) in touched}
+        old = self._scan(state, sorted(opened), self._reads_source(state), must_exist=False)
+        state.has_source, state.folders, state.types = False, sorted(set(state.folders) - opened), dict(old.dtypes)
+        return state, old
+
+    def _write(self, state: Manifest, rows: DataFrame, batch: str | None, notes: dict) -> DataFrame:
+        layout, name = self._layout(state), state.batches.get(batch)
+        if name is None:
+            name = f"write={state.number + 1}_{uuid.uuid4().hex[:8]}"
+            state.folders += [name + partition for partition in layout.save(rows, f"{self.path}/{name}")]
+            state.batches = dict([*state.batches.items(), *([(batch, name)] if batch else [])][-REMEMBERED_BATCHES:])
+            state.notes |= notes
+            self._publish(state)
+        folder = f"{self.path}/{name}"
+        return layout.load(folder, [folder], rows.schema).select(rows.columns)
+
+    def _publish(self, state: Manifest) -> None:
+        state.number += 1
+        files.create_text(self.spark, f"{self.path}/_{state.number}.json", json.dumps(asdict(state)))
+
+    def _scan(
+        self,
+        state: Manifest,
+        folders: list[str],
+        with_source: bool,
+        tickers: Sequence[str] | None = None,
+        dated: bool = False,
+        must_exist: bool = True,
+    ) -> DataFrame:
+        if must_exist and not (state.number or with_source or self.exists()):
+            raise MissingTableError(f"There is no table {self.spec.name} at {self.source or self.path}")
+        layout, parts = self._layout(state), []
+        added = layout.date_column if dated else {}
+        types = state.types | dict.fromkeys(added, "date")
+        if folders:
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+            loaded = layout.load(self.path, [f"{self.path}/{name}" for name in folders], schema)
+            parts.append(layout.in_buckets_of(loaded, tickers).select(*types))
         if with_source:
-            parts.append(self._load_source().withColumns(self._date_column | {"commit": F.lit(0)}))
-        rows = union_all(self._with_upserts(parts, upserts) if upserts else parts)
-        for commit in commits:
-            if commit.mode == "swap":
-                tickers = json.loads(files.read_text(self.spark, self._marker(commit)))
-                rows = rows.where((F.col("commit") >= commit.number) | ~F.col("ticker").isin(tickers))
-        return rows.drop("commit")
-
-    def _with_upserts(self, parts: list[DataFrame], upserts: list[_Commit]) -> list[DataFrame]:
-        newest = self._load(upserts)
-        if len(upserts) > 1:
-            newest = last_per_key(newest, self.spec.key, "commit")
-        if not parts:
-            return [newest]
-        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.spec.key]
-        outdated = [*same_key, F.col("old.commit") < F.col("new.commit")]
-        kept = union_all(parts).alias("old").join(newest.alias("new"), outdated, "left_anti")
-        return [kept, newest.select(kept.columns)]
-
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        folders = [self._folder(commit.number) for commit in commits]
-        schema = self.spec.schema or self._reader().load(folders[-1]).schema.toDDL()
-        added = "date date, commit int" if self._date_column else "commit int"
-        return self._reader().schema(f"{schema}, {added}").option("basePath", self.path).load(folders)
-
-    def _load_source(self) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema) if self.spec.types else self.spark.read
-        return reader.parquet(self.source)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.spec.format).options(**_READ_OPTIONS[self.spec.format])
-
-    def _starts_from_source(self, live: list[_Commit]) -> bool:
-        replaced = bool(live) and live[0].mode == "replace"
-        return self.source is not None and not replaced and files.exists(self.spark, self.source)
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
-
-    def _commits(self) -> list[_Commit]:
-        markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(_Commit(int(marker[1]), marker[2], marker[3]) for marker in markers)
-
-    def _folder_numbers(self) -> list[int]:
-        folders = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(int(folder[1]) for folder in folders)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/commit={number}"
-
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.path}/_{commit.number}.{commit.mode}" + (f".{commit.batch}" if commit.batch else "")
+            reader = self.spark.read.schema(self.spec.schema) if self.spec.types else self.spark.read
+            parts.append(reader.parquet(self.source).withColumns(added))
+        rows = union_all(parts or [empty_frame(self.spark, types)])
+        is_scoped = tickers is not None and "ticker" in rows.columns
+        return rows.where(F.col("ticker").isin(list(tickers))) if is_scoped else rows
+
+    def _layout(self, state: Manifest) -> Layout:
+        return Layout(self.spark, self.spec, StorageSettings(**state.storage))
+
+    def _reads_source(self, state: Manifest) -> bool:
+        return state.has_source and self.source is not None and files.exists(self.spark, self.source)

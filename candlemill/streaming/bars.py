@@ -6,8 +6,6 @@ there is. These jobs remember bars in tables instead, and each batch reads back
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +18,22 @@ from candlemill.catalog import (
     RAW_HOURLY,
     SEEN_BARS,
     SEEN_KEYS,
+    STREAMED_BARS,
 )
 from candlemill.functions.times import day_of, utc_now
 from candlemill.operators.cleaning import first_bars
+from candlemill.operators.frames import union_all
 from candlemill.operators.keys import first_per_key
 from candlemill.operators.pruning import on_ticker_days_of
 from candlemill.operators.quality import hourly_findings, key_counts
 from candlemill.operators.rollup import utc_days
-from candlemill.plans.loading import IngestNumbers
+from candlemill.plans.loading import numbered_by_landing
 from candlemill.session import cached
 from candlemill.sources.landed import loadable_hourly
 from candlemill.sources.table import Table
 from candlemill.streaming.runner import open_stream, run_stream
 from candlemill.workspace import Data, Workspace
 
-# The intraday table as the ingest stream sees it: the rows that it wrote also hold their landing_seq.
-STREAMED_HOURLY = replace(RAW_HOURLY, types=RAW_HOURLY.types | {"stream_seq": "bigint"})
-
 
 def stream_ingest_hourly(
     spark: SparkSession, data: Data, *, folder: str | None = None, every_seconds: int | None = None
@@ -44,21 +41,26 @@ def stream_ingest_hourly(
     """Load fetched intraday bars as they land, each bar once, and return the bars added by the stream.
 
     The row fetched first wins even if it arrives late: it then replaces the one that the stream wrote
-    earlier. Rows from other loads never change, nor do any once the table has been repaired or compacted.
+    earlier. Rows from other loads never change. Which rows are its own, the stream knows from a table of its
+    own, so repairs and compactions of the intraday table make no difference.
     """
     workspace = Workspace.of(spark, data)
-    table = workspace.table(STREAMED_HOURLY)
+    table, streamed = workspace.table(RAW_HOURLY), workspace.table(STREAMED_BARS)
     table.create()
-    numbers = IngestNumbers(workspace)
+    streamed.create()
 
     def load(landed: DataFrame, batch: str) -> None:
         with cached(first_per_key(loadable_hourly(landed), HOURLY_KEY, "landing_seq")) as bars:
-            stored = _touched_days(table, bars)
-            _write_winners(table, numbers.by_landing_seq(_winning_bars(bars, stored), bars), batch)
+            # Written first: a batch that is replayed gets these same decisions back and carries them out.
+            winners = streamed.append(_winning_bars(bars, _touched_days([table, streamed], bars)), batch)
+        numbered = numbered_by_landing(workspace, winners, winners)
+        table.append(numbered.where("is_new").select(RAW_HOURLY.columns), f"{batch}-new")
+        replacements = numbered.where(~F.col("is_new"))
+        if not replacements.isEmpty():
+            table.upsert(replacements, f"{batch}-earlier")
 
     run_stream(workspace, "ingest_hourly", open_stream(workspace, LANDED_HOURLY, folder), load, every_seconds)
-    streamed = workspace.in_scope(table.read_additions()).where(F.col("stream_seq").isNotNull())
-    return streamed.drop("ingest_seq").withColumnRenamed("stream_seq", "landing_seq")
+    return first_per_key(workspace.read(STREAMED_BARS), HOURLY_KEY, "landing_seq")
 
 
 def stream_daily_ohlcv(
@@ -69,7 +71,7 @@ def stream_daily_ohlcv(
     seen, days = workspace.table(SEEN_BARS), workspace.table(LIVE_DAILY_BARS)
 
     def update(rows: DataFrame, batch: str) -> None:
-        bars = _touched_days(seen, seen.append(first_bars(rows), batch))
+        bars = _touched_days([seen], seen.append(first_bars(rows), batch))
         days.upsert(utc_days(first_bars(bars.drop("date"))), batch)
 
     run_stream(workspace, "daily_ohlcv", open_stream(workspace, RAW_HOURLY, folder), update, every_seconds)
@@ -89,7 +91,7 @@ def stream_hourly_qc(
     started = utc_now()
 
     def update(rows: DataFrame, batch: str) -> None:
-        counts = _touched_days(seen, seen.append(key_counts(rows, HOURLY_KEY), batch))
+        counts = _touched_days([seen], seen.append(key_counts(rows, HOURLY_KEY), batch))
         keys = counts.groupBy(*HOURLY_KEY, "date").agg(*[F.sum(name).alias(name) for name in ("n_rows", "null_prices")])
         now = workspace.run_time + (utc_now() - started) if every_seconds else workspace.run_time
         checks.upsert(hourly_findings(keys, DAILY_KEY, now), batch)
@@ -99,22 +101,14 @@ def stream_hourly_qc(
     return workspace.read(LIVE_HOURLY_CHECKS)
 
 
-def _winning_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
+def _winning_bars(bars: DataFrame, known: DataFrame) -> DataFrame:
     """The bars whose key ``is_new``, or that were fetched before the streamed row which holds their key."""
-    holders = stored.groupBy(*HOURLY_KEY).agg(F.min("stream_seq").alias("holder_seq"), F.lit(False).alias("is_new"))
+    holders = known.groupBy(*HOURLY_KEY).agg(F.min("landing_seq").alias("holder_seq"), F.lit(False).alias("is_new"))
     compared = bars.join(holders, list(HOURLY_KEY), "left").fillna({"is_new": True})
     return compared.where(F.col("is_new") | (F.col("landing_seq") < F.col("holder_seq"))).drop("holder_seq")
 
 
-def _write_winners(table: Table, winners: DataFrame, batch: str) -> None:
-    """New keys are appended, so that readers have only the rare replacements to resolve."""
-    with cached(winners.withColumnRenamed("landing_seq", "stream_seq")) as rows:
-        table.append(rows.where("is_new").drop("is_new"), f"{batch}-new")
-        replacements = rows.where(~F.col("is_new")).drop("is_new")
-        if not replacements.isEmpty():
-            table.upsert(replacements, f"{batch}-earlier")
-
-
-def _touched_days(table: Table, batch: DataFrame) -> DataFrame:
-    """All rows that the table has of the ticker days in the batch."""
-    return on_ticker_days_of(table.read_dated(), batch.withColumn("date", day_of("ts")))
+def _touched_days(tables: list[Table], batch: DataFrame) -> DataFrame:
+    """All rows that the tables have of the ticker days in the batch."""
+    dated = batch.withColumn("date", day_of("ts"))
+    return on_ticker_days_of(lambda since: union_all(table.read_dated(since) for table in tables), dated)

@@ -22,15 +22,15 @@ def stream_latest_features(
     workspace = Workspace.of(spark, data)
     settings = workspace.settings.features
     table = workspace.table(live_features_table(settings))
+    table.create()
 
     def update(rows: DataFrame, batch: str) -> None:
         bars = rows.where(F.col("close").isNotNull()).select("ticker", *_BAR, F.lit(True).alias("is_new"))
-        if table.exists():
-            bars = bars.union(workspace.read(table.spec).select("ticker", F.inline("history"), F.lit(False)))
-        table.replace(_inputs_with_history(bars, settings).select(table.spec.columns), workspace.tickers, batch)
+        touched = table.read().join(bars.select("ticker").distinct(), "ticker", "left_semi")
+        bars = bars.union(touched.select("ticker", F.inline("history"), F.lit(False)))
+        table.upsert(_inputs_with_history(bars, settings).select(table.spec.columns), batch)
 
     run_stream(workspace, "latest_features", open_stream(workspace, RAW_DAILY, folder), update, every_seconds)
-    table.create()
     return workspace.read(table.spec).drop("history")
 
 

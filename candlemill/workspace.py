@@ -66,7 +66,7 @@ class Workspace:
     def table(self, spec: TableSpec) -> Table:
         """A table with the rows of all tickers."""
         source = f"{self.source}/{spec.name}.parquet" if self.source else None
-        return Table(self.spark, spec, f"{self.warehouse}/{spec.name}", source)
+        return Table(self.spark, spec, f"{self.warehouse}/{spec.name}", source, self.settings.storage)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows of the tickers that this workspace covers; all rows of a table that is not about tickers."""
@@ -76,19 +76,19 @@ class Workspace:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows in scope, with the declared schema."""
-        return self.in_scope(self.table(spec).read())
+        return self.table(spec).read(self.tickers)
 
-    def read_dated(self, spec: TableSpec) -> DataFrame:
-        """A price table's rows in scope, with the ``date`` by which filters can skip files."""
-        return self.in_scope(self.table(spec).read_dated())
+    def read_dated(self, spec: TableSpec, since: date | None = None) -> DataFrame:
+        """A price table's rows in scope from a day on, with the ``date`` by which filters can skip files."""
+        return self.table(spec).read_dated(since, self.tickers)
 
     def read_as_delivered(self, spec: TableSpec) -> DataFrame:
         """A table's rows in scope, for jobs that must notice a missing column."""
-        return self.in_scope(self.table(spec).read_as_delivered())
+        return self.table(spec).read_as_delivered(self.tickers)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def replace(self, spec: TableSpec, rows: DataFrame, **notes) -> DataFrame:
         """Replace a table's rows in scope, and return them as written."""
-        return self.table(spec).replace(rows, self.tickers)
+        return self.table(spec).replace(rows, self.tickers, **notes)
 
     def record(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows to a report table under this run's id, and return them as written."""

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from dataclasses import replace
 from datetime import timedelta
 from statistics import fmean, pstdev
 
@@ -146,4 +147,4 @@ def test_a_dataset_needs_feature_rows_with_a_close(spark, workspace_with):
     workspace = workspace_with(raw_daily_prices=history("A", 5))
     workspace.replace(FEATURES, features.features_daily(spark, workspace, mode="run").drop("close"))
     with pytest.raises(MissingColumnsError, match="close"):
-        datasets.dataset_short(spark, workspace)
+        datasets.dataset_short(spark, replace(workspace, source=None))

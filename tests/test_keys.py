@@ -28,16 +28,16 @@ def test_facts_too_large_to_broadcast_give_the_same_join(spark, monkeypatch):
     assert_same_rows(keys.look_up(rows, facts, ["key"], ["id"]), expected)
 
 
-@pytest.mark.parametrize("max_hashes", [0, 1000])
-def test_narrowing_keeps_every_row_of_the_batch_days(spark, monkeypatch, max_hashes):
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_HASHES", max_hashes)
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_narrowing_keeps_exactly_the_rows_of_the_batch_days(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_BYTES", max_bytes)
     days = [day("2020-01-01") + timedelta(offset) for offset in range(1000)]
     stored = literal_rows(spark, RAW_DAILY.types, [daily(ticker, on) for ticker in "AB" for on in days])
     wanted = [("A", days[step * step]) for step in range(30)]
     batch = literal_rows(spark, RAW_DAILY.types, [daily(*key) for key in wanted])
-    kept = values(pruning.on_ticker_days_of(stored, batch), "ticker", "date")
-    assert set(wanted) <= set(kept) and len(kept) == len(wanted) * (1 if max_hashes else 2)
-    assert pruning.on_ticker_days_of(stored, batch.limit(0)).isEmpty()
+    kept = pruning.on_ticker_days_of(lambda since: stored.where(F.col("date") >= since), batch)
+    assert values(kept, "ticker", "date") == wanted
+    assert pruning.on_ticker_days_of(lambda _: stored, batch.limit(0)).isEmpty()
 
 
 def test_numbering_is_unique_and_ordered_among_many_copies(spark):

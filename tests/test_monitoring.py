@@ -105,6 +105,25 @@ def test_the_metric_store_keeps_names_apart_and_earlier_points(spark, workspace_
     assert "skipped 1 lines" in caplog.text
 
 
+def test_a_saved_point_is_the_latest_in_history_and_report(spark, workspace_with):
+    lines = [point("2026-03-01T09:00:00", 1, "fetch_ms"), point("2027-01-01T09:00:00", 5, "fetch_ms")]
+    workspace = workspace_with(metric_lines=as_table(lines))
+    monitoring.store_metric_points(spark, workspace)
+    monitoring.save_metric(spark, workspace, ticker="A", name="fetch_ms", value=0.5)
+    monitoring.save_metric(spark, workspace, ticker="A", name="fetch_ms", value=3, tags=["by=a=b"])
+    recent = monitoring.metric_history(spark, workspace, name="fetch_ms", store=True).orderBy("append_order").collect()
+    assert [(row.value, row.tags) for row in recent] == [(5.0, {}), (0.5, {}), (3.0, {"by": "a=b"})]
+    report = monitoring.metrics_report(spark, workspace, store=True)
+    assert values(report, "n_points", "latest_value", "trend") == [(4, 3.0, "up")]
+    assert monitoring.metric_history(spark, workspace, name="Fetch_MS", store=True).isEmpty()
+
+
+def test_the_last_of_a_repeated_json_key_counts(spark, workspace_with):
+    line = '{"timestamp": "2026-03-20T09:00:00", "name": "a", "value": 1, "value": 2, "tags": {"k": "x", "k": "y"}}'
+    (read,) = monitoring.metric_history(spark, workspace_with(metric_lines=as_table([line]))).collect()
+    assert (read.value, read.tags) == (2.0, {"k": "y"})
+
+
 def test_a_damaged_document_counts_as_missing(spark, workspace_with, tmp_path):
     message = 'a "long"\nübertrag ' * 500
     stages = [{"stage": "a", "rows_processed": "many", "timestamp": "soon", "error_message": message}, None]

@@ -5,9 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.catalog import RAW_HOURLY
+from candlemill import Workspace
+from candlemill.catalog import RAW_DAILY, RAW_HOURLY
 from candlemill.plans import daily_bars, datasets, features, forecast_reports, lookups, quality
-from tests.rows import hourly
+from candlemill.plans.upkeep import compact_tables
+from tests.rows import NOW, hourly
+
+
+def rows_scanned(rows) -> int:
+    rows = rows.select("*")
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
 @pytest.fixture
@@ -67,5 +75,18 @@ def test_a_date_filter_skips_most_of_a_written_intraday_table(spark, workspace_w
 
     today = workspace.read_dated(RAW_HOURLY).where(F.col("date") == workspace.today)
     assert len(today.collect()) == 1440
-    scan = today._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 20 * 1440
+    assert rows_scanned(today) < 20 * 1440
+
+
+def test_a_ticker_or_a_day_reads_a_small_share_of_a_compacted_table(spark, sample, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), sample, NOW)
+    compact_tables(spark, workspace, tables=[RAW_DAILY.name, RAW_HOURLY.name])
+    for spec in (RAW_DAILY, RAW_HOURLY):
+        table = workspace.table(spec)
+        n_rows, ticker = table.read().agg(F.count("*"), F.min("ticker")).first()
+        assert 0 < rows_scanned(table.read([ticker])) < n_rows / 4
+        assert 0 < rows_scanned(table.read_dated(workspace.today)) < n_rows / 4
+
+
+def test_the_roll_up_sorts_nothing(plan_of):
+    assert "Sort" not in plan_of(daily_bars.hourly_to_daily_ohlcv)

@@ -2,17 +2,19 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
-from candlemill.catalog import RAW_DAILY, RAW_HOURLY, REPAIR_REPORTS
+from candlemill import files
+from candlemill.catalog import LANDED_DAILY, RAW_DAILY, RAW_HOURLY, REPAIR_REPORTS
 from candlemill.plans import quality
 from candlemill.plans.datasets import approx_feature_quantiles
 from candlemill.plans.forecast_reports import approx_residual_quantiles
 from tests.comparing import assert_same_rows, defined_frame
-from tests.rows import daily, day, hourly, landed, values
+from tests.rows import daily, day, hourly, landed, values, write_rows
 
 BARS = [
     hourly(1, "A", "2026-03-18 10:00"),
@@ -23,6 +25,7 @@ BARS = [
     hourly(6, "B", "2026-03-20 22:05:01", volume=None),
     hourly(7, "C", "2020-01-01 10:00", low=None),
 ]
+FIRST_FETCH = [landed(1, "A", "2026-01-02", 3.0, volume=None), landed(9, "B", "2026-01-02", 5.0)]
 
 
 @pytest.fixture
@@ -67,11 +70,50 @@ def test_a_second_daily_repair_does_not_bring_deleted_rows_back(spark, workspace
     assert values(workspace.read(RAW_DAILY), "close") == [1.0, 4.0]
 
 
-def test_a_gap_is_a_day_on_which_the_rest_of_the_market_traded(spark, workspace_with):
-    days = {"A.NQ": [2, 5, 9], "B.NQ": [2, 3, 4, 5, 9], "C.TQ": [6, 7], "NO-MARKET": [2, 9]}
-    bars = [daily(ticker, f"2026-03-0{number}") for ticker, numbers in days.items() for number in numbers]
+@pytest.fixture
+def fetched_once(workspace_with):
+    """A's fetched bar is incomplete and must go. Taken in again later, it would overwrite the good one."""
+    return workspace_with(
+        raw_daily_prices=[daily("A", "2026-01-01", None), daily("A", "2026-01-02", 1.0)], landed_daily_bars=FIRST_FETCH
+    )
+
+
+def test_later_daily_repairs_take_in_exactly_the_new_rows(spark, fetched_once):
+    def repaired(fetch, tickers=None):
+        write_rows(Path(fetched_once.table(LANDED_DAILY).source), LANDED_DAILY, fetch)
+        return values(quality.repair_daily(spark, replace(fetched_once, tickers=tickers)), "close", "landing_seq")
+
+    assert repaired(FIRST_FETCH, ["A"]) == [(1.0, None)]
+    assert repaired([*FIRST_FETCH, landed(3, "B", "2026-01-03", 6.0)]) == [(1.0, None), (5.0, 9), (6.0, 3)]
+    same_size = [*FIRST_FETCH, landed(4, "B", "2026-01-03", 7.0)]
+    assert repaired(same_size) == repaired(same_size, ["A", "B"]) == [(1.0, None), (5.0, 9), (7.0, 4)]
+
+
+@pytest.mark.parametrize("unpublished", ["raw_daily_prices", "repair_reports"])
+def test_a_daily_repair_that_stopped_midway_is_completed(spark, fetched_once, monkeypatch, unpublished):
+    create_text = files.create_text
+
+    def stop_before_publishing(session, path, text):
+        if f"/{unpublished}/" in path:
+            raise OSError("machine lost")
+        create_text(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "create_text", stop_before_publishing)
+        quality.repair_daily(spark, fetched_once)
+    assert values(quality.repair_daily(spark, fetched_once), "close", "landing_seq") == [(1.0, None), (5.0, 9)]
+
+
+def test_a_gap_is_a_day_on_which_the_market_or_else_the_ticker_itself_trades(spark, workspace_with):
+    days = {"A.NQ": [2, 5, 9], "B.NQ": [2, 3, 4, 5, 9], "ALONE.TQ": [6, 7, 14], "NO-MARKET": [2, 9, 30], "OTHER": [3]}
+    bars = [daily(ticker, f"2026-03-{number:02}") for ticker, numbers in days.items() for number in numbers]
     gaps = quality.daily_gaps(spark, workspace_with(raw_daily_prices=[*bars, daily("A.NQ", "2026-03-03", None)]))
-    assert_same_rows(gaps, [("A.NQ", day("2026-03-02"), day("2026-03-05"), 2)])
+    expected = [
+        ("A.NQ", day("2026-03-02"), day("2026-03-05"), 2, "market"),
+        ("ALONE.TQ", day("2026-03-07"), day("2026-03-14"), 1, "own_weekdays"),
+        ("NO-MARKET", day("2026-03-09"), day("2026-03-30"), 2, "own_weekdays"),
+    ]
+    assert_same_rows(gaps, expected)
 
 
 def test_a_callers_check_gets_its_parameters_bound(spark, workspace, tmp_path):

@@ -13,6 +13,9 @@ from pyspark.errors import StreamingQueryException
 from candlemill import Workspace, files
 from candlemill.catalog import LANDED_HOURLY, LIVE_HOURLY_CHECKS, METRIC_LINES, PREDICTION_LOG, RAW_DAILY, RAW_HOURLY
 from candlemill.errors import InvalidOptionError
+from candlemill.plans.ingest import ingest_hourly_recent
+from candlemill.plans.quality import repair_hourly
+from candlemill.plans.upkeep import compact_tables
 from candlemill.streaming import bars, features, monitoring
 from candlemill.streaming.runner import open_stream, run_stream
 from tests.comparing import assert_matches_definition
@@ -37,7 +40,7 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, snapshots, tmp_path, mo
 
     def die_after_the_first_commit(session, path, text):
         create_text(session, path, text)
-        if "/streams/" not in path:
+        if "write=" in text and "/intraday_spans/" not in path:
             raise OSError("machine lost")
 
     landing.mkdir()
@@ -63,6 +66,23 @@ def test_a_late_but_earlier_fetch_replaces_only_streamed_rows(spark, workspace_w
     assert list(stored.values()) == [1.0, 2.0, 6.0]
 
 
+def test_the_ingest_stream_knows_its_rows_after_other_jobs_rewrote_the_table(spark, workspace_with, tmp_path):
+    workspace = workspace_with(
+        raw_hourly_prices=[hourly(seq, "A", "2026-03-20 09:00", 1.0) for seq in (7, 8)],
+        landed_hourly_bars=[landed(1, "B", "2026-03-20 09:00:00", 3.0)],
+    )
+    first = [landed(seq, "A", f"2026-03-20 1{seq}:00:00", 5.0) for seq in (5, 6)]
+    write_rows(tmp_path / "1.parquet", LANDED_HOURLY, first)
+    bars.stream_ingest_hourly(spark, workspace, folder=str(tmp_path))
+    repair_hourly(spark, workspace)
+    compact_tables(spark, workspace, tables=[RAW_HOURLY.name])
+    ingest_hourly_recent(spark, workspace)
+
+    write_rows(tmp_path / "2.parquet", LANDED_HOURLY, [landed(2, "A", "2026-03-20 15:00:00", 2.0)])
+    assert values(bars.stream_ingest_hourly(spark, workspace, folder=str(tmp_path)), "landing_seq") == [2, 6]
+    assert list(dict(values(workspace.read(RAW_HOURLY), "ingest_seq", "close")).values()) == [1.0, 5.0, 3.0, 2.0]
+
+
 def test_a_day_delivered_again_changes_no_feature(spark, workspace_with, tmp_path):
     days = history("A", 30)
     workspace = workspace_with(raw_daily_prices=days)

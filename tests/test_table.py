@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill import Settings, files
 from candlemill.catalog import RAW_DAILY, TableSpec
 from candlemill.errors import SPARK_FAILURES, MissingColumnsError, MissingTableError
 from candlemill.operators.frames import literal_rows
 from candlemill.plans.upkeep import compact_tables, init_tables, read_table
 from tests.comparing import assert_same_rows
-from tests.rows import daily, moment, values
+from tests.rows import daily, history, moment, values
 
 
 @pytest.fixture
@@ -51,9 +52,9 @@ def test_a_failed_write_changes_nothing(workspace, bars):
     assert values(table.read(), "close") == [1.0, 2.0, 3.0]
 
 
-def test_files_without_their_marker_do_not_count(workspace, bars):
+def test_files_without_their_manifest_do_not_count(workspace, bars):
     table = workspace.table(RAW_DAILY)
-    bars(daily("C", "2026-01-01")).write.parquet(f"{table.path}/commit=1")
+    bars(daily("C", "2026-01-01")).write.parquet(f"{table.path}/write=1_00000000")
     assert values(table.read(), "ticker") == ["A", "B"]
 
 
@@ -72,7 +73,7 @@ def test_rows_without_a_declared_column_are_refused(workspace):
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, workspace, bars):
     workspace.table(RAW_DAILY).upsert(bars(daily("A", "2026-01-01", 4.0)))
     (superseded,) = values(compact_tables(spark, workspace, tables=[RAW_DAILY.name]), "superseded_folder")
-    assert Path(superseded).is_dir() and superseded.endswith("commit=1")
+    assert Path(superseded).is_dir() and Path(superseded).name.startswith("write=1_")
     assert values(read_table(spark, workspace, table=RAW_DAILY.name), "close") == [2.0, 4.0]
 
 
@@ -101,3 +102,31 @@ def test_text_formats_give_back_the_same_rows(spark, workspace, file_format):
     workspace.replace(spec, given)
     assert_same_rows(workspace.read(spec), given)
     assert set(values(workspace.read(spec), "value")) == {0.1 + 0.2, None}
+
+
+def test_an_upsert_rewrites_only_its_partition_and_reads_stay_plain_scans(workspace, bars):
+    table = workspace.table(RAW_DAILY)
+    table.replace(bars(*[daily(ticker, f"{year}-01-01") for ticker in "ABCDEF" for year in (2016, 2026)]))
+    before = set(table.read().inputFiles())
+    for price in (1.0, 2.0, 3.0):
+        table.upsert(bars(daily("A", "2026-01-01", price)))
+    rows = table.read()
+    assert len(before - set(rows.inputFiles())) == len(set(rows.inputFiles()) - before) == 1
+    assert values(rows, "close") == [3.0] + [10.0] * 11
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_keeps_its_partitioning_when_the_settings_change(workspace, bars):
+    workspace.replace(RAW_DAILY, bars(*history("A", 3), *history("B", 3)))
+    finer = Settings.from_json('{"storage": {"ticker_buckets": 101, "daily_period_days": 1}}')
+    table = replace(workspace, settings=finer).table(RAW_DAILY)
+    table.upsert(bars(daily("A", "2026-03-20"), daily("A", "2026-03-21")))
+    assert table.read(["A"]).count() == 4
+    table.replace(table.read())
+    assert table.read(["A"]).count() == 4 and len(table.read().inputFiles()) == 7
+
+
+def test_the_last_of_numbered_files_is_found(spark, tmp_path):
+    for count in range(10):
+        assert files.last_number(spark, lambda number: f"{tmp_path}/{number}") == count
+        (tmp_path / str(count + 1)).touch()
