@@ -27,6 +27,7 @@ from candlemill.plans import (
     lookups,
     monitoring,
     quality,
+    releases,
     scoring,
     training,
     upkeep,
@@ -42,7 +43,7 @@ from candlemill.workspace import Workspace
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = [
-    *(daily_run, weekly_run, ingest, daily_bars, database, quality, cleaning, lookups, features, datasets),
+    *(daily_run, weekly_run, releases, ingest, daily_bars, database, quality, cleaning, lookups, features, datasets),
     *(training, scoring, forecast_reports, monitoring, bar_streams, feature_streams, monitoring_streams, upkeep),
 ]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -63,9 +64,9 @@ class ModelStore:
             model = RandomForestRegressionModel.load(f"{self._folder(version)}/{saved['folder']}")
         return Forecaster(model, saved["features"], saved["train_rows"], saved["train_tickers"])
 
-    def release(self, version: str) -> None:
-        """Put all models of a version in use at once. Models that it lacks stay as they were."""
-        names = self.model_names(version)
+    def release(self, version: str, only: Collection[str] | None = None) -> None:
+        """Put the models of a version, or ``only`` some of them, in use at once. Other models stay as they were."""
+        names = [name for name in self.model_names(version) if only is None or name in only]
         if not names:
             raise MissingModelError(f"Version {version} holds no model")
         in_use = self.in_use() | dict.fromkeys(names, version)

@@ -18,6 +18,7 @@ from candlemill.plans import modelling
 from candlemill.plans.cleaning import clean_daily, clean_hourly
 from candlemill.plans.datasets import dataset_long, dataset_short
 from candlemill.plans.features import features_daily
+from candlemill.plans.releases import judge_candidates, record_decisions
 from candlemill.settings import Horizon
 from candlemill.workspace import Data, Workspace
 
@@ -25,35 +26,41 @@ log = logging.getLogger(__name__)
 
 
 def weekly_retrain(
-    spark: SparkSession, data: Data, *, skip_training: bool = False, resume: str | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    skip_training: bool = False,
+    keep_better: bool = False,
+    resume: str | None = None,
 ) -> DataFrame:
     """Rebuild all derived tables, train and evaluate both forests, and only then put them in use.
 
     The run's id is also its models' version tag. Each stage goes to ``retrain_ledger`` as it ends, and a
     failing one stops the run. ``resume`` takes the id of a stopped run and skips its finished stages. With
     ``skip_training`` the forests in use do the scoring; otherwise the new ones are also logged for the
-    monitoring jobs. Returns the size of every stage's output.
+    monitoring jobs. With ``keep_better`` a forest in use stays, and does the scoring, unless the new one beats it by
+    the validation thresholds. A run for some tickers puts nothing in use. Returns the size of every stage's output.
     """
     workspace = Workspace.of(spark, data)
-    run = _Retraining(workspace, resume or workspace.models.new_version(workspace.run_id), skip_training)
+    run = _Retraining(workspace, resume or workspace.models.new_version(workspace.run_id), skip_training, keep_better)
     log.info("Weekly run %s", run.run_id)
     finished = {row.stage for row in run.finished_stages().collect()} if resume else set()
     for number, (name, stage) in enumerate(run.stages().items(), start=1):
         if name not in finished:
             run.perform(number, name, stage)
-    if not skip_training:
-        workspace.models.release(run.run_id)
-        modelling.log_for_monitoring(workspace, run.run_id)
+    if run.renewed and modelling.release(workspace, run.run_id, [horizon.name for horizon in run.renewed]):
+        modelling.log_for_monitoring(workspace, run.run_id, run.renewed)
     return run.finished_stages().orderBy("stage_no")
 
 
 class _Retraining:
     """The stages of one run, and what they hand on to each other."""
 
-    def __init__(self, workspace: Workspace, run_id: str, skip_training: bool) -> None:
+    def __init__(self, workspace: Workspace, run_id: str, skip_training: bool, keep_better: bool) -> None:
         self.workspace = workspace
         self.run_id = run_id
         self.skip_training = skip_training
+        self.keep_better = keep_better
         self.horizons = workspace.settings.training.horizons
         self.ledger = workspace.table(RETRAIN_LEDGER)
 
@@ -93,13 +100,28 @@ class _Retraining:
         entries = self.ledger.read().where((F.col("run_id") == self.run_id) & (F.col("status") == "success"))
         return entries.select("stage", "stage_no", "n_rows", "n_tickers", "test_rmse")
 
+    @cached_property
+    def renewed(self) -> list[Horizon]:
+        """The horizons for which this run's forest is to serve. Known once the training stages are over."""
+        if self.skip_training:
+            return []
+        in_use = self.workspace.models.in_use()
+        contested = [each for each in self.horizons if self.keep_better and in_use.get(each.name) != self.run_id]
+        if not contested:
+            return self.horizons
+        candidates = modelling.saved_forests(self.workspace, contested, self.run_id)
+        decisions = judge_candidates(self.workspace, self._matrix, candidates, self.workspace.settings.validation)
+        record_decisions(self.workspace, decisions, self.run_id)
+        return [each for each in self.horizons if each not in contested or decisions[each]["decision"] == "promoted"]
+
     @cached_property
     def _matrix(self) -> DataFrame:
         return modelling.stored_matrix(self.workspace, self.horizons)
 
     @cached_property
     def _forests(self) -> modelling.Forecasters:
-        return modelling.saved_forests(self.workspace, self.horizons, None if self.skip_training else self.run_id)
+        kept = modelling.saved_forests(self.workspace, [each for each in self.horizons if each not in self.renewed])
+        return {**kept, **modelling.saved_forests(self.workspace, self.renewed, self.run_id)}
 
     def _train(self, horizon: Horizon) -> dict:
         store = self.workspace.models

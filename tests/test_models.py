@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from candlemill import Settings, Workspace
 from candlemill.catalog import EVALUATION_CSV, EVALUATION_JSON, TICKER_MODELS, UNTRAINED_TICKERS, predictions_table
 from candlemill.errors import MissingColumnsError, MissingModelError, NotEnoughDataError
+from candlemill.models.evaluation import served_forecasts
+from candlemill.models.forecaster import Forecaster
+from candlemill.models.linear import LinearModel
 from candlemill.models.per_ticker import apply_forest, grow_forest
 from candlemill.operators.frames import literal_rows
 from candlemill.plans import scoring, training
@@ -118,6 +121,16 @@ def test_todays_forecasts_follow_from_the_newest_features(spark, sample, trained
             assert row[-3:] == (None, None, None)
 
 
+@pytest.mark.parametrize(("name", "limit"), [("short", 0.5), ("long", 1.0)])
+def test_served_returns_are_clipped(spark, name, limit):
+    types = {"ticker": "string", "date": "date", "close": "double", "signal": "double"}
+    inputs = literal_rows(spark, types, [{"close": 10.0, "signal": signal} for signal in (-3.0, 0.25, 3.0)])
+    echo = Forecaster(LinearModel([0.0, 1.0]), ["signal"], train_rows=1, train_tickers=1)
+    served = served_forecasts(inputs, getattr(Settings().training, name), echo, NOW.date())
+    expected = [(-limit, 10 - 10 * limit), (0.25, 12.5), (limit, 10 + 10 * limit)]
+    assert values(served, "pred_return", "est_future_close") == expected
+
+
 def test_scoring_stops_if_an_input_is_missing(spark, trained):
     with pytest.raises(MissingColumnsError, match="vol_14"):
         trained[0].models.load("short").score(spark.range(1))
@@ -232,13 +245,14 @@ def test_a_small_forest_that_cannot_split_forecasts_about_the_mean():
 def test_tuning_never_looks_at_the_test_period(spark, workspace_with):
     def tuned(bars):
         workspace = workspace_with(FEW_TREES, raw_daily_prices=bars)
-        return workspace, training.tune_forest(spark, workspace, depths=[1, 3], leaf_sizes=[10], search_trees=3)
+        return workspace, training.tune_forest(spark, workspace, depths=[1, 3], leaf_sizes=[10])
 
     bars = history("A", 700)
     workspace, report = tuned(bars)
     _, other_report = tuned([*bars[:-30], *[bar | {"close": 3 * bar["close"]} for bar in bars[-30:]]])
     assert_same_rows(report.drop("test_rmse"), other_report.drop("test_rmse"))
     for name, rows in report.toPandas().groupby("horizon"):
+        assert sorted(zip(rows.max_depth, rows.min_leaf_rows)) == [(1, 10), (3, 10), (4, 20)]
         (best,) = rows[rows.chosen].itertuples()
         assert best.validation_rmse == rows.validation_rmse.min() and best.test_rmse > 0
         assert workspace.models.load(name).model.getMaxDepth() == best.max_depth
