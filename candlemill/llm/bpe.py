@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -22,23 +23,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 import zstandard
-from numpy.typing import DTypeLike
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.chunks import ChunkMemo, Lexicon, cut_before_words
 from candlemill.llm.frames import ids_and_texts, shuffle_partitions
-from candlemill.llm.ragged import Ragged, slices
+from candlemill.llm.ragged import Ragged, runs_of, slices
 from candlemill.session import materialize
 
 # The split pattern that the byte-level rank files were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 750_000
+DECODED_IDS_AT_ONCE = 1 << 20
 MAX_RANK_FILE_BYTES = 32 << 20
 
 Ranks = dict[bytes, int]
@@ -48,10 +49,10 @@ _PARCEL = pa.schema(
     {
         "block": pa.string(),
         "bucket": pa.int32(),
-        "slots": pa.binary(),
+        "slots": pa.list_(pa.binary()),
         "doc_ids": pa.list_(pa.int64()),
-        "lengths": pa.binary(),
-        "values": pa.binary(),
+        "lengths": pa.list_(pa.binary()),
+        "values": pa.list_(pa.binary()),
     }
 )
 
@@ -93,30 +94,26 @@ def encode(documents: DataFrame, ranks: Ranks, block_words: int = BLOCK_WORDS) -
     )
 
 
-def token_byte_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
+def token_byte_table(ranks: Ranks) -> pa.Table:
     """Every ``id`` with the bytes of its ``token``."""
-    columns = {"id": pa.array(list(ranks.values()), pa.int32()), "token": pa.array(list(ranks), pa.binary())}
-    return spark.createDataFrame(pa.table(columns))
+    return pa.table({"id": pa.array(list(ranks.values()), pa.int32()), "token": pa.array(list(ranks), pa.binary())})
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``, the bytes that the ids stand for. All other columns are kept.
+    """Add ``decoded``, the bytes that the ``ids`` stand for. All other columns are kept, but not one of that name.
 
-    Null or empty ``ids`` give no bytes; a null or unknown id gives U+FFFD. The join with the token-byte table is a
-    broadcast, so a row's tokens stay together and in order, and are put together again without a shuffle.
+    Null or empty ``ids`` give no bytes; a null or unknown id gives U+FFFD. The token-byte table is broadcast, and each
+    task joins its exploded ids to it a column at a time, so that no token becomes a Spark row or is shuffled.
     """
-    kept = encoded.drop("decoded").withColumn("decoded", F.lit(None).cast("binary"))
-    tokens = (
-        kept.select(F.struct("*").dropFields("ids").alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_byte_table(encoded.sparkSession, ranks)), "id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-            F.when(F.col("position").isNotNull(), F.coalesce("token", F.lit("�".encode()))).alias("bytes"),
-        )
-    )
-    joined = tokens.mapInArrow(_concatenate_tokens, tokens.schema)
-    return joined.select(F.col("row").withField("decoded", F.col("bytes")).alias("row")).select("row.*")
+    table = encoded.sparkSession.sparkContext.broadcast(token_byte_table(ranks))
+
+    @F.arrow_udf("binary")
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            runs = runs_of(ids.value_lengths(), DECODED_IDS_AT_ONCE)
+            yield pa.concat_arrays([_join_token_bytes(ids[start:end], table.value) for start, end in runs])
+
+    return encoded.withColumn("decoded", decode_all(F.col("ids").cast("array<int>")))
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -155,19 +152,21 @@ class _Block:
         return {"block": self.name, "doc_ids": documents["doc_id"].to_pylist()} | _packed(positions)
 
     def word_parcels(self, buckets: int) -> Iterator[dict]:
-        words = self.lexicon.words
-        bucket_of = np.fromiter(map(xxhash.xxh32_intdigest, words.to_pylist()), np.int64, len(words)) % buckets
-        by_bucket = Ragged.of_lengths(np.argsort(bucket_of, kind="stable").astype(np.uint32), np.bincount(bucket_of))
+        words = pa.array(list(self.lexicon), pa.binary())
+        bucket_of = np.fromiter(map(zlib.crc32, map(str.encode, self.lexicon)), np.int64) % buckets
+        by_bucket = Ragged.of_lengths(np.argsort(bucket_of, kind="stable"), np.bincount(bucket_of))
         for bucket, slots in enumerate(by_bucket):
             if len(slots):
-                address = {"block": self.name, "bucket": bucket, "slots": _compressed(slots)}
+                address = {"block": self.name, "bucket": bucket, "slots": _compressed(np.diff(slots, prepend=0))}
                 yield address | _packed(Ragged.of_binary(words.take(slots)))
 
 
 def _split_chunks(chunks: list[str], lexicon: Lexicon) -> Ragged:
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
-    words = pa.array(matches, pa.list_(pa.string()))
-    return Ragged(lexicon.number(words.values.cast(pa.binary())), words.offsets.to_numpy())
+    words, offsets = [], [0]
+    for matches in map(regex.compile(SPLIT_PATTERN).findall, chunks):
+        words += matches
+        offsets.append(len(words))
+    return Ragged(lexicon.number(words), np.array(offsets))
 
 
 def _explode_words(batches: Iterable[pa.RecordBatch], buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
@@ -183,10 +182,10 @@ def _explode_words(batches: Iterable[pa.RecordBatch], buckets: int, block_words:
 def _encode_distinct_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     ids_of: dict[bytes, bytes] = {}
     for parcel in _parcels_in(batches):
-        words = _unpacked(parcel, np.uint8).to_binary().to_pylist()
+        words = _words_in(parcel)
         fresh = [word for word in words if word not in ids_of]
         fresh_ids = Ragged.of_lists(list(map(partial(encode_word, ranks=ranks.value), fresh)))
-        ids_of.update(zip(fresh, fresh_ids.to_binary().to_pylist()))
+        ids_of.update(zip(fresh, fresh_ids.to_bytes()))
         ids = pa.array([ids_of[word] for word in words], pa.binary())
         yield _batch_of([parcel | _packed(Ragged.of_binary(ids, np.uint32))])
 
@@ -197,33 +196,23 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, ids, ids_by_slot = [np.empty(0, np.uint32)], [pa.array([], pa.binary())], None
         for parcel in parcels:
             if parcel["bucket"] is not None:
-                slots.append(_decompressed(parcel["slots"], np.uint32))
-                ids.append(_unpacked(parcel, np.uint32).to_binary())
+                slots.append(_decompressed(parcel["slots"]).cumsum())
+                ids.append(_numbers_in(parcel).to_binary())
                 continue
             if ids_by_slot is None:
                 ids_by_slot = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
-            positions = _unpacked(parcel, np.uint32)
+            positions = _numbers_in(parcel)
             in_order = Ragged.of_binary(ids_by_slot.take(positions.values), np.uint32).merged(positions.offsets)
             doc_ids = pa.array(parcel["doc_ids"], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "ids": in_order.to_lists(pa.int32())})
 
 
-def _concatenate_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the first token of a document has a ``row``. The last document of a batch may go on in the next one."""
-    open_row, open_bytes = None, bytearray()
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        carried, *begun = Ragged.of_binary(batch["bytes"]).merged(np.r_[0, starts, len(batch)]).to_binary().to_pylist()
-        open_bytes += carried
-        if not begun:
-            continue
-        rows = batch["row"].take(starts)
-        if open_row is not None:
-            rows, begun = pa.concat_arrays([open_row, rows]), [bytes(open_bytes), *begun]
-        yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(begun[:-1], pa.binary())})
-        open_row, open_bytes = rows[-1:], bytearray(begun[-1])
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "bytes": pa.array([bytes(open_bytes)], pa.binary())})
+def _join_token_bytes(ids: pa.ListArray, table: pa.Table) -> pa.BinaryArray:
+    """A left hash join that keeps the order of the ids."""
+    tokens = pa.concat_arrays([*table["token"].chunks, pa.array(["\ufffd".encode()])])
+    matches = pc.index_in(ids.flatten(), value_set=table["id"]).fill_null(len(table))
+    lists = Ragged.of_lengths(matches.to_numpy(), ids.value_lengths().fill_null(0).to_numpy())
+    return Ragged.of_binary(tokens.take(lists.values)).merged(lists.offsets).to_binary()
 
 
 def _batch_of(parcels: Iterable[dict]) -> pa.RecordBatch:
@@ -231,22 +220,40 @@ def _batch_of(parcels: Iterable[dict]) -> pa.RecordBatch:
 
 
 def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (parcel for batch in slices(batches, "values") for parcel in batch.to_pylist())
+    return (parcel for batch in batches for row in range(len(batch)) for parcel in batch.slice(row, 1).to_pylist())
 
 
 def _packed(rows: Ragged) -> dict:
-    return {"lengths": _compressed(rows.lengths.astype(np.uint32)), "values": _compressed(rows.values)}
+    values = _squeezed(rows.values) if rows.values.dtype == np.uint8 else _compressed(rows.values)
+    return {"lengths": _compressed(rows.lengths), "values": values}
+
+
+def _words_in(parcel: dict) -> list[bytes]:
+    letters = np.frombuffer(zstandard.decompress(parcel["values"][0]), np.uint8)
+    return Ragged.of_lengths(letters, _decompressed(parcel["lengths"])).to_bytes()
+
+
+def _numbers_in(parcel: dict) -> Ragged:
+    return Ragged.of_lengths(_decompressed(parcel["values"]), _decompressed(parcel["lengths"]))
 
 
-def _unpacked(parcel: dict, dtype: DTypeLike) -> Ragged:
-    return Ragged.of_lengths(_decompressed(parcel["values"], dtype), _decompressed(parcel["lengths"], np.uint32))
+def _squeezed(data: np.ndarray) -> list[bytes]:
+    return [zstandard.compress(data.tobytes(), 1)]
 
 
-def _compressed(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the high bytes are mostly zero and shrink to little."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+def _compressed(numbers: np.ndarray) -> list[bytes]:
+    """Seven bits of every number, then the next seven of those that have more, and so on, each compressed apart."""
+    if not len(numbers):
+        return []
+    has_more = numbers > 0x7F
+    lowest = numbers.astype(np.uint8) | has_more.view(np.uint8) << 7
+    return _squeezed(lowest) + _compressed(numbers.compress(has_more) >> 7)
 
 
-def _decompressed(data: bytes, dtype: DTypeLike) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).reshape(-1).view(dtype)
+def _decompressed(planes: list[bytes]) -> np.ndarray:
+    if not planes:
+        return np.empty(0, np.uint32)
+    lowest = np.frombuffer(zstandard.decompress(planes[0]), np.uint8)
+    numbers = (lowest & 0x7F).astype(np.uint32)
+    numbers[np.flatnonzero(lowest > 0x7F)] |= _decompressed(planes[1:]) << 7
+    return numbers

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ _SPACE, _LINE_FEED = 0x20, 0x0A
 # Bytes that start no white space character. 0xC2 and 0xE1 to 0xE3 start those outside ASCII.
 _STARTS_SOLID = np.arange(256) > _SPACE
 _STARTS_SOLID[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def cut_at(texts: Ragged, is_start: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -26,11 +29,17 @@ def cut_at(texts: Ragged, is_start: np.ndarray) -> tuple[pa.BinaryArray, np.ndar
 
 
 def cut_before_words(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut before the space or line feed that leads a word. The byte-level split pattern never matches across it."""
+    """Cut before the space or line feed that leads a word, and between a letter and a comma or full stop.
+
+    The byte-level split pattern never matches across these places.
+    """
     data = texts.values
     continues_solid = np.append(_STARTS_SOLID[data], False)
     continues_solid[texts.offsets] = False
-    return cut_at(texts, ((data == _SPACE) | (data == _LINE_FEED)) & continues_solid[1:])
+    is_start = ((data == _SPACE) | (data == _LINE_FEED)) & continues_solid[1:]
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_start[stops] = _IS_LETTER[data[stops - 1]]
+    return cut_at(texts, is_start)
 
 
 def cut_before_spaces(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -40,23 +49,26 @@ def cut_before_spaces(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 class Lexicon:
-    """Numbers byte strings from 0 in the order of their first appearance."""
+    """Numbers words from 0 in the order of their first appearance."""
 
     def __init__(self) -> None:
-        self.words = pa.array([], pa.binary())
+        self._numbers: dict[str, int] = defaultdict(count().__next__)
 
     def __len__(self) -> int:
-        return len(self.words)
+        return len(self._numbers)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._numbers)
 
-    def number(self, words: pa.BinaryArray) -> np.ndarray:
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = coded.dictionary
-        return coded.indices.to_numpy()[known:].view(np.uint32)
+    def number(self, words: Iterable[str]) -> np.ndarray:
+        return np.fromiter(map(self._numbers.__getitem__, words), np.uint32)
 
 
 class ChunkMemo:
-    """Remembers the unsigned 32-bit numbers that ``compute`` gives for each chunk. It starts over when full."""
+    """Remembers the unsigned 32-bit numbers that ``compute`` gives for each chunk. It starts over when full.
+
+    ``compute`` gets the new chunks commonest first, so that whatever it numbers gets small numbers where that pays.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Ragged]) -> None:
         self._compute = compute
@@ -69,7 +81,12 @@ class ChunkMemo:
     def __call__(self, chunks: pa.BinaryArray) -> Ragged:
         if len(self._chunks) > MEMO_CHUNKS:
             self._start_over()
-        numbers = self._chunks.number(chunks)
-        fresh = self._chunks.words[len(self._results) :].cast(pa.string()).to_pylist()
+        coded = chunks.dictionary_encode()
+        commonest_first = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
+        distinct = coded.dictionary.take(commonest_first).cast(pa.string()).to_numpy(zero_copy_only=False)
+        numbers = self._chunks.number(distinct)
+        fresh = distinct[numbers >= len(self._results)].tolist()
         self._results = pa.concat_arrays([self._results, self._compute(fresh).to_binary()])
-        return Ragged.of_binary(self._results.take(numbers), np.uint32)
+        by_code = np.empty_like(numbers)
+        by_code[commonest_first] = numbers
+        return Ragged.of_binary(self._results.take(by_code).take(coded.indices), np.uint32)

@@ -37,7 +37,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE ids, with digests of the ids and of what they decode to."""
-    return round_trip_digests(read_table(spark, folder, "documents"), tokenizer_dir)
+    return round_trip_digests(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,18 +89,16 @@ def standard_mix(mixer: SourceMixer) -> DataFrame:
     return mixer.plan(repeating_weights(mixer.sources, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
-def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, if kept, ``token_ids``."""
+def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``token_ids``."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(documents, ranks).select(
+    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
         "doc_id",
-        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("ids").alias("token_ids"),
     )
-    decoded = bpe.decode(encoded.withColumn("token_ids", F.col("ids")) if keep_ids else encoded, ranks)
-    digests = ["doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")]
-    return decoded.select(*digests, *(["token_ids"] if keep_ids else []))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -67,14 +67,22 @@ class Ragged:
         data = pa.py_buffer(np.ascontiguousarray(self.values))
         return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets.buffers()[1], data])
 
+    def to_bytes(self) -> list[bytes]:
+        return self.to_binary().to_numpy(zero_copy_only=False).tolist()
+
     def to_lists(self, item_type: pa.DataType) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets).cast(pa.int32()), pa.array(self.values).cast(item_type))
 
 
+def runs_of(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """The start and end of runs of whole rows whose sizes add up to about ``limit``."""
+    sizes = sizes.fill_null(0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes in ``column``, which bounds a task's memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-        for start, end in pairwise([*starts.tolist(), len(batch)]):
-            yield batch.slice(start, end - start)
+        for start, end in runs_of(pc.binary_length(batch[column]), limit):
+            yield batch[start:end]

@@ -80,7 +80,7 @@ def _word_hashes(texts: Ragged) -> Ragged:
     is_start = in_word & ~follows_word[:-1]
     letters = _LOWER_CASE.take(texts.values[in_word])
     words = Ragged(letters, np.flatnonzero(np.append(is_start[in_word], True))).to_binary().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     return Ragged(hashes.take(words.indices.to_numpy()), np.searchsorted(np.flatnonzero(is_start), texts.offsets))
 
 

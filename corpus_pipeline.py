@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's byte-level BPE ``token_ids``, with their count and the digests of a round trip."""
-    return round_trip_digests(docs, keep_ids=True)
+    return round_trip_digests(docs)
 
 
 STAGES = [

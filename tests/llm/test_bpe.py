@@ -42,13 +42,14 @@ def test_odd_rows_round_trip(table, name, block_words):
     encode = encoder_for(ranks)
     encoded = bpe.encode(table(ODD_ROWS, extra="ids block bucket values"), ranks, block_words)
     assert multiset(encoded) == multiset((doc_id, encode(text or "")) for doc_id, text in ODD_ROWS)
-    assert multiset(bpe.decode(encoded, ranks)) == multiset((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
+    decoded = bpe.decode(encoded, ranks).drop("ids")
+    assert multiset(decoded) == multiset((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
 
 
 def test_decoding_keeps_other_columns_and_marks_unknown_ids(table, ranks):
     rows = [(None,), ([],), ([ranks[b"a"], None, 10**7, -1],)]
     decoded = bpe.decode(table(rows, extra="row id token position bytes decoded", ids="array<int>"), ranks)
-    assert decoded.columns == ["row", "id", "token", "position", "bytes", "decoded"]
+    assert decoded.columns == ["ids", "row", "id", "token", "position", "bytes", "decoded"]
     assert multiset(decoded.select("id", "decoded")) == multiset([("id", b""), ("id", b""), ("id", "a���".encode())])
 
 
