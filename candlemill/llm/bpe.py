@@ -39,6 +39,7 @@ from candlemill.session import materialize
 # The split pattern that the byte-level rank files were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 750_000
+PARCEL_TEXT_BYTES = 2 << 20
 DECODED_IDS_AT_ONCE = 1 << 20
 MAX_RANK_FILE_BYTES = 32 << 20
 
@@ -75,23 +76,19 @@ def encode(documents: DataFrame, ranks: Ranks, block_words: int = BLOCK_WORDS) -
     Other columns are ignored. A block ends once it has ``block_words`` distinct words, which bounds a task's
     memory; a bucket holds the distinct words of the corpus divided by ``spark.sql.shuffle.partitions``.
     """
-    spark = documents.sparkSession
-    buckets = shuffle_partitions(spark)
-    schema = from_arrow_schema(_PARCEL)
-    explode = partial(_explode_words, buckets=buckets, block_words=block_words)
-    # Written down because slots depend on the order of rows, which a task that is run again need not repeat.
-    parcels = materialize(ids_and_texts(documents).mapInArrow(explode, schema), "words")
-    word_ids = (
-        parcels.where(F.col("bucket").isNotNull())
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_encode_distinct_words, ranks=spark.sparkContext.broadcast(ranks)), schema)
-    )
-    return (
-        word_ids.unionByName(parcels.where(F.col("bucket").isNull()))
-        .repartition("block")
-        .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
-        .mapInArrow(_reassemble, "doc_id long, ids array<int>")
-    )
+    return _encoded_blocks(documents, ranks, block_words).mapInArrow(_reassemble, "doc_id long, ids array<int>")
+
+
+def encode_and_decode(documents: DataFrame, ranks: Ranks, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """What ``decode(encode(...))`` gives, with one Python worker per task instead of two."""
+    table = documents.sparkSession.sparkContext.broadcast(token_byte_table(ranks))
+
+    def reassemble_and_decode(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(parcels):
+            yield batch.append_column("decoded", _join_token_bytes(batch["ids"], table.value))
+
+    blocks = _encoded_blocks(documents, ranks, block_words)
+    return blocks.mapInArrow(reassemble_and_decode, "doc_id long, ids array<int>, decoded binary")
 
 
 def token_byte_table(ranks: Ranks) -> pa.Table:
@@ -137,6 +134,26 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> DataFrame:
+    """Block by block, the parcels with the ids of its words and then those with its positions."""
+    spark = documents.sparkSession
+    buckets = shuffle_partitions(spark)
+    schema = from_arrow_schema(_PARCEL)
+    explode = partial(_explode_words, buckets=buckets, block_words=block_words)
+    # Written down because slots depend on the order of rows, which a task that is run again need not repeat.
+    parcels = materialize(ids_and_texts(documents).mapInArrow(explode, schema), "words")
+    word_ids = (
+        parcels.where(F.col("bucket").isNotNull())
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_encode_distinct_words, ranks=spark.sparkContext.broadcast(ranks)), schema)
+    )
+    return (
+        word_ids.unionByName(parcels.where(F.col("bucket").isNull()))
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
+    )
+
+
 class _Block:
     """Documents that share one numbering of their words."""
 
@@ -171,7 +188,7 @@ def _split_chunks(chunks: list[str], lexicon: Lexicon) -> Ragged:
 
 def _explode_words(batches: Iterable[pa.RecordBatch], buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
     block = _Block()
-    for documents in slices(batches, "text"):
+    for documents in slices(batches, "text", PARCEL_TEXT_BYTES):
         yield _batch_of([block.add(documents)])
         if len(block.lexicon) >= block_words:
             yield _batch_of(block.word_parcels(buckets))

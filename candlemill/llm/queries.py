@@ -92,7 +92,7 @@ def standard_mix(mixer: SourceMixer) -> DataFrame:
 def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``token_ids``."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.decode(bpe.encode(documents, ranks), ranks).select(
+    return bpe.encode_and_decode(documents, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
