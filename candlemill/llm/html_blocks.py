@@ -32,6 +32,7 @@ FURNITURE_WORDS = frozenset(
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Classes such as "has-sidebar" or "tag-social" tell what an element has or is about, not what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -67,8 +68,10 @@ class _Element(NamedTuple):
         is_main = tag == "main" or role == "main"
         is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         is_furniture = self.is_furniture or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
-        if attributes and tag in BLOCK_TAGS and tag != "body":
-            is_furniture = is_furniture or _is_named_furniture(attributes)
+        if attributes and tag not in ("html", "body") and _is_named_furniture(attributes):
+            is_furniture = is_furniture or tag in BLOCK_TAGS
+            # Inside a block it is cut out, but highlighted code calls its own comments "comment".
+            is_hidden = is_hidden or (tag not in BLOCK_TAGS and self.block_tag != "pre")
         return _Element(
             tag,
             tag if tag in BLOCK_TAGS or tag in UNREAD_TAGS else self.block_tag,
@@ -85,8 +88,8 @@ class _Element(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """A page's non-empty blocks in order, with character references decoded and white space made single spaces."""
     reader = _BlockReader()
-    # A browser reads "<![" as the start of a comment; some versions of the parser raise an error on it.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser can raise errors on "<![" and on character numbers of thousands of digits. These forms mean the same.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -88,7 +88,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = blocks_of(html)
     content = [block for block in blocks if not block.is_furniture]
-    article = [block for block in content if block.in_article] or [block for block in content if block.in_main]
+    article = [block for block in content if block.in_article]
+    # Lists of teasers are marked as articles too.
+    if all(block.link_chars and len(block.text) < rules.short_length for block in article) and content != article:
+        article = [block for block in content if block.in_main]
     blocks = article or blocks
     labels = [rules.classify(block, in_article=bool(article)) for block in blocks]
     labels = inherit_labels(blocks, labels, edge=Label.GOOD if article else Label.BAD)

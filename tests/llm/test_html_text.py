@@ -16,6 +16,7 @@ PROSE = " ".join(["The ferry left the harbour at dawn, and most of the passenger
 OTHER_PROSE = PROSE.replace("ferry", "barge")
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News of the day</a></ul>'
 KEYWORDS = "ferry tickets cheap harbour timetable cabins deck routes islands booking offers discounts"
+FRAGMENTS = [" ", '"', *"< > </ <! <![ <? <!-- &# &#x ; = 9 a p li td article <p> <li> <svg> </p>".split()]
 
 
 def article_of(page):
@@ -47,7 +48,10 @@ def test_the_rules_alone_find_most_articles_in_pages_without_telling_markup(samp
         (f"{LINKS}<p>{PROSE}<p>Really.<p>{OTHER_PROSE}</p>{LINKS}", f"{PROSE} Really. {OTHER_PROSE}"),
         (f"<p>{PROSE}</p>{LINKS}<p>Follow us</p>{LINKS}", PROSE),
         (f"<div><p>{PROSE}</div><div><p>{KEYWORDS}</div>", PROSE),
-        (f"<div>{LINKS}<p>Menu</div><div><p>Short lead.<p>{PROSE}<p>The end.</div>Imprint", f"Short lead. {PROSE} The end."),
+        (
+            f"<div>{LINKS}<p>Menu</div><div><p>Short lead.<p>{PROSE}<p>The end.</div>Imprint",
+            f"Short lead. {PROSE} The end.",
+        ),
         (f"<div>{LINKS}<h1>Ferries</h1></div><div><p>{PROSE}</div>", f"Ferries {PROSE}"),
         (f"<article><p>Short.<p>{KEYWORDS}</p>{LINKS}<p>Done.</article><p>{PROSE}", f"Short. {KEYWORDS} Done."),
         (f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By X</header>{PROSE}", f"Title {PROSE}"),
@@ -58,6 +62,9 @@ def test_the_rules_alone_find_most_articles_in_pages_without_telling_markup(samp
         ('<article>a<script>x="</p>"</script><style>p{}</style><!-- <p>c -->b<br>c<b>d</b></article>', "ab cd"),
         ("<article> &lt;b&gt; &amp;amp; &#233;&#x1F642;\n\t&nbsp;&copy </article>", "<b> &amp; é🙂 ©"),
         ('<article>See <a href="/x">this page</a> for more.</article>', "See this page for more."),
+        (f'<p>{PROSE}</p><article><a href="/next">The next story</a></article>', PROSE),
+        ('<main><p>a <i class="ad">Buy</i> b<pre><i class="comment"># c</i></pre></main>', "a b # c"),
+        (f"<main>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
     ],
 )
 def test_rules(page, expected):
@@ -65,14 +72,14 @@ def test_rules(page, expected):
 
 
 def test_odd_rows(table):
-    deep = "<div><b>" * 20_000 + PROSE
-    rows = [(None, ""), ("", ""), ("", ""), ("<", ""), ("<![x]></p>", ""), (deep, PROSE), (f"<main>{LONG_TEXT}", LONG_TEXT)]
+    large = [("<div><b>" * 20_000 + PROSE, PROSE), (f"<main>{LONG_TEXT}", LONG_TEXT)]
+    rows = [(None, ""), ("", ""), ("", ""), ("<", ""), ("<![x]></p>", ""), *large]
     extracted = extract_main_text(table([row[:1] for row in rows], extra="text n_chars other", html="string"))
     assert multiset(extracted) == multiset((page, text, len(text), "other") for page, text in rows)
     assert extract_main_text(table([], html="string")).collect() == []
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- &# &#x ; = \" 9 a p li td article <p> <li> <svg> </p>".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
