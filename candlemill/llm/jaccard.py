@@ -50,7 +50,7 @@ class JaccardJoin:
         self._sets = _ordered_sets(texts.join(lookup_side(linkable), "text_key", "left_semi"), width)
 
     def groups(self) -> DataFrame:
-        """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every row."""
+        """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links, for each row."""
         return self._grouped_members().select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
     def deduplicated(self) -> DataFrame:
@@ -100,7 +100,8 @@ class JaccardJoin:
         total = self._members.agg(F.sum("n_shingles")).first()[0] or 0
         counted = self._members.join(count_singletons(texts, width, total), ["batch", "seat"], "left")
         shared = F.col("n_shingles") - F.coalesce("n_singletons", F.lit(0))
-        return counted.where((shared > 0) & self._reaches(shared, F.col("n_shingles"), shared)).select("text_key").distinct()
+        can_link = (shared > 0) & self._reaches(shared, F.col("n_shingles"), shared)
+        return counted.where(can_link).select("text_key").distinct()
 
     def _postings(self) -> DataFrame:
         """A row for each shared ``token`` in a set's prefix. ``rest`` counts the set's tokens from this one on."""
@@ -108,7 +109,8 @@ class JaccardJoin:
         prefix = F.slice("tokens", 1, F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int"))
         prefixes = self._sets.select("set_id", "size", F.size("tokens").alias("shared"), prefix.alias("prefix"))
         exploded = prefixes.select("set_id", "size", "shared", F.posexplode("prefix").alias("position", "token"))
-        return exploded.select("token", "set_id", "size", (F.col("shared") - F.col("position")).cast("long").alias("rest"))
+        rest = (F.col("shared") - F.col("position")).cast("long")
+        return exploded.select("token", "set_id", "size", rest.alias("rest"))
 
     def _in_index_prefix(self, side: str) -> Column:
         """The smaller set of a linked pair holds their first common token in a prefix of about half the length."""
@@ -165,10 +167,11 @@ class JaccardJoin:
             .select("token", "x.component", F.col("y.component").alias("partner"))
         )
         visiting = placed.join(lookup_side(materialize(meetings, "meetings")), ["token", "component"])
-        return visiting.alias("a").join(placed.alias("b"), self._may_link() & (F.col("partner") == F.col("b.component")))
+        is_visited = F.col("partner") == F.col("b.component")
+        return visiting.alias("a").join(placed.alias("b"), self._may_link() & is_visited)
 
     def _verified(self, matches: DataFrame) -> DataFrame:
-        """The links ``a``, ``b``, ``jaccard`` among matched postings. A pair is taken from its first common token on."""
+        """The links ``a``, ``b``, ``jaccard`` among matched postings. Pairs count from their first common token."""
         one, other = (F.struct(f"{side}.set_id", f"{side}.rest") for side in "ab")
         pairs = (
             matches.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
@@ -183,9 +186,10 @@ class JaccardJoin:
 
     def _grouped_members(self) -> DataFrame:
         """The members, each with the ``first`` member of its group."""
-        components = self._components().join(self._sets, F.col("node") == F.col("set_id")).select("text_key", "component")
+        components = self._components().join(self._sets, F.col("node") == F.col("set_id"))
+        components = materialize(components.select("text_key", "component"), "components")
         itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
-        members = self._members.join(lookup_side(materialize(components, "components")), "text_key", "left")
+        members = self._members.join(lookup_side(components), "text_key", "left")
         group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component").cast("string"), "text_key"))
         members = members.withColumn("group", group)
         firsts = (
@@ -205,7 +209,8 @@ def _ordered_sets(texts: DataFrame, width: int) -> DataFrame:
     holds would come before all others and can match nothing: they count in ``size`` but are not listed.
     """
     hashed = texts.mapInArrow(partial(_hash_distinct_texts, width=width), "text_key string, shingles array<long>")
-    sets = materialize(hashed.dropDuplicates(["text_key"]).withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    distinct = hashed.dropDuplicates(["text_key"])
+    sets = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
     entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     rarity = F.least(F.round(4 * F.log2("count")).cast("long"), F.lit((1 << 63 - HASH_BITS) - 1))
@@ -236,7 +241,7 @@ def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[
 
 
 def overlap_bound(one: np.ndarray, other: np.ndarray, depth: int) -> int:
-    """The suffix filter: split both ascending sets at a pivot, and on each side no more overlaps than the shorter has."""
+    """The suffix filter: split both ascending sets at a pivot; on each side, at most the shorter part overlaps."""
     if not (depth and len(one) and len(other)):
         return min(len(one), len(other))
     middle = len(one) // 2

@@ -51,7 +51,8 @@ class SourceMixer:
         sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "weights")
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = _with_targets(sources, share, max_epochs).withColumn("epochs", epochs)
-        remainders = targets.select("source_key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("open"))
+        beyond_epochs = F.col("target") - F.col("epochs") * F.col("source_size")
+        remainders = targets.select("source_key", beyond_epochs.alias("open"))
         return materialize(targets.join(self._thresholds(remainders), "source_key"), "mix")
 
     def selection(self, plan: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ class SourceMixer:
     def _thresholds(self, remainders: DataFrame) -> DataFrame:
         """The hash below which each source has ``open`` words.
 
-        A histogram of the hash's leading bits shows the bucket in which that sum is passed. Only that bucket is split by
-        the next bits, and so on until it holds a single hash, which is taken if that comes nearer.
+        A histogram of the hash's leading bits shows the bucket in which that sum is passed. Only that bucket is split
+        by the next bits, and so on until it holds a single hash, which is taken if that comes nearer.
         """
         found = [remainders.where(F.col("open") <= 0).select("source_key", F.lit(0).cast("long").alias("threshold"))]
         boundaries = remainders.where(F.col("open") > 0).withColumn("bucket", F.lit(0).cast("long"))
@@ -93,10 +94,8 @@ class SourceMixer:
         )
         # A window over the at most 2 ** BUCKET_BITS buckets of a source.
         through = F.sum("words").over(Window.partitionBy("source_key").orderBy("bucket"))
-        return (
-            histogram.withColumn("open", F.col("open") - (through - F.col("words")))
-            .where((F.col("open") > 0) & (F.col("open") <= F.col("words")))
-        )
+        reached = histogram.withColumn("open", F.col("open") - (through - F.col("words")))
+        return reached.where((F.col("open") > 0) & (F.col("open") <= F.col("words")))
 
 
 def repeating_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:

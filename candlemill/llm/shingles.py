@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.llm.ragged import Ragged, slices
 

@@ -29,7 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = remove_repeated_runs(docs)
     is_unchanged = F.col("lines_removed") == 0
     n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(is_unchanged | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    kept = cleaned.where(is_unchanged | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

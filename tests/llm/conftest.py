@@ -18,7 +18,8 @@ def table(spark):
     def make(rows, extra: str = "", **types: str):
         types = types or {"doc_id": "long", "text": "string"}
         added = {name: name for name in extra.split()}
-        return literal_rows(spark, types | dict.fromkeys(added, "string"), [dict(zip(types, row)) | added for row in rows])
+        named = [dict(zip(types, row)) | added for row in rows]
+        return literal_rows(spark, types | dict.fromkeys(added, "string"), named)
 
     return make
 

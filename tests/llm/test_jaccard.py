@@ -24,8 +24,8 @@ def shingles(text, width):
 
 
 def all_links(texts, width, threshold):
-    sets = [shingles(text, width) for text in texts]
-    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and y)
+    sets = [(number, found) for number, text in enumerate(texts) if (found := shingles(text, width))]
+    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2))
     return [(a, b, float(score)) for a, b, score in scored if score >= Fraction(str(threshold))]
 
 
@@ -64,7 +64,8 @@ def test_no_link_near_the_threshold_is_lost(table, width, threshold):
     links = all_links(texts, width, threshold)
     component = smallest_reachable(range(len(texts)), links)
     join = JaccardJoin(table(enumerate(texts)).repartition(5), width, threshold)
-    assert multiset(join.groups()) == multiset((n, len(shingles(text, width)), component[n]) for n, text in enumerate(texts))
+    groups = [(n, len(shingles(text, width)), component[n]) for n, text in enumerate(texts)]
+    assert multiset(join.groups()) == multiset(groups)
     assert multiset(join.copy_classes()) == multiset((n, texts.index(text)) for n, text in enumerate(texts))
     firsts = {texts.index(text) for text in texts}
     assert multiset(join.pairs()) == multiset(link for link in links if firsts.issuperset(link[:2]))
@@ -95,7 +96,8 @@ def test_odd_rows(table, either_join):
     assert multiset(join.groups()) == multiset((doc_id, *result) for doc_id, _, *result in rows)
     kept = join.deduplicated()
     assert kept.columns == documents.columns
-    assert multiset(kept.select("doc_id", "row")) == multiset((n, "row") for n in [1, 2, 3, 3, 4, 6, 7, 8, 9, 10, 11, None])
+    kept_ids = [1, 2, 3, 3, 4, 6, 7, 8, 9, 10, 11, None]
+    assert multiset(kept.select("doc_id", "row")) == multiset((doc_id, "row") for doc_id in kept_ids)
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(table, monkeypatch):

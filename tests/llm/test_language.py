@@ -32,7 +32,8 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample, sample_d
 def test_held_out_labels_change_no_prediction(spark, snapshots, tmp_path):
     folder = str(snapshots / "sf0.001")
     false_label = F.when(F.expr("crc32(string(doc_id)) % 3 = 1"), "xx").otherwise(F.col("lang"))
-    read_table(spark, folder, "documents").withColumn("lang", false_label).write.parquet(f"{tmp_path}/documents.parquet")
+    relabelled = read_table(spark, folder, "documents").withColumn("lang", false_label)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert multiset(language_id(spark, str(tmp_path))) == multiset(language_id(spark, folder))
 
 
@@ -59,7 +60,7 @@ def test_odd_rows(table):
 def test_with_one_language_or_none(table):
     texts = table(LABELLED[:3:2], **COLUMNS)
     only_english = LanguageModel.fit(table(LABELLED[:1], **COLUMNS)).identify(texts)
-    assert multiset(only_english.select("lang", "lang_pred", "rejected")) == {("en", "en", False): 1, ("ru", "en", True): 1}
+    assert multiset(only_english.drop("text", "score")) == {("en", "en", False): 1, ("ru", "en", True): 1}
     untaught = LanguageModel.fit(table([], **COLUMNS))
     assert multiset(untaught.identify(texts).select("lang_pred", "score", "rejected")) == {("und", 0.0, True): 2}
     assert untaught.identify(table([], **COLUMNS)).collect() == []

@@ -22,7 +22,7 @@ ODD_TEXTS = [
 ]
 LONG_TEXT = " ".join(f"word{number % 9973}," for number in range(500_000))
 # Every odd text, then a very long one, a repeated row, a repeated id and null ids.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (50, LONG_TEXT), (60, "twin row"), (60, "twin row"), (60, "same id"), (None, "no id")]
+ODD_ROWS = [*enumerate(ODD_TEXTS), (50, LONG_TEXT), *[(60, "twin row")] * 2, (60, "same id"), (None, "no id")]
 AWKWARD_CHARACTERS = "ab th'sel 1.\n\t\r  \u0085\x1cé€語▁"
 
 
