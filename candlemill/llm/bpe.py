@@ -34,6 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candlemill.llm.chunks import ChunkMemo, Lexicon, cut_before_words
 from candlemill.llm.frames import ids_and_texts, shuffle_partitions
 from candlemill.llm.ragged import Ragged, runs_of, slices
+from candlemill.llm.vocabulary import read_vocabulary_file
 from candlemill.session import materialize
 
 # The split pattern that the byte-level rank files were built with.
@@ -41,7 +42,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_WORDS = 750_000
 PARCEL_TEXT_BYTES = 2 << 20
 DECODED_IDS_AT_ONCE = 1 << 20
-MAX_RANK_FILE_BYTES = 32 << 20
 
 Ranks = dict[bytes, int]
 
@@ -59,10 +59,8 @@ _PARCEL = pa.schema(
 
 
 def read_ranks(path: str | Path) -> Ranks:
-    """Read a ``.tiktoken`` file: a base64 token and its rank on each line. Its size is checked, as it is broadcast."""
-    if Path(path).stat().st_size > MAX_RANK_FILE_BYTES:
-        raise ValueError(f"{path} has more than {MAX_RANK_FILE_BYTES} bytes")
-    fields = Path(path).read_bytes().split()
+    """Read a ``.tiktoken`` file: a base64 token and its rank on each line."""
+    fields = read_vocabulary_file(path).split()
     ranks = {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError(f"{path} is not byte-level: it lacks a token for some byte")

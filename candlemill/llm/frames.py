@@ -46,7 +46,7 @@ def lookup_side(stored: DataFrame) -> DataFrame:
 def with_total_before(rows: DataFrame, order: list[Column], amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows that come earlier in ``order``, which must have no ties.
 
-    Each range of the order is summed by its own task. Only one total per range reaches the Spark driver.
+    Each range of the order is summed by its own task. Only one total per range is collected.
     """
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
     totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())

@@ -34,7 +34,7 @@ class LanguageModel:
         """Learn from ``text`` and ``lang`` of at most ``sample_size`` distinct texts per language, chosen by hash.
 
         Rows with a null ``lang`` or without a letter are skipped, and copies count once. At most MAX_LANGUAGES times
-        ``dictionary_chars`` characters reach the Spark driver and are broadcast later; more languages are an error.
+        ``dictionary_chars`` characters are collected and later broadcast; more languages are an error.
         """
         texts = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
         texts = texts.where(F.col("lang").isNotNull() & _has_letter()).withColumn("draw", F.xxhash64("text"))

@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from candlemill.llm.chunks import ChunkMemo, cut_before_spaces
 from candlemill.llm.frames import ids_and_texts
 from candlemill.llm.ragged import Ragged, slices
+from candlemill.llm.vocabulary import read_vocabulary_file
 
 # How a SentencePiece vocabulary writes a space, and how far below its worst piece an unknown character scores.
 SPACE_MARK = "▁"
@@ -89,7 +90,7 @@ def count_tokens(documents: DataFrame, model_path: str | Path) -> DataFrame:
     A null or empty ``text`` counts 0. Rows with a null or repeated ``doc_id`` each get their own result.
     Other columns are ignored.
     """
-    model = documents.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    model = documents.sparkSession.sparkContext.broadcast(read_vocabulary_file(model_path))
     return ids_and_texts(documents).mapInArrow(partial(_count_batches, model_file=model), "doc_id long, n_tokens long")
 
 

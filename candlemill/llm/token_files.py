@@ -40,6 +40,7 @@ from candlemill.llm import varbyte
 from candlemill.llm.chunks import ChunkMemo, cut_before_words
 from candlemill.llm.frames import ids_and_texts, shuffle_partitions, with_total_before
 from candlemill.llm.ragged import Ragged, slices
+from candlemill.llm.vocabulary import read_vocabulary_file
 from candlemill.session import materialize
 
 FRAME_BYTES = 1 << 19
@@ -58,7 +59,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str | Path, end_id: int) -> D
     ``end_id`` closes every document, and is all that a null or empty ``text`` has. Strings of special tokens are
     ordinary text. Rows with a null or repeated ``doc_id`` each get their own result. Other columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition = read_vocabulary_file(tokenizer_path).decode()
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -74,7 +75,7 @@ def write_token_files(tokens: DataFrame, folder: str, shards: int | None = None)
 
     Null ``ids`` are stored as none. A null ``doc_id`` comes first; rows that repeat one are all kept, in the order of
     their coded bytes. There are at most ``shards`` files, by default ``spark.sql.shuffle.partitions``.
-    Ids must be below MAX_VOCABULARY, since the Spark driver ranks them; equally frequent ones rank by id.
+    Ids must be below MAX_VOCABULARY, since their counts are collected; equally frequent ones rank by id.
     """
     spark = tokens.sparkSession
     if files.exists(spark, folder):
