@@ -28,7 +28,7 @@ def around_days_of(rows: DataFrame) -> Column:
     return _covering([day for (day,) in rows.select(F.unix_date("date")).distinct().collect()])
 
 
-def on_ticker_days_of(read_since: Callable[[date], DataFrame], batch: DataFrame) -> DataFrame:
+def on_ticker_days_of(read_since: Callable[[date | None], DataFrame], batch: DataFrame) -> DataFrame:
     """The stored rows of exactly the batch's ticker days. ``read_since`` reads the stored rows from a day on.
 
     The ticker days are broadcast if they measure small enough, and otherwise joined by a shuffle.
@@ -36,7 +36,8 @@ def on_ticker_days_of(read_since: Callable[[date], DataFrame], batch: DataFrame)
     ticker_days = batch.select(*DAILY_KEY).distinct()
     row_bytes = F.octet_length("ticker") + ROW_OVERHEAD_BYTES
     bytes_per_day = dict(ticker_days.groupBy(F.unix_date("date")).agg(F.sum(row_bytes)).collect())
-    nearby = read_since(EPOCH + timedelta(min(bytes_per_day, default=0))).where(_covering(list(bytes_per_day)))
+    first = min(bytes_per_day, default=0)
+    nearby = read_since(EPOCH + timedelta(first) if first > 0 else None).where(_covering(list(bytes_per_day)))
     if sum(bytes_per_day.values()) <= MAX_BROADCAST_BYTES:
         ticker_days = F.broadcast(ticker_days)
     return nearby.join(ticker_days, list(DAILY_KEY), "left_semi")

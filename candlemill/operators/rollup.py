@@ -63,7 +63,7 @@ def days_not_stored(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return without_stored_keys(hourly.select(*DAILY_KEY).distinct(), daily, DAILY_KEY)
 
 
-def bars_of_days(read_hourly_since: Callable[[date], DataFrame], days: DataFrame) -> DataFrame:
+def bars_of_days(read_hourly_since: Callable[[date | None], DataFrame], days: DataFrame) -> DataFrame:
     """Daily bars for some ticker days. Only their intraday rows reach the shuffles of the roll-up."""
     return utc_days(first_bars(on_ticker_days_of(read_hourly_since, days))).drop("n_bars")
 
