@@ -1,8 +1,9 @@
-"""The jobs to schedule every trading day: the ingest flow, then the refresh of clean tables and features."""
+"""The jobs to schedule every trading day: the ingest flow, the refresh of the features, or the whole routine."""
 
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,45 @@ from candlemill.plans.daily_bars import append_daily_from_hourly
 from candlemill.plans.derived import origin_notes
 from candlemill.plans.ingest import ingest_hourly_recent
 from candlemill.plans.loading import intraday_spans
+from candlemill.plans.modelling import train_trial_forests
+from candlemill.plans.monitoring import health_check
+from candlemill.plans.scoring import latest_forecast
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.run_documents import as_documents, stage_rows
 from candlemill.workspace import Data, Workspace
 
 
+def daily_forecast_run(spark: SparkSession, data: Data) -> DataFrame:
+    """Do the whole daily routine: load today's bars, refresh the features, forecast, and check health.
+
+    The forecasts come from the saved models; nothing is retrained. A ticker that fails the refresh is still forecast
+    and checked. Every step can be repeated, so a stopped run is simply run again. Returns a row for each ticker of the
+    daily table.
+    """
+    workspace = Workspace.of(spark, data)
+    horizons = workspace.settings.training.horizons
+    if workspace.is_trial:
+        train_trial_forests(workspace, horizons)
+        workspace = replace(workspace, is_trial=False)
+    loads = daily_ingest_flow(spark, workspace)
+    stages = refresh_run(spark, workspace)
+    forecasts = latest_forecast(spark, workspace)
+    health = health_check(spark, workspace)
+
+    returns = [
+        F.max(F.when(F.col("horizon") == horizon.label, F.col("pred_return"))).alias(f"{horizon.name}_pred")
+        for horizon in horizons
+    ]
+    parts = [
+        workspace.read(RAW_DAILY).select("ticker", F.lit(True).alias("has_days")).distinct(),
+        loads.select("ticker", "hourly_added", "daily_added"),
+        stages.groupBy("ticker").agg(F.bool_and(F.col("status") == "success").alias("refreshed")),
+        forecasts.groupBy("ticker", "feature_date", "close").agg(*returns),
+        health.select("ticker", "features_stale", "data_quality_score", "warning_alerts", "critical_alerts"),
+    ]
+    return side_by_side(parts, ["ticker"]).where("has_days").drop("has_days").fillna(0, ["hourly_added", "daily_added"])
+
+
 def daily_ingest_flow(spark: SparkSession, data: Data, *, check_days_back: int = 1) -> DataFrame:
     """Load today's intraday bars, extend the daily table from them, and check the recent intraday rows.
 

@@ -5,15 +5,16 @@ from dataclasses import replace
 import pytest
 
 from candlemill import Settings
-from candlemill.catalog import FEATURES, RETRAIN_LEDGER, RUN_DOCUMENTS
+from candlemill.catalog import FEATURES, HEALTH_REPORTS, RETRAIN_LEDGER, RUN_DOCUMENTS
 from candlemill.errors import MissingModelError, MissingTableError
 from candlemill.plans import daily_run, modelling
 from candlemill.plans.forecast_reports import drift_score
 from candlemill.plans.monitoring import model_staleness, run_history, run_stage_ledger
+from candlemill.plans.training import train_long, train_short
 from candlemill.plans.upkeep import list_model_versions, roll_back_models
 from candlemill.plans.weekly_run import weekly_retrain
 from tests.comparing import assert_same_rows
-from tests.rows import NOW, history, hourly, values
+from tests.rows import NOW, daily, history, hourly, landed, values, version
 
 RUN_ID = "20260320_220000"
 
@@ -71,6 +72,32 @@ def test_a_refresh_without_prices_is_recorded_for_all_tickers(spark, workspace_w
     assert values(run_stage_ledger(spark, workspace), "ticker", "status") == [("*", "failed")]
 
 
+def test_the_daily_routine_forecasts_from_todays_bars_and_can_be_run_again(spark, workspace_with, monkeypatch):
+    workspace = workspace_with(
+        Settings.from_json('{"training": {"trees": 3, "max_depth": 2}}'),
+        raw_daily_prices=[*history("A", 139, "2026-03-19"), *history("B", 14), daily("NULL", "2026-03-20", None)],
+        landed_hourly_bars=[landed(1, "A", "2026-03-20 10:00:00", 7.0), landed(2, "NEW", "2026-03-20 10:00:00", 8.0)],
+        model_versions=[version(1, "NO PRICES", NOW)],
+        prediction_log=[],
+    )
+    train_short(spark, workspace)
+    train_long(spark, workspace)
+    monkeypatch.setattr(modelling, "train_forest", break_down)
+    first = daily_run.daily_forecast_run(spark, workspace)
+    scored = first.selectExpr("*", "abs(short_pred) <= 0.5 AND abs(long_pred) <= 1").drop("short_pred", "long_pred")
+    expected = [
+        ("A", 1, 1, True, NOW.date(), 7.0, False, 0.7 * 95 + 30, 0, 1, True),
+        ("B", 0, 0, False, NOW.date(), history("B", 14)[-1]["close"], False, 0.7 * 50 + 30, 0, 1, True),
+        ("NEW", 1, 1, False, NOW.date(), 8.0, False, 30.0, 1, 1, None),
+        ("NULL", 0, 0, False, None, None, True, 0.0, 2, 1, None),
+    ]
+    assert_same_rows(scored, expected)
+
+    again = daily_run.daily_forecast_run(spark, workspace)
+    assert_same_rows(again, [(row.ticker, 0, 0, *row[3:]) for row in first.collect()])
+    assert workspace.read(FEATURES).count() == 140 and workspace.read(HEALTH_REPORTS).count() == 2 * 5
+
+
 def test_weekly_runs_version_their_models_and_survive_a_failure(spark, workspace, monkeypatch):
     first = weekly_retrain(spark, workspace)
     assert values(first, "stage_no", "stage", "n_rows", "n_tickers") == [
