@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.chunks import ChunkMemo, Lexicon, cut_before_words
-from candlemill.llm.frames import ids_and_texts, shuffle_partitions
+from candlemill.llm.frames import ids_and_texts, limit_arrow_batches, shuffle_partitions
 from candlemill.llm.ragged import Ragged, runs_of, slices
 from candlemill.llm.vocabulary import read_vocabulary_file
 from candlemill.session import materialize
@@ -135,6 +135,7 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
 def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> DataFrame:
     """Block by block, the parcels with the ids of its words and then those with its positions."""
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     buckets = shuffle_partitions(spark)
     schema = from_arrow_schema(_PARCEL)
     explode = partial(_explode_words, buckets=buckets, block_words=block_words)

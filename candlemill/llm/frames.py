@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from candlemill.session import materialize
 
 BROADCAST_ROWS = 500_000
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size itself.
+
+    At Spark's default of 64 MB, the buffers on both sides take several hundred megabytes outside an executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def readable(column: str) -> Column:
     """A text as tasks can decode it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.components import connected_components
-from candlemill.llm.frames import document_identity, ids_and_texts, lookup_side, text_key
+from candlemill.llm.frames import document_identity, ids_and_texts, limit_arrow_batches, lookup_side, text_key
 from candlemill.llm.ragged import slices
 from candlemill.llm.shingles import HASH_BITS, count_singletons, measure_sets, shingle_sets
 from candlemill.session import materialize
@@ -42,6 +42,7 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, width: int = 5, threshold: float = 0.8) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+        limit_arrow_batches(documents.sparkSession)
         self._documents = documents
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         texts = ids_and_texts(documents).withColumn("text_key", text_key())

@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import lookup_side, readable
+from candlemill.llm.frames import limit_arrow_batches, lookup_side, readable
 from candlemill.session import materialize
 
 UNDETERMINED = "und"
@@ -69,6 +69,7 @@ class LanguageModel:
         A null text, one without a letter, or any text if no language is known, is ``und``, scores 0 and is rejected.
         All other columns are kept, but those with the names of the three new ones are replaced.
         """
+        limit_arrow_batches(documents.sparkSession)
         dictionaries = documents.sparkSession.sparkContext.broadcast(self.dictionaries)
 
         @F.arrow_udf("lang_pred string, score double")

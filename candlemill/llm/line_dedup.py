@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.llm.frames import document_identity, lookup_side, readable
+from candlemill.llm.frames import document_identity, limit_arrow_batches, lookup_side, readable
 from candlemill.llm.ragged import slices
 from candlemill.session import materialize
 
@@ -51,6 +51,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(document_identity().alias("identity"), readable("text").alias("text"))
     winnow = partial(_fingerprint_batches, min_lines=min_lines, min_words=min_words)
     fingerprints = materialize(texts.mapInArrow(winnow, from_arrow_schema(_FINGERPRINT)), "fingerprints")
@@ -134,7 +135,8 @@ def _later_windows(extensions: DataFrame) -> DataFrame:
 
 def _without_windows(text: Column, windows: Column) -> Column:
     """The text that is left and the number of lines removed; both are null without windows."""
-    cut = F.arrow_udf(_cut_texts, "text string, lines_removed long")
+    # Marked so that a filter on the result does not get a copy of the call, and with it a second Python worker.
+    cut = F.arrow_udf(_cut_texts, "text string, lines_removed long").asNondeterministic()
     return cut(F.when(windows.isNotNull(), F.make_valid_utf8(text)), windows)
 
 
