@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.components import connected_components
 from candlemill.llm.frames import document_identity, ids_and_texts, limit_arrow_batches, lookup_side, text_key
 from candlemill.llm.ragged import slices
-from candlemill.llm.shingles import HASH_BITS, count_singletons, measure_sets, shingle_sets
+from candlemill.llm.shingles import BATCH_TEXT_BYTES, HASH_BITS, count_singletons, measure_sets, shingle_sets
 from candlemill.session import materialize
 
 SUFFIX_FILTER_DEPTH = 2
@@ -222,7 +222,7 @@ def _ordered_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _hash_distinct_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", BATCH_TEXT_BYTES):
         batch = batch.take(np.unique(batch["text_key"].dictionary_encode().indices, return_index=True)[1])
         shingles = shingle_sets(batch["text"], width).to_lists(pa.int64())
         yield pa.record_batch({"text_key": batch["text_key"], "shingles": shingles})

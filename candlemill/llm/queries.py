@@ -89,10 +89,12 @@ def standard_mix(mixer: SourceMixer) -> DataFrame:
     return mixer.plan(repeating_weights(mixer.sources, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
-def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def round_trip_digests(
+    documents: DataFrame, tokenizer_dir: str | None = None, block_words: int = bpe.BLOCK_WORDS
+) -> DataFrame:
     """Encode and decode: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``token_ids``."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.encode_and_decode(documents, ranks).select(
+    return bpe.encode_and_decode(documents, ranks, block_words).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

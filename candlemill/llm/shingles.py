@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from candlemill.llm.ragged import Ragged, slices
 
 HASH_BITS = 56
-BUCKET_SHINGLES = 3_000_000
+BATCH_TEXT_BYTES = 1 << 20
+BUCKET_SHINGLES = 1_000_000
 MIN_BUCKETS = 64
 
 _IS_WORD_BYTE = np.ones(256, bool)
@@ -96,7 +97,7 @@ def _ascending_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _named_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", BATCH_TEXT_BYTES):
         for start in range(0, len(part), _MANY_SEATS):
             batch = part.slice(start, _MANY_SEATS)
             yield xxhash.xxh3_128_hexdigest(Ragged.of_binary(batch["text_key"]).values), batch

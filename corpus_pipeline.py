@@ -13,6 +13,8 @@ from candlemill.llm.queries import read_table, round_trip_digests, standard_mix
 from candlemill.session import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# By the last stage the executors' JVMs are at their largest. Small blocks shuffle more words but spare Python memory.
+BPE_BLOCK_WORDS = 100_000
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's byte-level BPE ``token_ids``, with their count and the digests of a round trip."""
-    return round_trip_digests(docs)
+    return round_trip_digests(docs, block_words=BPE_BLOCK_WORDS)
 
 
 STAGES = [
