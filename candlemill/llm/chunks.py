@@ -34,20 +34,33 @@ def cut_before_words(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
     The byte-level split pattern never matches across these places.
     """
     data = texts.values
-    continues_solid = np.append(_STARTS_SOLID[data], False)
-    continues_solid[texts.offsets] = False
-    is_start = ((data == _SPACE) | (data == _LINE_FEED)) & continues_solid[1:]
+    is_start = _leads_word(texts)
     stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     is_start[stops] = _IS_LETTER[data[stops - 1]]
     return cut_at(texts, is_start)
 
 
+def strung_together(chunks: Ragged, most: int) -> list[str]:
+    """Join up to ``most`` chunks into each text, but only at places where ``cut_before_words`` would cut again."""
+    starts_text = ~_leads_word(chunks)[chunks.offsets[:-1]]
+    starts_text[::most] = True
+    return [text.decode() for text in chunks.merged(np.flatnonzero(np.append(starts_text, True))).to_bytes()]
+
+
 def cut_before_spaces(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut before every run of spaces."""
     is_space = texts.values == _SPACE
     return cut_at(texts, is_space & ~np.roll(is_space, 1))
 
 
+def _leads_word(texts: Ragged) -> np.ndarray:
+    """Marks each space or line feed that stands right before a solid character of the same text."""
+    data = texts.values
+    continues_solid = np.append(_STARTS_SOLID[data], False)
+    continues_solid[texts.offsets] = False
+    return ((data == _SPACE) | (data == _LINE_FEED)) & continues_solid[1:]
+
+
 class Lexicon:
     """Numbers words from 0 in the order of their first appearance."""
 

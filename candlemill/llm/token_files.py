@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -37,7 +38,7 @@ from tokenizers import Tokenizer
 
 from candlemill import files
 from candlemill.llm import varbyte
-from candlemill.llm.chunks import ChunkMemo, cut_before_words
+from candlemill.llm.chunks import ChunkMemo, cut_before_words, strung_together
 from candlemill.llm.frames import ids_and_texts, shuffle_partitions, with_total_before
 from candlemill.llm.ragged import Ragged, slices
 from candlemill.llm.vocabulary import read_vocabulary_file
@@ -48,7 +49,8 @@ MAX_VOCABULARY = 1 << 21
 
 _RANK_FILE = "ids_by_rank.u32"
 _HEADER_FIELDS = 4
-_CHUNKS_PER_CALL = 512
+# The tokenizer is quickest on texts of a few hundred bytes.
+_CHUNKS_PER_CALL = 32
 _CODED = "shard int, doc_id long, n_tokens long, control binary, data binary"
 _FRAMES = "file string, offset long, size long, first_doc_id long, n_tokens long"
 
@@ -128,11 +130,12 @@ def _tokenize_batches(
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
 
     def encode_chunks(chunks: list[str]) -> Ragged:
-        calls = ([chunks[at : at + _CHUNKS_PER_CALL]] for at in range(0, len(chunks), _CHUNKS_PER_CALL))
-        encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encode(call)[0].ids for call in calls), np.uint32)
-        chunk_ends = np.cumsum([0, *(len(chunk.encode()) for chunk in chunks)])
-        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), chunk_ends, side="right"))
+        spelled = Ragged.of_binary(pa.array(chunks, pa.string()))
+        ids = array("I")
+        for text in strung_together(spelled, _CHUNKS_PER_CALL):
+            ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.asarray(ids, np.uint32)
+        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), spelled.offsets, side="right"))
 
     ids_of = ChunkMemo(encode_chunks)
     for documents in slices(batches, "text"):

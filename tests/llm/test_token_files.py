@@ -4,16 +4,19 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm import varbyte
+from candlemill.llm.chunks import strung_together
 from candlemill.llm.queries import token_file_round_trip, tokenizer_file
 from candlemill.llm.ragged import Ragged
 from candlemill.llm.token_files import read_token_files, tokenize, write_token_files
-from tests.llm.texts import ODD_ROWS, multiset
+from tests.llm.texts import AWKWARD_CHARACTERS, ODD_ROWS, multiset
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +73,20 @@ def test_a_tokenizer_that_is_not_byte_level_is_refused(table):
         tokenize(table([]), tokenizer_file("word_bpe_49k.json"), 0)
 
 
+@given(st.lists(st.text(AWKWARD_CHARACTERS, min_size=1, max_size=4), max_size=8), st.integers(1, 5))
+@settings(max_examples=1000, deadline=None)
+def test_stringing_chunks_together_changes_no_pre_token(chunks, most):
+    def pre_tokens(texts):
+        return [word for text in texts for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+    assert pre_tokens(strung_together(Ragged.of_binary(pa.array(chunks, pa.string())), most)) == pre_tokens(chunks)
+
+
+def test_chunks_are_strung_together_only_before_a_word():
+    chunks = Ragged.of_binary(pa.array([" a", "\nb", "c", " d", " e", " ", " f"]))
+    assert strung_together(chunks, most=4) == [" a\nb", "c d", " e", "  f"]
+
+
 def test_widths_go_to_the_control_bytes():
     control, data = varbyte.encode(Ragged.of_lists([[255, 256, 65_536, 2**32 - 1]]))
     assert control.values.tolist() == [0b11_10_01_00]
