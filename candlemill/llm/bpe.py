@@ -4,6 +4,7 @@
    number is the word's *slot*, and the block notes which slot stands at each position of each document. So a word
    leaves a block once, even if it makes up a third of the corpus.
 2. The blocks' words are shuffled by their hash. All occurrences of a word meet in one bucket, which encodes it once.
+   The number of buckets grows with the corpus's vocabulary, so that each holds a bounded number of words.
 3. The ids are joined back to the blocks, which reassemble every document by position.
 
 A Spark row per word would be several times the word's size, so words and positions travel in compressed *parcels*.
@@ -13,8 +14,8 @@ from __future__ import annotations
 
 import base64
 import heapq
+import math
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -40,18 +42,23 @@ from candlemill.session import materialize
 # The split pattern that the byte-level rank files were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 750_000
+BUCKET_WORDS = 500_000
+# One word in this many, chosen by hash, is a *probe*. The distinct probes tell the size of the vocabulary.
+WORDS_PER_PROBE = 256
 PARCEL_TEXT_BYTES = 2 << 20
 DECODED_IDS_AT_ONCE = 1 << 20
 
 Ranks = dict[bytes, int]
 
-# With a bucket, a parcel's rows are the words or the ids of ``slots``; without one, the positions of ``doc_ids``.
+# A parcel's rows are the positions of ``doc_ids``; or, with ``probes``, all words of a block in the order of their
+# slots; or, with a ``bucket``, the words or the ids of ``slots``.
 _PARCEL = pa.schema(
     {
         "block": pa.string(),
         "bucket": pa.int32(),
         "slots": pa.list_(pa.binary()),
         "doc_ids": pa.list_(pa.int64()),
+        "probes": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.binary()),
         "values": pa.list_(pa.binary()),
     }
@@ -71,8 +78,8 @@ def encode(documents: DataFrame, ranks: Ranks, block_words: int = BLOCK_WORDS) -
     """``doc_id`` and ``ids`` for every row of ``documents``, as tiktoken's ``encode_ordinary`` gives them.
 
     A null or empty ``text`` has no ids. Rows with a null or repeated ``doc_id`` each get their own result.
-    Other columns are ignored. A block ends once it has ``block_words`` distinct words, which bounds a task's
-    memory; a bucket holds the distinct words of the corpus divided by ``spark.sql.shuffle.partitions``.
+    Other columns are ignored. A task's memory is bounded at any corpus size: a block ends once it has
+    ``block_words`` distinct words, and a bucket holds at most about BUCKET_WORDS.
     """
     return _encoded_blocks(documents, ranks, block_words).mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
@@ -136,23 +143,29 @@ def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> Dat
     """Block by block, the parcels with the ids of its words and then those with its positions."""
     spark = documents.sparkSession
     limit_arrow_batches(spark)
-    buckets = shuffle_partitions(spark)
     schema = from_arrow_schema(_PARCEL)
-    explode = partial(_explode_words, buckets=buckets, block_words=block_words)
+    explode = partial(_explode_words, block_words=block_words)
     # Written down because slots depend on the order of rows, which a task that is run again need not repeat.
     parcels = materialize(ids_and_texts(documents).mapInArrow(explode, schema), "words")
+    buckets = _buckets_for(parcels)
     word_ids = (
-        parcels.where(F.col("bucket").isNotNull())
+        parcels.where(F.col("probes").isNotNull())
+        .mapInArrow(partial(_deal_words, buckets=buckets), schema)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_encode_distinct_words, ranks=spark.sparkContext.broadcast(ranks)), schema)
     )
     return (
-        word_ids.unionByName(parcels.where(F.col("bucket").isNull()))
+        word_ids.unionByName(parcels.where(F.col("doc_ids").isNotNull()))
         .repartition("block")
         .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
     )
 
 
+def _buckets_for(parcels: DataFrame) -> int:
+    probes = parcels.select(F.explode("probes").alias("probe")).agg(F.approx_count_distinct("probe")).first()[0]
+    return max(shuffle_partitions(parcels.sparkSession), math.ceil(probes * WORDS_PER_PROBE / BUCKET_WORDS))
+
+
 class _Block:
     """Documents that share one numbering of their words."""
 
@@ -167,14 +180,14 @@ class _Block:
         positions = self._slots_of(chunks).merged(first_chunks)
         return {"block": self.name, "doc_ids": documents["doc_id"].to_pylist()} | _packed(positions)
 
-    def word_parcels(self, buckets: int) -> Iterator[dict]:
-        words = pa.array(list(self.lexicon), pa.binary())
-        bucket_of = np.fromiter(map(zlib.crc32, map(str.encode, self.lexicon)), np.int64) % buckets
-        by_bucket = Ragged.of_lengths(np.argsort(bucket_of, kind="stable"), np.bincount(bucket_of))
-        for bucket, slots in enumerate(by_bucket):
-            if len(slots):
-                address = {"block": self.name, "bucket": bucket, "slots": _compressed(np.diff(slots, prepend=0))}
-                yield address | _packed(Ragged.of_binary(words.take(slots)))
+    def word_parcel(self) -> dict:
+        words = Ragged.of_binary(pa.array(list(self.lexicon), pa.binary()))
+        hashes = _hashes(map(str.encode, self.lexicon))
+        return {"block": self.name, "probes": hashes[hashes % WORDS_PER_PROBE == 0]} | _packed(words)
+
+
+def _hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
 
 
 def _split_chunks(chunks: list[str], lexicon: Lexicon) -> Ragged:
@@ -185,20 +198,33 @@ def _split_chunks(chunks: list[str], lexicon: Lexicon) -> Ragged:
     return Ragged(lexicon.number(words), np.array(offsets))
 
 
-def _explode_words(batches: Iterable[pa.RecordBatch], buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
+def _explode_words(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     block = _Block()
     for documents in slices(batches, "text", PARCEL_TEXT_BYTES):
         yield _batch_of([block.add(documents)])
         if len(block.lexicon) >= block_words:
-            yield _batch_of(block.word_parcels(buckets))
+            yield _batch_of([block.word_parcel()])
             block = _Block()
-    yield _batch_of(block.word_parcels(buckets))
+    yield _batch_of([block.word_parcel()])
+
+
+def _deal_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for parcel in _parcels_in(batches):
+        words = _words_in(parcel)
+        bucket_of, spellings = _hashes(words.to_bytes()) % buckets, words.to_binary()
+        by_bucket = Ragged.of_lengths(np.argsort(bucket_of, kind="stable"), np.bincount(bucket_of))
+        yield _batch_of(
+            {"block": parcel["block"], "bucket": bucket, "slots": _compressed(np.diff(slots, prepend=0))}
+            | _packed(Ragged.of_binary(spellings.take(slots)))
+            for bucket, slots in enumerate(by_bucket)
+            if len(slots)
+        )
 
 
 def _encode_distinct_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     ids_of: dict[bytes, bytes] = {}
     for parcel in _parcels_in(batches):
-        words = _words_in(parcel)
+        words = _words_in(parcel).to_bytes()
         fresh = [word for word in words if word not in ids_of]
         fresh_ids = Ragged.of_lists(list(map(partial(encode_word, ranks=ranks.value), fresh)))
         ids_of.update(zip(fresh, fresh_ids.to_bytes()))
@@ -244,9 +270,9 @@ def _packed(rows: Ragged) -> dict:
     return {"lengths": _compressed(rows.lengths), "values": values}
 
 
-def _words_in(parcel: dict) -> list[bytes]:
+def _words_in(parcel: dict) -> Ragged:
     letters = np.frombuffer(zstandard.decompress(parcel["values"][0]), np.uint8)
-    return Ragged.of_lengths(letters, _decompressed(parcel["lengths"])).to_bytes()
+    return Ragged.of_lengths(letters, _decompressed(parcel["lengths"]))
 
 
 def _numbers_in(parcel: dict) -> Ragged:
@@ -254,7 +280,7 @@ def _numbers_in(parcel: dict) -> Ragged:
 
 
 def _squeezed(data: np.ndarray) -> list[bytes]:
-    return [zstandard.compress(data.tobytes(), 1)]
+    return [zstandard.compress(data.tobytes(), 6)]
 
 
 def _compressed(numbers: np.ndarray) -> list[bytes]:

@@ -46,6 +46,17 @@ def test_odd_rows_round_trip(table, name, block_words):
     assert multiset(decoded) == multiset((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
 
 
+def test_buckets_grow_with_the_distinct_words_but_not_with_their_copies(table, ranks, monkeypatch):
+    chosen, choose = [], bpe._buckets_for
+    monkeypatch.setattr(bpe, "BUCKET_WORDS", 1000)
+    monkeypatch.setattr(bpe, "_buckets_for", lambda parcels: chosen.append(choose(parcels)) or chosen[-1])
+    text = " ".join(map(str, range(30_000)))
+    encoded = bpe.encode(table((doc_id, text) for doc_id in range(4)).repartitionByRange(4, "doc_id"), ranks)
+    ids = encoder_for(ranks)(text)
+    assert multiset(encoded) == multiset((doc_id, ids) for doc_id in range(4))
+    assert chosen == [pytest.approx(30, rel=0.3)]
+
+
 def test_decoding_keeps_other_columns_and_marks_unknown_ids(table, ranks):
     rows = [(None,), ([],), ([ranks[b"a"], None, 10**7, -1],)]
     decoded = bpe.decode(table(rows, extra="row id token position bytes decoded", ids="array<int>"), ranks)
