@@ -51,9 +51,10 @@ DECODED_IDS_AT_ONCE = 1 << 20
 Ranks = dict[bytes, int]
 
 # A parcel's rows are the positions of ``doc_ids``; or, with ``probes``, all words of a block in the order of their
-# slots; or, with a ``bucket``, the words or the ids of ``slots``.
+# slots; or, with a ``bucket``, the words or the ids of ``slots``. ``home`` is the input partition of its block.
 _PARCEL = pa.schema(
     {
+        "home": pa.int32(),
         "block": pa.string(),
         "bucket": pa.int32(),
         "slots": pa.list_(pa.binary()),
@@ -144,10 +145,12 @@ def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> Dat
     spark = documents.sparkSession
     limit_arrow_batches(spark)
     schema = from_arrow_schema(_PARCEL)
-    explode = partial(_explode_words, block_words=block_words)
+    exploded = ids_and_texts(documents).mapInArrow(partial(_explode_words, block_words=block_words), schema)
     # Written down because slots depend on the order of rows, which a task that is run again need not repeat.
-    parcels = materialize(ids_and_texts(documents).mapInArrow(explode, schema), "words")
+    parcels = materialize(exploded.withColumn("home", F.spark_partition_id()), "words")
     buckets = _buckets_for(parcels)
+    # Blocks are few and large, so hashing them would pile several into one task. They go back as they came instead.
+    homes = (parcels.agg(F.max("home")).first()[0] or 0) + 1
     word_ids = (
         parcels.where(F.col("probes").isNotNull())
         .mapInArrow(partial(_deal_words, buckets=buckets), schema)
@@ -156,7 +159,7 @@ def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> Dat
     )
     return (
         word_ids.unionByName(parcels.where(F.col("doc_ids").isNotNull()))
-        .repartition("block")
+        .repartitionById(homes, "home")
         .sortWithinPartitions("block", F.col("bucket").asc_nulls_last())
     )
 
@@ -214,7 +217,8 @@ def _deal_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.
         bucket_of, spellings = _hashes(words.to_bytes()) % buckets, words.to_binary()
         by_bucket = Ragged.of_lengths(np.argsort(bucket_of, kind="stable"), np.bincount(bucket_of))
         yield _batch_of(
-            {"block": parcel["block"], "bucket": bucket, "slots": _compressed(np.diff(slots, prepend=0))}
+            parcel
+            | {"probes": None, "bucket": bucket, "slots": _compressed(np.diff(slots, prepend=0))}
             | _packed(Ragged.of_binary(spellings.take(slots)))
             for bucket, slots in enumerate(by_bucket)
             if len(slots)

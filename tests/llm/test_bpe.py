@@ -57,6 +57,12 @@ def test_buckets_grow_with_the_distinct_words_but_not_with_their_copies(table, r
     assert chosen == [pytest.approx(30, rel=0.3)]
 
 
+def test_each_input_partition_is_reassembled_by_a_task_of_its_own(spark, ranks):
+    documents = spark.range(0, 24, numPartitions=12).select(F.col("id").alias("doc_id"), F.lit("a word").alias("text"))
+    placed = bpe.encode(documents, ranks).select("doc_id", F.spark_partition_id())
+    assert multiset(placed) == multiset((doc_id, doc_id // 2) for doc_id in range(24))
+
+
 def test_decoding_keeps_other_columns_and_marks_unknown_ids(table, ranks):
     rows = [(None,), ([],), ([ranks[b"a"], None, 10**7, -1],)]
     decoded = bpe.decode(table(rows, extra="row id token position bytes decoded", ids="array<int>"), ranks)
