@@ -38,13 +38,9 @@ class LanguageModel:
         """
         texts = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
         texts = texts.where(F.col("lang").isNotNull() & _has_letter()).withColumn("draw", F.xxhash64("text"))
-        per_language = Window.partitionBy("lang")
-        # Spark cuts a rank of up to 1,000 within every input partition too, so a hot language arrives small.
-        drawn = texts.select("lang", "draw").distinct().withColumn("n", F.rank().over(per_language.orderBy("draw")))
-        sample = materialize(drawn.where(F.col("n") <= sample_size), "sample")
-        if sample.where(F.col("n") == 1).count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+        sample = _lowest_draws(texts, sample_size)
 
+        per_language = Window.partitionBy("lang")
         words = F.regexp_extract_all(F.lower("text"), F.lit(f"[{_LETTERS}]{{1,{MAX_WORD_CHARS}}}"), 0)
         chars_so_far = F.sum(F.length("word") + 1).over(per_language.orderBy(F.desc("count"), F.xxhash64("word")))
         vocabulary = (
@@ -112,6 +108,19 @@ class CompressionJudge:
         return language, max(0.0, 1 - best / runner_up)
 
 
+def _lowest_draws(texts: DataFrame, sample_size: int) -> DataFrame:
+    """Each ``lang`` with its ``sample_size`` lowest distinct values of the hash ``draw``."""
+    draws = materialize(texts.select("lang", "draw").distinct(), "draws")
+    languages = materialize(draws.groupBy("lang").count(), "languages")
+    if languages.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    # Hashes are uniform, so a value tells its rank closely enough to rule out all but a few before they are sorted.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    contenders = draws.join(F.broadcast(languages), "lang").where(expected_rank <= 2 * sample_size + 100)
+    ranked = contenders.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy("draw")))
+    return materialize(ranked.where(F.col("rank") <= sample_size).select("lang", "draw"), "sample")
+
+
 def _has_letter() -> Column:
     return readable("text").rlike(r"\p{L}")
 

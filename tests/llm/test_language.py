@@ -1,11 +1,12 @@
 """Language identification: accuracy on held-out documents, and what is rejected."""
 
 import zlib
+from itertools import groupby, islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm.language import LanguageModel
+from candlemill.llm.language import LanguageModel, _lowest_draws
 from candlemill.llm.queries import language_id, read_table
 from tests.llm.texts import multiset
 
@@ -66,6 +67,15 @@ def test_with_one_language_or_none(table):
     assert untaught.identify(table([], **COLUMNS)).collect() == []
 
 
+@pytest.mark.parametrize("sample_size", [1, 1500])
+def test_the_sample_is_the_lowest_hashes_of_a_hot_language_and_of_a_rare_one(spark, sample_size):
+    lang = F.when(F.col("id") < 3, "rare").otherwise("hot")
+    texts = spark.range(30_000).select(lang.alias("lang"), F.xxhash64("id").alias("draw"))
+    by_language = groupby(sorted(texts.collect()), lambda row: row.lang)
+    lowest = [row for _, rows in by_language for row in islice(rows, sample_size)]
+    assert multiset(_lowest_draws(texts.union(texts), sample_size)) == multiset(lowest)
+
+
 def test_the_model_is_bounded(table):
     model = LanguageModel.fit(table([(word, "en") for word in ("one", "two", "six", "ten")], **COLUMNS), sample_size=2)
     assert len(model.dictionaries["en"].split()) == 2
