@@ -20,6 +20,8 @@ from candlemill.settings import Horizon, TrainingSettings
 
 # A forest holds about half a kilobyte per training row in memory.
 TRAINING_ROWS_PER_TASK = 200_000
+# Every row adds to the histograms of every tree in a pass. Passes over fewer nodes keep those in the processor's cache.
+HISTOGRAM_MB_PER_PASS = 2
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,7 @@ def fit_forest(rows: DataFrame, features: Sequence[str], training: TrainingSetti
         minInstancesPerNode=training.min_leaf_rows,
         featureSubsetStrategy="all",
         seed=training.random_state,
+        maxMemoryInMB=HISTOGRAM_MB_PER_PASS,
     )
     examples = _laid_out_for_bagging(rows, n_rows).select(_as_vector(features).alias("features"), "target")
     return Forecaster(forest.fit(examples), list(features), n_rows, n_tickers)

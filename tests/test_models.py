@@ -12,7 +12,7 @@ from candlemill import Settings, Workspace
 from candlemill.catalog import EVALUATION_CSV, EVALUATION_JSON, TICKER_MODELS, UNTRAINED_TICKERS, predictions_table
 from candlemill.errors import MissingColumnsError, MissingModelError, NotEnoughDataError
 from candlemill.models.evaluation import served_forecasts
-from candlemill.models.forecaster import Forecaster
+from candlemill.models.forecaster import Forecaster, fit_forest
 from candlemill.models.linear import LinearModel
 from candlemill.models.per_ticker import apply_forest, grow_forest
 from candlemill.operators.frames import literal_rows
@@ -230,6 +230,16 @@ def test_ticker_models_beat_the_baseline_and_ignore_other_tickers(spark, sample,
     assert workspace.read(TICKER_MODELS).count() == len(train)
 
 
+def test_a_forest_grown_in_small_passes_equals_one_grown_a_level_at_a_time(spark, monkeypatch):
+    inputs = {name: F.randn(100 * seed) for seed, name in enumerate([*FEATURES, "target"])}
+    rows = spark.range(2000).withColumns({"ticker": F.lit("A"), "date": F.col("id")} | inputs)
+    settings = replace(Settings().training, trees=60)
+    in_passes = fit_forest(rows, FEATURES, settings)
+    assert in_passes.model.getMaxMemoryInMB() == 2
+    monkeypatch.setattr("candlemill.models.forecaster.HISTOGRAM_MB_PER_PASS", 256)
+    assert_same_rows(in_passes.score(rows), fit_forest(rows, FEATURES, settings).score(rows))
+
+
 def test_a_small_forest_learns_an_interaction():
     inputs = np.random.default_rng(0).normal(size=(1500, 4))
     targets = np.where(inputs[:, 2] > 0, np.sign(inputs[:, 0]) + 3, 0.0)
