@@ -1,7 +1,9 @@
 """Piece counts against the unigram models of the tokenizers and sentencepiece libraries."""
 
+import struct
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
@@ -55,9 +57,12 @@ def test_a_piece_may_span_words(table, model_path, tmp_path):
 
 
 def test_counts_are_those_of_sentencepiece_in_unigram_mode(model_path):
-    model = SentencePieceProcessor(model_proto=model_path.read_bytes() + AS_UNIGRAM)
-    counter = UnigramCounter.of_model(model)
+    vocabulary = model_path.read_bytes() + AS_UNIGRAM
+    counter = UnigramCounter.of_model(SentencePieceProcessor(model_proto=vocabulary))
+    # Beside a score of -1e9, the library's single precision cannot tell -8 from -13. At -1e5 it still ranks last.
+    model = SentencePieceProcessor(model_proto=vocabulary.replace(struct.pack("<f", -1e9), struct.pack("<f", -1e5)))
 
+    @example(["he"])
     @given(st.lists(st.text(AWKWARD_CHARACTERS.replace(" ", "").replace("▁", ""), max_size=9), max_size=9))
     def check(endings):
         # Each word starts with a letter: a lone space scores so low that the library's single precision rounds.
