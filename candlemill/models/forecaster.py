@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ TRAINING_ROWS_PER_TASK = 200_000
 # Every row adds to the histograms of every tree in a pass. Passes over fewer nodes keep those in the processor's cache.
 HISTOGRAM_MB_PER_PASS = 2
 
+_FITTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -51,7 +54,8 @@ class Forecaster:
 def fit_forest(rows: DataFrame, features: Sequence[str], training: TrainingSettings) -> Forecaster:
     """A bagged forest that learns ``target`` from all rows, with every input eligible at every split.
 
-    The rows are read twice and should come from files.
+    The rows are read twice and should come from files. Fits from several threads take turns: each keeps its bagged
+    rows on the executors for all its passes, and side by side they would push each other's rows to disk.
     """
     require_columns(rows, [*features, "target"], "the training rows")
     n_rows, n_tickers = rows.agg(F.count("*"), F.count_distinct("ticker")).first()
@@ -67,7 +71,8 @@ def fit_forest(rows: DataFrame, features: Sequence[str], training: TrainingSetti
         maxMemoryInMB=HISTOGRAM_MB_PER_PASS,
     )
     examples = _laid_out_for_bagging(rows, n_rows).select(_as_vector(features).alias("features"), "target")
-    return Forecaster(forest.fit(examples), list(features), n_rows, n_tickers)
+    with _FITTING:
+        return Forecaster(forest.fit(examples), list(features), n_rows, n_tickers)
 
 
 def fit_linear_models(rows: DataFrame, features: Sequence[str]) -> dict[str, Forecaster]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.catalog import CLEAN_DAILY, DAILY_KEY, FEATURES, RAW_DAILY, TableSpec, dataset_table
 from candlemill.operators.cleaning import clean_daily_bars
@@ -49,6 +50,18 @@ def features_of(workspace: Workspace) -> DataFrame:
     return with_features(clean_daily_of(workspace), workspace.settings.features)
 
 
+def completed_features_of(workspace: Workspace) -> DataFrame:
+    """The rows of ``features_of``. After a refresh, only the short histories that it left out are computed."""
+    settings = workspace.settings
+    is_refreshed = _is_usable(workspace, FEATURES, settings.features, settings.data.min_rows_required)
+    if not (is_refreshed and workspace.table(RAW_DAILY).exists()):
+        return features_of(workspace)
+    stored = workspace.read(FEATURES)
+    refreshed = stored.select(F.col("ticker").alias("refreshed")).distinct()
+    left_out = clean_daily_of(workspace).join(refreshed, F.col("ticker").eqNullSafe(F.col("refreshed")), "left_anti")
+    return stored.unionByName(with_features(left_out, settings.features))
+
+
 def dataset_of(workspace: Workspace, horizon: Horizon) -> DataFrame:
     """The supervised dataset of a horizon."""
     spec, settings = dataset_table(horizon), workspace.settings.features

@@ -25,7 +25,7 @@ from candlemill.errors import SPARK_FAILURES, InvalidOptionError, MissingTableEr
 from candlemill.functions.times import timestamp_literal
 from candlemill.operators import health, metric_series, run_records
 from candlemill.operators.frames import literal_rows, side_by_side
-from candlemill.plans.derived import features_of
+from candlemill.plans.derived import completed_features_of
 from candlemill.plans.forecast_reports import drift_score
 from candlemill.session import in_parallel, materialize
 from candlemill.sources.folders import read_metric_folder, read_run_folder
@@ -40,7 +40,7 @@ def feature_quality(spark: SparkSession, data: Data) -> DataFrame:
     """Score each ticker's features from 0 to 100 by completeness and freshness."""
     workspace = Workspace.of(spark, data)
     columns = workspace.settings.features.table_columns
-    return health.quality_scores(features_of(workspace), workspace.read(RAW_DAILY), columns, workspace.today)
+    return health.quality_scores(completed_features_of(workspace), workspace.read(RAW_DAILY), columns, workspace.today)
 
 
 def model_staleness(spark: SparkSession, data: Data) -> DataFrame:

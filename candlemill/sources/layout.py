@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import files
-from candlemill.catalog import BUCKET, PERIOD, TableSpec
+from candlemill.catalog import BUCKET, PERIOD, PRICES, TableSpec
 from candlemill.functions.times import TEXT_TIME_FORMAT, day_of
 from candlemill.settings import StorageSettings
 
@@ -52,7 +52,7 @@ class Layout:
         if BUCKET in names:
             # Few files per partition, while a hot ticker's partition is still split over many tasks.
             rows = rows.hint("rebalance", *names).sortWithinPartitions(*names, self.spec.time or "ticker")
-        rows.write.options(**_WRITE_OPTIONS[self.spec.format]).partitionBy(*names).save(folder, self.spec.format)
+        rows.write.options(**self._write_options(rows)).partitionBy(*names).save(folder, self.spec.format)
         found = [""]
         for _ in names:
             entries = [(above, name) for above in found for name in files.list_names(self.spark, folder + above)]
@@ -76,6 +76,13 @@ class Layout:
             return loaded
         return loaded.where(F.array_contains(F.transform(F.lit(list(tickers)), self._bucket), F.col(BUCKET)))
 
+    def _write_options(self, rows: DataFrame) -> dict[str, str]:
+        options = _WRITE_OPTIONS[self.spec.format]
+        if self.spec.format != "parquet":
+            return options
+        doubles = {name for name, kind in rows.dtypes if kind == "double"}
+        return options | without_dictionaries(doubles - {*self.spec.types, *PRICES})
+
     def _partition_columns(self) -> dict[str, Column]:
         rules = {PERIOD: self._period_end, BUCKET: lambda: self._bucket(F.col("ticker"))}
         return {name: rules[name]() if name in rules else F.col(name) for name in self.spec.partition_by}
@@ -89,6 +96,11 @@ class Layout:
         return F.pmod(F.hash(ticker), self.storage.ticker_buckets)
 
 
+def without_dictionaries(names: Iterable[str]) -> dict[str, str]:
+    """Parquet options for computed numbers. They hardly repeat, so a dictionary of them takes time and saves little."""
+    return {f"parquet.enable.dictionary#{name}": "false" for name in names}
+
+
 def ends_before(folder: str, day: date | None) -> bool:
     """Whether a folder's name shows that all its rows are older than the day."""
     period = _PERIOD_IN_PATH.search(folder)

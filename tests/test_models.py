@@ -1,11 +1,13 @@
 """Training and scoring: held-out accuracy, brute-force fits, and models that are saved, missing or rolled back."""
 
+import time
 from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from candlemill import Settings, Workspace
@@ -17,6 +19,7 @@ from candlemill.models.linear import LinearModel
 from candlemill.models.per_ticker import apply_forest, grow_forest
 from candlemill.operators.frames import literal_rows
 from candlemill.plans import scoring, training
+from candlemill.session import in_parallel
 from tests.comparing import assert_same_rows, defined_frame
 from tests.rows import NOW, day, history, values
 
@@ -240,6 +243,20 @@ def test_a_forest_grown_in_small_passes_equals_one_grown_a_level_at_a_time(spark
     assert_same_rows(in_passes.score(rows), fit_forest(rows, FEATURES, settings).score(rows))
 
 
+def test_forests_asked_for_side_by_side_are_fitted_in_turn(spark, monkeypatch):
+    steps = []
+
+    def slow_fit(*_):
+        steps.append("start")
+        time.sleep(2)
+        steps.append("end")
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", slow_fit)
+    rows = spark.range(5).selectExpr("'A' AS ticker", "id AS date", "id AS signal", "id AS target")
+    in_parallel(spark, lambda _: fit_forest(rows, ["signal"], FEW_TREES.training), range(2))
+    assert steps == ["start", "end"] * 2
+
+
 def test_a_small_forest_learns_an_interaction():
     inputs = np.random.default_rng(0).normal(size=(1500, 4))
     targets = np.where(inputs[:, 2] > 0, np.sign(inputs[:, 0]) + 3, 0.0)
