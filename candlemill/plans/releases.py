@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from candlemill.catalog import RELEASE_DECISIONS
 from candlemill.functions.metrics import mae, r2
 from candlemill.models.forecaster import eligible_rows, with_forecast
-from candlemill.operators.datasets import model_matrix, naive_forecast, with_targets
+from candlemill.operators.datasets import naive_forecast
 from candlemill.operators.features import with_features
 from candlemill.operators.frames import literal_rows, union_all
 from candlemill.operators.promotion import beats
 from candlemill.plans import modelling
 from candlemill.plans.derived import clean_daily_of
-from candlemill.session import in_parallel, materialize
+from candlemill.session import in_parallel
 from candlemill.settings import Horizon, ValidationSettings
 from candlemill.workspace import Data, Workspace
 
@@ -106,7 +106,7 @@ def record_decisions(workspace: Workspace, decisions: Mapping[Horizon, dict], ve
 def _matrix_before(workspace: Workspace, day: date) -> DataFrame:
     settings, horizons = workspace.settings, workspace.settings.training.horizons
     features = with_features(clean_daily_of(workspace).where(F.col("date") < day), settings.features)
-    return materialize(model_matrix(with_targets(features, settings.features, horizons), settings, horizons), "matrix")
+    return modelling.computed_matrix(features, settings, horizons)
 
 
 def _test_rows(matrix: DataFrame, horizon: Horizon) -> DataFrame:
