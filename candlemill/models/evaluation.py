@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.metrics import error_metrics
 from candlemill.functions.numbers import clip
 from candlemill.models.forecaster import Forecaster, with_forecast
+from candlemill.operators.datasets import training_row_count
 from candlemill.operators.frames import side_by_side
 from candlemill.settings import Horizon
 
@@ -36,10 +38,16 @@ def ticker_evaluations(dataset_sizes: DataFrame, scored_test_rows: DataFrame) ->
     return both.withColumn("model_present", F.col("model_mae").isNotNull())
 
 
-def first_test_rows(matrix: DataFrame, count: int) -> DataFrame:
-    """The earliest test rows of every ticker and horizon, numbered by ``sample_no``."""
-    by_date = Window.partitionBy("ticker", "horizon").orderBy("date")
-    numbered = matrix.where(F.col("split") == "test").withColumn("sample_no", F.row_number().over(by_date))
+def first_test_rows(matrix: DataFrame, count: int, train_share: Fraction) -> DataFrame:
+    """The earliest test rows of every ticker and horizon, numbered by ``sample_no``.
+
+    Only a matrix without ``row_no`` has to be sorted for that.
+    """
+    if "row_no" in matrix.columns:
+        sample_no = (F.col("row_no") - training_row_count(train_share)).cast("int")
+    else:
+        sample_no = F.row_number().over(Window.partitionBy("ticker", "horizon").orderBy("date"))
+    numbered = matrix.where(F.col("split") == "test").withColumn("sample_no", sample_no)
     return numbered.where(F.col("sample_no") <= count)
 
 

@@ -88,6 +88,11 @@ def complete_rows(labelled: DataFrame, settings: FeatureSettings, horizon: Horiz
     return rows.select(F.lit(horizon.name).alias("horizon"), *DAILY_KEY, *settings.model_columns, target)
 
 
+def training_row_count(share: Fraction) -> Column:
+    """How many of a series' ``ticker_rows`` are training rows."""
+    return F.expr(f"ticker_rows * {share.numerator} div {share.denominator}").cast("int")
+
+
 def split_dates(rows: DataFrame, series: Sequence[str], share: Fraction) -> DataFrame:
     """Per series of complete rows, its ``ticker_rows`` and the ``test_start`` date. Only the dates are shuffled.
 
@@ -95,7 +100,7 @@ def split_dates(rows: DataFrame, series: Sequence[str], share: Fraction) -> Data
     or both periods have a row on ``test_start``.
     """
     dates = F.sort_array(F.collect_list("date")).alias("dates")
-    train_rows = F.expr(f"ticker_rows * {share.numerator} div {share.denominator}").cast("int")
+    train_rows = training_row_count(share)
     train_end, test_start = F.get("dates", train_rows - 1), F.get("dates", train_rows)
     is_ambiguous = (F.size("dates") < F.col("ticker_rows")) | train_end.eqNullSafe(test_start)
     counted = rows.groupBy(*series).agg(F.count("*").alias("ticker_rows"), dates)

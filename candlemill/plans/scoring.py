@@ -50,7 +50,8 @@ def evaluation_sample(spark: SparkSession, data: Data, *, count: int = 15) -> Da
     workspace = Workspace.of(spark, data)
     horizons = workspace.settings.training.horizons
     matrix = _matrix_to_score(workspace, horizons)
-    return score_matrix(first_test_rows(matrix, count), saved_forests(workspace, horizons)).select(
+    shown = first_test_rows(matrix, count, workspace.settings.training.train_share)
+    return score_matrix(shown, saved_forests(workspace, horizons)).select(
         "ticker",
         "horizon",
         "date",
