@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlemill.llm.chunks import ChunkMemo, Lexicon, cut_before_words
-from candlemill.llm.frames import ids_and_texts, limit_arrow_batches, shuffle_partitions
+from candlemill.llm.frames import ids_and_texts, shuffle_partitions
+from candlemill.llm.memory import limit_buffers, releases_memory
 from candlemill.llm.ragged import Ragged, runs_of, slices
 from candlemill.llm.vocabulary import read_vocabulary_file
 from candlemill.session import materialize
@@ -89,6 +90,7 @@ def encode_and_decode(documents: DataFrame, ranks: Ranks, block_words: int = BLO
     """What ``decode(encode(...))`` gives, with one Python worker per task instead of two."""
     table = documents.sparkSession.sparkContext.broadcast(token_byte_table(ranks))
 
+    @releases_memory
     def reassemble_and_decode(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _reassemble(parcels):
             yield batch.append_column("decoded", _join_token_bytes(batch["ids"], table.value))
@@ -143,7 +145,7 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
 def _encoded_blocks(documents: DataFrame, ranks: Ranks, block_words: int) -> DataFrame:
     """Block by block, the parcels with the ids of its words and then those with its positions."""
     spark = documents.sparkSession
-    limit_arrow_batches(spark)
+    limit_buffers(spark)
     schema = from_arrow_schema(_PARCEL)
     exploded = ids_and_texts(documents).mapInArrow(partial(_explode_words, block_words=block_words), schema)
     # Written down because slots depend on the order of rows, which a task that is run again need not repeat.
@@ -201,6 +203,7 @@ def _split_chunks(chunks: list[str], lexicon: Lexicon) -> Ragged:
     return Ragged(lexicon.number(words), np.array(offsets))
 
 
+@releases_memory
 def _explode_words(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     block = _Block()
     for documents in slices(batches, "text", PARCEL_TEXT_BYTES):
@@ -211,6 +214,7 @@ def _explode_words(batches: Iterable[pa.RecordBatch], block_words: int) -> Itera
     yield _batch_of([block.word_parcel()])
 
 
+@releases_memory
 def _deal_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for parcel in _parcels_in(batches):
         words = _words_in(parcel)
@@ -225,6 +229,7 @@ def _deal_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.
         )
 
 
+@releases_memory
 def _encode_distinct_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     ids_of: dict[bytes, bytes] = {}
     for parcel in _parcels_in(batches):
@@ -236,6 +241,7 @@ def _encode_distinct_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast)
         yield _batch_of([parcel | _packed(Ragged.of_binary(ids, np.uint32))])
 
 
+@releases_memory
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A merge join on block and slot. A block's ids come first and are held; its positions then stream past."""
     for _, parcels in groupby(_parcels_in(batches), itemgetter("block")):

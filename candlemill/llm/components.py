@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import lookup_side
-from candlemill.session import materialize
+from candlemill.llm.frames import lookup_side, materialize_packed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low")
     while True:
-        neighbours = materialize(_neighbour_range(edges), "neighbours")
+        neighbours = materialize_packed(_neighbour_range(edges), "neighbours")
         # In a forest of stars, a node with a smaller neighbour has no other.
         if neighbours.where((F.col("least") < F.col("node")) & (F.col("least") < F.col("greatest"))).isEmpty():
             return neighbours.select("node", F.least("node", "least").alias("component"))
-        edges = materialize(_small_star(_large_star(edges, neighbours)), "edges")
+        edges = materialize_packed(_small_star(_large_star(edges, neighbours)), "edges")
 
 
 def _neighbour_range(edges: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def _large_star(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node ties itself and its smaller neighbours to the smallest of them."""
-    smallest = materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest")
+    smallest = materialize_packed(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     tied = edges.join(lookup_side(smallest), "high")
     return tied.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

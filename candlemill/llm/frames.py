@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from posixpath import dirname
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill import files
 from candlemill.session import materialize
 
 BROADCAST_ROWS = 500_000
-ARROW_BATCH_BYTES = 4 << 20
+INPUT_BYTES_PER_FILE = 2 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have texts reach Python in small batches, unless the session has chosen a size itself.
+def materialize_packed(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` the result of a shuffle in no more files than the size of its inputs calls for.
 
-    At Spark's default of 64 MB, the buffers on both sides take several hundred megabytes outside an executor's heap.
+    A file takes buffers and threads however few rows it holds, and there would be one for every shuffle partition.
+    A task still works through one partition at a time, and there is room for a task on every core.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, ARROW_BATCH_BYTES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(cores, _input_bytes(rows) // INPUT_BYTES_PER_FILE)), label)
 
 
 def readable(column: str) -> Column:
@@ -67,3 +72,12 @@ def with_total_before(rows: DataFrame, order: list[Column], amount: Column, name
     range_start = F.from_json(F.lit(str(starts)), "array<long>")[F.col("_range")]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranges.withColumn(name, range_start + F.sum(amount).over(so_far) - amount).drop("_range")
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """At least the size of the files that ``rows`` are computed from, found with one look for each folder."""
+    total = 0
+    for folder, (first, *others) in groupby(sorted(map(unquote, rows.inputFiles()), key=dirname), dirname):
+        file_system, location = files.resolve(rows.sparkSession, folder if others else first)
+        total += file_system.getContentSummary(location).getLength()
+    return total

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.components import connected_components
-from candlemill.llm.frames import document_identity, ids_and_texts, limit_arrow_batches, lookup_side, text_key
+from candlemill.llm.frames import document_identity, ids_and_texts, lookup_side, materialize_packed, text_key
+from candlemill.llm.memory import limit_buffers, releases_memory
 from candlemill.llm.ragged import slices
 from candlemill.llm.shingles import BATCH_TEXT_BYTES, HASH_BITS, count_singletons, measure_sets, shingle_sets
 from candlemill.session import materialize
@@ -42,12 +43,12 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, width: int = 5, threshold: float = 0.8) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-        limit_arrow_batches(documents.sparkSession)
+        limit_buffers(documents.sparkSession)
         self._documents = documents
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         texts = ids_and_texts(documents).withColumn("text_key", text_key())
         self._members = materialize(measure_sets(texts, width), "members")
-        linkable = materialize(self._texts_with_shared_prefix(texts, width), "linkable")
+        linkable = materialize_packed(self._texts_with_shared_prefix(texts, width), "linkable")
         self._sets = _ordered_sets(texts.join(lookup_side(linkable), "text_key", "left_semi"), width)
 
     def groups(self) -> DataFrame:
@@ -68,7 +69,7 @@ class JaccardJoin:
             .where(F.col("first_rows") != 1)
         )
         rows = self._documents.select(F.struct("*").alias("row"), document_identity().alias("identity"))
-        fates = materialize(fates, "fates")
+        fates = materialize_packed(fates, "fates")
         untouched = rows.join(lookup_side(fates), "identity", "left_anti")
         repeated = rows.join(lookup_side(fates.where(F.col("first_rows") > 1)), "identity", "left_semi")
         return untouched.unionByName(repeated.groupBy("identity").agg(F.first("row").alias("row"))).select("row.*")
@@ -85,13 +86,13 @@ class JaccardJoin:
         postings = self._postings()
         links = self._verified(postings.alias("a").join(postings.alias("b"), self._may_link()))
         classes = self._sets.select("set_id", "text_key").join(self._classes(), "text_key").drop("text_key")
-        classes = lookup_side(materialize(classes, "classes"))
+        classes = lookup_side(materialize_packed(classes, "classes"))
         named = links.join(classes.toDF("a", "one"), "a").join(classes.toDF("b", "other"), "b")
         ends = F.least("one", "other").alias("class_a"), F.greatest("one", "other").alias("class_b")
         return named.select(*ends, "jaccard")
 
     def _classes(self) -> DataFrame:
-        return materialize(self._members.groupBy("text_key").agg(F.min("doc_id").alias("class_id")), "classes")
+        return materialize_packed(self._members.groupBy("text_key").agg(F.min("doc_id").alias("class_id")), "classes")
 
     def _reaches(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are similar enough with this overlap, in whole numbers."""
@@ -137,11 +138,11 @@ class JaccardJoin:
         # The set with the most room for differences links most easily.
         room = F.struct(F.col("rest") / F.col("size"), "set_id")
         hubs = postings.groupBy("token").agg(F.max_by(F.struct("set_id", "size", "rest"), room).alias("hub"))
-        hubs = lookup_side(materialize(hubs.select("token", "hub.*"), "hubs"))
+        hubs = lookup_side(materialize_packed(hubs.select("token", "hub.*"), "hubs"))
         spokes = postings.alias("a").join(hubs.alias("b"), "token").where("a.set_id != b.set_id")
-        hub_links = materialize(self._verified(spokes.where(self._passes_filters())), "links")
+        hub_links = materialize_packed(self._verified(spokes.where(self._passes_filters())), "links")
         known = connected_components(hub_links)
-        bridges = materialize(self._verified(self._matches_across(postings, known)), "links")
+        bridges = materialize_packed(self._verified(self._matches_across(postings, known)), "links")
         if bridges.isEmpty():
             return known
         return connected_components(bridges.select("a", "b").union(known))
@@ -158,7 +159,7 @@ class JaccardJoin:
             F.max(largest_partner).alias("largest_partner"),
             F.bool_or(largest_partner >= F.col("size")).alias("is_indexed"),
         )
-        bounds = materialize(bounds, "bounds")
+        bounds = materialize_packed(bounds, "bounds")
         meetings = (
             bounds.where("is_indexed")
             .alias("x")
@@ -167,7 +168,7 @@ class JaccardJoin:
             .where("x.least_size <= y.largest_partner AND y.least_size <= x.largest_partner")
             .select("token", "x.component", F.col("y.component").alias("partner"))
         )
-        visiting = placed.join(lookup_side(materialize(meetings, "meetings")), ["token", "component"])
+        visiting = placed.join(lookup_side(materialize_packed(meetings, "meetings")), ["token", "component"])
         is_visited = F.col("partner") == F.col("b.component")
         return visiting.alias("a").join(placed.alias("b"), self._may_link() & is_visited)
 
@@ -188,7 +189,7 @@ class JaccardJoin:
     def _grouped_members(self) -> DataFrame:
         """The members, each with the ``first`` member of its group."""
         components = self._components().join(self._sets, F.col("node") == F.col("set_id"))
-        components = materialize(components.select("text_key", "component"), "components")
+        components = materialize_packed(components.select("text_key", "component"), "components")
         itself = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_key")
         members = self._members.join(lookup_side(components), "text_key", "left")
         group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component").cast("string"), "text_key"))
@@ -199,7 +200,7 @@ class JaccardJoin:
             .agg(F.min(itself).alias("first"), F.count("*").alias("n_rows"))
             .where(F.col("n_rows") > 1)
         )
-        grouped = members.join(lookup_side(materialize(firsts, "firsts")), "group", "left")
+        grouped = members.join(lookup_side(materialize_packed(firsts, "firsts")), "group", "left")
         return grouped.withColumn("first", F.coalesce("first", itself))
 
 
@@ -211,16 +212,18 @@ def _ordered_sets(texts: DataFrame, width: int) -> DataFrame:
     """
     hashed = texts.mapInArrow(partial(_hash_distinct_texts, width=width), "text_key string, shingles array<long>")
     distinct = hashed.dropDuplicates(["text_key"])
-    sets = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    sets = materialize_packed(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
     entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
+    shared = materialize_packed(entries.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     rarity = F.least(F.round(4 * F.log2("count")).cast("long"), F.lit((1 << 63 - HASH_BITS) - 1))
     token = F.shiftleft(rarity, HASH_BITS) + F.col("shingle")
     tokens = entries.join(lookup_side(shared), "shingle").groupBy("set_id").agg(F.collect_list(token).alias("tokens"))
     described = sets.select("set_id", "text_key", F.size("shingles").cast("long").alias("size"))
-    return materialize(described.join(tokens, "set_id").withColumn("tokens", F.sort_array("tokens")), "ordered")
+    ordered = described.join(tokens, "set_id").withColumn("tokens", F.sort_array("tokens"))
+    return materialize_packed(ordered, "ordered")
 
 
+@releases_memory
 def _hash_distinct_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", BATCH_TEXT_BYTES):
         batch = batch.take(np.unique(batch["text_key"].dictionary_encode().indices, return_index=True)[1])
@@ -228,6 +231,7 @@ def _hash_distinct_texts(batches: Iterable[pa.RecordBatch], width: int) -> Itera
         yield pa.record_batch({"text_key": batch["text_key"], "shingles": shingles})
 
 
+@releases_memory
 def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()

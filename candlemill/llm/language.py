@@ -10,8 +10,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.frames import limit_arrow_batches, lookup_side, readable
-from candlemill.session import materialize
+from candlemill.llm.frames import lookup_side, materialize_packed, readable
+from candlemill.llm.memory import limit_buffers
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -36,6 +36,7 @@ class LanguageModel:
         Rows with a null ``lang`` or without a letter are skipped, and copies count once. At most MAX_LANGUAGES times
         ``dictionary_chars`` characters are collected and later broadcast; more languages are an error.
         """
+        limit_buffers(labelled.sparkSession)
         texts = labelled.select(F.col("lang").cast("string"), readable("text").alias("text"))
         texts = texts.where(F.col("lang").isNotNull() & _has_letter()).withColumn("draw", F.xxhash64("text"))
         sample = _lowest_draws(texts, sample_size)
@@ -65,7 +66,7 @@ class LanguageModel:
         A null text, one without a letter, or any text if no language is known, is ``und``, scores 0 and is rejected.
         All other columns are kept, but those with the names of the three new ones are replaced.
         """
-        limit_arrow_batches(documents.sparkSession)
+        limit_buffers(documents.sparkSession)
         dictionaries = documents.sparkSession.sparkContext.broadcast(self.dictionaries)
 
         @F.arrow_udf("lang_pred string, score double")
@@ -110,15 +111,15 @@ class CompressionJudge:
 
 def _lowest_draws(texts: DataFrame, sample_size: int) -> DataFrame:
     """Each ``lang`` with its ``sample_size`` lowest distinct values of the hash ``draw``."""
-    draws = materialize(texts.select("lang", "draw").distinct(), "draws")
-    languages = materialize(draws.groupBy("lang").count(), "languages")
+    draws = materialize_packed(texts.select("lang", "draw").distinct(), "draws")
+    languages = materialize_packed(draws.groupBy("lang").count(), "languages")
     if languages.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     # Hashes are uniform, so a value tells its rank closely enough to rule out all but a few before they are sorted.
     expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     contenders = draws.join(F.broadcast(languages), "lang").where(expected_rank <= 2 * sample_size + 100)
     ranked = contenders.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy("draw")))
-    return materialize(ranked.where(F.col("rank") <= sample_size).select("lang", "draw"), "sample")
+    return materialize_packed(ranked.where(F.col("rank") <= sample_size).select("lang", "draw"), "sample")
 
 
 def _has_letter() -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.llm.frames import document_identity, limit_arrow_batches, lookup_side, readable
+from candlemill.llm.frames import document_identity, lookup_side, materialize_packed, readable
+from candlemill.llm.memory import limit_buffers, releases_memory
 from candlemill.llm.ragged import slices
 from candlemill.session import materialize
 
@@ -51,7 +52,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
-    limit_arrow_batches(documents.sparkSession)
+    limit_buffers(documents.sparkSession)
     texts = documents.select(document_identity().alias("identity"), readable("text").alias("text"))
     winnow = partial(_fingerprint_batches, min_lines=min_lines, min_words=min_words)
     fingerprints = materialize(texts.mapInArrow(winnow, from_arrow_schema(_FINGERPRINT)), "fingerprints")
@@ -63,7 +64,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     )
     rows = documents.select(F.struct("*").alias("row"), document_identity().alias("identity"))
     return (
-        rows.join(materialize(cuts, "cuts"), "identity", "left")
+        rows.join(materialize_packed(cuts, "cuts"), "identity", "left")
         .select("row", _without_windows(F.col("row.text"), F.col("windows")).alias("cut"))
         .select(
             F.col("row")
@@ -108,6 +109,7 @@ def winnow_lines(text: str, min_lines: int, min_words: int) -> list[dict]:
     ]
 
 
+@releases_memory
 def _fingerprint_batches(batches: Iterable[pa.RecordBatch], min_lines: int, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows = [
@@ -120,8 +122,8 @@ def _fingerprint_batches(batches: Iterable[pa.RecordBatch], min_lines: int, min_
 
 def _extended_matches(fingerprints: DataFrame) -> DataFrame:
     matched = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    positions = fingerprints.join(lookup_side(materialize(matched, "matched")), "fingerprint", "left_semi")
-    return materialize(positions.select("identity", F.inline("windows")), "extensions")
+    positions = fingerprints.join(lookup_side(materialize_packed(matched, "matched")), "fingerprint", "left_semi")
+    return materialize_packed(positions.select("identity", F.inline("windows")), "extensions")
 
 
 def _later_windows(extensions: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def _later_windows(extensions: DataFrame) -> DataFrame:
         return F.struct(F.col("identity.doc_id").isNull().alias("lacks_id"), "identity", F.col(line).alias("line"))
 
     classes = extensions.groupBy("content").agg(F.min(place("last")).alias("earliest_end"), F.count("*").alias("count"))
-    repeated = materialize(classes.where(F.col("count") > 1), "earliest")
+    repeated = materialize_packed(classes.where(F.col("count") > 1), "earliest")
     return extensions.join(lookup_side(repeated), "content").where(place("first") > F.col("earliest_end"))
 
 

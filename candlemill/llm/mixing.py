@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import lookup_side, readable, with_total_before
+from candlemill.llm.memory import limit_buffers
 from candlemill.operators.frames import union_all
 from candlemill.session import materialize
 
@@ -29,6 +30,7 @@ class SourceMixer:
     """
 
     def __init__(self, documents: DataFrame, seed: int = 0) -> None:
+        limit_buffers(documents.sparkSession)
         self._documents = documents
         self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS).alias("draw")
         size = F.regexp_count(readable("text"), F.lit(WORD)).cast("long").alias("size")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from candlemill.llm.memory import releases_memory
 from candlemill.llm.ragged import Ragged, slices
 
 HASH_BITS = 56
@@ -103,6 +104,7 @@ def _named_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.
             yield xxhash.xxh3_128_hexdigest(Ragged.of_binary(batch["text_key"]).values), batch
 
 
+@releases_memory
 def _measure(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for name, batch in _named_batches(batches):
         yield pa.record_batch(
@@ -116,6 +118,7 @@ def _measure(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         )
 
 
+@releases_memory
 def _deal_to_buckets(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for name, batch in _named_batches(batches):
         sets = shingle_sets(batch["text"], width)
