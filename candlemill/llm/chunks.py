@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from candlemill.llm.ragged import Ragged
 
 MEMO_CHUNKS = 1_000_000
+CACHE_BYTES = 64 << 20
+CACHE_SLOT_BITS = 23
 _SPACE, _LINE_FEED = 0x20, 0x0A
 
-# Bytes that start no white space character. 0xC2 and 0xE1 to 0xE3 start those outside ASCII.
-_STARTS_SOLID = np.arange(256) > _SPACE
-_STARTS_SOLID[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
@@ -56,7 +59,9 @@ def cut_before_spaces(texts: Ragged) -> tuple[pa.BinaryArray, np.ndarray]:
 def _leads_word(texts: Ragged) -> np.ndarray:
     """Marks each space or line feed that stands right before a solid character of the same text."""
     data = texts.values
-    continues_solid = np.append(_STARTS_SOLID[data], False)
+    # Bytes that start no white space character. 0xC2 and 0xE1 to 0xE3 start those outside ASCII.
+    starts_solid = (data > _SPACE) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    continues_solid = np.append(starts_solid, False)
     continues_solid[texts.offsets] = False
     return ((data == _SPACE) | (data == _LINE_FEED)) & continues_solid[1:]
 
@@ -103,3 +108,74 @@ class ChunkMemo:
         by_code = np.empty_like(numbers)
         by_code[commonest_first] = numbers
         return Ragged.of_binary(self._results.take(by_code).take(coded.indices), np.uint32)
+
+
+class ChunkCache:
+    """Like ChunkMemo, but without a Python object for each chunk, and so small enough to keep from task to task.
+
+    A chunk is found by its hash and then compared in full. Chunks with the same hash displace each other, so
+    ``compute`` may get a chunk again and must then give the same numbers. It starts over beyond CACHE_BYTES.
+    """
+
+    def __init__(self, compute: Callable[[Ragged], Ragged]) -> None:
+        self._compute = compute
+        self._start_over()
+
+    def _start_over(self) -> None:
+        self._chunks, self._results = _GrowingColumn(), _GrowingColumn()
+        self._row_in_slot = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return self._chunks.nbytes + self._results.nbytes
+
+    def __call__(self, chunks: pa.BinaryArray) -> Ragged:
+        if self.nbytes > CACHE_BYTES:
+            self._start_over()
+        slots = _slots(Ragged.of_binary(chunks))
+        rows = self._row_in_slot.take(slots)
+        missed = pc.indices_nonzero(pc.not_equal(self._chunks.take(rows), chunks)).to_numpy()
+        fresh = chunks.take(missed).dictionary_encode()
+        spelled = Ragged.of_binary(fresh.dictionary)
+        self._results.extend(self._compute(spelled))
+        self._row_in_slot[slots[missed]] = rows[missed] = len(self._chunks) + fresh.indices.to_numpy()
+        self._chunks.extend(spelled)
+        return Ragged.of_binary(self._results.take(rows), np.uint32)
+
+
+class _GrowingColumn:
+    """A binary column that grows without being copied each time. Its row 0 is empty."""
+
+    def __init__(self) -> None:
+        self._offsets, self._data = array("i", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return self._offsets.itemsize * len(self._offsets) + len(self._data)
+
+    def extend(self, rows: Ragged) -> None:
+        ends = pa.array(len(self._data) + rows.offsets[1:] * rows.values.itemsize, pa.int32())
+        self._offsets.frombytes(ends.to_numpy().tobytes())
+        self._data += rows.values.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)
+
+
+def _slots(chunks: Ragged) -> np.ndarray:
+    """A hash of CACHE_SLOT_BITS bits for each chunk, from its length and its first and last eight bytes."""
+    padded = np.append(chunks.values, np.zeros(8, np.uint8))
+    eight_bytes_at = np.ndarray(len(chunks.values) + 1, "<u8", padded, strides=(1,))
+    lengths = chunks.lengths
+    width = np.minimum(lengths, 8)
+    mask = _FIRST_BYTES.take(width)
+    mixed = lengths.view(np.uint64)
+    for starts in (chunks.offsets[:-1], chunks.offsets[1:] - width):
+        mixed += eight_bytes_at[starts] & mask
+        mixed *= _GOLDEN_RATIO
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed >> np.uint64(64 - CACHE_SLOT_BITS)).view(np.int64)

@@ -61,7 +61,8 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str |
     """Write all documents as token files in the shared folder, and report each one as it is read back."""
     documents = read_table(spark, folder, "documents")
     output = scratch_path(spark, "token-files")
-    write_token_files(tokenize(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID), output)
+    tokens = tokenize(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID, compact=True)
+    write_token_files(tokens, output)
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -14,7 +14,8 @@ variable-length code in ``varbyte``. All numbers are little-endian. A folder hol
     ``n_tokens``, and as ``start`` the number of ids before it. It is written last, and only the files that it names
     count, so whatever a lost or repeated task leaves behind does no harm.
 
-In DataFrames, ``ids`` is a binary column of unsigned 32-bit integers, ready for ``numpy.frombuffer``.
+In DataFrames, ``ids`` is a binary column of unsigned 32-bit integers, ready for ``numpy.frombuffer``. On the way to the
+files, ``ids16`` with unsigned 16-bit integers may take its place, which halves what has to be moved and compressed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import json
 import os
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -38,8 +39,9 @@ from tokenizers import Tokenizer
 
 from candlemill import files
 from candlemill.llm import varbyte
-from candlemill.llm.chunks import ChunkMemo, cut_before_words, strung_together
+from candlemill.llm.chunks import ChunkCache, cut_before_words, strung_together
 from candlemill.llm.frames import ids_and_texts, shuffle_partitions, with_total_before
+from candlemill.llm.memory import limit_buffers
 from candlemill.llm.ragged import Ragged, slices
 from candlemill.llm.vocabulary import read_vocabulary_file
 from candlemill.session import materialize
@@ -49,17 +51,19 @@ MAX_VOCABULARY = 1 << 21
 
 _RANK_FILE = "ids_by_rank.u32"
 _HEADER_FIELDS = 4
+_ID_TYPES = {"ids": "<u4", "ids16": "<u2"}
 # The tokenizer is quickest on texts of a few hundred bytes.
 _CHUNKS_PER_CALL = 32
 _CODED = "shard int, doc_id long, n_tokens long, control binary, data binary"
 _FRAMES = "file string, offset long, size long, first_doc_id long, n_tokens long"
 
 
-def tokenize(documents: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizer_path: str | Path, end_id: int, compact: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, by a byte-level tokenizer file of the tokenizers library.
 
     ``end_id`` closes every document, and is all that a null or empty ``text`` has. Strings of special tokens are
     ordinary text. Rows with a null or repeated ``doc_id`` each get their own result. Other columns are ignored.
+    With ``compact``, the result has ``ids16`` instead of ``ids`` if the whole vocabulary and ``end_id`` fit 16 bits.
     """
     definition = read_vocabulary_file(tokenizer_path).decode()
     parts = json.loads(definition)
@@ -67,13 +71,16 @@ def tokenize(documents: DataFrame, tokenizer_path: str | Path, end_id: int) -> D
     splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if parts["normalizer"] or not splits_as_usual or splitter["add_prefix_space"]:
         raise ValueError(f"{tokenizer_path} is not a byte-level tokenizer that leaves its input unchanged")
+    fits_16_bits = compact and max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16
+    column = "ids16" if fits_16_bits else "ids"
+    limit_buffers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    encode = partial(_tokenize_batches, definition=shared, end_id=end_id)
-    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, ids binary")
+    encode = partial(_tokenize_batches, definition=shared, end_id=end_id, column=column)
+    return ids_and_texts(documents).mapInArrow(encode, f"doc_id long, {column} binary")
 
 
 def write_token_files(tokens: DataFrame, folder: str, shards: int | None = None) -> None:
-    """Write ``doc_id`` and ``ids`` to a new ``folder`` on a file system that Spark and PyArrow both reach.
+    """Write ``doc_id`` and ``ids`` or ``ids16`` to a new ``folder`` on a file system that Spark and PyArrow both reach.
 
     Null ``ids`` are stored as none. A null ``doc_id`` comes first; rows that repeat one are all kept, in the order of
     their coded bytes. There are at most ``shards`` files, by default ``spark.sql.shuffle.partitions``.
@@ -83,8 +90,9 @@ def write_token_files(tokens: DataFrame, folder: str, shards: int | None = None)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     shards = shards or shuffle_partitions(spark)
-    tokens = materialize(tokens.select(F.col("doc_id").cast("long"), "ids"), "tokens", compression="zstd")
-    ids_by_rank = _ids_by_frequency(tokens)
+    column = next((name for name in _ID_TYPES if name in tokens.columns), "ids")
+    tokens = materialize(tokens.select(F.col("doc_id").cast("long"), column), "tokens", compression="zstd")
+    ids_by_rank = _ids_by_frequency(tokens, column)
     file_system, path = _open_folder(spark, folder)
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{_RANK_FILE}") as stream:
@@ -94,7 +102,7 @@ def write_token_files(tokens: DataFrame, folder: str, shards: int | None = None)
     first_ids = tokens.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * shards))).first()[0] or []
     plan = spark.sparkContext.broadcast((ids_by_rank, np.array(first_ids[1:], np.int64)))
     frames = (
-        tokens.mapInArrow(partial(_code_batches, plan=plan), _CODED)
+        tokens.mapInArrow(partial(_code_batches, plan=plan, column=column), _CODED)
         .repartitionById(shards, "shard")
         .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
         .mapInArrow(partial(_write_shard, file_system=file_system, path=path), _FRAMES)
@@ -119,41 +127,48 @@ def _open_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
 
 
 def _tokenize_batches(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int
+    batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, column: str = "ids"
 ) -> Iterator[pa.RecordBatch]:
+    # A Python worker keeps a broadcast while its tasks use it and drops it afterwards, and the cache along with it.
+    if not hasattr(definition, "ids_of"):
+        definition.ids_of = ChunkCache(_chunk_encoder(definition.value))
+    for documents in slices(batches, "text"):
+        chunks, first_chunks = cut_before_words(Ragged.of_binary(documents["text"]))
+        ids = definition.ids_of(chunks).merged(first_chunks)
+        values = np.insert(ids.values.astype(_ID_TYPES[column], copy=False), ids.offsets[1:], end_id)
+        closed = Ragged.of_lengths(values, ids.lengths + 1)
+        yield pa.record_batch({"doc_id": documents["doc_id"], column: closed.to_binary()})
+
+
+def _chunk_encoder(definition: str) -> Callable[[Ragged], Ragged]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition.value)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A byte-level token is spelled with one character per byte, which tells where one chunk's ids end.
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
 
-    def encode_chunks(chunks: list[str]) -> Ragged:
-        spelled = Ragged.of_binary(pa.array(chunks, pa.string()))
+    def encode_chunks(chunks: Ragged) -> Ragged:
         ids = array("I")
-        for text in strung_together(spelled, _CHUNKS_PER_CALL):
+        for text in strung_together(chunks, _CHUNKS_PER_CALL):
             ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         ids = np.asarray(ids, np.uint32)
-        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), spelled.offsets, side="right"))
+        return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), chunks.offsets, side="right"))
 
-    ids_of = ChunkMemo(encode_chunks)
-    for documents in slices(batches, "text"):
-        chunks, first_chunks = cut_before_words(Ragged.of_binary(documents["text"]))
-        ids = ids_of(chunks).merged(first_chunks)
-        closed = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
-        yield pa.record_batch({"doc_id": documents["doc_id"], "ids": closed.to_binary()})
+    return encode_chunks
 
 
-def _ids_by_frequency(tokens: DataFrame) -> np.ndarray:
-    counts = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+def _ids_by_frequency(tokens: DataFrame, column: str) -> np.ndarray:
+    by_task = tokens.select(column).mapInArrow(partial(_count_ids, column=column), "id long, n long")
+    counts = by_task.groupBy("id").agg(F.sum("n").alias("n"))
     return counts.toArrow().sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
 
 
-def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(MAX_VOCABULARY, np.int64)
-    for batch in slices(batches, "ids"):
-        ids = Ragged.of_binary(batch["ids"], "<u4").values
+    for batch in slices(batches, column):
+        ids = Ragged.of_binary(batch[column], _ID_TYPES[column]).values
         if ids.max(initial=0) >= MAX_VOCABULARY:
             raise ValueError(f"Token ids must be below {MAX_VOCABULARY}")
         counts = np.bincount(ids)
@@ -162,12 +177,12 @@ def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"id": seen, "n": totals[seen]})
 
 
-def _code_batches(batches: Iterable[pa.RecordBatch], plan: Broadcast) -> Iterator[pa.RecordBatch]:
+def _code_batches(batches: Iterable[pa.RecordBatch], plan: Broadcast, column: str) -> Iterator[pa.RecordBatch]:
     ids_by_rank, shard_starts = plan.value
     rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-    for batch in slices(batches, "ids", FRAME_BYTES):
-        ids = Ragged.of_binary(batch["ids"], "<u4")
+    for batch in slices(batches, column, FRAME_BYTES):
+        ids = Ragged.of_binary(batch[column], _ID_TYPES[column])
         control, data = varbyte.encode(Ragged(rank_of.take(ids.values), ids.offsets))
         doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         shard = np.searchsorted(shard_starts, doc_ids).astype(np.int32)
